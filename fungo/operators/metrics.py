@@ -183,6 +183,26 @@ def shared_mistakes(predictions: DataFrame, example: Sequence[str], model: str)
     return join_lookup(wrong, materialize(sharing), example)
 
 
+def quality_reports(predictions: DataFrame) -> dict[str, DataFrame]:
+    """Every report on the predictions of a single model. ``metrics`` has one row, with a null AUC for one class."""
+    group = ["_model"]
+    predictions = materialize(predictions.withColumn("_model", F.lit("only")))
+    measured = materialize(all_metrics(predictions, group))
+    sums = measured.agg(
+        *totals(["n_rows", "n_positive", *CELLS]), F.expr("max(if(n_positive IN (0, n_rows), NULL, roc_auc)) AS roc_auc")
+    )
+    rates = confusion_rates()
+    reports = {
+        "metrics": sums.withColumns(rates).select("n_rows", "n_positive", *CELLS, *rates, "roc_auc"),
+        "confusion_matrix": confusion_matrix(measured, group),
+        "class_report": class_report(measured, group),
+        "roc_curve": roc_curve(predictions, group),
+        "precision_recall_curve": precision_recall_curve(predictions, group),
+        "mistakes": mistakes(predictions),
+    }
+    return {name: report.drop(*group) for name, report in reports.items()}
+
+
 def _labelled(predictions: DataFrame) -> DataFrame:
     return predictions.where("actual IS NOT NULL")
 

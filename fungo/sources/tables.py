@@ -1,16 +1,18 @@
 """Parquet and headed CSV, read against a declared schema and written so that they read back unchanged."""
 
 import re
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fungo.errors import DataError, SetupError
 from fungo.functions.cells import parse_cell, quoted
+from fungo.session import run_concurrently
 from fungo.sources import filesystem
 from fungo.sources.schemas import HEADER_ALIASES, TABLES, TEXT
 
@@ -58,6 +60,15 @@ def _is_parquet(spark: SparkSession, path: str) -> bool:
     return bool(names) and _is_parquet(spark, f"{path}/{names[0]}")
 
 
+def file_position() -> Column:
+    """Sorts the rows of a file scan by file name and then as they stand in the file."""
+    return F.struct(
+        F.input_file_name().alias("path"),
+        F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+
+
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Exactly the declared columns, in order; those that ``rows`` lacks hold nulls."""
     present = set(rows.columns)
@@ -72,6 +83,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def stacked(name: str, parts: Mapping[str | bool, DataFrame]) -> DataFrame:
+    """The union of the parts, with each one's key in a first column called ``name``."""
+    return reduce(DataFrame.unionByName, (rows.select(F.lit(key).alias(name), "*") for key, rows in parts.items()))
+
+
 def write_csv(
     rows: DataFrame, folder: str, partition_by: str | None = None, keep_other_partitions: bool = False
 ) -> None:
@@ -84,6 +100,12 @@ def write_csv(
     writer.save(folder, format="csv", mode="overwrite", partitionBy=partition_by)
 
 
+def write_reports(reports: Mapping[str, DataFrame], folder: str) -> None:
+    """Write each report as headed CSV, into a subfolder of its name."""
+    spark = next(iter(reports.values())).sparkSession
+    run_concurrently(spark, lambda name: write_csv(reports[name], f"{folder}/{name}"), reports)
+
+
 def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
     """Write Parquet in place of the earlier output, and return the written copy."""
     _require_job_output(rows.sparkSession, folder)
