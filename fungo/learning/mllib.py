@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.ml import Model, classification
+from pyspark.ml import Estimator, Model, classification
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,6 @@ from fungo.session import run_concurrently
 
 # Each running fit caches its own copy of the rows, so their number is limited across all callers.
 _running_fits = threading.BoundedSemaphore(8)
-_COLUMNS = {"featuresCol": "_vector", "probabilityCol": "_chances", "rawPredictionCol": "", "predictionCol": ""}
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _MAX_BINS = 64
 
@@ -34,9 +33,9 @@ class MLlibModel:
         scored = reduce(DataFrame.union, trials).withColumn("probability", vector_to_array("_chances")[1])
         return scored.drop("_vector", "_chances")
 
-    def importances(self) -> np.ndarray:
+    def importances(self, trial: int = FULL) -> np.ndarray:
         """Each feature's share of the gain from splits, for the tree-based models."""
-        return self.models[FULL].featureImportances.toArray()
+        return self.models[trial].featureImportances.toArray()
 
     def save(self, folder: str) -> dict:
         self.models[FULL].save(folder)
@@ -118,7 +117,7 @@ class NeuralNetwork:
 
     def _fit_until_stale(self, rows: DataFrame, width: int) -> Model:
         estimator = classification.MultilayerPerceptronClassifier(
-            **_COLUMNS, layers=[width, *self.hidden_layers, 2], maxIter=self.check_every, seed=self.seed
+            layers=[width, *self.hidden_layers, 2], maxIter=self.check_every, seed=self.seed
         )
         is_held_back = uniform(self.seed, "early stopping", "id") < self.held_back_share
         given = F.get(vector_to_array("_chances"), F.col("label").cast("int"))
@@ -127,7 +126,7 @@ class NeuralNetwork:
         rows.persist()
         try:
             for _ in range(max(1, self.max_iterations // self.check_every)):
-                model = estimator.fit(rows.where(~is_held_back))
+                model = _wired(estimator).fit(rows.where(~is_held_back))
                 loss = model.transform(rows.where(is_held_back)).agg(log_loss).first()[0] or 0.0
                 best, lowest, stale = (model, loss, 0) if loss < lowest else (best, lowest, stale + 1)
                 if stale == self.patience:
@@ -138,6 +137,11 @@ class NeuralNetwork:
         return best
 
 
+def _wired(estimator: Estimator) -> Estimator:
+    """Read ``_vector``, and add nothing but the class probabilities ``_chances``."""
+    return estimator.setFeaturesCol("_vector").setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
+
+
 def _fit_trees(learner: Tree | Forest | BoostedTrees, examples: Examples, estimator: type, **settings) -> MLlibModel:
     shared = {
         "weightCol": "weight",
@@ -147,7 +151,7 @@ def _fit_trees(learner: Tree | Forest | BoostedTrees, examples: Examples, estima
         "seed": learner.seed,
         "checkpointInterval": 25,
     }
-    return _fit_trials(examples, learner.weighting, lambda rows: estimator(**(_COLUMNS | shared | settings)).fit(rows))
+    return _fit_trials(examples, learner.weighting, lambda rows: _wired(estimator(**shared | settings)).fit(rows))
 
 
 def _fit_trials(examples: Examples, weighting: Weighting, fit: Callable[[DataFrame], Model]) -> MLlibModel:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fungo.operators.lookup import join_lookup, row_bytes
-from fungo.operators.ordering import running_totals
+from fungo.operators.ordering import rank_rows, running_totals
 from fungo.sources.workspace import materialize
 
 _CODE_TABLE = "column_name STRING, category STRING, code DOUBLE"
@@ -28,9 +28,9 @@ def category_statistics(
 ) -> DataFrame:
     """One row per column and category, with everything that the encodings are made from.
 
-    ``rank`` is the category's place in code-point order, from 0, and ``training_rank`` its place among the
-    categories of the training rows. ``target_rate`` blends its mean training label with the overall ``prior``;
-    the weight of its own mean rises along a sigmoid and is one half at ``half_trust_rows`` (Micci-Barreca, 2001).
+    ``rank`` is the category's place in code-point order, from 0. ``target_rate`` blends its mean training label
+    with the overall ``prior``; the weight of its own mean rises along a sigmoid and is one half at
+    ``half_trust_rows`` (Micci-Barreca, 2001).
     """
     counts = (
         rows.select(*columns, F.when(is_training, F.col(label)).alias("training_label"))
@@ -41,11 +41,11 @@ def category_statistics(
             F.expr("count_if(training_label = 1) AS n_positive"),
             F.expr("count_if(training_label IS NULL) AS n_other"),
         )
-        .selectExpr("*", "int(category IS NOT NULL) AS known", "int(category IS NOT NULL AND n_train > 0) AS trained")
+        .selectExpr("*", "int(category IS NOT NULL) AS known")
     )
     trust = f"1 / (1 + exp(({half_trust_rows} - n_train) / {smoothing}D))"
     return (
-        running_totals(counts, ["column_name"], ["category"], ["known", "trained", "n_train", "n_positive"])
+        running_totals(counts, ["column_name"], ["category"], ["known", "n_train", "n_positive"])
         .where("category IS NOT NULL")
         .withColumns({"prior": F.try_divide("n_positive_total", "n_train_total"), "trust": F.expr(trust)})
         .selectExpr(
@@ -55,7 +55,6 @@ def category_statistics(
             "n_positive",
             "n_other",
             "int(known_so_far - 1) AS rank",
-            "if(trained = 1, int(trained_so_far - 1), NULL) AS training_rank",
             "prior",
             "if(n_train = 0, prior, trust * n_positive / n_train + (1 - trust) * prior) AS target_rate",
         )
@@ -106,9 +105,10 @@ class Indicators:
     codes: CategoryCodes
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str], is_training: Column, label: str) -> "Indicators":
-        statistics = category_statistics(rows.where(is_training), columns, F.lit(True), label)
-        return cls(CategoryCodes.fit(statistics, columns, F.col("training_rank"), F.lit(None)))
+    def fit(cls, training_rows: DataFrame, columns: Sequence[str]) -> "Indicators":
+        categories = training_rows.unpivot([], list(columns), "column_name", "category").dropna().distinct()
+        ranked = rank_rows(categories, ["column_name"], ["category"], "place")
+        return cls(CategoryCodes.fit(ranked, columns, F.col("place") - 1, F.lit(None)))
 
     @property
     def sizes(self) -> dict[str, int]:

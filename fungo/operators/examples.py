@@ -6,7 +6,7 @@ in the same Spark jobs, so ten folds cost no more jobs than one.
 """
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fungo.errors import DataError
-from fungo.functions.arrays import pack
+from fungo.functions.arrays import pack, per_trial
 from fungo.sources.workspace import materialize
 
 # The trial that trains on all training rows; folds are numbered from 1.
@@ -71,6 +71,12 @@ class Examples:
         counts = {trial: sizes for trial, sizes in self.class_counts.items() if trial in trials}
         return replace(self, rows=self.rows.where(F.col("trial").isin(list(trials))), class_counts=counts)
 
+    def of_class(self, labels: Mapping[int, int]) -> "Examples":
+        """The rows of one class, named for each trial to keep."""
+        counts = {t: (0, n1) if labels[t] else (n0, 0) for t, (n0, n1) in self.class_counts.items() if t in labels}
+        rows = self.rows.where(F.col("label") == per_trial(labels, "int"))
+        return replace(self, rows=rows, class_counts={trial: sizes for trial, sizes in counts.items() if any(sizes)})
+
     def mapped(self, features: Column, width: int | None = None) -> "Examples":
         """The same examples with new features."""
         return replace(self, rows=self.rows.withColumn("features", features), width=width or self.width)

@@ -1,7 +1,6 @@
 """Win-model queries over the standard tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fungo.functions.arrays import unpack
 from fungo.learning import store
@@ -68,8 +67,8 @@ def win_top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def win_team_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators that each game's two clubs set, laid out by the training split."""
-    games = _split(spark, data_dir).checked().games.select("row_id", *CLUB_COLUMNS, "win", "in_train")
-    slots = Indicators.fit(games, CLUB_COLUMNS, F.col("in_train"), "win").with_slots(games)
+    games = _split(spark, data_dir).checked().games.select("row_id", *CLUB_COLUMNS, "in_train")
+    slots = Indicators.fit(games.where("in_train"), CLUB_COLUMNS).with_slots(games)
     return slots.selectExpr("row_id", "off_team_slot AS off_slot", "def_team_slot AS def_slot", "n_slots")
 
 

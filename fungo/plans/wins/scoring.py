@@ -11,7 +11,7 @@ from fungo.operators.examples import FULL
 from fungo.plans.wins.cleaning import WIN_FEATURES, model_inputs, read_stats
 from fungo.plans.wins.model import WinModel
 from fungo.sources.schemas import WIN_REQUESTS
-from fungo.sources.tables import read_input, write_csv, write_reports
+from fungo.sources.tables import read_input, write_csv, write_csv_tables
 from fungo.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -43,13 +43,13 @@ def evaluate_games(model: WinModel, stats: DataFrame, results_folder: str) -> Da
     if "win" not in stats.columns:
         log.warning("The input has no win column, so it is scored and not evaluated.")
         predictions = score_games(model, stats)
-        write_reports({"predictions": predictions}, results_folder)
+        write_csv_tables({"predictions": predictions}, results_folder)
         return predictions
     predictions = model.predict(model_inputs(stats)).selectExpr(
         "row_id", "win AS actual", "int(predicted_outcome = 'Win') AS predicted", "win_probability AS probability"
     )
     reports = metrics.quality_reports(predictions)
-    write_reports(reports, results_folder)
+    write_csv_tables(reports, results_folder)
     return reports["metrics"].withColumnRenamed("n_positive", "n_wins")
 
 

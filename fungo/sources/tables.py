@@ -100,10 +100,10 @@ def write_csv(
     writer.save(folder, format="csv", mode="overwrite", partitionBy=partition_by)
 
 
-def write_reports(reports: Mapping[str, DataFrame], folder: str) -> None:
-    """Write each report as headed CSV, into a subfolder of its name."""
-    spark = next(iter(reports.values())).sparkSession
-    run_concurrently(spark, lambda name: write_csv(reports[name], f"{folder}/{name}"), reports)
+def write_csv_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Write each table as headed CSV, into a subfolder of its name."""
+    spark = next(iter(tables.values())).sparkSession
+    run_concurrently(spark, lambda name: write_csv(tables[name], f"{folder}/{name}"), tables)
 
 
 def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
