@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from fungo.functions.arrays import array_sum, per_trial
 from fungo.functions.numeric import sigmoid
-from fungo.operators.batches import Arrays, fit_on_sample, matrix, reduce_trials, repeated_sums
+from fungo.learning.binning import Bins, fit_bins
+from fungo.learning.blocks import Arrays, Blocks
+from fungo.operators.batches import matrix, reduce_trials
 from fungo.operators.examples import FULL, Examples
 
 _N_BINS = 256
-_BINNING_SAMPLE = 20_000
 
 
 class Stump(NamedTuple):
@@ -69,36 +70,23 @@ class AdaBoost:
 
     def fit(self, examples: Examples) -> StumpEnsemble:
         examples.require_both_classes()
-        edges = fit_on_sample(examples, _BINNING_SAMPLE, self.seed, lambda _, sample, __: _bin_edges(sample))
-        # At most 255 edges per feature and trial.
-        shared = examples.rows.sparkSession.sparkContext.broadcast(edges)
+        bins = fit_bins(examples, _N_BINS, self.seed)
 
-        def encode(trial: int, features: np.ndarray, labels: np.ndarray) -> Arrays:
-            bins = [np.searchsorted(cuts, values) for cuts, values in zip(shared.value[trial], features.T)]
-            return np.array(bins, np.uint8), labels.astype(bool)
+        def encode(trial: int, features: np.ndarray, labels: np.ndarray, _: np.ndarray) -> Arrays:
+            return bins.value[trial].numbers(features).T.copy(), labels.astype(bool)
 
         # While boosting, a stump's threshold is the number of a bin.
-        stumps = {trial: [] for trial in edges}
+        stumps = {trial: [] for trial in examples.class_counts}
         boosting = dict(stumps)
-        with repeated_sums(examples, encode) as total:
+        with Blocks(examples, encode) as blocks:
             while boosting:
-                for trial, (histograms,) in total(_class_histograms, boosting).items():
+                for trial, (histograms,) in blocks.total(_class_histograms, boosting).items():
                     stump = _best_stump(histograms, self.learning_rate)
                     if stump is not None:
                         stumps[trial].append(stump)
                     if stump is None or stump.weighted_error == 0 or len(stumps[trial]) == self.n_stumps:
                         del boosting[trial]
-        return StumpEnsemble(_with_real_thresholds(examples, stumps, edges))
-
-
-def _bin_edges(sample: np.ndarray) -> list[np.ndarray]:
-    """Per feature, the training values at which its bins end: all of them if they are few, else quantiles."""
-    edges = []
-    for values in np.sort(sample.T):
-        distinct = np.unique(values)
-        few = len(distinct) < _N_BINS
-        edges.append(distinct if few else np.unique(values[np.arange(1, _N_BINS) * len(values) // _N_BINS - 1]))
-    return edges
+        return StumpEnsemble(_with_real_thresholds(examples, stumps, bins.value))
 
 
 def _class_histograms(stumps: list[Stump], bins: np.ndarray, labels: np.ndarray) -> Arrays:
@@ -130,10 +118,10 @@ def _best_stump(histograms: np.ndarray, learning_rate: float) -> Stump | None:
 
 
 def _with_real_thresholds(
-    examples: Examples, stumps: dict[int, list[Stump]], edges: dict[int, list[np.ndarray]]
+    examples: Examples, stumps: dict[int, list[Stump]], bins: dict[int, Bins]
 ) -> dict[int, list[Stump]]:
     """Put each threshold halfway between the last training value of its bin and the next one."""
-    below = {trial: [(s.feature, edges[trial][s.feature][s.threshold]) for s in found] for trial, found in stumps.items()}
+    below = {trial: [(s.feature, bins[trial].edges[s.feature][s.threshold]) for s in found] for trial, found in stumps.items()}
 
     def next_values(trial: int, batch: pa.RecordBatch) -> np.ndarray:
         columns = matrix(batch).T

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fungo.functions.arrays import dot, per_trial
 from fungo.functions.numeric import sigmoid
-from fungo.operators.batches import Arrays, repeated_sums
+from fungo.learning.blocks import Arrays, Blocks
 from fungo.operators.examples import FULL, Examples, Weighting
 
 log = logging.getLogger(__name__)
@@ -134,7 +134,7 @@ def _minimise(
 ) -> LinearModel:
     class_weights = examples.class_weights(weighting)
 
-    def encode(trial: int, features: np.ndarray, labels: np.ndarray) -> Arrays:
+    def encode(trial: int, features: np.ndarray, labels: np.ndarray, _: np.ndarray) -> Arrays:
         return np.c_[features, np.ones(len(labels))], 2.0 * labels - 1, np.take(class_weights[trial], labels)
 
     def derivatives(weights: np.ndarray, design: np.ndarray, sign: np.ndarray, row_weights: np.ndarray) -> Arrays:
@@ -143,9 +143,9 @@ def _minimise(
 
     proposals = {trial: np.zeros(examples.width + 1) for trial in class_weights}
     accepted, lowest = dict(proposals), dict.fromkeys(proposals, np.inf)
-    with repeated_sums(examples, encode) as total:
+    with Blocks(examples, encode) as blocks:
         for _ in range(_MAX_PASSES):
-            for trial, (value, gradient, hessian) in total(derivatives, proposals).items():
+            for trial, (value, gradient, hessian) in blocks.total(derivatives, proposals).items():
                 weights = proposals.pop(trial)
                 objective = value + penalty.value(weights)
                 if objective > lowest[trial]:

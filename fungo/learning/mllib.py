@@ -1,4 +1,4 @@
-"""Trees, forests, boosted trees and a neural network, fitted by MLlib with the trials side by side."""
+"""Trees, forests and a neural network, fitted by MLlib with the trials side by side."""
 
 import math
 import threading
@@ -20,7 +20,6 @@ from fungo.session import run_concurrently
 # Each running fit caches its own copy of the rows, so their number is limited across all callers.
 _running_fits = threading.BoundedSemaphore(8)
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-_MAX_BINS = 64
 
 
 @dataclass(frozen=True)
@@ -54,7 +53,7 @@ class Tree:
     seed: int = 0
 
     def fit(self, examples: Examples) -> MLlibModel:
-        return _fit_trees(self, examples, classification.DecisionTreeClassifier)
+        return _fit_trees(self, examples, classification.DecisionTreeClassifier, maxBins=64)
 
 
 @dataclass(frozen=True)
@@ -68,35 +67,10 @@ class Forest:
     seed: int = 0
 
     def fit(self, examples: Examples) -> MLlibModel:
-        settings = {"numTrees": self.n_trees, "featureSubsetStrategy": "sqrt", "maxBins": _MAX_BINS // 2}
+        settings = {"numTrees": self.n_trees, "featureSubsetStrategy": "sqrt"}
         return _fit_trees(self, examples, classification.RandomForestClassifier, **settings)
 
 
-@dataclass(frozen=True)
-class BoostedTrees:
-    """Gradient-boosted trees under log loss. ``min_gain`` and ``min_leaf_rows`` penalise complexity."""
-
-    n_trees: int
-    depth: int
-    learning_rate: float
-    row_share: float = 1.0
-    feature_share: float = 1.0
-    min_leaf_rows: int = 1
-    min_gain: float = 0.0
-    weighting: Weighting = "equal"
-    seed: int = 0
-
-    def fit(self, examples: Examples) -> MLlibModel:
-        settings = {
-            "maxIter": self.n_trees,
-            "stepSize": self.learning_rate,
-            "subsamplingRate": self.row_share,
-            "featureSubsetStrategy": str(float(self.feature_share)),
-            "minInfoGain": self.min_gain,
-        }
-        return _fit_trees(self, examples, classification.GBTClassifier, **settings)
-
-
 @dataclass(frozen=True)
 class NeuralNetwork:
     """A perceptron with sigmoid hidden layers, trained a few iterations at a time.
@@ -142,16 +116,14 @@ def _wired(estimator: Estimator) -> Estimator:
     return estimator.setFeaturesCol("_vector").setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
 
 
-def _fit_trees(learner: Tree | Forest | BoostedTrees, examples: Examples, estimator: type, **settings) -> MLlibModel:
+def _fit_trees(learner: Tree | Forest, examples: Examples, estimator: type, **settings) -> MLlibModel:
     shared = {
         "weightCol": "weight",
         "maxDepth": learner.depth,
         "minInstancesPerNode": learner.min_leaf_rows,
-        "maxBins": _MAX_BINS,
         "seed": learner.seed,
-        "checkpointInterval": 25,
     }
-    return _fit_trials(examples, learner.weighting, lambda rows: _wired(estimator(**shared | settings)).fit(rows))
+    return _fit_trials(examples, learner.weighting, lambda rows: _wired(estimator(**shared, **settings)).fit(rows))
 
 
 def _fit_trials(examples: Examples, weighting: Weighting, fit: Callable[[DataFrame], Model]) -> MLlibModel:

@@ -14,6 +14,7 @@ from fungo.errors import ModelError
 from fungo.learning.adaboost import StumpEnsemble
 from fungo.learning.base import Classifier
 from fungo.learning.bayes import NaiveBayesModel
+from fungo.learning.boosting import BoostedModel
 from fungo.learning.linear import LinearModel
 from fungo.learning.mllib import MLlibModel
 from fungo.sources import filesystem
@@ -22,7 +23,7 @@ from fungo.sources.workspace import shared_folder
 Loaded = TypeVar("Loaded")
 
 _MANIFEST = "model.json"
-_CLASSIFIERS = {kind.__name__: kind for kind in (LinearModel, NaiveBayesModel, StumpEnsemble, MLlibModel)}
+_CLASSIFIERS = {kind.__name__: kind for kind in (LinearModel, NaiveBayesModel, StumpEnsemble, BoostedModel, MLlibModel)}
 
 
 def default_folder(spark: SparkSession, name: str, inputs: list[str]) -> str:

@@ -1,6 +1,7 @@
 """Fitting many learners and measuring them on rows that they did not see."""
 
 import logging
+from collections import ChainMap, defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fungo.errors import DataError
+from fungo.functions.cells import quoted
 from fungo.learning.base import DECISION_THRESHOLD, Classifier, Learner
 from fungo.operators import metrics
 from fungo.operators.examples import FULL, Examples
@@ -78,23 +80,56 @@ def surviving(spark: SparkSession, action: Callable[[Item], Result], items: Iter
     return {item: result for item, result in results.items() if item not in failures}
 
 
-def predict(classifier: Classifier, rows: DataFrame) -> DataFrame:
-    """Labelled rows with ``actual``, ``probability`` and ``predicted``, as the quality reports take them."""
-    scored = classifier.score(rows).drop("features").withColumnRenamed("label", "actual")
+def predict(classifiers: Mapping[str, Classifier], rows: DataFrame) -> DataFrame:
+    """Per ``model_name`` and labelled row: ``actual``, ``probability`` and ``predicted``, as quality reports take them."""
+    kept = [name for name in rows.columns if name != "features"]
+    for name, classifier in classifiers.items():
+        rows = classifier.score(rows).withColumnRenamed("probability", name)
+    scored = rows.unpivot(kept, list(map(quoted, classifiers)), "model_name", "probability").withColumnRenamed("label", "actual")
     return scored.withColumn("predicted", (F.col("probability") > DECISION_THRESHOLD).cast("int"))
 
 
+def _fitting_groups(learners: Mapping[str, Learner]) -> list[tuple[str, ...]]:
+    """The names, grouped so that learners of a kind that can share passes over the data are fitted together."""
+    groups = defaultdict(list)
+    for name, learner in learners.items():
+        groups[type(learner) if hasattr(learner, "fit_together") else name].append(name)
+    return [tuple(names) for names in groups.values()]
+
+
+def _fit_group(learners: Mapping[str, Learner], names: tuple[str, ...], training: Examples) -> dict[str, Classifier]:
+    first, *others = (learners[name] for name in names)
+    return dict(zip(names, first.fit_together([first, *others], training) if others else [first.fit(training)]))
+
+
+def fit_all(learners: Mapping[str, Learner], training: Examples) -> dict[str, Classifier]:
+    """Fit the learners side by side; any failure is raised."""
+    spark = training.rows.sparkSession
+    groups = run_concurrently(spark, lambda names: _fit_group(learners, names, training), _fitting_groups(learners))
+    fitted = ChainMap(*groups.values())
+    return {name: fitted[name] for name in learners}
+
+
 def fit_and_predict(learners: Mapping[str, Learner], trials: Trials) -> tuple[dict[str, Classifier], DataFrame]:
     """The models that could be fitted, and their stored held-out predictions under ``model_name``."""
+    spark = trials.held_out.sparkSession
 
-    def run(name: str) -> tuple[Classifier, DataFrame]:
-        classifier = learners[name].fit(trials.training)
-        log.debug("Fitted %s.", name)
-        return classifier, materialize(predict(classifier, trials.held_out).withColumn("model_name", F.lit(name)))
-
-    results = surviving(trials.held_out.sparkSession, run, learners)
-    predictions = reduce(DataFrame.unionByName, (rows for _, rows in results.values()))
-    return {name: classifier for name, (classifier, _) in results.items()}, predictions
+    def run(names: tuple[str, ...]) -> tuple[dict[str, Classifier], DataFrame]:
+        try:
+            classifiers = _fit_group(learners, names, trials.training)
+        except Exception as failure:
+            if len(names) == 1:
+                raise
+            log.warning("Fitting %s one by one, because together they failed: %s", ", ".join(names), failure)
+            return run_groups([(name,) for name in names])
+        log.info("Fitted %s.", ", ".join(names))
+        return classifiers, materialize(predict(classifiers, trials.held_out))
+
+    def run_groups(groups: list[tuple[str, ...]]) -> tuple[dict[str, Classifier], DataFrame]:
+        classifiers, predictions = zip(*surviving(spark, run, groups).values())
+        return dict(ChainMap(*classifiers)), reduce(DataFrame.unionByName, predictions)
+
+    return run_groups(_fitting_groups(learners))
 
 
 def cross_validate(learners: Mapping[str, Learner], trials: Trials) -> DataFrame:

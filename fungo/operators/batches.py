@@ -1,18 +1,16 @@
 """Running NumPy on Arrow batches of examples, for the matrix work that SQL cannot express.
 
-Rows stay in their tasks. What comes back is one summary of fixed size for each trial.
+Rows stay in their tasks. All that is collected is one state of bounded size for each trial.
 """
 
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
-from functools import reduce
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,10 +20,9 @@ from fungo.operators.examples import Examples
 from fungo.sources.workspace import ship_package
 
 State = TypeVar("State")
-Arrays = tuple[np.ndarray, ...]
 
-MERGE_FAN_IN = 64
-_STATES = "trial INT, state BINARY"
+MERGE_FAN_IN = 32
+STATES = T.StructType().add("trial", T.IntegerType()).add("state", T.BinaryType())
 
 
 def vector(batch: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
@@ -40,6 +37,21 @@ def matrix(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
 
 
+def computed_by_trial(rows: DataFrame, compute: Callable[[int, np.ndarray], np.ndarray], width: int | None = None) -> Column:
+    """A column for ``rows`` of ``compute(trial, features)``: one double per row, or an array of ``width`` of them."""
+    ship_package(rows.sparkSession)
+
+    @F.arrow_udf(T.ArrayType(T.DoubleType()) if width else T.DoubleType())
+    def computed(trial: pa.Array, features: pa.Array) -> pa.Array:
+        trials = trial.to_numpy()
+        values = np.empty((len(trials), width) if width else len(trials))
+        for number, batch in _by_trial([pa.record_batch({"trial": trial, "features": features})]):
+            values[trials == number] = compute(number, matrix(batch))
+        return pa.ListArray.from_arrays(np.arange(len(trials) + 1) * width, values.ravel()) if width else pa.array(values)
+
+    return computed("trial", "features")
+
+
 def map_trials(
     rows: DataFrame, transform: Callable[[int, pa.RecordBatch], Iterable[pa.RecordBatch]], schema: T.StructType | str
 ) -> DataFrame:
@@ -64,48 +76,17 @@ def reduce_trials(
     partitions = partitions or rows.rdd.getNumPartitions()
 
     def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _pack(_merged(((trial, summarise(trial, batch)) for trial, batch in _by_trial(batches)), merge))
+        yield pack_states(_merged(((trial, summarise(trial, batch)) for trial, batch in _by_trial(batches)), merge))
 
     def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _pack(_merged(_unpack(row for batch in batches for row in batch.to_pylist()), merge))
+        yield pack_states(_merged((state for batch in batches for state in unpack_states(batch)), merge))
 
-    states = rows.mapInArrow(summarise_partition, _STATES)
+    states = rows.mapInArrow(summarise_partition, STATES)
     while partitions > MERGE_FAN_IN:
         partitions = math.ceil(partitions / MERGE_FAN_IN)
-        gathered = states.withColumn("source", F.spark_partition_id()).repartitionById(partitions, "source")
-        states = gathered.mapInArrow(merge_partition, _STATES)
-    return _merged(_unpack(states.collect()), merge)
-
-
-@contextmanager
-def repeated_sums(
-    examples: Examples, encode: Callable[[int, np.ndarray, np.ndarray], Arrays]
-) -> Iterator[Callable[[Callable[..., Arrays], Mapping], dict[int, Arrays]]]:
-    """Cache ``encode(trial, features, labels)`` of every batch, for a learner that passes over them many times.
-
-    Yields ``total(measure, parameters)``, which sums ``measure(parameters[trial], *block)`` over the blocks
-    of each trial that has parameters. A block lost with its executor is rebuilt from the examples.
-    """
-    shards = examples.shards
-    partitions = shards * len(examples.class_counts)
-    first_shard = per_trial({trial: place * shards for place, trial in enumerate(examples.class_counts)}, "int")
-    sharded = examples.rows.repartitionById(partitions, first_shard + F.pmod(F.hash("id"), F.lit(shards)))
-    blocks = map_trials(
-        sharded, lambda trial, batch: [_pack({trial: encode(trial, matrix(batch), vector(batch, "label"))})], _STATES
-    ).persist()
-
-    def total(measure: Callable[..., Arrays], parameters: Mapping) -> dict[int, Arrays]:
-        def summarise(trial: int, batch: pa.RecordBatch) -> Arrays | None:
-            if trial not in parameters:
-                return None
-            return reduce(_add, (measure(parameters[trial], *block) for _, block in _unpack(batch.to_pylist())))
-
-        return reduce_trials(blocks, summarise, _add, partitions)
-
-    try:
-        yield total
-    finally:
-        blocks.unpersist()
+        addressed = states.withColumn("merger", F.expr(f"int(spark_partition_id() div {MERGE_FAN_IN})"))
+        states = addressed.repartitionById(partitions, "merger").mapInArrow(merge_partition, STATES)
+    return _merged(_collected(states), merge)
 
 
 def fit_on_sample(
@@ -118,17 +99,30 @@ def fit_on_sample(
     def run(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by("id")
         trial = sample.column("trial")[0].as_py()
-        return pa.Table.from_batches([_pack({trial: build(trial, matrix(sample), vector(sample, "id"))})])
+        return pa.table(pack_states({trial: build(trial, matrix(sample), vector(sample, "id"))}))
 
     sampled = examples.rows.where(uniform(seed, "sample", "id") < share)
     by_trial = sampled.repartitionById(max(examples.sizes, default=0) + 1, "trial").groupBy("trial")
-    return dict(_unpack(by_trial.applyInArrow(run, _STATES).collect()))
+    return dict(_collected(by_trial.applyInArrow(run, STATES)))
+
+
+def pack_states(states: Mapping[int, State]) -> pa.RecordBatch:
+    pickled = [pickle.dumps(state, pickle.HIGHEST_PROTOCOL) for state in states.values()]
+    return pa.record_batch({"trial": pa.array(list(states), pa.int32()), "state": pa.array(pickled, pa.binary())})
+
+
+def unpack_states(batch: pa.RecordBatch) -> Iterator[tuple[int, State]]:
+    return ((trial.as_py(), pickle.loads(state.as_buffer())) for trial, state in zip(batch["trial"], batch["state"]))
 
 
-def _by_trial(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+def _collected(states: DataFrame) -> Iterator[tuple[int, State]]:
+    return ((trial, pickle.loads(state)) for trial, state in states.collect())
+
+
+def _by_trial(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
         trials = vector(batch, "trial")
-        present = np.unique(trials)
+        present = np.flatnonzero(np.bincount(trials))
         for trial in present:
             yield int(trial), batch if len(present) == 1 else batch.filter(trials == trial)
 
@@ -139,16 +133,3 @@ def _merged(states: Iterable[tuple[int, State | None]], merge: Callable[[State,
         if state is not None:
             merged[trial] = merge(merged[trial], state) if trial in merged else state
     return merged
-
-
-def _add(left: Arrays, right: Arrays) -> Arrays:
-    return tuple(a + b for a, b in zip(left, right))
-
-
-def _pack(states: Mapping[int, State]) -> pa.RecordBatch:
-    pickled = [pickle.dumps(state) for state in states.values()]
-    return pa.record_batch({"trial": pa.array(list(states), pa.int32()), "state": pa.array(pickled, pa.binary())})
-
-
-def _unpack(rows: Iterable) -> Iterator[tuple[int, State]]:
-    return ((row["trial"], pickle.loads(row["state"])) for row in rows)

@@ -1,30 +1,28 @@
 """Finding unusual examples with an isolation forest (Liu, Ting and Zhou, 2008)."""
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fungo.functions.arrays import per_trial
-from fungo.operators.batches import fit_on_sample, map_trials, matrix
+from fungo.operators.batches import computed_by_trial, fit_on_sample
 from fungo.operators.examples import Examples
 from fungo.operators.ordering import rank_rows
 from fungo.operators.splits import share_rounded_up
+from fungo.operators.trees import at_nodes, descend
 from fungo.sources.workspace import materialize
 
 N_TREES = 100
 ROWS_PER_TREE = 256
 DEPTH = 8
 
-_ROWS_PER_DESCENT = 512
 _SCORE_BINS = 2_000
 
 
 class Forest(NamedTuple):
-    """Complete binary trees, one array row each. Node 1 is the root, and node n has children 2n and 2n + 1."""
+    """Complete binary trees, one array row each, with the number of splits that isolate a row in each leaf."""
 
     feature: np.ndarray
     threshold: np.ndarray
@@ -58,17 +56,8 @@ class Forest(NamedTuple):
 
     def score(self, points: np.ndarray) -> np.ndarray:
         """Between 0 and 1; the fewer splits isolate a point, the higher."""
-        roots = np.arange(N_TREES) * 2**DEPTH
-        lengths = []
-        for start in range(0, len(points), _ROWS_PER_DESCENT):
-            chunk = points[start : start + _ROWS_PER_DESCENT]
-            row_starts = np.arange(len(chunk))[:, None] * chunk.shape[1]
-            node = np.ones((len(chunk), N_TREES), int)
-            for _ in range(DEPTH):
-                slot = roots + node
-                node += node + (chunk.take(row_starts + self.feature.take(slot)) > self.threshold.take(slot))
-            lengths.append(self.path_length.take(roots + node - 2**DEPTH).mean(axis=1))
-        return np.exp2(-np.concatenate(lengths) / self.usual_length)
+        leaves = descend(points, self.feature, self.threshold, DEPTH) - 2**DEPTH
+        return np.exp2(-at_nodes(self.path_length, leaves).mean(axis=1) / self.usual_length)
 
 
 def flag_outliers(examples: Examples, percent: int, seed: int) -> DataFrame:
@@ -81,11 +70,8 @@ def flag_outliers(examples: Examples, percent: int, seed: int) -> DataFrame:
     )
     # A forest takes 600 kB, whatever the data.
     shared = examples.rows.sparkSession.sparkContext.broadcast(forests)
-
-    def add_scores(trial: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        yield batch.append_column("anomaly_score", pa.array(shared.value[trial].score(matrix(batch))))
-
-    scored = materialize(map_trials(examples.rows, add_scores, f"{examples.rows.schema.toDDL()}, anomaly_score DOUBLE"))
+    anomaly_score = computed_by_trial(examples.rows, lambda trial, points: shared.value[trial].score(points))
+    scored = materialize(examples.rows.withColumn("anomaly_score", anomaly_score))
     shared.destroy()
     quotas = {trial: share_rounded_up(size, percent) for trial, size in examples.sizes.items()}
     last = _last_outliers(scored.select("trial", "id", "anomaly_score"), quotas)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from fungo.functions.arrays import constant
 from fungo.learning import store
-from fungo.learning.base import DECISION_THRESHOLD, Classifier, Learner
-from fungo.learning.importance import with_contributions
-from fungo.learning.mllib import BoostedTrees
+from fungo.learning.base import DECISION_THRESHOLD
+from fungo.learning.boosting import BoostedModel, BoostedTrees
 from fungo.learning.tuning import SearchResult, search, with_random_variants
 from fungo.learning.validation import N_FOLDS, Trials
 from fungo.operators.encoding import CategoryCodes
@@ -23,17 +22,18 @@ from fungo.sources.workspace import scratch_scope
 SEED = 1921
 OUTLIER_PERCENT = 1
 N_RANDOM_CANDIDATES = 25
-CULL_AFTER_FOLDS = (2, 4)
 
-# Hit spot, speed and angle all but decide a home run, so a short ensemble with long steps does as well as a long one.
-UNTUNED = BoostedTrees(n_trees=10, depth=3, learning_rate=0.5, min_leaf_rows=10, seed=SEED)
+# Hit spot, speed and angle all but decide a home run, so a short ensemble does as well as a long one.
+UNTUNED = BoostedTrees(n_trees=20, depth=4, learning_rate=0.3, seed=SEED)
 BOOSTING_CHOICES = {
-    "n_trees": (6, 8, 10, 14),
-    "depth": (2, 3, 4, 5),
-    "learning_rate": (0.2, 0.3, 0.4, 0.5, 0.7),
+    "n_trees": (8, 12, 16),
+    "depth": (3, 4, 5),
+    "learning_rate": (0.2, 0.3, 0.4, 0.5),
     "row_share": (0.7, 0.85, 1.0),
-    "feature_share": (0.6, 0.8, 1.0),
-    "min_leaf_rows": (1, 5, 10, 20),
+    "feature_share": (0.7, 0.85, 1.0),
+    "l1": (0.0, 0.1, 1.0),
+    "l2": (0.5, 1.0, 5.0),
+    "min_leaf_weight": (0.5, 1.0, 3.0),
 }
 
 
@@ -41,7 +41,7 @@ BOOSTING_CHOICES = {
 class HomeRunModel:
     codes: CategoryCodes
     scaler: Scaler
-    classifier: Classifier
+    classifier: BoostedModel
 
     def inputs(self, balls: DataFrame) -> DataFrame:
         return self.scaler.transform(encoded(balls, self.codes))
@@ -62,7 +62,7 @@ class HomeRunModel:
 
         A ball's ``contribution`` values and the ``baseline`` add up to the log odds of its ``probability``.
         """
-        explained = with_contributions(self.classifier, self.inputs(balls))
+        explained = self.classifier.explain(self.classifier.score(self.inputs(balls)))
         names = constant(BALL_FEATURES, "array<string>")
         pushes = F.zip_with(
             names,
@@ -92,7 +92,7 @@ class HomeRunModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "HomeRunModel":
-        def assemble(version: str, manifest: dict, classifier: Classifier) -> HomeRunModel:
+        def assemble(version: str, manifest: dict, classifier: BoostedModel) -> HomeRunModel:
             codes = CategoryCodes.load(spark, f"{version}/codes", manifest["codes"])
             return cls(codes, Scaler.from_document(manifest["scaler"]), classifier)
 
@@ -106,7 +106,7 @@ def trimmed_and_scaled(trials: Trials) -> tuple[Trials, Scaler]:
     return trimmed.mapped(scaler.features()), scaler
 
 
-def fit_model(data: BallData, learner: Learner = UNTUNED) -> HomeRunModel:
+def fit_model(data: BallData, learner: BoostedTrees = UNTUNED) -> HomeRunModel:
     with scratch_scope(data.test.sparkSession):
         trials, scaler = trimmed_and_scaled(Trials(data.training, data.test))
         return HomeRunModel(data.codes, scaler, learner.fit(trials.training))
@@ -118,6 +118,5 @@ def tune_model(
     """Let random settings compete with the untuned one on held-out F1, and refit the winner on all folds."""
     with scratch_scope(data.test.sparkSession):
         trials, scaler = trimmed_and_scaled(Trials.of_folds(data.training, SEED, n_folds, final_rows=data.test))
-        trials = trials.stored()
-        result = search(with_random_variants(UNTUNED, BOOSTING_CHOICES, n_candidates, SEED), trials, "f1", CULL_AFTER_FOLDS)
-        return HomeRunModel(data.codes, scaler, result.best.fit(trials.training.only([FULL]))), result
+        result = search(with_random_variants(UNTUNED, BOOSTING_CHOICES, n_candidates, SEED), trials, "f1")
+        return HomeRunModel(data.codes, scaler, result.classifier), result

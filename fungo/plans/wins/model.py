@@ -10,15 +10,16 @@ from fungo.learning import store
 from fungo.learning.adaboost import AdaBoost
 from fungo.learning.base import DECISION_THRESHOLD, Classifier, Learner
 from fungo.learning.bayes import NaiveBayes
+from fungo.learning.boosting import BoostedTrees
 from fungo.learning.linear import Logistic
-from fungo.learning.mllib import BoostedTrees, Forest, NeuralNetwork, Tree
+from fungo.learning.mllib import Forest, NeuralNetwork, Tree
+from fungo.learning.validation import fit_all
 from fungo.operators.examples import EXAMPLE_COLUMNS, Examples
 from fungo.operators.ordering import spread
 from fungo.operators.scaling import Scaler
 from fungo.plans.wins import cleaning
 from fungo.plans.wins.cleaning import WIN_FEATURES
 from fungo.plans.wins.seasons import SPLIT_YEARS, YearRanges, split_by_year
-from fungo.session import run_concurrently
 from fungo.sources.workspace import materialize
 
 SEED = 42
@@ -31,11 +32,11 @@ LEARNERS: dict[str, Learner] = {
     "logistic_l1": Logistic(c=1.0, penalty="l1"),
     "forest": Forest(n_trees=50, depth=4, min_leaf_rows=2, seed=SEED),
     "forest_large": Forest(n_trees=100, depth=8, seed=SEED),
-    "gradient_boosting": BoostedTrees(n_trees=50, depth=3, learning_rate=0.05, row_share=0.8, seed=SEED),
+    "gradient_boosting": BoostedTrees(n_trees=50, depth=3, learning_rate=0.05, row_share=0.8, l2=0.0, seed=SEED),
     "adaboost": AdaBoost(n_stumps=50, learning_rate=0.1, seed=SEED),
     "boosted": BoostedTrees(n_trees=50, depth=3, learning_rate=0.05, seed=SEED),
     "boosted_tuned": BoostedTrees(
-        n_trees=100, depth=4, learning_rate=0.01, row_share=0.8, feature_share=0.8, min_leaf_rows=20, seed=SEED
+        n_trees=100, depth=4, learning_rate=0.01, row_share=0.8, feature_share=0.8, min_gain=1.0, l1=0.1, seed=SEED
     ),
     "neural_network": NeuralNetwork(hidden_layers=(64, 32), seed=SEED),
     "naive_bayes": NaiveBayes(),
@@ -85,8 +86,7 @@ class WinData:
     def fit(self, learners: Mapping[str, Learner]) -> dict[str, WinModel]:
         """Fit the filling and scaling, and then each learner, on the training split."""
         scaler = Scaler.standard(self.training)
-        scaled = self.training.mapped(scaler.features())
-        classifiers = run_concurrently(self.games.sparkSession, lambda name: learners[name].fit(scaled), learners)
+        classifiers = fit_all(learners, self.training.mapped(scaler.features()))
         return {name: WinModel(name, scaler, classifier) for name, classifier in classifiers.items()}
 
     def fit_named(self, *names: str) -> list[WinModel]:

@@ -52,23 +52,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Write or collect results inside the block; frames that read those tables are unusable after it.
     """
-    own_folder = new_folder(spark)
-    token = _scope.set(own_folder)
-    try:
-        yield
-    finally:
-        _scope.reset(token)
-        system, location = filesystem.locate(spark, own_folder)
-        system.delete(location, True)
+    with _own_folder(spark) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once, now, and return a frame that reads the stored result."""
-    spark = rows.sparkSession
-    folder = new_folder(spark)
-    rows.write.parquet(folder, partitionBy=partition_by)
-    stored = spark.read.schema(rows.schema).parquet(folder)
-    return stored.select(*rows.columns) if partition_by else stored
+    return _stored(rows, new_folder(rows.sparkSession), partition_by)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block."""
+    with _own_folder(rows.sparkSession) as folder:
+        yield _stored(rows, folder)
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -87,3 +88,20 @@ def ship_package(spark: SparkSession) -> None:
         filesystem.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _applications_with_package.add(application)
+
+
+@contextmanager
+def _own_folder(spark: SparkSession) -> Iterator[str]:
+    """A folder of a new, random name that is removed after the block."""
+    folder = new_folder(spark)
+    try:
+        yield folder
+    finally:
+        system, location = filesystem.locate(spark, folder)
+        system.delete(location, True)
+
+
+def _stored(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(folder, partitionBy=partition_by)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return stored.select(*rows.columns) if partition_by else stored
