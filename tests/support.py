@@ -1,15 +1,19 @@
-"""Helpers shared by the tests."""
+"""Helpers shared by the tests, among them brute-force versions of what the library computes."""
 
 import inspect
+from pathlib import Path
 from types import ModuleType
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from fungo.operators.examples import Examples
 from fungo.sources.schemas import TABLES
 
 
@@ -18,6 +22,76 @@ def frame(spark: SparkSession, records: list[dict], schema: T.StructType) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def write_table(folder: Path, name: str, records: list[dict], file_name: str | None = None) -> str:
+    """Write records as one of the standard tables, and return the folder."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(TABLES[name])), folder / f"{file_name or name}.parquet")
+    return str(folder)
+
+
+def read_table(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def read_csv_folder(folder: Path) -> pd.DataFrame:
+    return pd.concat(pd.read_csv(path) for path in sorted(folder.rglob("*.csv")))
+
+
+def local(rows: DataFrame, *order: str) -> pd.DataFrame:
+    collected = rows.toArrow().to_pandas()
+    return collected.sort_values(list(order), ignore_index=True) if order else collected
+
+
+def examples(spark: SparkSession, *trials: tuple[np.ndarray, np.ndarray]) -> Examples:
+    """Examples from (features, labels) pairs, one per trial from 0, with row positions as ids."""
+    tables = [
+        pa.table(
+            {
+                "trial": np.full(len(labels), trial, np.int32),
+                "id": np.arange(len(labels)),
+                "label": np.asarray(labels, np.int64),
+                "features": np.asarray(features, float).tolist(),
+            }
+        )
+        for trial, (features, labels) in enumerate(trials)
+    ]
+    return Examples.count(spark.createDataFrame(pa.concat_tables(tables)), trials[0][0].shape[1])
+
+
+def planted_signal(n_rows: int, width: int = 5, seed: int = 0, shift: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    """Normal features, of which only the first two say anything about the label."""
+    random = np.random.default_rng(seed)
+    features = random.normal(size=(n_rows, width))
+    return features, (2 * features[:, 0] - features[:, 1] + random.logistic(size=n_rows) > shift).astype(int)
+
+
+def all_distances(points: np.ndarray) -> np.ndarray:
+    """The distance between every two points, with infinity from a point to itself."""
+    distances = np.array([np.linalg.norm(points - point, axis=1) for point in points])
+    np.fill_diagonal(distances, np.inf)
+    return distances
+
+
+def pairwise_auc(labels, scores) -> float:
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return float((np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2)
+
+
+def balanced_weights(labels: np.ndarray) -> np.ndarray:
+    return len(labels) / (2 * np.bincount(labels)[labels])
+
+
+def logistic_by_descent(features: np.ndarray, labels: np.ndarray, c: float):
+    """The class-balanced, ridge-penalised logistic model by plain gradient descent, as a scoring function."""
+    design, row_weights = np.c_[features, np.ones(len(labels))], c * balanced_weights(labels)
+    rate = 1 / (np.linalg.norm(design.T * row_weights @ design, 2) / 4 + 1)
+    weights = np.zeros(design.shape[1])
+    for _ in range(20_000):
+        errors = 1 / (1 + np.exp(-design @ weights)) - labels
+        weights -= rate * (design.T @ (row_weights * errors) + np.append(weights[:-1], 0))
+    return lambda rows: 1 / (1 + np.exp(-(rows @ weights[:-1] + weights[-1])))
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
@@ -33,18 +107,18 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     pd.testing.assert_frame_equal(_in_order(left), _in_order(right), rtol=1e-9, atol=1e-9)
 
 
-def _in_order(table: pa.Table) -> pd.DataFrame:
-    rows = table.to_pandas()
-    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    order = rows.round(7).sort_values([field.name for field in exact_first]).index
-    return rows.loc[order].reset_index(drop=True)
-
-
 def stated_queries(queries: ModuleType, statements: ModuleType) -> list[str]:
     """Names of the queries that have an SQL statement of the same name."""
-    return [name for name, _ in inspect.getmembers(queries, inspect.isfunction) if hasattr(statements, name.upper())
-            and not name.startswith("_")]
+    names = (name for name, _ in inspect.getmembers(queries, inspect.isfunction) if not name.startswith("_"))
+    return [name for name in names if hasattr(statements, name.upper())]
 
 
 def assert_matches_sql(spark: SparkSession, data_dir: str, queries: ModuleType, statements: ModuleType, name: str) -> None:
     assert_same_rows(getattr(queries, name)(spark, data_dir), run_sql(getattr(statements, name.upper()), data_dir))
+
+
+def _in_order(table: pa.Table) -> pd.DataFrame:
+    rows = table.to_pandas()
+    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    order = rows.round(7).sort_values([field.name for field in exact_first]).index
+    return rows.loc[order].reset_index(drop=True)
