@@ -86,7 +86,7 @@ def reduce_trials(
         partitions = math.ceil(partitions / MERGE_FAN_IN)
         addressed = states.withColumn("merger", F.expr(f"int(spark_partition_id() div {MERGE_FAN_IN})"))
         states = addressed.repartitionById(partitions, "merger").mapInArrow(merge_partition, STATES)
-    return _merged(_collected(states), merge)
+    return _merged(unpack_states(states.toArrow()), merge)
 
 
 def fit_on_sample(
@@ -103,7 +103,7 @@ def fit_on_sample(
 
     sampled = examples.rows.where(uniform(seed, "sample", "id") < share)
     by_trial = sampled.repartitionById(max(examples.sizes, default=0) + 1, "trial").groupBy("trial")
-    return dict(_collected(by_trial.applyInArrow(run, STATES)))
+    return dict(unpack_states(by_trial.applyInArrow(run, STATES).toArrow()))
 
 
 def pack_states(states: Mapping[int, State]) -> pa.RecordBatch:
@@ -111,14 +111,10 @@ def pack_states(states: Mapping[int, State]) -> pa.RecordBatch:
     return pa.record_batch({"trial": pa.array(list(states), pa.int32()), "state": pa.array(pickled, pa.binary())})
 
 
-def unpack_states(batch: pa.RecordBatch) -> Iterator[tuple[int, State]]:
+def unpack_states(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, State]]:
     return ((trial.as_py(), pickle.loads(state.as_buffer())) for trial, state in zip(batch["trial"], batch["state"]))
 
 
-def _collected(states: DataFrame) -> Iterator[tuple[int, State]]:
-    return ((trial, pickle.loads(state)) for trial, state in states.collect())
-
-
 def _by_trial(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
         trials = vector(batch, "trial")
