@@ -4,7 +4,7 @@ from pyspark.sql import types as T
 
 # Data-frame tools write a whole-number column that has gaps as 3.0.
 _WHOLE_NUMBER = r"^ *([+-]?[0-9]+)(\.0*)? *$"
-_DECIMAL_NUMBER = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+_DECIMAL_CHARACTERS = r"^[-+0-9.eE ]++$"
 
 
 def quoted(name: str) -> str:
@@ -17,8 +17,9 @@ def parse_cell(cell: str, kind: T.DataType) -> str:
     if isinstance(kind, T.LongType):
         return f"coalesce(try_cast({cell} AS BIGINT), try_cast(regexp_extract({cell}, r'{_WHOLE_NUMBER}') AS BIGINT))"
     if isinstance(kind, T.DoubleType):
+        # The cast also takes Java's literals, such as 1.5d and 0x1p3, which the pattern rules out.
         number = f"try_cast({cell} AS DOUBLE)"
-        return f"if({cell} RLIKE r'{_DECIMAL_NUMBER}' AND abs({number}) < double('inf'), {number}, NULL)"
+        return f"if({cell} RLIKE r'{_DECIMAL_CHARACTERS}' AND abs({number}) < double('inf'), {number}, NULL)"
     if isinstance(kind, T.BooleanType):
         return f"CASE WHEN {cell} IN ('True', 'true', '1') THEN true WHEN {cell} IN ('False', 'false', '0') THEN false END"
     return f"try_cast({cell} AS {kind.simpleString()})"

@@ -50,9 +50,9 @@ class NaiveBayes:
 
     def fit(self, examples: Examples) -> NaiveBayesModel:
         examples.require_both_classes()
-        found = feature_moments(examples.rows, ["trial", "label"])
-        smoothing = np.array([0, self.smoothing, 0, self.smoothing])
+        found = feature_moments(examples, ["trial", "label"])
+        normals = {key: np.c_[moments.mean, moments.variance + self.smoothing] for key, moments in found.items()}
         return NaiveBayesModel(
-            {trial: np.vstack([found[trial, 0], found[trial, 1]]).T + smoothing for trial in examples.class_counts},
+            {trial: np.c_[normals[trial, 0], normals[trial, 1]] for trial in examples.class_counts},
             {trial: n1 / n0 for trial, (n0, n1) in examples.class_counts.items()},
         )

@@ -45,7 +45,7 @@ class Blocks:
         placed = examples.rows.withColumn("block", first_block + F.expr(f"pmod(xxhash64(id), {slices})")).withColumn(
             "partition", F.expr(f"int(block * {self._partitions} div {slices * n_trials})")
         )
-        grouped = placed.repartitionById(self._partitions, "partition").groupBy("partition", "block")
+        grouped = placed.repartitionById(self._partitions, "partition").groupBy("block", "partition")
         self._held = ExitStack()
         self._hold(grouped.applyInArrow(to_block, STATES))
 

@@ -15,8 +15,8 @@ from fungo.functions.numeric import totals
 # Days are counted from 1 January of the year 1 and grouped into nested spans of 1, 8, 64, ... days.
 _DAYS_BEFORE_1970 = 719_162
 _SPAN_BITS = 3
-_TOP_LEVEL = 7
-_END_OF_TIME = 2 << (_SPAN_BITS * _TOP_LEVEL)
+_N_LEVELS = 8
+_END_OF_TIME = 2**22
 
 
 def totals_as_of(
@@ -62,15 +62,16 @@ def top_k_as_of(
     day lies in one span of each length, and its leaders must be among the leaders of those spans. Spark
     applies both rank limits before shuffling too, so a group with very many members is no hot spot.
     """
-    span = [group, "_level", "_span"]
+    # Spark sorts fastest when the first key tells most rows apart, so the group comes last everywhere.
+    span = ["_span", group]
     leaders = _first_k(_tile_lifetimes(states, group, member, day), span, order, k).drop("rank")
-    spans_of_day = (
-        wanted.select(group, day)
-        .distinct()
-        .withColumn("_level", F.expr(f"explode(sequence(0, {_TOP_LEVEL}))"))
-        .withColumn("_span", F.expr(f"shiftright({_day_number(day)}, {_SPAN_BITS} * _level)"))
-    )
-    return _first_k(spans_of_day.join(leaders, span).drop("_level", "_span"), [group, day], order, k)
+    spans = (_span_key(f"shiftright({_day_number(day)}, {_SPAN_BITS * level})", level) for level in range(_N_LEVELS))
+    spans_of_day = wanted.select(group, day).distinct().withColumn("_span", F.expr(f"explode(array({', '.join(spans)}))"))
+    return _first_k(spans_of_day.join(leaders, span).drop("_span"), [day, group], order, k)
+
+
+def _span_key(number: str, level: str | int) -> str:
+    return f"({number}) * {_N_LEVELS} + {level}"
 
 
 def _day_number(day: str) -> str:
@@ -85,7 +86,7 @@ def _first_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: i
 def _tile_lifetimes(states: DataFrame, group: str, member: str, day: str) -> DataFrame:
     """One row per state and span that lies wholly in its lifetime while the next longer span does not."""
     fan = 1 << _SPAN_BITS
-    next_start = F.lead("_start", default=_END_OF_TIME).over(Window.partitionBy(group, member).orderBy(day))
+    next_start = F.lead("_start", default=_END_OF_TIME).over(Window.partitionBy(member, group).orderBy(day))
     return (
         states.withColumn("_start", F.expr(_day_number(day)))
         .withColumn("_stop", next_start)
@@ -100,6 +101,6 @@ def _tile_lifetimes(states: DataFrame, group: str, member: str, day: str) -> Dat
         .withColumn("_covered", F.expr(f"greatest(_end - _end % {fan} - _covered_from, 0)"))
         .where("_first < _end - _covered")
         .withColumn("_span", F.expr("explode(sequence(_first, _end - _covered - 1))"))
-        .withColumn("_span", F.expr("if(_span < _covered_from, _span, _span + _covered)"))
-        .drop(day, "_start", "_stop", "_first", "_end", "_covered_from", "_covered")
+        .withColumn("_span", F.expr(_span_key("if(_span < _covered_from, _span, _span + _covered)", "_level")))
+        .drop(day, "_start", "_stop", "_level", "_first", "_end", "_covered_from", "_covered")
     )

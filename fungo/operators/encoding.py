@@ -11,7 +11,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fungo.operators.lookup import join_lookup, row_bytes
+from fungo.operators.lookup import BROADCAST_BYTES, join_lookup, row_bytes
 from fungo.operators.ordering import rank_rows, running_totals
 from fungo.sources.workspace import materialize
 
@@ -80,11 +80,15 @@ class CategoryCodes:
         return cls(table.drop("unseen"), facts)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Replace each category by its code."""
+        """Replace each category by its code. All small columns join the same table, so it is broadcast once."""
         layout = rows.columns
-        for name, facts in self.columns.items():
-            codes = self.table.where(F.col("column_name") == name).selectExpr(f"category AS {name}", f"code AS _{name}")
-            rows = join_lookup(rows, codes, [name], facts["bytes"])
+        small = [name for name, facts in self.columns.items() if facts["bytes"] * len(self.columns) <= BROADCAST_BYTES]
+        for name in self.columns:
+            sharing = small if name in small else [name]
+            entries = self.table.where(F.expr(f"column_name IN ({', '.join(map(repr, sharing))})"))
+            codes = entries.selectExpr("concat(column_name, '=', category) AS _entry", f"code AS _{name}")
+            n_bytes = sum(self.columns[other]["bytes"] for other in sharing)
+            rows = join_lookup(rows.withColumn("_entry", F.expr(f"concat('{name}=', {name})")), codes, ["_entry"], n_bytes)
         coded = {name: F.coalesce(f"_{name}", F.lit(facts["unseen"])) for name, facts in self.columns.items()}
         return rows.withColumns(coded).selectExpr(*layout)
 

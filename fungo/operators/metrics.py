@@ -7,7 +7,9 @@ ignored. Rows are counted before they are shuffled, so a group may be of any siz
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fungo.functions.arrays import constant
@@ -137,33 +139,28 @@ def compact_roc_curve(predictions: DataFrame, group: Sequence[str], steps: int =
     shuffled but the sketches. Both rates are then within about 0.002 of the exact ones.
     """
     levels = constant([(point + 0.5) / _SKETCH_POINTS for point in range(_SKETCH_POINTS)], "array<double>")
-    sketches = (
-        _with_probability(predictions)
-        .groupBy(*group, "actual")
-        .agg(F.percentile_approx("probability", levels, _SKETCH_ACCURACY).alias("scores"))
-    )
-    falling = Window.partitionBy(*group).orderBy(F.desc("threshold"))
-    curve = _counts_by_threshold(
-        sketches.repartition(*group).withColumn("probability", F.explode("scores")), group
-    ).withColumns({"tp": F.sum("positives").over(falling), "fp": F.sum("negatives").over(falling)})
-
-    # A threshold's true positive rate holds from the first point at or beyond its false positive rate.
-    reached = curve.groupBy(*group, F.expr(f"int(ceil(fp * {steps} / {_SKETCH_POINTS})) AS point_no")).agg(
-        F.max("tp").alias("tp"), F.expr("sum(negatives * (tp - positives / 2)) AS pairs_won")
-    )
-    curves = reached.groupBy(*group).agg(
-        F.map_from_entries(F.collect_list(F.struct("point_no", "tp"))).alias("tp_from"),
-        (F.sum("pairs_won") / _SKETCH_POINTS**2).alias("approx_auc"),
-        F.expr("max(tp) > 0 AND max(point_no) > 0 AS has_both_classes"),
-    )
-    best_so_far = F.max(F.try_element_at("tp_from", "point_no")).over(Window.partitionBy(*group).orderBy("point_no"))
+    sketches = [
+        F.percentile_approx(F.when(F.col("actual") == label, F.col("probability")), levels, _SKETCH_ACCURACY).alias(name)
+        for label, name in enumerate(["negatives", "positives"])
+    ]
+
+    @F.pandas_udf("tpr ARRAY<DOUBLE>, approx_auc DOUBLE")
+    def curves(negatives: pd.Series, positives: pd.Series) -> pd.DataFrame:
+        lines = []
+        for low, high in zip(negatives, positives):
+            # The share of positives above, and at or above, each negative from the highest down.
+            above, reaching = (1 - np.searchsorted(high, low[::-1], side) / len(high) for side in ("right", "left"))
+            lines.append((np.append(above, 1)[np.arange(steps + 1) * len(low) // steps], (above + reaching).mean() / 2))
+        return pd.DataFrame(lines, columns=["tpr", "approx_auc"])
+
     return (
-        curves.where("has_both_classes")
-        .withColumn("point_no", F.expr(f"explode(sequence(0, {steps}))"))
-        .withColumn("tp", best_so_far)
-        .selectExpr(
-            *group, "point_no", f"point_no / {steps} AS fpr", f"coalesce(tp, 0) / {_SKETCH_POINTS} AS tpr", "approx_auc"
-        )
+        _with_probability(predictions)
+        .groupBy(*group)
+        .agg(*sketches)
+        .where("negatives IS NOT NULL AND positives IS NOT NULL")
+        .select(*group, curves("negatives", "positives").alias("curve"))
+        .selectExpr(*group, "posexplode_outer(curve.tpr) AS (point_no, tpr)", "curve.approx_auc")
+        .selectExpr(*group, "point_no", f"point_no / {steps} AS fpr", "tpr", "approx_auc")
     )
 
 

@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from fungo.functions.arrays import constant
 from fungo.functions.numeric import totals
-from fungo.sources.workspace import materialize
+from fungo.sources.workspace import materialize, stored_bytes
 
 WINDOW_ROWS = 250_000
+# A stored table with fewer bytes than this for each row of one window is not worth counting.
+_LEAST_ROW_BYTES = 8
 
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of heavy work per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if 3 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
@@ -47,24 +49,24 @@ def running_totals(
     Otherwise the order is cut into ranges of that size, and each range starts from the totals of those before.
     """
     rows = materialize(rows)
+    if stored_bytes(rows) <= WINDOW_ROWS * _LEAST_ROW_BYTES:
+        return _windowed(rows, group, order, counters)
     largest, n_rows = rows.groupBy(*group).count().agg(F.max("count"), F.sum("count")).first()
     if (largest or 0) <= WINDOW_ROWS:
         return _windowed(rows, group, order, counters)
 
     ranges = rows.repartitionByRange(math.ceil(n_rows / WINDOW_ROWS), *group, *order)
-    # A struct compares its null fields as equal, so groups with a null key still join.
-    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id())).withColumn(
-        "_piece", F.struct(*group, "_range")
-    )
-    pieces = ranges.groupBy(*group, "_range").agg(*totals(counters))
-    carried = _windowed(pieces, group, ["_range"], counters).select(
-        F.struct(*group, "_range").alias("_piece"),
-        *(F.expr(f"{name}_so_far - {name} AS {name}_so_far") for name in counters),
+    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+    piece = [*group, "_range"]
+    carried = _windowed(ranges.groupBy(*piece).agg(*totals(counters)), group, ["_range"], counters).selectExpr(
+        *(f"{name} AS _of_{name}" for name in piece),
+        *(f"{name}_so_far - {name} AS {name}_so_far" for name in counters),
         *(f"{name}_total" for name in counters),
     )
-    in_piece = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    same_piece = F.expr(" AND ".join(f"{name} <=> _of_{name}" for name in piece))
+    in_piece = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(in_piece) for name in counters}
-    return ranges.join(carried, "_piece").withColumns(so_far).drop("_piece", "_range")
+    return ranges.join(carried, same_piece).withColumns(so_far).drop("_range", *(f"_of_{name}" for name in piece))
 
 
 def rank_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

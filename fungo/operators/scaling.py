@@ -1,6 +1,8 @@
 """Filling gaps and scaling features with statistics of the training rows."""
 
+from collections import defaultdict
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -11,20 +13,35 @@ from fungo.operators.examples import FULL, Examples, feature_values
 from fungo.operators.quantiles import feature_quantiles
 
 
-def feature_moments(rows: DataFrame, group: list[str]) -> dict[tuple, np.ndarray]:
-    """Per group of a few, the mean and population variance of every feature; exact for a constant one."""
+class Moments(NamedTuple):
+    """For each feature: how many values it has, and their mean and population variance."""
+
+    count: np.ndarray
+    mean: np.ndarray
+    variance: np.ndarray
+
+    def filled_up(self, n_rows: int, fill: np.ndarray) -> "Moments":
+        """The moments once every gap among ``n_rows`` rows holds ``fill``."""
+        share, offset = self.count / n_rows, self.mean - fill
+        return Moments(np.full(len(fill), n_rows), fill + share * offset, share * (self.variance + (1 - share) * offset**2))
+
+
+def feature_moments(examples: Examples, group: list[str]) -> dict[tuple, Moments]:
+    """The moments of each of a few groups. Those of a constant feature are exact."""
     moments = (
-        feature_values(rows, group)
+        feature_values(examples.rows, group)
         .groupBy(*group, "position")
         .agg(
+            F.count("*"),
             F.expr("if(min(value) = max(value), min(value), avg(value))"),
             F.expr("if(min(value) = max(value), 0D, var_pop(value))"),
         )
     )
-    found = {}
-    for *key, _, mean, variance in sorted(moments.collect()):
-        found.setdefault(tuple(key), []).append((mean, variance))
-    return {key: np.array(pairs).T for key, pairs in found.items()}
+    found = defaultdict(lambda: Moments(*np.zeros((3, examples.width))))
+    for *key, position, count, mean, variance in moments.collect():
+        for array, value in zip(found[tuple(key)], (count, mean, variance)):
+            array[position] = value
+    return found
 
 
 def filled(medians: dict[int, np.ndarray]) -> Column:
@@ -36,21 +53,26 @@ def filled(medians: dict[int, np.ndarray]) -> Column:
 class Scaler:
     """Per trial and feature: the value that fills a gap, the centre to subtract and the spread to divide by."""
 
-    medians: dict[int, np.ndarray]
+    fills: dict[int, np.ndarray]
     centres: dict[int, np.ndarray]
     spreads: dict[int, np.ndarray]
 
     @classmethod
     def standard(cls, examples: Examples, may_have_gaps: bool = True) -> "Scaler":
-        """To mean 0 and population variance 1. For features without gaps, the median is not worked out."""
-        rows, medians = examples.rows, None
-        if may_have_gaps:
-            medians = training_medians(examples)
-            rows = rows.withColumn("features", filled(medians))
-        moments = {trial: pair for (trial,), pair in feature_moments(rows, ["trial"]).items()}
-        means = {trial: mean for trial, (mean, _) in moments.items()}
-        spreads = {trial: _usable(np.sqrt(variance)) for trial, (_, variance) in moments.items()}
-        return cls(medians or means, means, spreads)
+        """To mean 0 and population variance 1, after filling gaps with the exact median.
+
+        Medians are costly, so the mean stands in where no gap can occur: everywhere if the caller says so, and in
+        the folds of complete examples, since a fold only scores rows that the other folds train on.
+        """
+        found = feature_moments(examples, ["trial"])
+        fills = {trial: found[trial,].mean for trial in examples.sizes}
+        if any((found[trial,].count < size).any() for trial, size in examples.sizes.items()):
+            fills = training_medians(examples)
+        elif may_have_gaps and FULL in fills:
+            fills |= training_medians(examples.only([FULL]))
+        moments = {trial: found[trial,].filled_up(size, fills[trial]) for trial, size in examples.sizes.items()}
+        spreads = {trial: _usable(np.sqrt(own.variance)) for trial, own in moments.items()}
+        return cls(fills, {trial: own.mean for trial, own in moments.items()}, spreads)
 
     @classmethod
     def robust(cls, examples: Examples) -> "Scaler":
@@ -62,7 +84,7 @@ class Scaler:
 
     def features(self) -> Column:
         """The filled and scaled features."""
-        triples = {trial: np.c_[self.medians[trial], self.centres[trial], self.spreads[trial]] for trial in self.centres}
+        triples = {trial: np.c_[self.fills[trial], self.centres[trial], self.spreads[trial]] for trial in self.centres}
         return F.zip_with(
             "features",
             per_trial(triples, "array<array<double>>"),

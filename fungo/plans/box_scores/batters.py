@@ -16,7 +16,7 @@ MIN_LINES = 5
 def records_to_date(batter_days: DataFrame) -> DataFrame:
     """Running totals and means of per-game rates, on every day that a batter batted for a club."""
     history = totals_as_of(
-        batter_days.where("id IS NOT NULL"), ["team", "id"], "game_date", [*BATTER_COUNTERS, *BATTER_RATE_PARTS]
+        batter_days.where("id IS NOT NULL"), ["id", "team"], "game_date", [*BATTER_COUNTERS, *BATTER_RATE_PARTS]
     )
     means = (f"try_divide({rate}_sum, {rate}_count) AS {rate}" for rate in BATTER_RATES)
     records = history.selectExpr("team", "id", "game_date", *BATTER_COUNTERS, *means)

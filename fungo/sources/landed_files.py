@@ -4,17 +4,20 @@ Spark's CSV reader maps cells to columns by position. Here the files are read as
 splittable, and each line is joined with the layout of its own file's header.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fungo.functions.arrays import constant
 from fungo.functions.cells import parse_cell
 from fungo.operators.lookup import join_lookup
-from fungo.operators.ordering import rank_rows
+from fungo.operators.ordering import rank_rows, spread
+from fungo.sources.schemas import TEXT
 from fungo.sources.tables import file_position
 
 CSV_SUFFIX = ".csv"
+# Text in quotes, where a doubled quote stands for one. A cut-off line may lack the closing quote.
+_QUOTED = '"([^"]*+(?:""[^"]*+)*+)"?'
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,17 +35,15 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     cell is absent, empty or unreadable.
     """
     lines = lines.where(F.col("file_name").endswith(CSV_SUFFIX))
-    headers = lines.where("line_no = 1")
-    width = headers.agg(F.expr("coalesce(max(regexp_count(line_text, ',')), 0) + 1")).first()[0]
     names = constant(schema.fieldNames(), "array<string>")
     positions = F.transform(names, lambda name: F.array_position("cells", name).cast("int") - 1)
-    layouts = _with_cells(headers, width).select("file_name", positions.alias("positions"))
+    layouts = _with_cells(lines.where("line_no = 1")).select("file_name", positions.alias("positions"))
 
     texts = (f"get(cells, positions[{place}]) AS {name}" for place, name in enumerate(schema.fieldNames()))
     values = (f"{parse_cell(field.name, field.dataType)} AS {field.name}" for field in schema)
-    all_present = " AND ".join(f"{name} IS NOT NULL" for name in schema.fieldNames())
+    all_present = " AND ".join(f"({field.name} <> '') IS TRUE" if field.dataType == TEXT else f"{field.name} IS NOT NULL" for field in schema)
     return (
-        _with_cells(join_lookup(lines, layouts, ["file_name"]), width)
+        _with_cells(join_lookup(spread(lines), layouts, ["file_name"]))
         .selectExpr("file_name", "line_no", "line_no > 1 AND line_text <> '' AS is_data", *texts)
         .selectExpr("file_name", "line_no", "is_data", *values)
         .withColumn("is_complete", F.expr(f"is_data AND {all_present}"))
@@ -56,8 +57,13 @@ def completeness_by_file(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _with_cells(lines: DataFrame, width: int) -> DataFrame:
-    """Add the line's first ``width`` cells, unquoted, with null for an empty or absent one."""
-    fields = [f"c{place}" for place in range(width)]
-    record = F.from_csv("line_text", ", ".join(f"{field} STRING" for field in fields), {"escape": '"'})
-    return lines.withColumn("record", record).withColumn("cells", F.expr("array(record.*)")).drop("record")
+def _with_cells(lines: DataFrame) -> DataFrame:
+    """Add the line's unquoted cells. Most lines have no quotes and are simply split."""
+
+    def unquoted(cell: Column) -> Column:
+        bare = F.replace(F.regexp_replace(cell, f"^{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), bare).otherwise(cell)
+
+    line = F.col("line_text")
+    cells = F.regexp_extract_all(line, F.lit(f"((?:{_QUOTED})?[^,]*),?"))
+    return lines.withColumn("cells", F.when(line.contains('"'), F.transform(cells, unquoted)).otherwise(F.split(line, ",")))

@@ -65,6 +65,11 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return _stored(rows, new_folder(rows.sparkSession), partition_by)
 
 
+def stored_bytes(stored: DataFrame) -> int:
+    """The size of the files behind a materialized frame, known without running a job."""
+    return int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block."""

@@ -48,7 +48,7 @@ def standard_model(spark, small_tables, tmp_path_factory):
 
 def apply_by_hand(model: WinModel, features: pd.DataFrame) -> np.ndarray:
     values = features.reindex(columns=WIN_FEATURES).to_numpy(float)
-    scaled = (np.where(np.isnan(values), model.scaler.medians[0], values) - model.scaler.centres[0]) / model.scaler.spreads[0]
+    scaled = (np.where(np.isnan(values), model.scaler.fills[0], values) - model.scaler.centres[0]) / model.scaler.spreads[0]
     weights = model.classifier.weights[0]
     return 1 / (1 + np.exp(-scaled @ weights[:-1] - weights[-1]))
 
