@@ -73,7 +73,7 @@ class AdaBoost:
         bins = fit_bins(examples, _N_BINS, self.seed)
 
         def encode(trial: int, features: np.ndarray, labels: np.ndarray, _: np.ndarray) -> Arrays:
-            return bins.value[trial].numbers(features).T.copy(), labels.astype(bool)
+            return bins.value[trial].numbers(features).T, labels.astype(bool)
 
         # While boosting, a stump's threshold is the number of a bin.
         stumps = {trial: [] for trial in examples.class_counts}

@@ -26,8 +26,8 @@ class Bins(NamedTuple):
         return cls(edges)
 
     def numbers(self, features: np.ndarray) -> np.ndarray:
-        """The bin of every value, as one byte."""
-        return np.column_stack([np.searchsorted(ends, values).astype(np.uint8) for ends, values in zip(self.edges, features.T)])
+        """The bin of every value, as one byte. Each feature's bins lie together in memory."""
+        return np.array([np.searchsorted(ends, values) for ends, values in zip(self.edges, features.T)], np.uint8).T
 
 
 def fit_bins(examples: Examples, n_bins: int, seed: int) -> Broadcast:

@@ -24,13 +24,13 @@ from fungo.learning.binning import Bins, fit_bins
 from fungo.learning.blocks import Arrays, Blocks
 from fungo.operators.batches import computed_by_trial
 from fungo.operators.examples import FULL, Examples, Weighting
-from fungo.operators.trees import at_nodes, descend
+from fungo.operators.trees import leaf_sums, leaves, reaches
 
 _N_BINS = 64
 # Between refreshes of the rows' stored log odds, tasks replay the few trees finished since.
 _PASSES_PER_REFRESH = 24
-# Adding and subtracting this rounds to multiples of 2^-20, whose sums are exact in any order.
-_ROUNDER = complex(2**32 * 1.5, 2**32 * 1.5)
+# Derivatives are rounded to multiples of 2^-20, whose sums are exact and so do not depend on partitioning.
+_GRADIENT_SCALE = 2.0**20
 
 
 class Trees(NamedTuple):
@@ -40,24 +40,19 @@ class Trees(NamedTuple):
     threshold: np.ndarray
     value: np.ndarray
 
-    @property
-    def depth(self) -> int:
-        return self.feature.shape[1].bit_length() - 1
-
     def part(self, start: int, stop: int) -> "Trees":
         return Trees(*(array[start:stop] for array in self))
 
     def log_odds(self, points: np.ndarray) -> np.ndarray:
-        return at_nodes(self.value, descend(points, self.feature, self.threshold, self.depth)).sum(axis=1)
+        return leaf_sums(points, *self)
 
     def contributions(self, points: np.ndarray) -> np.ndarray:
         """Credit the change of value at each split on a point's paths to the feature of that split."""
-        credits = np.zeros(points.shape)
-        node = descend(points, self.feature, self.threshold, self.depth)
-        for _ in range(self.depth):
-            change = at_nodes(self.value, node) - at_nodes(self.value, node // 2)
-            node //= 2
-            np.add.at(credits, (np.arange(len(points))[:, None], at_nodes(self.feature, node)), change)
+        credits, rows = np.zeros(points.shape), np.arange(len(points))
+        for feature, value, node in zip(self.feature, self.value, leaves(points, self.feature, self.threshold)):
+            while node[0] > 1:
+                credits[rows, feature[node // 2]] += value[node] - value[node // 2]
+                node = node // 2
         return credits
 
 
@@ -149,12 +144,12 @@ class BoostedTrees:
 
 
 class _Request(NamedTuple):
-    """What a task needs to sum one model's gradients in the ``nodes`` of one level of its growing ``tree``."""
+    """What a task needs to sum one model's gradients in the ``nodes`` below the ``splits`` of its growing tree."""
 
     slot: int
     start: float
     unstored: Trees
-    tree: Trees
+    splits: tuple[np.ndarray, np.ndarray]
     nodes: np.ndarray
     class_weights: np.ndarray
     row_share: float
@@ -181,8 +176,16 @@ class _Grower:
         return self.n_finished == self.settings.n_trees
 
     def request(self) -> _Request:
-        unstored, tree = self.trees.part(self.n_stored, self.n_finished), self.trees.part(self.n_finished, self.n_finished + 1)
-        return _Request(self.slot, self.start, unstored, tree, self.nodes, self.class_weights, self.settings.row_share, self.row_salt)
+        return _Request(
+            self.slot,
+            self.start,
+            self.trees.part(self.n_stored, self.n_finished),
+            (self.trees.feature[self.n_finished], self.trees.threshold[self.n_finished]),
+            self.nodes,
+            self.class_weights,
+            self.settings.row_share,
+            self.row_salt,
+        )
 
     def take_unstored(self) -> Trees:
         first, self.n_stored = self.n_stored, self.n_finished
@@ -248,28 +251,31 @@ def _gradient_histograms(
     requests: list[_Request], bins: np.ndarray, labels: np.ndarray, keys: np.ndarray, stored_log_odds: np.ndarray
 ) -> Arrays:
     """For each request, the gradients and hessians of one block summed by node, feature and bin."""
-    return tuple(_gradient_histogram(request, bins, labels, keys, stored_log_odds[request.slot]) for request in requests)
+    by_row = np.ascontiguousarray(bins)
+    histograms = []
+    for request in requests:
+        is_drawn = keys * request.row_salt <= int(request.row_share * np.iinfo(np.uint32).max)
+        members = [np.flatnonzero(is_drawn & reaches(bins, *request.splits, node)) for node in request.nodes.tolist()]
+        histograms.append(_gradient_histogram(request, members, by_row, labels, stored_log_odds[request.slot]))
+    return tuple(histograms)
 
 
 def _gradient_histogram(
-    request: _Request, bins: np.ndarray, labels: np.ndarray, keys: np.ndarray, stored_log_odds: np.ndarray
+    request: _Request, members: list[np.ndarray], bins: np.ndarray, labels: np.ndarray, stored_log_odds: np.ndarray
 ) -> np.ndarray:
-    tree, nodes = request.tree, request.nodes
-    places = np.full(tree.feature.shape[1], -1)
-    places[nodes] = np.arange(len(nodes))
-    place = places.take(descend(bins, tree.feature, tree.threshold, int(nodes[0]).bit_length() - 1)[:, 0])
-    is_drawn = keys * request.row_salt <= int(request.row_share * np.iinfo(np.uint32).max)
-    rows = np.flatnonzero((place >= 0) & is_drawn)
-
-    bins, labels = bins.take(rows, axis=0), labels[rows]
-    probability = 1 / (1 + np.exp(-(stored_log_odds[rows] + request.unstored.log_odds(bins) + request.start)))
-    derivatives = (probability - labels + 1j * (probability * (1 - probability))) * request.class_weights.take(labels)
-    derivatives = (derivatives + _ROUNDER) - _ROUNDER
-    sums = np.zeros((bins.shape[1], len(nodes) * _N_BINS), complex)
-    first_cells = place[rows] * _N_BINS
-    for feature_sums, feature_bins in zip(sums, bins.T):
-        np.add.at(feature_sums, first_cells + feature_bins, derivatives)
-    return sums.reshape(-1, len(nodes), _N_BINS).swapaxes(0, 1)
+    rows = np.concatenate(members)
+    bins, labels = bins.take(rows, axis=0), labels.take(rows)
+
+    log_odds = request.unstored.log_odds(bins) + stored_log_odds.take(rows)
+    probability, weights = 1 / (1 + np.exp(-request.start - log_odds)), request.class_weights.take(labels)
+    derivatives = np.column_stack([weights * (probability - labels), weights * probability * (1 - probability)])
+    derivatives = (np.rint(derivatives * _GRADIENT_SCALE) / _GRADIENT_SCALE).view(complex).ravel()
+
+    sums = np.zeros((bins.shape[1], len(members) * _N_BINS), complex)
+    first_cells = np.repeat(np.arange(len(members)) * _N_BINS, list(map(len, members)))
+    for feature_sums, column in zip(sums, bins.T):
+        np.add.at(feature_sums, first_cells + column, derivatives)
+    return sums.reshape(-1, len(members), _N_BINS).swapaxes(0, 1)
 
 
 def _add_trees(

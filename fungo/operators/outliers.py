@@ -11,7 +11,7 @@ from fungo.operators.batches import computed_by_trial, fit_on_sample
 from fungo.operators.examples import Examples
 from fungo.operators.ordering import rank_rows
 from fungo.operators.splits import share_rounded_up
-from fungo.operators.trees import at_nodes, descend
+from fungo.operators.trees import leaf_sums
 from fungo.sources.workspace import materialize
 
 N_TREES = 100
@@ -49,15 +49,15 @@ class Forest(NamedTuple):
             splits_above += np.isfinite(threshold[tree, node])
             node = 2 * node + (points[np.arange(len(points)), feature[tree, node]] > threshold[tree, node])
 
-        leaf = (tree - 1) * 2**DEPTH + node
-        path_length = np.zeros((N_TREES, 2**DEPTH))
+        leaf = tree * 2 ** (DEPTH + 1) + node
+        path_length = np.zeros((N_TREES, 2 ** (DEPTH + 1)))
         path_length.flat[leaf] = splits_above + _unbuilt_length(np.bincount(leaf)[leaf])
         return cls(feature, threshold, path_length, max(float(_unbuilt_length(np.array(size))), 1.0))
 
     def score(self, points: np.ndarray) -> np.ndarray:
         """Between 0 and 1; the fewer splits isolate a point, the higher."""
-        leaves = descend(points, self.feature, self.threshold, DEPTH) - 2**DEPTH
-        return np.exp2(-at_nodes(self.path_length, leaves).mean(axis=1) / self.usual_length)
+        mean_length = leaf_sums(points, self.feature, self.threshold, self.path_length) / N_TREES
+        return np.exp2(-mean_length / self.usual_length)
 
 
 def flag_outliers(examples: Examples, percent: int, seed: int) -> DataFrame:
@@ -68,7 +68,7 @@ def flag_outliers(examples: Examples, percent: int, seed: int) -> DataFrame:
         seed,
         lambda trial, pool, _: Forest.grow(pool, np.random.default_rng([seed, trial])),
     )
-    # A forest takes 600 kB, whatever the data.
+    # A forest takes 800 kB, whatever the data.
     shared = examples.rows.sparkSession.sparkContext.broadcast(forests)
     anomaly_score = computed_by_trial(examples.rows, lambda trial, points: shared.value[trial].score(points))
     scored = materialize(examples.rows.withColumn("anomaly_score", anomaly_score))

@@ -1,32 +1,37 @@
-"""Sending a batch of rows down binary trees that are stored as arrays.
+"""Sending a batch of rows down binary trees that are stored as arrays, one array row per tree.
 
 Node 1 is the root, and node n has the children 2n and 2n + 1. A row goes to the second child if its value of
 the node's ``feature`` exceeds the node's ``threshold``. Trees are complete: a node that was not split has a
 threshold that nothing exceeds.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
-# Small enough for the working arrays to stay in the processor's cache.
-_PATHS_PER_STEP = 2**15
-
-
-def descend(points: np.ndarray, feature: np.ndarray, threshold: np.ndarray, depth: int) -> np.ndarray:
-    """The node that each point (row) reaches in each tree (column) after ``depth`` splits."""
-    n_trees, n_nodes = feature.shape
-    points = np.ascontiguousarray(points)
-    nodes = np.ones((len(points), n_trees), np.intp)
-    tree_starts = np.arange(n_trees) * n_nodes
-    row_starts = np.arange(len(points))[:, None] * points.shape[1]
-    step = max(1, _PATHS_PER_STEP // max(n_trees, 1))
-    for start in range(0, len(points), step):
-        node, rows = nodes[start : start + step], row_starts[start : start + step]
-        for _ in range(depth):
-            slot = tree_starts + node
-            node += node + (points.take(rows + feature.take(slot)) > threshold.take(slot))
-    return nodes
-
-
-def at_nodes(values: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """Each tree's entry of ``values`` at the nodes that ``descend`` returned."""
-    return values.take(np.arange(len(values)) * values.shape[1] + nodes)
+
+def leaves(points: np.ndarray, features: np.ndarray, thresholds: np.ndarray) -> Iterator[np.ndarray]:
+    """For one tree after the other, the leaf that each point reaches."""
+    cells, row_starts = points.ravel(), np.arange(len(points)) * points.shape[1]
+    for feature, threshold in zip(features, thresholds):
+        node = 2 + (points[:, feature[1]] > threshold[1])
+        for _ in range(len(feature).bit_length() - 2):
+            node += node + (cells.take(row_starts + feature.take(node)) > threshold.take(node))
+        yield node
+
+
+def leaf_sums(points: np.ndarray, features: np.ndarray, thresholds: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each point, the sum over the trees of the value of its leaf."""
+    sums = np.zeros(len(points))
+    for value, leaf in zip(values, leaves(points, features, thresholds)):
+        sums += value.take(leaf)
+    return sums
+
+
+def reaches(points: np.ndarray, feature: np.ndarray, threshold: np.ndarray, node: int) -> np.ndarray:
+    """Which points pass through a node of one tree."""
+    passes = np.ones(len(points), bool)
+    while node > 1:
+        node, is_second = divmod(node, 2)
+        passes &= (points[:, feature[node]] > threshold[node]) == bool(is_second)
+    return passes
