@@ -5,6 +5,7 @@ from pyspark.sql import types as T
 # Data-frame tools write a whole-number column that has gaps as 3.0.
 _WHOLE_NUMBER = r"^ *([+-]?[0-9]+)(\.0*)? *$"
 _DECIMAL_CHARACTERS = r"^[-+0-9.eE ]++$"
+_BOOLEAN_TEXTS = ("True", "False", "true", "false", "1", "0")
 
 
 def quoted(name: str) -> str:
@@ -21,5 +22,5 @@ def parse_cell(cell: str, kind: T.DataType) -> str:
         number = f"try_cast({cell} AS DOUBLE)"
         return f"if({cell} RLIKE r'{_DECIMAL_CHARACTERS}' AND abs({number}) < double('inf'), {number}, NULL)"
     if isinstance(kind, T.BooleanType):
-        return f"CASE WHEN {cell} IN ('True', 'true', '1') THEN true WHEN {cell} IN ('False', 'false', '0') THEN false END"
+        return f"if({cell} IN {_BOOLEAN_TEXTS}, try_cast({cell} AS BOOLEAN), NULL)"
     return f"try_cast({cell} AS {kind.simpleString()})"

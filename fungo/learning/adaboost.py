@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fungo.functions.arrays import array_sum, per_trial
@@ -36,28 +36,32 @@ class Stump(NamedTuple):
 
 @dataclass(frozen=True)
 class StumpEnsemble:
+    """Each trial's stumps over ``width`` features. The log odds are twice the balance of their votes."""
+
     stumps: dict[int, list[Stump]]
+    width: int
 
     def score(self, rows: DataFrame) -> DataFrame:
-        ballots = {}
-        for trial, stumps in self.stumps.items():
-            shares = [stump.vote / sum(other.vote for other in stumps) for stump in stumps]
-            ballots[trial] = [
-                (stump.feature, stump.threshold, (2 * stump.low_class - 1) * share, (2 * stump.high_class - 1) * share)
-                for stump, share in zip(stumps, shares)
-            ]
-        votes = F.transform(
-            per_trial(ballots, "array<array<double>>"),
-            lambda ballot: F.when(F.get("features", ballot[0].cast("int")) <= ballot[1], ballot[2]).otherwise(ballot[3]),
-        )
-        return rows.withColumn("probability", sigmoid(2 * array_sum(votes)))
+        def signed_vote(ballot: Column) -> Column:
+            feature, threshold, if_low, if_high = (ballot[place] for place in range(4))
+            return F.when(F.get("features", feature.cast("int")) <= threshold, if_low).otherwise(if_high)
+
+        ballots = per_trial({trial: _ballots(stumps) for trial, stumps in self.stumps.items()}, "array<array<double>>")
+        return rows.withColumn("probability", sigmoid(2 * array_sum(F.transform(ballots, signed_vote))))
+
+    def importances(self) -> np.ndarray:
+        """Each feature's share of the votes."""
+        shares = np.zeros(self.width)
+        for feature, _, vote, _ in _ballots(self.stumps[FULL]):
+            shares[feature] += abs(vote)
+        return shares
 
     def save(self, folder: str) -> dict:
-        return {"stumps": [stump._asdict() for stump in self.stumps[FULL]]}
+        return {"stumps": [stump._asdict() for stump in self.stumps[FULL]], "width": self.width}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, document: dict) -> "StumpEnsemble":
-        return cls({FULL: [Stump(**stump) for stump in document["stumps"]]})
+        return cls({FULL: [Stump(**stump) for stump in document["stumps"]]}, document["width"])
 
 
 @dataclass(frozen=True)
@@ -86,7 +90,16 @@ class AdaBoost:
                         stumps[trial].append(stump)
                     if stump is None or stump.weighted_error == 0 or len(stumps[trial]) == self.n_stumps:
                         del boosting[trial]
-        return StumpEnsemble(_with_real_thresholds(examples, stumps, bins.value))
+        return StumpEnsemble(_with_real_thresholds(examples, stumps, bins.value), examples.width)
+
+
+def _ballots(stumps: list[Stump]) -> list[tuple[int, float, float, float]]:
+    """Each stump's feature, threshold, and share of all votes on its low and high side, negative for class 0."""
+    all_votes = sum(stump.vote for stump in stumps)
+    return [
+        (feature, threshold, (2 * low_class - 1) * vote / all_votes, (2 * high_class - 1) * vote / all_votes)
+        for feature, threshold, low_class, high_class, _, vote in stumps
+    ]
 
 
 def _class_histograms(stumps: list[Stump], bins: np.ndarray, labels: np.ndarray) -> Arrays:
@@ -121,17 +134,21 @@ def _with_real_thresholds(
     examples: Examples, stumps: dict[int, list[Stump]], bins: dict[int, Bins]
 ) -> dict[int, list[Stump]]:
     """Put each threshold halfway between the last training value of its bin and the next one."""
-    below = {trial: [(s.feature, bins[trial].edges[s.feature][s.threshold]) for s in found] for trial, found in stumps.items()}
+
+    def last_value(trial: int, stump: Stump) -> float:
+        return bins[trial].edges[stump.feature][stump.threshold]
+
+    below = {trial: [(stump.feature, last_value(trial, stump)) for stump in own] for trial, own in stumps.items()}
 
     def next_values(trial: int, batch: pa.RecordBatch) -> np.ndarray:
         columns = matrix(batch).T
-        return np.array([columns[feature].min(where=columns[feature] > edge, initial=np.inf) for feature, edge in below[trial]])
+        return np.array([columns[at].min(where=columns[at] > edge, initial=np.inf) for at, edge in below[trial]])
 
     above = reduce_trials(examples.rows.select("trial", "features"), next_values, np.minimum)
     return {
         trial: [
             stump._replace(threshold=float(min((edge + following) / 2, np.nextafter(following, edge))))
-            for stump, (_, edge), following in zip(found, below[trial], above[trial])
+            for stump, (_, edge), following in zip(own, below[trial], above[trial])
         ]
-        for trial, found in stumps.items()
+        for trial, own in stumps.items()
     }

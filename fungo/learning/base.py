@@ -25,7 +25,10 @@ class Classifier(Protocol):
 
 
 class Learner(Protocol):
-    """The settings of a classifier, as a frozen dataclass."""
+    """The settings of a classifier, as a frozen dataclass.
+
+    Learners that can share passes over the data also have a static ``fit_together(learners, examples)``.
+    """
 
     def fit(self, examples: Examples) -> Classifier:
         """Fit every trial; fail if one of them lacks a class."""

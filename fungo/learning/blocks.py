@@ -38,7 +38,8 @@ class Blocks:
 
         def to_block(rows: pa.Table) -> pa.Table:
             trial = rows.column("trial")[0].as_py()
-            return pa.table(pack_states({trial: encode(trial, matrix(rows), vector(rows, "label"), vector(rows, "id"))}))
+            block = encode(trial, matrix(rows), vector(rows, "label"), vector(rows, "id"))
+            return pa.table(pack_states({trial: block}))
 
         # Consecutive blocks share a partition, so that a task returns the sums of few trials.
         first_block = per_trial({trial: place * slices for place, trial in enumerate(examples.sizes)}, "bigint")

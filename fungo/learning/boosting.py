@@ -68,9 +68,9 @@ class BoostedModel:
         return rows.withColumn("probability", sigmoid(log_odds))
 
     def explain(self, rows: DataFrame) -> DataFrame:
-        """Add the full trial's log odds, taken apart into a ``baseline`` and an array of ``contributions`` by feature."""
-        trees = self.trees[FULL]
-        contributions = computed_by_trial(rows, lambda _, points: trees.contributions(points), width=len(self.gains[FULL]))
+        """Add the full trial's log odds, taken apart into a ``baseline`` and ``contributions`` by feature."""
+        trees, width = self.trees[FULL], len(self.gains[FULL])
+        contributions = computed_by_trial(rows, lambda _, points: trees.contributions(points), width)
         return rows.withColumns({"baseline": F.lit(float(trees.value[:, 1].sum())), "contributions": contributions})
 
     def importances(self) -> np.ndarray:
@@ -124,11 +124,11 @@ class BoostedTrees:
 
         with Blocks(examples, encode, len(learners)) as blocks:
             for n_passes in count(1):
-                growing = {trial: [grower for grower in found if not grower.is_done] for trial, found in growers.items()}
+                growing = {trial: [grower for grower in own if not grower.is_done] for trial, own in growers.items()}
                 if not any(growing.values()):
                     break
                 if n_passes % _PASSES_PER_REFRESH == 0:
-                    blocks.update(_add_trees, {t: {g.slot: g.take_unstored() for g in found} for t, found in growing.items()})
+                    blocks.update(_add_trees, {trial: _take_unstored(own) for trial, own in growing.items()})
                 requests = {trial: [grower.request() for grower in found] for trial, found in growing.items()}
                 for trial, histograms in blocks.total(_gradient_histograms, requests).items():
                     for grower, histogram in zip(growing[trial], histograms):
@@ -136,8 +136,8 @@ class BoostedTrees:
 
         return [
             BoostedModel(
-                {trial: found[slot].finished(bins.value[trial]) for trial, found in growers.items()},
-                {trial: found[slot].gains for trial, found in growers.items()},
+                {trial: own[slot].finished(bins.value[trial]) for trial, own in growers.items()},
+                {trial: own[slot].gains for trial, own in growers.items()},
             )
             for slot in range(len(learners))
         ]
@@ -165,7 +165,8 @@ class _Grower:
         negative, positive = self.class_weights * examples.class_counts[trial]
         self.start = math.log(positive / negative)
         shape = settings.n_trees, 2**settings.depth
-        self.trees = Trees(np.zeros(shape, np.intp), np.full(shape, _N_BINS, np.uint8), np.zeros((shape[0], 2 * shape[1])))
+        unsplit = np.zeros(shape, np.intp), np.full(shape, _N_BINS, np.uint8)
+        self.trees = Trees(*unsplit, value=np.zeros((settings.n_trees, 2 ** (settings.depth + 1))))
         self.gains = np.zeros(examples.width)
         self.random = np.random.default_rng([settings.seed, trial])
         self.n_finished = self.n_stored = 0
@@ -247,6 +248,10 @@ class _Grower:
         return np.rint(step * 2**16) / 2**16
 
 
+def _take_unstored(growers: list[_Grower]) -> dict[int, Trees]:
+    return {grower.slot: grower.take_unstored() for grower in growers}
+
+
 def _gradient_histograms(
     requests: list[_Request], bins: np.ndarray, labels: np.ndarray, keys: np.ndarray, stored_log_odds: np.ndarray
 ) -> Arrays:

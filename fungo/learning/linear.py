@@ -6,7 +6,8 @@ collinear as these.
 """
 
 import logging
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -51,44 +52,6 @@ class LinearModel:
         return cls({FULL: np.array(document["weights"], float)})
 
 
-@dataclass(frozen=True)
-class Logistic:
-    """Minimises ``c`` times the weighted log loss, plus half the squared or all of the absolute coefficients."""
-
-    c: float = 1.0
-    penalty: Literal["l2", "l1"] = "l2"
-    weighting: Weighting = "balanced"
-
-    def fit(self, examples: Examples) -> LinearModel:
-        penalty = _LassoPenalty(1 / self.c) if self.penalty == "l1" else _RidgePenalty(1 / self.c)
-        return _minimise(examples, self.weighting, _log_loss, penalty)
-
-
-@dataclass(frozen=True)
-class Ridge:
-    """Minimises the weighted squared distance from +1 or -1, plus ``alpha`` times the squared coefficients.
-
-    Its probability is only the decision value squashed into (0, 1): good for ranking, but not calibrated.
-    """
-
-    alpha: float = 1.0
-    weighting: Weighting = "balanced"
-
-    def fit(self, examples: Examples) -> LinearModel:
-        return _minimise(examples, self.weighting, _half_squared_loss, _RidgePenalty(self.alpha))
-
-
-def _log_loss(decision: np.ndarray, sign: np.ndarray) -> Arrays:
-    """Each row's loss, and its first and second derivative in the decision value."""
-    loss = np.logaddexp(0, -sign * decision)
-    doubt = -np.expm1(-loss)
-    return loss, -sign * doubt, doubt * (1 - doubt)
-
-
-def _half_squared_loss(decision: np.ndarray, sign: np.ndarray) -> Arrays:
-    return (decision - sign) ** 2 / 2, decision - sign, np.ones_like(decision)
-
-
 @dataclass(frozen=True)
 class _RidgePenalty:
     strength: float
@@ -126,40 +89,108 @@ class _LassoPenalty:
         return current
 
 
-def _minimise(
-    examples: Examples,
-    weighting: Weighting,
-    loss: Callable[[np.ndarray, np.ndarray], Arrays],
-    penalty: _RidgePenalty | _LassoPenalty,
-) -> LinearModel:
-    class_weights = examples.class_weights(weighting)
-
-    def encode(trial: int, features: np.ndarray, labels: np.ndarray, _: np.ndarray) -> Arrays:
-        return np.c_[features, np.ones(len(labels))], 2.0 * labels - 1, np.take(class_weights[trial], labels)
-
-    def derivatives(weights: np.ndarray, design: np.ndarray, sign: np.ndarray, row_weights: np.ndarray) -> Arrays:
-        value, slope, curvature = (row_weights * part for part in loss(design @ weights, sign))
-        return value.sum(), slope @ design, design.T @ (design * curvature[:, None])
-
-    proposals = {trial: np.zeros(examples.width + 1) for trial in class_weights}
-    accepted, lowest = dict(proposals), dict.fromkeys(proposals, np.inf)
-    with Blocks(examples, encode) as blocks:
-        for _ in range(_MAX_PASSES):
-            for trial, (value, gradient, hessian) in blocks.total(derivatives, proposals).items():
-                weights = proposals.pop(trial)
-                objective = value + penalty.value(weights)
-                if objective > lowest[trial]:
-                    proposals[trial] = (weights + accepted[trial]) / 2
-                    continue
-                target = penalty.best_weights(weights, gradient, hessian)
-                step = target - weights
-                gain = penalty.value(weights) - penalty.value(target) - (gradient + hessian @ step / 2) @ step
-                if gain > _RELATIVE_GAIN * objective:
-                    accepted[trial], lowest[trial], proposals[trial] = weights, objective, target
-                else:
-                    accepted[trial] = target
-            if not proposals:
-                break
-        else:
-            log.warning("Trials %s had not converged after %d passes.", sorted(proposals), _MAX_PASSES)
-    return LinearModel(accepted)
+class _LinearLearner(ABC):
+    weighting: Weighting
+
+    @abstractmethod
+    def losses(self, decision: np.ndarray, sign: np.ndarray) -> Arrays:
+        """Each row's loss for a label of +1 or -1, and its first and second derivative in the decision value."""
+
+    @abstractmethod
+    def regulariser(self) -> _RidgePenalty | _LassoPenalty:
+        """The penalty that is added to the weighted sum of the losses."""
+
+    def fit(self, examples: Examples) -> LinearModel:
+        return self.fit_together([self], examples)[0]
+
+    @staticmethod
+    def fit_together(learners: Sequence["_LinearLearner"], examples: Examples) -> list[LinearModel]:
+        """Fit several linear models in shared passes. Each gets the weights that it would get alone."""
+        solvers = {
+            trial: [_Newton(learner, examples, trial) for learner in learners]
+            for trial in examples.class_weights("equal")
+        }
+
+        def encode(_: int, features: np.ndarray, labels: np.ndarray, __: np.ndarray) -> Arrays:
+            return np.c_[features, np.ones(len(labels))], labels
+
+        with Blocks(examples, encode, len(learners)) as blocks:
+            for _ in range(_MAX_PASSES):
+                moving = {trial: [solver for solver in own if not solver.is_done] for trial, own in solvers.items()}
+                if not any(moving.values()):
+                    break
+                for trial, sums in blocks.total(_derivatives, moving).items():
+                    for solver, *derivatives in zip(moving[trial], *sums):
+                        solver.step(*derivatives)
+            else:
+                log.warning("A linear model had not converged after %d passes.", _MAX_PASSES)
+        return [
+            LinearModel({trial: own[slot].accepted for trial, own in solvers.items()}) for slot in range(len(learners))
+        ]
+
+
+@dataclass(frozen=True)
+class Logistic(_LinearLearner):
+    """Minimises ``c`` times the weighted log loss, plus half the squared or all of the absolute coefficients."""
+
+    c: float = 1.0
+    penalty: Literal["l2", "l1"] = "l2"
+    weighting: Weighting = "balanced"
+
+    def losses(self, decision: np.ndarray, sign: np.ndarray) -> Arrays:
+        loss = np.logaddexp(0, -sign * decision)
+        doubt = -np.expm1(-loss)
+        return loss, -sign * doubt, doubt * (1 - doubt)
+
+    def regulariser(self) -> _RidgePenalty | _LassoPenalty:
+        return _LassoPenalty(1 / self.c) if self.penalty == "l1" else _RidgePenalty(1 / self.c)
+
+
+@dataclass(frozen=True)
+class Ridge(_LinearLearner):
+    """Minimises the weighted squared distance from +1 or -1, plus ``alpha`` times the squared coefficients.
+
+    Its probability is only the decision value squashed into (0, 1): good for ranking, but not calibrated.
+    """
+
+    alpha: float = 1.0
+    weighting: Weighting = "balanced"
+
+    def losses(self, decision: np.ndarray, sign: np.ndarray) -> Arrays:
+        return (decision - sign) ** 2 / 2, decision - sign, np.ones_like(decision)
+
+    def regulariser(self) -> _RidgePenalty:
+        return _RidgePenalty(self.alpha)
+
+
+class _Newton:
+    """The search for one model's weights in one trial. A step that raises the objective is halved."""
+
+    def __init__(self, learner: _LinearLearner, examples: Examples, trial: int):
+        self.learner = learner
+        self.class_weights = np.array(examples.class_weights(learner.weighting)[trial])
+        self.proposal = self.accepted = np.zeros(examples.width + 1)
+        self.lowest, self.is_done = np.inf, False
+
+    def measure(self, design: np.ndarray, labels: np.ndarray) -> Arrays:
+        """One block's part of the loss at the proposed weights, and of its gradient and Hessian."""
+        row_weights = self.class_weights.take(labels)
+        loss, slope, curvature = self.learner.losses(design @ self.proposal, 2.0 * labels - 1)
+        return row_weights @ loss, (row_weights * slope) @ design, (design.T * (row_weights * curvature)) @ design
+
+    def step(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
+        penalty, weights = self.learner.regulariser(), self.proposal
+        objective = loss + penalty.value(weights)
+        if objective > self.lowest:
+            self.proposal = (weights + self.accepted) / 2
+            return
+        self.proposal = penalty.best_weights(weights, gradient, hessian)
+        move = self.proposal - weights
+        gain = penalty.value(weights) - penalty.value(self.proposal) - (gradient + hessian @ move / 2) @ move
+        self.is_done = gain <= _RELATIVE_GAIN * objective
+        self.accepted, self.lowest = self.proposal if self.is_done else weights, objective
+
+
+def _derivatives(solvers: list[_Newton], design: np.ndarray, labels: np.ndarray) -> Arrays:
+    """The losses, gradients and Hessians of one block, each stacked by solver."""
+    return tuple(map(np.array, zip(*(solver.measure(design, labels) for solver in solvers))))

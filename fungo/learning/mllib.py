@@ -113,7 +113,8 @@ class NeuralNetwork:
 
 def _wired(estimator: Estimator) -> Estimator:
     """Read ``_vector``, and add nothing but the class probabilities ``_chances``."""
-    return estimator.setFeaturesCol("_vector").setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
+    estimator.setFeaturesCol("_vector").setProbabilityCol("_chances")
+    return estimator.setRawPredictionCol("").setPredictionCol("")
 
 
 def _fit_trees(learner: Tree | Forest, examples: Examples, estimator: type, **settings) -> MLlibModel:

@@ -23,12 +23,14 @@ from fungo.sources.workspace import shared_folder
 Loaded = TypeVar("Loaded")
 
 _MANIFEST = "model.json"
+# Raise this when saved models change their layout, so that default folders of the old layout are passed over.
+_LAYOUT = 1
 _CLASSIFIERS = {kind.__name__: kind for kind in (LinearModel, NaiveBayesModel, StumpEnsemble, BoostedModel, MLlibModel)}
 
 
 def default_folder(spark: SparkSession, name: str, inputs: list[str]) -> str:
     """Where the model ``name`` of exactly these input files is kept when the caller names no folder."""
-    return f"{shared_folder(spark)}/fungo-models/{name}-{filesystem.fingerprint(spark, inputs)}"
+    return f"{shared_folder(spark)}/fungo-models/layout-{_LAYOUT}/{name}-{filesystem.fingerprint(spark, inputs)}"
 
 
 def save(spark: SparkSession, folder: str, classifier: Classifier, write_rest: Callable[[str], dict]) -> None:
@@ -47,7 +49,8 @@ def load(spark: SparkSession, folder: str, assemble: Callable[[str, dict, Classi
     try:
         manifest = filesystem.read_json(spark, f"{version}/{_MANIFEST}")
         document = manifest["classifier"]
-        return assemble(version, manifest, _CLASSIFIERS[document["kind"]].load(spark, f"{version}/classifier", document))
+        classifier = _CLASSIFIERS[document["kind"]].load(spark, f"{version}/classifier", document)
+        return assemble(version, manifest, classifier)
     except Exception as cause:
         raise ModelError(f"The model in {version} is unreadable or of another kind: {cause!r}") from cause
 

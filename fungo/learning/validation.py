@@ -31,7 +31,9 @@ class Trials:
     held_out: DataFrame
 
     @classmethod
-    def of_folds(cls, examples: Examples, seed: int, n_folds: int = N_FOLDS, final_rows: DataFrame | None = None) -> "Trials":
+    def of_folds(
+        cls, examples: Examples, seed: int, n_folds: int = N_FOLDS, final_rows: DataFrame | None = None
+    ) -> "Trials":
         """One trial per stratified fold; with ``final_rows``, also the full trial, which is judged on those."""
         examples.require_both_classes()
         folded = stratified_folds(examples.rows, ["id"], "label", n_folds, seed)
@@ -81,19 +83,20 @@ def surviving(spark: SparkSession, action: Callable[[Item], Result], items: Iter
 
 
 def predict(classifiers: Mapping[str, Classifier], rows: DataFrame) -> DataFrame:
-    """Per ``model_name`` and labelled row: ``actual``, ``probability`` and ``predicted``, as quality reports take them."""
+    """Per ``model_name`` and labelled row, the ``actual``, ``probability`` and ``predicted`` that reports take."""
     kept = [name for name in rows.columns if name != "features"]
     for name, classifier in classifiers.items():
         rows = classifier.score(rows).withColumnRenamed("probability", name)
-    scored = rows.unpivot(kept, list(map(quoted, classifiers)), "model_name", "probability").withColumnRenamed("label", "actual")
-    return scored.withColumn("predicted", (F.col("probability") > DECISION_THRESHOLD).cast("int"))
+    scored = rows.unpivot(kept, list(map(quoted, classifiers)), "model_name", "probability")
+    predicted = (F.col("probability") > DECISION_THRESHOLD).cast("int")
+    return scored.withColumnRenamed("label", "actual").withColumn("predicted", predicted)
 
 
 def _fitting_groups(learners: Mapping[str, Learner]) -> list[tuple[str, ...]]:
     """The names, grouped so that learners of a kind that can share passes over the data are fitted together."""
     groups = defaultdict(list)
     for name, learner in learners.items():
-        groups[type(learner) if hasattr(learner, "fit_together") else name].append(name)
+        groups[getattr(learner, "fit_together", name)].append(name)
     return [tuple(names) for names in groups.values()]
 
 

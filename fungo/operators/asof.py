@@ -66,7 +66,8 @@ def top_k_as_of(
     span = ["_span", group]
     leaders = _first_k(_tile_lifetimes(states, group, member, day), span, order, k).drop("rank")
     spans = (_span_key(f"shiftright({_day_number(day)}, {_SPAN_BITS * level})", level) for level in range(_N_LEVELS))
-    spans_of_day = wanted.select(group, day).distinct().withColumn("_span", F.expr(f"explode(array({', '.join(spans)}))"))
+    days = wanted.select(group, day).distinct()
+    spans_of_day = days.withColumn("_span", F.expr(f"explode(array({', '.join(spans)}))"))
     return _first_k(spans_of_day.join(leaders, span).drop("_span"), [day, group], order, k)
 
 

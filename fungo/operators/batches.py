@@ -37,7 +37,9 @@ def matrix(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
 
 
-def computed_by_trial(rows: DataFrame, compute: Callable[[int, np.ndarray], np.ndarray], width: int | None = None) -> Column:
+def computed_by_trial(
+    rows: DataFrame, compute: Callable[[int, np.ndarray], np.ndarray], width: int | None = None
+) -> Column:
     """A column for ``rows`` of ``compute(trial, features)``: one double per row, or an array of ``width`` of them."""
     ship_package(rows.sparkSession)
 
@@ -47,7 +49,8 @@ def computed_by_trial(rows: DataFrame, compute: Callable[[int, np.ndarray], np.n
         values = np.empty((len(trials), width) if width else len(trials))
         for number, batch in _by_trial([pa.record_batch({"trial": trial, "features": features})]):
             values[trials == number] = compute(number, matrix(batch))
-        return pa.ListArray.from_arrays(np.arange(len(trials) + 1) * width, values.ravel()) if width else pa.array(values)
+        flat = pa.array(values.ravel())
+        return pa.ListArray.from_arrays(np.arange(len(trials) + 1) * width, flat) if width else flat
 
     return computed("trial", "features")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fungo.operators.lookup import BROADCAST_BYTES, join_lookup, row_bytes
 from fungo.operators.ordering import rank_rows, running_totals
+from fungo.sources import filesystem
 from fungo.sources.workspace import materialize
 
 _CODE_TABLE = "column_name STRING, category STRING, code DOUBLE"
@@ -70,9 +71,9 @@ class CategoryCodes:
 
     @classmethod
     def fit(cls, statistics: DataFrame, columns: Sequence[str], code: Column, unseen: Column) -> "CategoryCodes":
-        """Keep the ``code`` and ``unseen`` expressions over ``category_statistics``, where there is a code."""
-        coded = statistics.select("column_name", "category", code.cast("double").alias("code"), unseen.cast("double").alias("unseen"))
-        table = materialize(coded.where("code IS NOT NULL"))
+        """Store ``code`` and ``unseen``, which are expressions over one row per ``column_name`` and ``category``."""
+        coded = statistics.withColumns({"code": code.cast("double"), "unseen": unseen.cast("double")})
+        table = materialize(coded.select("column_name", "category", "code", "unseen"))
         facts = {name: {"size": 0, "bytes": 0, "unseen": None} for name in columns}
         summary = table.groupBy("column_name").agg(F.count("*"), F.sum(row_bytes(table)), F.max("unseen"))
         for name, size, n_bytes, fallback in summary.collect():
@@ -88,18 +89,20 @@ class CategoryCodes:
             entries = self.table.where(F.expr(f"column_name IN ({', '.join(map(repr, sharing))})"))
             codes = entries.selectExpr("concat(column_name, '=', category) AS _entry", f"code AS _{name}")
             n_bytes = sum(self.columns[other]["bytes"] for other in sharing)
-            rows = join_lookup(rows.withColumn("_entry", F.expr(f"concat('{name}=', {name})")), codes, ["_entry"], n_bytes)
+            keyed = rows.withColumn("_entry", F.expr(f"concat('{name}=', {name})"))
+            rows = join_lookup(keyed, codes, ["_entry"], n_bytes)
         coded = {name: F.coalesce(f"_{name}", F.lit(facts["unseen"])) for name, facts in self.columns.items()}
         return rows.withColumns(coded).selectExpr(*layout)
 
-    def save(self, folder: str) -> dict:
-        """Write the table, and return what else ``load`` needs."""
-        self.table.write.parquet(folder)
-        return self.columns
+    def save(self, folder: str) -> None:
+        """Write the codes, with those of unseen categories, to a new folder."""
+        self.table.write.parquet(f"{folder}/table")
+        filesystem.write_json(self.table.sparkSession, f"{folder}/columns.json", self.columns)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, columns: dict) -> "CategoryCodes":
-        return cls(spark.read.schema(_CODE_TABLE).parquet(folder), columns)
+    def load(cls, spark: SparkSession, folder: str) -> "CategoryCodes":
+        columns = filesystem.read_json(spark, f"{folder}/columns.json")
+        return cls(spark.read.schema(_CODE_TABLE).parquet(f"{folder}/table"), columns)
 
 
 @dataclass(frozen=True)

@@ -122,7 +122,11 @@ def roc_curve(predictions: DataFrame, group: Sequence[str]) -> DataFrame:
 def precision_recall_curve(predictions: DataFrame, group: Sequence[str]) -> DataFrame:
     """Precision, recall and F1 of flagging the rows at or above every distinct probability."""
     flagged = _flagged_by_threshold(predictions, group).selectExpr(
-        *group, "threshold", "positives_so_far + negatives_so_far AS n_flagged", "positives_so_far AS tp", "positives_total"
+        *group,
+        "threshold",
+        "positives_so_far + negatives_so_far AS n_flagged",
+        "positives_so_far AS tp",
+        "positives_total",
     )
     rates = {
         "precision": ratio("tp", "n_flagged"),
@@ -140,7 +144,7 @@ def compact_roc_curve(predictions: DataFrame, group: Sequence[str], steps: int =
     """
     levels = constant([(point + 0.5) / _SKETCH_POINTS for point in range(_SKETCH_POINTS)], "array<double>")
     sketches = [
-        F.percentile_approx(F.when(F.col("actual") == label, F.col("probability")), levels, _SKETCH_ACCURACY).alias(name)
+        F.percentile_approx(F.expr(f"if(actual = {label}, probability, NULL)"), levels, _SKETCH_ACCURACY).alias(name)
         for label, name in enumerate(["negatives", "positives"])
     ]
 
@@ -186,7 +190,9 @@ def quality_reports(predictions: DataFrame) -> dict[str, DataFrame]:
     predictions = materialize(predictions.withColumn("_model", F.lit("only")))
     measured = materialize(all_metrics(predictions, group))
     sums = measured.agg(
-        *totals(["n_rows", "n_positive", *CELLS]), F.expr("max(if(n_positive IN (0, n_rows), NULL, roc_auc)) AS roc_auc")
+        *totals(["n_rows", "n_positive", *CELLS]), F.expr(
+            "max(if(n_positive IN (0, n_rows), NULL, roc_auc)) AS roc_auc"
+        )
     )
     rates = confusion_rates()
     reports = {

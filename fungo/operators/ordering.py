@@ -14,12 +14,13 @@ from fungo.sources.workspace import materialize, stored_bytes
 WINDOW_ROWS = 250_000
 # A stored table with fewer bytes than this for each row of one window is not worth counting.
 _LEAST_ROW_BYTES = 8
+_LEAST_TASK_BYTES = 128 * 2**10
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, ahead of heavy work per row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 3 * scan.rdd.getNumPartitions() <= cores else scan
+    """Ahead of heavy work per row, deal a scan that has far too few splits out to as many cores as it can occupy."""
+    wanted = min(scan.sparkSession.sparkContext.defaultParallelism, stored_bytes(scan) // _LEAST_TASK_BYTES)
+    return scan.repartition(wanted) if wanted >= 3 and wanted >= 3 * scan.rdd.getNumPartitions() else scan
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:

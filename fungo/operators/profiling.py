@@ -1,11 +1,13 @@
 """Describing tables: gaps, distinct values, quartiles, histograms, class balance and correlations."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from fungo.operators.correlation import column_moments, defined, strongest_first
 from fungo.sources.tables import small_frame
@@ -27,6 +29,11 @@ _CARRIERS = {
 }
 
 
+def numeric_columns(rows: DataFrame, leave_out: Collection[str] = ()) -> list[str]:
+    numeric = (field.name for field in rows.schema if isinstance(field.dataType, NumericType))
+    return [name for name in numeric if name not in leave_out]
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """Type, gaps and the exact number of distinct values of every column, from one scan."""
     cells = []
@@ -133,11 +140,11 @@ def top_correlations(rows: DataFrame, candidates: Sequence[str], label: str, top
     names = [*candidates, label]
     correlation = column_moments(rows, names).correlation
     strengths = abs(correlation[:-1, -1])
-    ranked = [position for position in strongest_first(strengths, candidates) if defined(strengths[position]) is not None]
-    kept = enumerate([*ranked[:top], len(candidates)], start=1)
+    ranked = strongest_first(strengths, candidates)[: min(top, np.isfinite(strengths).sum())]
+    pairs = product(enumerate([*ranked, len(candidates)], start=1), repeat=2)
     return small_frame(
         rows.sparkSession,
-        [(names[a], names[b], rank_a, rank_b, defined(correlation[a, b])) for (rank_a, a), (rank_b, b) in product(kept, repeat=2)],
+        [(names[a], names[b], rank_a, rank_b, defined(correlation[a, b])) for (rank_a, a), (rank_b, b) in pairs],
         "feature_a STRING, feature_b STRING, rank_a INT, rank_b INT, correlation DOUBLE",
     )
 

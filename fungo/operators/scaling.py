@@ -23,7 +23,8 @@ class Moments(NamedTuple):
     def filled_up(self, n_rows: int, fill: np.ndarray) -> "Moments":
         """The moments once every gap among ``n_rows`` rows holds ``fill``."""
         share, offset = self.count / n_rows, self.mean - fill
-        return Moments(np.full(len(fill), n_rows), fill + share * offset, share * (self.variance + (1 - share) * offset**2))
+        variance = share * (self.variance + (1 - share) * offset**2)
+        return Moments(np.full(len(fill), n_rows), fill + share * offset, variance)
 
 
 def feature_moments(examples: Examples, group: list[str]) -> dict[tuple, Moments]:

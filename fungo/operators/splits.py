@@ -19,7 +19,8 @@ def ordered_split(
     """Add ``seq_no``, from 1, and a ``split_name`` that puts the first rows in training; also return the sizes."""
     numbered, n_rows = number_rows(rows, order, "seq_no")
     n_train, n_validation = n_rows * train_percent // 100, n_rows * validation_percent // 100
-    split = numbered.withColumns({"seq_no": F.col("seq_no") + 1, "split_name": _cut(F.col("seq_no"), n_train, n_validation)})
+    number = F.col("seq_no")
+    split = numbered.withColumns({"seq_no": number + 1, "split_name": _cut(number, n_train, n_validation)})
     return split, {"train": n_train, "validation": n_validation, "test": n_rows - n_train - n_validation}
 
 

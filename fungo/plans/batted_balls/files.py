@@ -36,13 +36,13 @@ def quality_gate(lines: DataFrame) -> DataFrame:
 def merge_and_split(lines: DataFrame, output_folder: str, strict: bool = False) -> DataFrame:
     """Write the complete rows of all files as an 80/20 split, after checking that few enough are incomplete."""
     parsed = materialize(parse_lines(lines, BATTED_BALLS))
-    n_files, n_rows, n_incomplete = completeness_by_file(parsed).agg(F.count("*"), *totals(["n_rows", "n_incomplete"])).first()
+    files = completeness_by_file(parsed)
+    n_files, n_rows, n_incomplete = files.agg(F.count("*"), *totals(["n_rows", "n_incomplete"])).first()
     log.info("Read %d files with %d rows, of which %d are incomplete.", n_files, n_rows, n_incomplete)
     allowed_percent = 0 if strict else MAX_INCOMPLETE_PERCENT
     if 100 * n_incomplete > allowed_percent * n_rows:
-        raise DataError(
-            f"{n_incomplete} of {n_rows} rows are incomplete, where {allowed_percent}% are allowed:\n{_some_gaps(parsed)}"
-        )
+        finding = f"{n_incomplete} of {n_rows} rows are incomplete, where {allowed_percent}% are allowed"
+        raise DataError(f"{finding}:\n{_some_gaps(parsed)}")
     complete = parsed.where("is_complete").drop("is_data", "is_complete")
     balls = random_split(complete, ["file_name", "line_no"], SPLIT_SEED)
     write_split(balls, output_folder)

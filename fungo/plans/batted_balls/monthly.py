@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from fungo.plans.batted_balls import feed
 from fungo.sources import filesystem
 from fungo.sources.keyed_table import KeyedTable
-from fungo.sources.tables import small_frame, write_csv
+from fungo.sources.tables import small_frame, write_csv, write_empty_partition
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +80,7 @@ class MonthlyLoad:
         write_csv(balls.hint("rebalance", "month"), f"{self.folder}/balls", "month", keep_other_partitions=True)
         for name, (_, _, n_loaded, _, _) in counts.items():
             if n_loaded == 0 and f"month={name}" in earlier:
-                write_csv(balls.drop("month").limit(0), f"{self.folder}/balls/month={name}")
+                write_empty_partition(balls.drop("month"), f"{self.folder}/balls", f"month={name}")
         entries = small_frame(self.spark, [(names[name], *kept) for name, kept in counts.items()], _LEDGER)
         self.ledger.upsert(entries, self.ledger.version + 1)
 

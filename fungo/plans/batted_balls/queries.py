@@ -57,7 +57,8 @@ def pitch_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def launch_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distributions of launch speed and angle, for home runs and for other balls."""
-    histograms = profiling.class_histograms(load(spark, data_dir, "balls_train"), ["launch_speed", "launch_angle"], "is_hr")
+    balls = load(spark, data_dir, "balls_train")
+    histograms = profiling.class_histograms(balls, ["launch_speed", "launch_angle"], "is_hr")
     return histograms.withColumnRenamed("n_rows", "n_balls")
 
 

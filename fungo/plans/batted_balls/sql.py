@@ -18,7 +18,8 @@ CONFORMED_BATTED_BALLS = f"""
 
 BATTED_BALL_BUILD = f"""
     SELECT * REPLACE (
-        row_number() OVER (ORDER BY season, uid, at_bat_number, pitch_number, {", ".join(BALL_FEATURES)}, is_hr) - 1 AS uid)
+        row_number() OVER (ORDER BY season, uid, at_bat_number, pitch_number, {", ".join(BALL_FEATURES)}, is_hr) - 1
+        AS uid)
     FROM ({CONFORMED_BATTED_BALLS}) WHERE season BETWEEN 2018 AND 2023 AND {_COMPLETE}"""
 
 BATTED_BALL_MONTHLY_LOAD = f"""

@@ -51,7 +51,8 @@ def lineup_strength(batter_days: DataFrame, games: DataFrame) -> DataFrame:
             *(F.sum(name).alias(name) for name in ("b_k", "b_w", "b_pa")),
         )
     )
-    rates = {**{name: F.col(name) for name in BATTER_RATES}, "k_pct": ratio("b_k", "b_pa"), "bb_pct": ratio("b_w", "b_pa")}
+    rates = {name: F.col(name) for name in BATTER_RATES}
+    rates |= {"k_pct": ratio("b_k", "b_pa"), "bb_pct": ratio("b_w", "b_pa")}
     has_record = F.col("n_lines") >= MIN_LINES
     return lines_so_far.join(leaders, CLUB_DAY, "left").select(
         *CLUB_DAY,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fungo.operators.encoding import CategoryCodes, Indicators, category_statistics
-from fungo.operators.examples import EXAMPLE_COLUMNS, Examples, with_features
+from fungo.operators.examples import Examples, with_features
 from fungo.operators.ordering import spread
 from fungo.sources.schemas import BALL_CATEGORIES, BALL_FEATURES
 from fungo.sources.tables import stacked
@@ -78,5 +78,5 @@ class BallData:
 
     @classmethod
     def _store(cls, codes: CategoryCodes, train: DataFrame, test: DataFrame, width: int) -> "BallData":
-        train, test = (rows.withColumnsRenamed({"uid": "id", "is_hr": "label"}).select(*EXAMPLE_COLUMNS) for rows in (train, test))
+        train, test = (rows.selectExpr("trial", "uid AS id", "is_hr AS label", "features") for rows in (train, test))
         return cls(codes, Examples.count(materialize(train), width), test)

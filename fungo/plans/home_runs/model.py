@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fungo.functions.arrays import constant
@@ -11,11 +11,11 @@ from fungo.learning.base import DECISION_THRESHOLD
 from fungo.learning.boosting import BoostedModel, BoostedTrees
 from fungo.learning.tuning import SearchResult, search, with_random_variants
 from fungo.learning.validation import N_FOLDS, Trials
+from fungo.operators import metrics
 from fungo.operators.encoding import CategoryCodes
-from fungo.operators.examples import FULL
 from fungo.operators.outliers import without_outliers
 from fungo.operators.scaling import Scaler
-from fungo.plans.home_runs.features import BallData, encoded
+from fungo.plans.home_runs.features import CONTACT_FEATURES, BallData, encoded
 from fungo.sources.schemas import BALL_FEATURES
 from fungo.sources.workspace import scratch_scope
 
@@ -57,18 +57,23 @@ class HomeRunModel:
             "greatest(probability, 1 - probability) AS prediction_score",
         )
 
+    def mistakes(self, balls: DataFrame) -> DataFrame:
+        """The labelled balls that the model gets wrong, with how sure it was and how they were hit."""
+        scored = self.predict(balls.withColumn("contact", F.struct("home_team", *CONTACT_FEATURES)))
+        wrong = metrics.mistakes(scored.withColumnsRenamed({"is_hr": "actual", "prediction_label": "predicted"}))
+        return wrong.select("uid", "error_type", "confidence", "contact.*")
+
     def explain(self, balls: DataFrame) -> DataFrame:
         """For every ball, the features that moved its log odds of a home run, strongest first.
 
         A ball's ``contribution`` values and the ``baseline`` add up to the log odds of its ``probability``.
         """
+
+        def push(name: Column, value: Column) -> Column:
+            return F.struct((-F.abs(value)).alias("weakness"), name.alias("feature"), value.alias("contribution"))
+
         explained = self.classifier.explain(self.classifier.score(self.inputs(balls)))
-        names = constant(BALL_FEATURES, "array<string>")
-        pushes = F.zip_with(
-            names,
-            "contributions",
-            lambda name, value: F.struct((-F.abs(value)).alias("weakness"), name.alias("feature"), value.alias("contribution")),
-        )
+        pushes = F.zip_with(constant(BALL_FEATURES, "array<string>"), "contributions", push)
         ranked = F.posexplode_outer(F.sort_array(pushes)).alias("place", "push")
         return (
             explained.select("uid", "probability", "baseline", ranked)
@@ -86,14 +91,15 @@ class HomeRunModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         def write_rest(version: str) -> dict:
-            return {"features": BALL_FEATURES, "codes": self.codes.save(f"{version}/codes"), "scaler": self.scaler.to_document()}
+            self.codes.save(f"{version}/codes")
+            return {"features": BALL_FEATURES, "scaler": self.scaler.to_document()}
 
         store.save(spark, folder, self.classifier, write_rest)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "HomeRunModel":
         def assemble(version: str, manifest: dict, classifier: BoostedModel) -> HomeRunModel:
-            codes = CategoryCodes.load(spark, f"{version}/codes", manifest["codes"])
+            codes = CategoryCodes.load(spark, f"{version}/codes")
             return cls(codes, Scaler.from_document(manifest["scaler"]), classifier)
 
         return store.load(spark, folder, assemble)

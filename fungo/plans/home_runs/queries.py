@@ -9,7 +9,7 @@ from fungo.functions.arrays import unpack
 from fungo.learning import store
 from fungo.learning.importance import importance_ranking
 from fungo.learning.linear import Ridge
-from fungo.operators import correlation, resampling
+from fungo.operators import correlation, profiling, resampling
 from fungo.operators.components import PrincipalComponents
 from fungo.operators.examples import FULL, Examples
 from fungo.operators.neighbours import nearest_neighbours
@@ -33,7 +33,9 @@ def ball_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def ball_target_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed home-run rate that stands in for every home club and pitch type."""
     statistics = features.ball_category_statistics(*_balls(spark, data_dir), features.RATE_CODED)
-    return statistics.selectExpr("column_name", "category", "n_train", "n_positive AS n_home_runs", "target_rate AS encoded")
+    return statistics.selectExpr(
+        "column_name", "category", "n_train", "n_positive AS n_home_runs", "target_rate AS encoded"
+    )
 
 
 def ball_encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +60,11 @@ def ball_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, lines, "feature STRING, correlation DOUBLE, correlation_rank INT")
 
 
+def ball_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of every pair among the encoded features and the label, over the training balls."""
+    return profiling.correlation_matrix(_coded_training_balls(spark, data_dir), [*BALL_FEATURES, "is_hr"])
+
+
 def ball_collinear_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the features known before contact only repeat a better one."""
     matrix = _correlations(spark, data_dir, PRE_CONTACT_FEATURES)
@@ -66,7 +73,9 @@ def ball_collinear_features(spark: SparkSession, data_dir: str) -> DataFrame:
         (name, with_label, name in redundant, redundant.get(name))
         for name, with_label in zip(PRE_CONTACT_FEATURES, np.nan_to_num(matrix[:-1, -1]).tolist())
     ]
-    return small_frame(spark, lines, "feature STRING, target_correlation DOUBLE, is_dropped BOOLEAN, dropped_for STRING")
+    return small_frame(
+        spark, lines, "feature STRING, target_correlation DOUBLE, is_dropped BOOLEAN, dropped_for STRING"
+    )
 
 
 def ball_robust_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +176,11 @@ def home_run_prediction_drivers(spark: SparkSession, data_dir: str) -> DataFrame
     return model.explain(spread(load(spark, data_dir, "balls_test")))
 
 
+def home_run_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test balls that the saved model gets wrong, with their park, hit spot, speed and angle."""
+    return HomeRunModel.load(spark, saved_model_folder(spark, data_dir)).mistakes(load(spark, data_dir, "balls_test"))
+
+
 def home_run_model_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw pitches to a saved model and its prediction for every batted ball."""
     return jobs.run_home_run_workflow(spark, table_path(data_dir, "pitch_feed"), new_folder(spark))
@@ -197,6 +211,11 @@ def home_run_pre_contact_models(spark: SparkSession, data_dir: str) -> DataFrame
     return experiments.pre_contact_models(*_balls(spark, data_dir))
 
 
+def home_run_smaller_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The untuned model on all features, and on only its fifteen and its five most important."""
+    return experiments.smaller_models(*_balls(spark, data_dir))
+
+
 def saved_model_folder(spark: SparkSession, data_dir: str) -> str:
     """The folder of these tables' home-run model; the untuned one is trained first if none has been saved."""
     folder = _model_folder(spark, data_dir)
@@ -226,9 +245,13 @@ def _scaled_training(spark: SparkSession, data_dir: str) -> Examples:
     return training.mapped(Scaler.robust(training).features())
 
 
-def _correlations(spark: SparkSession, data_dir: str, names: list[str]) -> np.ndarray:
+def _coded_training_balls(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _balls(spark, data_dir)
-    return correlation.column_moments(features.fit_codes(train, test).transform(train), [*names, "is_hr"]).correlation
+    return features.fit_codes(train, test).transform(train)
+
+
+def _correlations(spark: SparkSession, data_dir: str, names: list[str]) -> np.ndarray:
+    return correlation.column_moments(_coded_training_balls(spark, data_dir), [*names, "is_hr"]).correlation
 
 
 def _as_balls(examples: DataFrame) -> DataFrame:

@@ -51,7 +51,9 @@ BALL_ONE_HOT = f"""
 
 
 def _robustly_scaled(name: str) -> str:
-    lower, median, upper = (f"quantile_cont({name}, {level}) FILTER (split_name = 'train') OVER ()" for level in (0.25, 0.5, 0.75))
+    lower, median, upper = (
+        f"quantile_cont({name}, {level}) FILTER (split_name = 'train') OVER ()" for level in (0.25, 0.5, 0.75)
+    )
     return f"({name} - {median}) / if({upper} - {lower} < 1e-12, 1, {upper} - {lower}) AS {name}"
 
 
@@ -63,13 +65,22 @@ _TRAINING_CELLS = f"""
 
 BALL_TARGET_CORRELATIONS = f"""
     SELECT *, (row_number() OVER (ORDER BY round(correlation, 9) DESC NULLS LAST, feature))::INT AS correlation_rank
-    FROM (SELECT name AS feature, nullif(corr(value, is_hr), 'nan') AS correlation FROM ({_TRAINING_CELLS}) GROUP BY name)"""
+    FROM (SELECT name AS feature, nullif(corr(value, is_hr), 'nan') AS correlation
+          FROM ({_TRAINING_CELLS}) GROUP BY name)"""
+
+BALL_CORRELATION_MATRIX = f"""
+    WITH cells AS MATERIALIZED (
+        SELECT uid, name, value FROM ({_TRAINING_CELLS}) UNION ALL SELECT uid, 'is_hr', is_hr FROM balls_train)
+    SELECT a.name AS column_a, b.name AS column_b, count(*) AS n_pairs,
+           nullif(corr(a.value, b.value), 'nan') AS correlation
+    FROM cells a JOIN cells b USING (uid) GROUP BY ALL"""
 
 BALL_COLLINEAR_FEATURES = f"""
     WITH cells AS MATERIALIZED (SELECT * FROM ({_TRAINING_CELLS}) WHERE name NOT IN {tuple(CONTACT_FEATURES)}),
     ranked AS (
         SELECT *, row_number() OVER (ORDER BY round(abs(target_correlation), 9) DESC, name) AS place
-        FROM (SELECT name, coalesce(nullif(corr(value, is_hr), 'nan'), 0) AS target_correlation FROM cells GROUP BY name)),
+        FROM (SELECT name, coalesce(nullif(corr(value, is_hr), 'nan'), 0) AS target_correlation
+              FROM cells GROUP BY name)),
     alike AS (
         SELECT a.name, b.name AS other FROM cells a JOIN cells b USING (uid)
         GROUP BY ALL HAVING round(abs(nullif(corr(a.value, b.value), 'nan')), 9) >= 0.9)

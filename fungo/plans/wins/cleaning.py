@@ -47,7 +47,9 @@ def read_stats(spark: SparkSession, path: str, required: Sequence[str] = ()) ->
 
 def parsed(stats: DataFrame) -> DataFrame:
     """A feature file with real dates, null where invalid, and one spelling for a missing club."""
-    club = {name: F.when(~F.col(name).isin(MISSING_TEXTS), F.col(name)).otherwise(MISSING_CLUB) for name in CLUB_COLUMNS}
+    club = {
+        name: F.when(~F.col(name).isin(MISSING_TEXTS), F.col(name)).otherwise(MISSING_CLUB) for name in CLUB_COLUMNS
+    }
     changes = {"game_date": day_first_date("game_date"), **club}
     return stats.withColumns({name: value for name, value in changes.items() if name in stats.columns})
 
@@ -55,7 +57,8 @@ def parsed(stats: DataFrame) -> DataFrame:
 def filled(stats: DataFrame, names: Sequence[str] = TEAM_MEASURES) -> DataFrame:
     """Replace nulls and placeholders by the exact median of the column's other values, in the columns present."""
     present = [name for name in names if name in stats.columns]
-    with_gaps = stats.withColumns({name: F.expr(f"if({name} = {MISSING_NUMBER}, NULL, double({name}))") for name in present})
+    known = {name: F.expr(f"if({name} = {MISSING_NUMBER}, NULL, double({name}))") for name in present}
+    with_gaps = stats.withColumns(known)
     medians = column_medians(with_gaps, present)
     return with_gaps.fillna(medians) if medians else with_gaps
 
@@ -70,9 +73,12 @@ def cleaned(stats: DataFrame) -> DataFrame:
 def with_derived_features(stats: DataFrame) -> DataFrame:
     """Add each derived feature whose measures are all there."""
     present = set(stats.columns)
-    return stats.withColumns(
-        {name: F.expr(formula.format(*inputs)) for name, (formula, inputs) in DERIVED_FEATURES.items() if present >= set(inputs)}
-    )
+    derived = {
+        name: F.expr(formula.format(*inputs))
+        for name, (formula, inputs) in DERIVED_FEATURES.items()
+        if present.issuperset(inputs)
+    }
+    return stats.withColumns(derived)
 
 
 def model_inputs(stats: DataFrame) -> DataFrame:

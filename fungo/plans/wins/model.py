@@ -51,9 +51,9 @@ class WinModel:
 
     def predict(self, inputs: DataFrame) -> DataFrame:
         """Add ``win_probability`` and ``predicted_outcome`` to rows with unscaled ``features``."""
-        scored = self.classifier.score(self.scaler.transform(inputs)).withColumnRenamed("probability", "win_probability")
-        outcome = F.when(F.col("win_probability") > DECISION_THRESHOLD, "Win").otherwise("Loss")
-        return scored.withColumn("predicted_outcome", outcome)
+        scored = self.classifier.score(self.scaler.transform(inputs))
+        outcome = F.when(F.col("probability") > DECISION_THRESHOLD, "Win").otherwise("Loss")
+        return scored.withColumn("predicted_outcome", outcome).withColumnRenamed("probability", "win_probability")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         manifest = {"win_model": self.name, "features": WIN_FEATURES, "scaler": self.scaler.to_document()}

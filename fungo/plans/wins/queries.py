@@ -62,7 +62,7 @@ def win_standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def win_top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of winning and the twenty columns that correlate most with it."""
     games = cleaning.with_derived_features(win_stats_clean(spark, data_dir))
-    return profiling.top_correlations(games, ["game_year", "runs_scored", *WIN_FEATURES], "win")
+    return profiling.top_correlations(games, profiling.numeric_columns(games, leave_out=["row_id", "win"]), "win")
 
 
 def win_team_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,8 @@ def win_adaboost(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(
         spark,
         [(number, WIN_FEATURES[feature], *rest) for number, (feature, *rest) in stumps],
-        "round_no INT, feature STRING, threshold DOUBLE, low_class INT, high_class INT, weighted_error DOUBLE, vote DOUBLE",
+        "round_no INT, feature STRING, threshold DOUBLE, low_class INT, high_class INT, "
+        "weighted_error DOUBLE, vote DOUBLE",
     )
 
 
@@ -129,9 +130,8 @@ def win_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def win_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty features that matter most to the standard model and to the large forest."""
     models = _data(spark, data_dir).fit_named(STANDARD_MODEL, "forest_large")
-    return stacked(
-        "model_name", {model.name: importance_ranking(spark, WIN_FEATURES, model.classifier.importances()) for model in models}
-    )
+    rankings = {model.name: importance_ranking(spark, WIN_FEATURES, model.classifier.importances()) for model in models}
+    return stacked("model_name", rankings)
 
 
 def win_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,8 +158,9 @@ def win_scoring_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def win_request_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request as a complete model input, with training medians for what it leaves out."""
     medians = scaling.training_medians(_data(spark, data_dir).training)
-    inputs = scoring.request_inputs(load(spark, data_dir, "win_requests")).withColumn("features", scaling.filled(medians))
-    return inputs.select("request_id", "n_supplied", "n_ignored", *unpack(WIN_FEATURES))
+    inputs = scoring.request_inputs(load(spark, data_dir, "win_requests"))
+    completed = inputs.withColumn("features", scaling.filled(medians))
+    return completed.select("request_id", "n_supplied", "n_ignored", *unpack(WIN_FEATURES))
 
 
 def win_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,8 +63,11 @@ def request_inputs(requests: DataFrame) -> DataFrame:
 
     Also counts the readings taken, ``n_supplied``, and the entries of null or unknown name, ``n_ignored``.
     """
-    entries = requests.selectExpr("request_id", "reverse(features.feature) AS names", "reverse(features.reading) AS readings")
-    features = F.transform(_known_names(), lambda name: F.get("readings", F.array_position("names", name).cast("int") - 1))
+    entries = requests.selectExpr(
+        "request_id", "reverse(features.feature) AS names", "reverse(features.reading) AS readings"
+    )
+    places = F.transform(_known_names(), lambda name: F.array_position("names", name).cast("int"))
+    features = F.transform(places, lambda place: F.get("readings", place - 1))
     return entries.withColumns({"trial": F.lit(FULL), "features": features}).withColumns(
         {
             "n_supplied": F.array_size(F.array_compact("features")),

@@ -47,7 +47,8 @@ class Split:
         lines = [
             f"""struct('{name}' AS split_name, count_if({member}) AS n_rows,
                        count_if({member} AND game_date IS NULL) AS n_undated, count_if({member} AND win = 1) AS n_wins,
-                       min(if({member}, game_date, NULL)) AS first_date, max(if({member}, game_date, NULL)) AS last_date,
+                       min(if({member}, game_date, NULL)) AS first_date,
+                       max(if({member}, game_date, NULL)) AS last_date,
                        try_divide(count_if({member}), count(*)) AS row_share)"""
             for name, member in {"all": "true", **{name: f"in_{name}" for name in self.sizes}}.items()
         ]
@@ -72,7 +73,9 @@ def split_by_year(games: DataFrame, key: Sequence[str] = ("row_id",), years: Yea
         rows_by_year[median] = rows_by_year.get(median, 0) + n_undated
         year = F.coalesce(year, F.lit(median))
 
-    sizes = {name: sum(n for y, n in rows_by_year.items() if first <= y <= last) for name, (first, last) in years.items()}
+    sizes = {
+        name: sum(n for y, n in rows_by_year.items() if first <= y <= last) for name, (first, last) in years.items()
+    }
     if all(sizes.values()):
         flags = {f"in_{name}": year.between(first, last) for name, (first, last) in years.items()}
         return Split(games.withColumns(flags), "year", sizes)

@@ -83,7 +83,8 @@ WIN_TEAM_ONE_HOT = f"""
         SELECT list_sort(list(DISTINCT off_team)) AS batting, list_sort(list(DISTINCT def_team)) AS fielding
         FROM games WHERE in_train)
     SELECT row_id, list_position((SELECT batting FROM clubs), off_team) - 1 AS off_slot,
-           list_position((SELECT fielding FROM clubs), def_team) - 1 + (SELECT len(batting)::INT FROM clubs) AS def_slot,
+           list_position((SELECT fielding FROM clubs), def_team) - 1
+               + (SELECT len(batting)::INT FROM clubs) AS def_slot,
            (SELECT (len(batting) + len(fielding))::INT FROM clubs) AS n_slots
     FROM games"""
 
@@ -94,21 +95,23 @@ WIN_TOP_CORRELATIONS = f"""
         ON COLUMNS(* EXCLUDE (row_id, label))),
     strengths AS (SELECT name, abs(corr(value, label)) AS strength FROM cells GROUP BY name),
     kept AS (
-        (SELECT * FROM strengths WHERE name <> 'win' AND isfinite(strength) ORDER BY round(strength, 9) DESC, name LIMIT 20)
+        (SELECT * FROM strengths WHERE name <> 'win' AND isfinite(strength)
+         ORDER BY round(strength, 9) DESC, name LIMIT 20)
         UNION ALL SELECT 'win', -1),
     ranked AS (
         SELECT * FROM cells
-        JOIN (SELECT name, row_number() OVER (ORDER BY round(strength, 9) DESC, name)::INT AS place FROM kept) USING (name))
+        JOIN (SELECT name, row_number() OVER (ORDER BY round(strength, 9) DESC, name)::INT AS place FROM kept)
+        USING (name))
     SELECT a.name AS feature_a, b.name AS feature_b, a.place AS rank_a, b.place AS rank_b,
            nullif(corr(a.value, b.value), 'nan') AS correlation
     FROM ranked a JOIN ranked b USING (row_id) GROUP BY ALL"""
 
 _READING = "list_filter(features, lambda entry: entry.feature = '{0}')[-1].reading AS {0}"
+_IGNORED = f"list_filter(features, lambda entry: coalesce(entry.feature, '') NOT IN {tuple(WIN_FEATURES)})"
 
 WIN_REQUEST_COMPLETION = f"""
     WITH medians AS MATERIALIZED (SELECT {_each(WIN_FEATURES, "median({0}) AS {0}")} FROM ({_GAMES}) WHERE in_train)
     SELECT request_id, list_count([{_each(WIN_FEATURES, "r.{0}")}])::INT AS n_supplied,
-           coalesce(len(list_filter(features, lambda entry: coalesce(entry.feature, '') NOT IN {tuple(WIN_FEATURES)})), 0)::INT
-               AS n_ignored,
+           coalesce(len({_IGNORED}), 0)::INT AS n_ignored,
            {_each(WIN_FEATURES, "coalesce(r.{0}, (SELECT m.{0} FROM medians m), 0) AS {0}")}
     FROM (SELECT request_id, features, {_each(WIN_FEATURES, _READING)} FROM win_requests) r"""

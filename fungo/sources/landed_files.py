@@ -24,8 +24,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``line_no`` from 1 and ``line_text`` for every line of the folder's CSV files."""
     # File names arrive percent-encoded, but with a plus sign standing for itself.
     name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
-    lines = spark.read.text(folder, pathGlobFilter=f"*{CSV_SUFFIX}").select(name, "value", file_position().alias("position"))
-    return rank_rows(lines, ["file_name"], ["position"], "line_no").selectExpr("file_name", "line_no", "value AS line_text")
+    texts = spark.read.text(folder, pathGlobFilter=f"*{CSV_SUFFIX}")
+    lines = texts.select(name, F.col("value").alias("line_text"), file_position().alias("position"))
+    return rank_rows(lines, ["file_name"], ["position"], "line_no").select("file_name", "line_no", "line_text")
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
@@ -41,7 +42,9 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
 
     texts = (f"get(cells, positions[{place}]) AS {name}" for place, name in enumerate(schema.fieldNames()))
     values = (f"{parse_cell(field.name, field.dataType)} AS {field.name}" for field in schema)
-    all_present = " AND ".join(f"({field.name} <> '') IS TRUE" if field.dataType == TEXT else f"{field.name} IS NOT NULL" for field in schema)
+    all_present = " AND ".join(
+        f"({field.name} <> '') IS TRUE" if field.dataType == TEXT else f"{field.name} IS NOT NULL" for field in schema
+    )
     return (
         _with_cells(join_lookup(spread(lines), layouts, ["file_name"]))
         .selectExpr("file_name", "line_no", "line_no > 1 AND line_text <> '' AS is_data", *texts)
@@ -66,4 +69,5 @@ def _with_cells(lines: DataFrame) -> DataFrame:
 
     line = F.col("line_text")
     cells = F.regexp_extract_all(line, F.lit(f"((?:{_QUOTED})?[^,]*),?"))
-    return lines.withColumn("cells", F.when(line.contains('"'), F.transform(cells, unquoted)).otherwise(F.split(line, ",")))
+    unquoted_cells = F.when(line.contains('"'), F.transform(cells, unquoted)).otherwise(F.split(line, ","))
+    return lines.withColumn("cells", unquoted_cells)

@@ -1,7 +1,7 @@
 """Parquet and headed CSV, read against a declared schema and written so that they read back unchanged."""
 
-import re
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -19,7 +19,8 @@ from fungo.sources.schemas import HEADER_ALIASES, TABLES, TEXT
 # White space is data, and a quoted empty cell is empty text where a bare one is null.
 _CSV_READ = {"header": True, "escape": '"', "nullValue": "\0", "enforceSchema": False}
 _CSV_WRITE = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_WRITTEN_BY_SPARK = re.compile(r"\.?(part-\d+-|_SUCCESS|_temporary|spark-staging-).*|(season|month)=[\d-]+")
+# Left in every folder that a job writes. Only a folder with this mark is ever replaced.
+_OUTPUT_MARK = "_FUNGO_OUTPUT"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,7 +38,7 @@ def read_input(spark: SparkSession, path: str, schema: T.StructType, optional: C
     Columns are found by name or alias in any order, and others are left out. A cell that is unreadable as
     its type becomes null. An absent column is an error, unless it is ``optional``; then it stays absent.
     """
-    found = spark.read.parquet(path) if _is_parquet(spark, path) else spark.read.options(**_CSV_READ).csv(path)
+    found = spark.read.parquet(path) if _is_parquet(spark, path) else _read_csv(spark, path)
     kinds = {field.name: field.dataType for field in found.schema}
     columns, absent = [], []
     for field in schema:
@@ -53,6 +54,12 @@ def read_input(spark: SparkSession, path: str, schema: T.StructType, optional: C
     return found.selectExpr(*columns)
 
 
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    # Allowing line breaks in cells makes files unsplittable, which only a job's own many part files can afford.
+    is_job_output = _OUTPUT_MARK in filesystem.list_names(spark, path)
+    return spark.read.options(**_CSV_READ, multiLine=is_job_output).csv(path)
+
+
 def _is_parquet(spark: SparkSession, path: str) -> bool:
     if path.rstrip("/").endswith(".parquet"):
         return True
@@ -83,7 +90,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def stacked(name: str, parts: Mapping[str | bool, DataFrame]) -> DataFrame:
+def stacked(name: str, parts: Mapping[str | int, DataFrame]) -> DataFrame:
     """The union of the parts, with each one's key in a first column called ``name``."""
     return reduce(DataFrame.unionByName, (rows.select(F.lit(key).alias(name), "*") for key, rows in parts.items()))
 
@@ -92,12 +99,18 @@ def write_csv(
     rows: DataFrame, folder: str, partition_by: str | None = None, keep_other_partitions: bool = False
 ) -> None:
     """Write headed CSV in place of the earlier output, or only of the partitions that ``rows`` holds."""
-    _require_job_output(rows.sparkSession, folder)
     flags = {name: F.initcap(F.col(name).cast("string")) for name, kind in rows.dtypes if kind == "boolean"}
     writer = rows.withColumns(flags).write.options(
         **_CSV_WRITE, partitionOverwriteMode="dynamic" if keep_other_partitions else "static"
     )
-    writer.save(folder, format="csv", mode="overwrite", partitionBy=partition_by)
+    with _job_output(rows.sparkSession, folder):
+        writer.save(folder, format="csv", mode="overwrite", partitionBy=partition_by)
+
+
+def write_empty_partition(rows: DataFrame, folder: str, partition: str) -> None:
+    """Write just the header of ``rows`` as one partition, such as ``month=2020-03``, of a CSV output."""
+    with _job_output(rows.sparkSession, folder):
+        rows.limit(0).write.options(**_CSV_WRITE).csv(f"{folder}/{partition}", mode="overwrite")
 
 
 def write_csv_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
@@ -108,13 +121,24 @@ def write_csv_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
 
 def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
     """Write Parquet in place of the earlier output, and return the written copy."""
-    _require_job_output(rows.sparkSession, folder)
-    rows.write.parquet(folder, mode="overwrite")
+    with _job_output(rows.sparkSession, folder):
+        rows.write.parquet(folder, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def _require_job_output(spark: SparkSession, folder: str) -> None:
-    """A mistyped output path must not cost anyone their files: only a job's own kind of output is replaced."""
-    foreign = [name for name in filesystem.list_names(spark, folder) if not _WRITTEN_BY_SPARK.fullmatch(name)]
-    if foreign:
-        raise SetupError(f"Not writing to {folder}: it holds {foreign[0]}, which is no job output.")
+@contextmanager
+def _job_output(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Let a block write to ``folder`` only if it is empty or an earlier output, so that a typo costs no data."""
+    names = filesystem.list_names(spark, folder)
+    contents = [name for name in names if not name.startswith(("_temporary", ".spark-staging"))]
+    if contents and _OUTPUT_MARK not in names:
+        raise SetupError(f"Not writing to {folder}: it holds {contents[-1]}, which is no job output.")
+    # The first mark lets an interrupted write be repeated. Replacing a whole folder drops it, hence the second.
+    _mark_as_output(spark, folder)
+    yield
+    _mark_as_output(spark, folder)
+
+
+def _mark_as_output(spark: SparkSession, folder: str) -> None:
+    if not filesystem.exists(spark, f"{folder}/{_OUTPUT_MARK}"):
+        filesystem.write_bytes(spark, f"{folder}/{_OUTPUT_MARK}", b"")

@@ -65,9 +65,9 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return _stored(rows, new_folder(rows.sparkSession), partition_by)
 
 
-def stored_bytes(stored: DataFrame) -> int:
-    """The size of the files behind a materialized frame, known without running a job."""
-    return int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def stored_bytes(scan: DataFrame) -> int:
+    """The size of the files that a scan reads, known without running a job."""
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 @contextmanager

@@ -38,7 +38,11 @@ def follow_batted_balls(
 
 
 def follow_home_run_scores(
-    spark: SparkSession, model_folder: str, landing_folder: str, store_folder: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    model_folder: str,
+    landing_folder: str,
+    store_folder: str,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamedTable:
     """Append the saved home-run model's prediction for every complete batted ball that arrives."""
     pitches = _arrivals(spark, landing_folder, schemas.PITCH_FEED, files_per_batch)

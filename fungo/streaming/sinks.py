@@ -45,7 +45,8 @@ class AppendedTable(StreamedTable):
         return self.rows.sparkSession.read.schema(self.rows.schema).parquet(f"{self.folder}/table")
 
     def _writer(self) -> DataStreamWriter:
-        return self.rows.writeStream.format("parquet").option("path", f"{self.folder}/table").partitionBy(*self.partition_by)
+        files = self.rows.writeStream.format("parquet").option("path", f"{self.folder}/table")
+        return files.partitionBy(*self.partition_by)
 
 
 @dataclass(frozen=True)

@@ -8,10 +8,14 @@ pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        # A new shared folder, so that no model saved by an earlier run is picked up.
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
+        "spark.python.unix.domain.socket.enabled": "true",
         # Thousands of tiny jobs never repay the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # Far from UTC, so that any dependence on the session's zone shows.

@@ -25,7 +25,9 @@ def frame(spark: SparkSession, records: list[dict], schema: T.StructType) -> Dat
 def write_table(folder: Path, name: str, records: list[dict], file_name: str | None = None) -> str:
     """Write records as one of the standard tables, and return the folder."""
     folder.mkdir(exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(TABLES[name])), folder / f"{file_name or name}.parquet")
+    pq.write_table(
+        pa.Table.from_pylist(records, to_arrow_schema(TABLES[name])), folder / f"{file_name or name}.parquet"
+    )
     return str(folder)
 
 
@@ -113,7 +115,9 @@ def stated_queries(queries: ModuleType, statements: ModuleType) -> list[str]:
     return [name for name in names if hasattr(statements, name.upper())]
 
 
-def assert_matches_sql(spark: SparkSession, data_dir: str, queries: ModuleType, statements: ModuleType, name: str) -> None:
+def assert_matches_sql(
+    spark: SparkSession, data_dir: str, queries: ModuleType, statements: ModuleType, name: str
+) -> None:
     assert_same_rows(getattr(queries, name)(spark, data_dir), run_sql(getattr(statements, name.upper()), data_dir))
 
 

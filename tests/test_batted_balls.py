@@ -27,9 +27,17 @@ def test_query_matches_its_sql(spark, small_tables, name):
 
 def test_only_complete_balls_in_play_are_kept_and_numbered_in_order_of_play(spark, caplog):
     day = {"game_date": date(2020, 2, 29)}
-    kept = [{"game_date": date(2019, 12, 31), "on_1b": 77}, day | {"events": "Home_Run"}, day | {"events": "home_run"}] * 2
-    dropped = [day | change for change in ({"events": "sac_bunt"}, {"description": "ball"}, {"hc_x": None}, {"stand": None})]
-    pitches = frame(spark, [PITCH | row for row in [*kept, *dropped, {"game_date": date(2017, 5, 1)}]], schemas.PITCH_FEED)
+    kept = [
+        {"game_date": date(2019, 12, 31), "on_1b": 77},
+        day | {"events": "Home_Run"},
+        day | {"events": "home_run"},
+    ] * 2
+    dropped = [
+        day | change for change in ({"events": "sac_bunt"}, {"description": "ball"}, {"hc_x": None}, {"stand": None})
+    ]
+    pitches = frame(
+        spark, [PITCH | row for row in [*kept, *dropped, {"game_date": date(2017, 5, 1)}]], schemas.PITCH_FEED
+    )
     balls = local(build.clean_batted_balls(pitches, 2019, 2021), "uid")
     assert balls.uid.tolist() == list(range(6)) and balls.is_hr.tolist() == [0, 0, 0, 0, 1, 1]
     assert balls.on_1b.tolist() == [True] * 2 + [False] * 4 and "Season 2021 has no" in caplog.text
@@ -69,7 +77,8 @@ def test_monthly_load_retries_restarts_and_reloads_single_months(spark, tmp_path
 
 
 def test_a_column_that_the_feed_lacks_is_loaded_as_nulls(spark, tmp_path):
-    pd.DataFrame([PITCH | {"game_date": "2018-04-01"}]).drop(columns="spin_axis").to_csv(tmp_path / "feed.csv", index=False)
+    pitches = pd.DataFrame([PITCH | {"game_date": "2018-04-01"}])
+    pitches.drop(columns="spin_axis").to_csv(tmp_path / "feed.csv", index=False)
     counts = local(monthly.load_months(spark, str(tmp_path / "feed.csv"), str(tmp_path / "out"), 2018, 2018))
     written = read_csv_folder(tmp_path / "out" / "balls")
     assert (counts.n_loaded.sum(), counts.n_complete.sum()) == (1, 0)
@@ -79,7 +88,12 @@ def test_a_column_that_the_feed_lacks_is_loaded_as_nulls(spark, tmp_path):
 def parse_by_hand(header, text):
     """The typed values of a complete line, else None."""
     cells = dict(reversed(list(zip(*(next(csv.reader([line])) for line in (header, text))))))
-    readers = {schemas.WHOLE: int, schemas.REAL: float, schemas.FLAG: {"True": True, "False": False}.__getitem__, schemas.TEXT: str}
+    readers = {
+        schemas.WHOLE: int,
+        schemas.REAL: float,
+        schemas.FLAG: {"True": True, "False": False}.__getitem__,
+        schemas.TEXT: str,
+    }
     try:
         values = [readers[field.dataType](cells[field.name]) for field in schemas.BATTED_BALLS]
     except (KeyError, ValueError):
@@ -88,7 +102,9 @@ def parse_by_hand(header, text):
 
 
 def test_landed_files_are_checked_and_merged_as_a_csv_reader_would(spark, medium_tables):
-    lines = [tuple(row.values()) for row in read_table(medium_tables, "ball_file_lines") if row["file_name"].endswith(".csv")]
+    lines = [
+        tuple(row.values()) for row in read_table(medium_tables, "ball_file_lines") if row["file_name"].endswith(".csv")
+    ]
     headers = {name: text for name, number, text in lines if number == 1}
     rows = {(name, number): parse_by_hand(headers[name], text) for name, number, text in lines if number > 1 and text}
     complete = {(*key, *values) for key, values in rows.items() if values}
@@ -101,7 +117,8 @@ def test_landed_files_are_checked_and_merged_as_a_csv_reader_would(spark, medium
     assert set(gate) == {*headers, "(all)"}
     for name, line in gate.items():
         gaps = [values is None for (file_name, _), values in rows.items() if name in (file_name, "(all)")]
-        assert line[1:] == (len(gaps), sum(gaps), sum(gaps) / max(len(gaps), 1), not any(gaps), 5 * sum(gaps) <= 2 * len(gaps))
+        share = sum(gaps) / max(len(gaps), 1)
+        assert line[1:] == (len(gaps), sum(gaps), share, share == 0, share <= 0.4)
 
 
 def test_merging_a_real_folder_fails_before_writing_if_too_much_is_missing(spark, tmp_path):
@@ -123,7 +140,9 @@ def test_merging_a_real_folder_fails_before_writing_if_too_much_is_missing(spark
     merged = files.merge_ball_files(spark, str(landing), str(output))
     assert sorted(row[:3] for row in merged.collect()) == [("a+b (copy).csv", n + 2, n) for n in range(3)]
     assert len(read_csv_folder(output / "test")) == 1
-    pd.testing.assert_frame_equal(read_csv_folder(output).sort_values("uid", ignore_index=True), balls, check_dtype=False)
+    pd.testing.assert_frame_equal(
+        read_csv_folder(output).sort_values("uid", ignore_index=True), balls, check_dtype=False
+    )
 
 
 def test_sketches_stay_within_their_error_bounds(spark, medium_tables):
@@ -142,5 +161,6 @@ def test_sketches_stay_within_their_error_bounds(spark, medium_tables):
         values = sorted(seasons[season][name].dropna())
         assert n_present == len(values)
         for level, estimate in zip((0.25, 0.5, 0.75), estimates):
-            allowed = values[max(math.floor((level - 0.001) * n_present) - 1, 0) : math.ceil((level + 0.001) * n_present) + 1]
+            first, last = math.floor((level - 0.001) * n_present), math.ceil((level + 0.001) * n_present) + 1
+            allowed = values[max(first - 1, 0) : last]
             assert estimate in (allowed or [None])

@@ -98,7 +98,11 @@ def test_pregame_features_ignore_the_same_and_later_days(spark, tmp_path):
 
 def test_refreshing_with_late_lines_equals_a_rebuild(spark, tmp_path):
     first = [*OPENER, *game("spoiled", "20210104"), *game("moved", "20210111"), batter("completed", "AAA", "20210105")]
-    late = [batter("spoiled", "CCC", "20210104"), batter("moved", "AAA", "20201229"), batter("completed", "BBB", "20210105")]
+    late = [
+        batter("spoiled", "CCC", "20210104"),
+        batter("moved", "AAA", "20201229"),
+        batter("completed", "BBB", "20210105"),
+    ]
 
     def lines(batting, pitching):
         return frame(spark, batting, schemas.BATTING_LINES), frame(spark, pitching, schemas.PITCHING_LINES)

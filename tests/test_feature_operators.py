@@ -71,7 +71,9 @@ def test_planted_outliers_are_flagged_and_ties_go_to_the_lower_id(spark):
     values, labels = planted_signal(401)
     values[[7, 90, 200, 300, 400]] = 9 * np.sign(values[[7, 90, 200, 300, 400]])
     values[11] = values[12]
-    flagged = local(flag_outliers(examples(spark, (values, labels), (np.ones((150, 5)), labels[:150])), 1, 5), "trial", "id")
+    flagged = local(
+        flag_outliers(examples(spark, (values, labels), (np.ones((150, 5)), labels[:150])), 1, 5), "trial", "id"
+    )
     assert flagged[flagged.is_outlier].groupby("trial").id.agg(list).tolist() == [[7, 90, 200, 300, 400], [0, 1]]
     assert flagged.anomaly_score.between(0, 1).all() and flagged.anomaly_score[11] == flagged.anomaly_score[12]
     np.testing.assert_allclose(flagged.anomaly_score[flagged.trial == 1], 0.5)
@@ -104,7 +106,9 @@ def test_neighbours_are_exact_despite_ties_copies_and_tiny_trials(spark, monkeyp
         distances = all_distances(points)
         expected = np.argsort(distances.round(6), kind="stable")[:, : min(4, len(points) - 1)]
         assert found.neighbour_id[found.trial == trial].tolist() == expected.ravel().tolist()
-        np.testing.assert_allclose(found.distance[found.trial == trial], np.take_along_axis(distances, expected, 1).ravel())
+        np.testing.assert_allclose(
+            found.distance[found.trial == trial], np.take_along_axis(distances, expected, 1).ravel()
+        )
 
 
 def test_approximate_neighbours_reach_the_recall_asked_for(spark, monkeypatch):

@@ -29,7 +29,9 @@ def test_weeks_start_on_monday_also_across_new_year(spark):
 
 
 def test_utc_day_ignores_the_session_zone(spark):
-    instants = [datetime(*parts, tzinfo=timezone.utc) for parts in [(2024, 3, 1, 23, 59, 59, 999_999), (1969, 12, 31, 12)]]
+    instants = [
+        datetime(*parts, tzinfo=timezone.utc) for parts in [(2024, 3, 1, 23, 59, 59, 999_999), (1969, 12, 31, 12)]
+    ]
     assert evaluate(spark, dates.utc_day("x"), "TIMESTAMP", instants) == [instant.date() for instant in instants]
 
 
@@ -51,7 +53,9 @@ def test_a_ratio_without_a_positive_denominator_is_zero(spark):
 def test_unreadable_cells_are_null(spark):
     # Corrupted cells, made up for the test.
     cells = ["12", "-3.0", "1.5", "1e2", "9o.1", "1.5d", "NaN", "Infinity", "1e999", "n/a", "", "True"]
-    parsed = {kind: evaluate(spark, F.expr(parse_cell("x", kind)), "STRING", cells) for kind in (schemas.WHOLE, schemas.REAL)}
+    parsed = {
+        kind: evaluate(spark, F.expr(parse_cell("x", kind)), "STRING", cells) for kind in (schemas.WHOLE, schemas.REAL)
+    }
     assert parsed[schemas.WHOLE] == [12, -3] + [None] * 10
     assert parsed[schemas.REAL] == [12, -3, 1.5, 100] + [None] * 8
 

@@ -8,13 +8,15 @@ from fungo.errors import DataError
 from fungo.learning.bayes import NaiveBayes
 from fungo.learning.boosting import BoostedTrees
 from fungo.learning.linear import Ridge
+from fungo.operators.encoding import CategoryCodes
 from fungo.plans.home_runs import experiments, jobs, model, queries, sql
-from fungo.plans.home_runs.features import CONTACT_FEATURES
+from fungo.plans.home_runs.features import CONTACT_FEATURES, both_splits, fit_codes
 from fungo.sources.schemas import BALL_FEATURES
 from fungo.sources.tables import load
 from tests.support import (
     all_distances,
     assert_matches_sql,
+    assert_same_rows,
     balanced_weights,
     local,
     read_csv_folder,
@@ -34,7 +36,8 @@ def split_of(statement, data_dir, name="train"):
 
 
 def f1_of(predictions):
-    return 2 * (predictions.is_hr * predictions.prediction_label).sum() / (predictions.is_hr + predictions.prediction_label).sum()
+    actual, predicted = predictions.is_hr, predictions.prediction_label
+    return 2 * (actual * predicted).sum() / (actual + predicted).sum()
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +57,22 @@ def test_query_matches_its_sql(spark, small_tables, name):
     assert_matches_sql(spark, small_tables, queries, sql, name)
 
 
+def test_saved_encodings_give_the_same_values(spark, balls, tmp_path):
+    codes = fit_codes(*balls)
+    codes.save(str(tmp_path))
+    strangers = balls[1].replace({"ZUVA": "never seen", "L": "never seen"})
+    reloaded = CategoryCodes.load(spark, str(tmp_path)).transform(strangers)
+    assert_same_rows(reloaded, codes.transform(strangers))
+    assert local(balls[0]).is_hr.mean() in set(local(reloaded).home_team)
+
+
+def test_code_tables_too_big_to_broadcast_give_the_same_values(spark, small_tables, balls):
+    codes = fit_codes(*balls)
+    codes.columns["home_team"]["bytes"] = 2**40
+    rows = codes.transform(both_splits(*balls)).select("split_name", "uid", "home_team", "stand")
+    assert_same_rows(rows, run_sql(sql.BALL_ENCODED_FEATURES, small_tables).select(rows.columns))
+
+
 def test_components_and_ridge_equal_their_closed_forms(spark, small_tables):
     train, test = (split_of(sql.BALL_ENCODED_FEATURES, small_tables, name) for name in ("train", "test"))
     mean, deviation = train[BALL_FEATURES].mean(), train[BALL_FEATURES].std(ddof=0)
@@ -97,10 +116,16 @@ def test_synthetic_home_runs_lie_between_scaled_neighbours(spark, small_tables):
 
 
 def test_the_saved_model_is_accurate_and_its_reports_agree(spark, medium_tables):
-    scored = local(queries.home_run_batch_scoring(spark, medium_tables)).merge(pd.DataFrame(read_table(medium_tables, "balls_test")))
+    labelled = pd.DataFrame(read_table(medium_tables, "balls_test"))
+    scored = local(queries.home_run_batch_scoring(spark, medium_tables)).merge(labelled)
     quality = local(queries.home_run_model_evaluation(spark, medium_tables), "is_hr")
     assert quality.f1[1] == pytest.approx(f1_of(scored)) and quality.f1[1] > 0.6 and quality.f1[0] > 0.95
-    assert quality[["n_predicted_0", "n_predicted_1"]].values.tolist() == pd.crosstab(scored.is_hr, scored.prediction_label).values.tolist()
+    confusion = pd.crosstab(scored.is_hr, scored.prediction_label)
+    np.testing.assert_array_equal(quality[["n_predicted_0", "n_predicted_1"]], confusion)
+
+    wrong = scored[scored.is_hr != scored.prediction_label].sort_values("uid")
+    listed = local(queries.home_run_errors(spark, medium_tables), "uid")
+    np.testing.assert_allclose(listed[["uid", "confidence", "hc_x"]], wrong[["uid", "prediction_score", "hc_x"]])
 
     ranking = local(queries.home_run_feature_importance(spark, medium_tables), "importance_rank")
     assert len(set(ranking.feature[:5]) & set(CONTACT_FEATURES)) >= 3 and ranking.in_top15.sum() == 15
@@ -115,12 +140,13 @@ def test_a_ball_scores_the_same_in_any_file_and_unseen_categories_drop_nothing(s
     folder = queries.saved_model_folder(spark, medium_tables)
     few = pd.DataFrame(read_table(medium_tables, "balls_test")[:8]).drop(columns="is_hr")
     few.loc[4, ["home_team", "stand"]] = "never seen"
-    few.to_csv(tmp_path / "few.csv", index=False)
-    first = local(jobs.score_home_run_file(spark, folder, str(tmp_path / "few.csv"), str(tmp_path / "out"), first_rows=5))
+    path = str(tmp_path / "few.csv")
+    few.to_csv(path, index=False)
+    first = local(jobs.score_home_run_file(spark, folder, path, str(tmp_path / "out"), first_rows=5))
     assert set(first.uid) == set(few.uid[:5]) and first.prediction_score.between(0.5, 1).all()
     in_whole_file = local(queries.home_run_batch_scoring(spark, medium_tables))
     assert set(first.merge(in_whole_file).uid) >= set(few.uid[:4])
-    assert jobs.evaluate_home_run_model(spark, folder, str(tmp_path / "few.csv"), str(tmp_path / "results")).count() == 8
+    assert jobs.evaluate_home_run_model(spark, folder, path, str(tmp_path / "results")).count() == 8
 
 
 def test_training_from_csv_reports_every_candidate_and_refuses_gaps(spark, small_tables, tmp_path, monkeypatch):
@@ -155,7 +181,9 @@ def test_the_leaderboard_ranks_within_each_encoding(balls):
 
 
 def test_oversampling_raises_recall_without_touching_held_out_rows(balls):
-    report = local(experiments.oversampling_comparison(*balls, {"ridge": QUICK_LEARNERS["ridge"]}, n_folds=2), "oversampled")
+    report = local(
+        experiments.oversampling_comparison(*balls, {"ridge": QUICK_LEARNERS["ridge"]}, n_folds=2), "oversampled"
+    )
     assert report.oversampled.tolist() == [False, True] and report.recall[1] > report.recall[0]
     assert_counts_cover(report, balls[0])
 
@@ -178,6 +206,13 @@ def test_tuning_on_components_never_loses_accuracy(balls, monkeypatch):
     assert_counts_cover(report, balls[1])
 
 
+def test_smaller_models_keep_the_features_that_matter(balls):
+    report = local(experiments.smaller_models(*balls, SMALL_BOOSTER, sizes=[9]), "n_features")
+    # Three trees of depth two cannot use more than nine features.
+    assert report.n_features.tolist() == [9, 32] and report.roc_auc[0] == pytest.approx(report.roc_auc[1])
+    assert_counts_cover(report, balls[1])
+
+
 def test_pre_contact_models_never_read_the_contact(balls):
     blind = [rows.drop(*CONTACT_FEATURES) for rows in balls]
     report = local(experiments.pre_contact_models(*blind, QUICK_LEARNERS, n_folds=2), "accuracy_rank")

@@ -104,10 +104,11 @@ def test_naive_bayes_gives_the_posterior_even_far_from_both_means(spark):
     values, labels = planted_signal(200, shift=1)
     model = NaiveBayes().fit(examples(spark, (values, labels)))
     points = np.vstack([values[:50], 1e6 * values[:5]])
-    densities = [
-        np.log(len(rows)) - (np.log(rows.var(0) + 1e-9) + (points - rows.mean(0)) ** 2 / (rows.var(0) + 1e-9)).sum(1) / 2
-        for rows in (values[labels == 0], values[labels == 1])
-    ]
+    densities = []
+    for rows in (values[labels == 0], values[labels == 1]):
+        variance = rows.var(axis=0) + 1e-9
+        surprise = np.log(variance) + (points - rows.mean(axis=0)) ** 2 / variance
+        densities.append(np.log(len(rows)) - surprise.sum(axis=1) / 2)
     expected = np.exp(densities[1] - np.logaddexp(*densities))
     np.testing.assert_allclose(probabilities(model, examples(spark, (points, np.zeros(55))).rows), expected, atol=1e-11)
 
@@ -125,7 +126,9 @@ def test_replaying_adaboost_reproduces_its_errors_votes_and_probabilities(spark,
     weights, balance = np.ones(400), np.zeros(400)
     for stump in model.stumps[0]:
         is_low = values[:, stump.feature] <= stump.threshold
-        best = min(weighted_gini(column <= cut, labels, weights) for column in values.T for cut in np.unique(column)[:-1])
+        best = min(
+            weighted_gini(column <= cut, labels, weights) for column in values.T for cut in np.unique(column)[:-1]
+        )
         assert weighted_gini(is_low, labels, weights) <= 1.01 * best and stump.threshold not in values[:, stump.feature]
         predicted = np.where(is_low, stump.low_class, stump.high_class)
         error = weights[predicted != labels].sum() / weights.sum()
@@ -165,7 +168,9 @@ def exhaustive_tree(values, gradients, hessians, depth, settings):
 
 def test_boosting_in_shared_passes_equals_exhaustive_boosting_of_each_setting(spark, many_blocks, monkeypatch):
     monkeypatch.setattr(boosting, "_PASSES_PER_REFRESH", 5)
-    trials = [(values.round(1), labels) for values, labels in (planted_signal(500, 3, seed, shift=1) for seed in (0, 1))]
+    trials = [
+        (values.round(1), labels) for values, labels in (planted_signal(500, 3, seed, shift=1) for seed in (0, 1))
+    ]
     learners = [
         BoostedTrees(n_trees=4, depth=3, learning_rate=0.5, l1=0.5, l2=2.0, min_gain=2.0, min_leaf_weight=6.0),
         BoostedTrees(n_trees=3, depth=2, learning_rate=0.3, l2=0.0, min_leaf_weight=6.0, weighting="ratio"),
@@ -177,7 +182,9 @@ def test_boosting_in_shared_passes_equals_exhaustive_boosting_of_each_setting(sp
             weights = np.take(training.class_weights(learner.weighting)[trial], labels)
             chance = np.full(len(labels), np.average(labels, weights=weights))
             for _ in range(learner.n_trees):
-                step = exhaustive_tree(values, weights * (chance - labels), weights * chance * (1 - chance), learner.depth, learner)
+                step = exhaustive_tree(
+                    values, weights * (chance - labels), weights * chance * (1 - chance), learner.depth, learner
+                )
                 chance = 1 / (1 + (1 / chance - 1) * np.exp(-step))
             expected += chance.tolist()
         np.testing.assert_allclose(probabilities(model, training.rows), expected, atol=1e-4)
@@ -197,7 +204,9 @@ def test_contributions_add_up_to_the_log_odds_and_follow_the_signal(spark, fitte
     model = fitted["boosted"]
     rows = local(model.explain(model.score(examples(spark, (values, labels)).rows)), "id")
     contributions = np.stack(rows.contributions)
-    np.testing.assert_allclose(rows.baseline + contributions.sum(axis=1), np.log(rows.probability / (1 - rows.probability)))
+    np.testing.assert_allclose(
+        rows.baseline + contributions.sum(axis=1), np.log(rows.probability / (1 - rows.probability))
+    )
     assert np.corrcoef(contributions[:, 0], values[:, 0])[0, 1] > 0.8
     assert model.importances().argmax() == 0 and model.importances().sum() == pytest.approx(1)
 

@@ -44,7 +44,9 @@ def test_the_compact_curve_stays_close_to_the_exact_one(spark, medium_tables):
     for key, rows in groups.items():
         curve, thresholds = curves[key], rows.probability.unique()[:, None]
         fpr, tpr = ((rows.probability[rows.actual == label].to_numpy() >= thresholds).mean(axis=1) for label in (0, 1))
-        lowest, highest = (np.array([tpr[fpr <= x + slack].max(initial=0) + slack for x in curve.fpr]) for slack in (-0.005, 0.005))
+        lowest, highest = (
+            np.array([tpr[fpr <= x + slack].max(initial=0) + slack for x in curve.fpr]) for slack in (-0.005, 0.005)
+        )
         assert curve.point_no.tolist() == list(range(101)) and curve.tpr.is_monotonic_increasing
         assert curve.tpr.between(lowest, highest).all() and curve.tpr.iloc[-1] == 1
         np.testing.assert_allclose(curve.approx_auc, pairwise_auc(rows.actual, rows.probability), atol=0.01)

@@ -24,7 +24,8 @@ def test_csv_reads_back_unchanged_and_a_rerun_replaces_it(spark, tmp_path):
 
 def test_other_files_are_never_replaced(spark, tmp_path):
     (tmp_path / "notes.csv").write_text("keep me")
-    for target in (tmp_path, tmp_path / "notes.csv"):
+    spark.range(1).write.csv(str(tmp_path / "their table"))
+    for target in (tmp_path, tmp_path / "notes.csv", tmp_path / "their table"):
         with pytest.raises(SetupError, match="no job output"):
             write_csv(spark.range(1), str(target))
     assert (tmp_path / "notes.csv").read_text() == "keep me"
@@ -71,7 +72,9 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert workspace.shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(SetupError, match="spark.checkpoint.dir"):

@@ -43,7 +43,11 @@ def test_a_resumed_stream_loses_and_repeats_nothing(spark, small_tables, tmp_pat
 
 def test_streamed_home_run_scores_equal_batch_scores(spark, medium_tables, small_tables, tmp_path):
     model_folder = saved_model_folder(spark, medium_tables)
-    stored = follow_with_a_crash(partial(jobs.follow_home_run_scores, spark, model_folder), small_tables, "pitch_feed", tmp_path)
+    stored = follow_with_a_crash(
+        partial(jobs.follow_home_run_scores, spark, model_folder), small_tables, "pitch_feed", tmp_path
+    )
     balls = feed.batted_balls(load(spark, small_tables, "pitch_feed")).dropna()
     expected = HomeRunModel.load(spark, model_folder).predict(balls)
-    assert_same_rows(stored.select("game_pk", "is_hr", *PREDICTION), expected.selectExpr("uid AS game_pk", "is_hr", *PREDICTION))
+    assert_same_rows(
+        stored.select("game_pk", "is_hr", *PREDICTION), expected.selectExpr("uid AS game_pk", "is_hr", *PREDICTION)
+    )

@@ -48,7 +48,9 @@ def standard_model(spark, small_tables, tmp_path_factory):
 
 def apply_by_hand(model: WinModel, features: pd.DataFrame) -> np.ndarray:
     values = features.reindex(columns=WIN_FEATURES).to_numpy(float)
-    scaled = (np.where(np.isnan(values), model.scaler.fills[0], values) - model.scaler.centres[0]) / model.scaler.spreads[0]
+    scaled = (
+        np.where(np.isnan(values), model.scaler.fills[0], values) - model.scaler.centres[0]
+    ) / model.scaler.spreads[0]
     weights = model.classifier.weights[0]
     return 1 / (1 + np.exp(-scaled @ weights[:-1] - weights[-1]))
 
@@ -59,12 +61,18 @@ def test_query_matches_its_sql(spark, small_tables, name):
 
 
 def games_of(*years):
-    return [{"row_id": n, "game_date": year and f"{28 - n:02d}-06-{year}", "win": n % 2} for n, year in enumerate(years)]
+    return [
+        {"row_id": n, "game_date": year and f"{28 - n:02d}-06-{year}", "win": n % 2} for n, year in enumerate(years)
+    ]
 
 
 @pytest.mark.parametrize(
     ("years", "rule"),
-    [((1999, 2020, 2020, 2021, 2022, 2025, None), "year"), ((2003, None, *[2001] * 9), "chronological"), ((None,) * 3, "chronological")],
+    [
+        ((1999, 2020, 2020, 2021, 2022, 2025, None), "year"),
+        ((2003, None, *[2001] * 9), "chronological"),
+        ((None,) * 3, "chronological"),
+    ],
 )
 def test_seasons_overlap_leave_out_or_fall_back_to_date_order(spark, tmp_path, caplog, years, rule):
     tables = write_table(tmp_path, "win_stats", games_of(*years))
@@ -89,7 +97,9 @@ def test_only_features_whose_inputs_exist_are_derived(spark):
 
 def test_the_standard_model_is_at_the_exact_minimum(spark, small_tables):
     games, _ = standard_model_by_brute_force(small_tables)
-    np.testing.assert_allclose(local(queries.win_logistic_l2(spark, small_tables), "row_id").win_probability, games.expected, rtol=1e-5)
+    np.testing.assert_allclose(
+        local(queries.win_logistic_l2(spark, small_tables), "row_id").win_probability, games.expected, rtol=1e-5
+    )
 
 
 def test_cross_validation_refits_the_scaling_inside_each_fold(spark, small_tables):
@@ -99,8 +109,12 @@ def test_cross_validation_refits_the_scaling_inside_each_fold(spark, small_table
     for fold in (1, 10):
         training, held_out = found[found.fold != fold], found[found.fold == fold]
         mean, deviation = training[WIN_FEATURES].mean(), training[WIN_FEATURES].std(ddof=0).where(lambda d: d > 1e-9, 1)
-        model = logistic_by_descent(((training[WIN_FEATURES] - mean) / deviation).to_numpy(), training.win.to_numpy(), 0.1)
-        np.testing.assert_allclose(held_out.win_probability, model((held_out[WIN_FEATURES] - mean) / deviation), rtol=1e-5)
+        model = logistic_by_descent(
+            ((training[WIN_FEATURES] - mean) / deviation).to_numpy(), training.win.to_numpy(), 0.1
+        )
+        np.testing.assert_allclose(
+            held_out.win_probability, model((held_out[WIN_FEATURES] - mean) / deviation), rtol=1e-5
+        )
 
 
 def test_training_from_csv_skips_a_failing_model_and_saves_the_best(spark, small_tables, tmp_path):
@@ -143,8 +157,12 @@ def test_scoring_fills_from_the_scored_rows_and_then_from_training(spark, standa
 def test_evaluation_writes_reports_or_scores_a_file_without_labels(spark, small_tables, standard_model, tmp_path):
     stats = pd.DataFrame(read_table(small_tables, "win_stats")).sort_values("row_id", ignore_index=True)
     stats.drop(columns="win").to_csv(tmp_path / "unlabelled.csv", index=False)
-    scored = local(scoring.evaluate_win_model(spark, standard_model, str(tmp_path / "unlabelled.csv"), str(tmp_path)), "row_id")
-    summary = scoring.evaluate_win_model(spark, standard_model, f"{small_tables}/win_stats.parquet", str(tmp_path)).first()
+    scored = local(
+        scoring.evaluate_win_model(spark, standard_model, str(tmp_path / "unlabelled.csv"), str(tmp_path)), "row_id"
+    )
+    summary = scoring.evaluate_win_model(
+        spark, standard_model, f"{small_tables}/win_stats.parquet", str(tmp_path)
+    ).first()
     assert (summary.n_rows, summary.tp) == (len(stats), stats.win[scored.predicted_outcome == "Win"].sum())
     assert summary.roc_auc == pytest.approx(pairwise_auc(stats.win, scored.win_probability))
     assert read_csv_folder(tmp_path / "confusion_matrix").n_rows.sum() == len(stats)
@@ -161,12 +179,16 @@ def test_the_last_entry_of_a_known_name_counts_in_a_request(spark, standard_mode
     ]
     model = WinModel.load(spark, standard_model)
     scored = local(scoring.score_requests(model, frame(spark, requests, schemas.WIN_REQUESTS)), "request_id")
-    np.testing.assert_allclose(scored.win_probability, apply_by_hand(model, pd.DataFrame({"era": [None, None, -1, None]})))
+    np.testing.assert_allclose(
+        scored.win_probability, apply_by_hand(model, pd.DataFrame({"era": [None, None, -1, None]}))
+    )
     assert "ERA" in caplog.text
 
 
 def test_the_workflow_from_box_scores_equals_training_on_their_features(spark, medium_tables, tmp_path):
-    features = run_sql(box_score_sql.TEAM_GAME_FEATURES, medium_tables).sort_by([("gid", "ascending"), ("off_team", "ascending")])
+    features = run_sql(box_score_sql.TEAM_GAME_FEATURES, medium_tables).sort_by(
+        [("gid", "ascending"), ("off_team", "ascending")]
+    )
     tables = write_table(tmp_path, "win_stats", [row | {"row_id": n} for n, row in enumerate(features.to_pylist())])
     games, _ = standard_model_by_brute_force(tables)
     found = local(queries.win_model_from_box_scores(spark, medium_tables), "gid", "off_team")
