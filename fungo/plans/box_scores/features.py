@@ -23,10 +23,14 @@ def team_game_features(summaries: Summaries) -> DataFrame:
     Other games give no rows but still count in the totals. The measures describe a game in hindsight: they
     include the game itself, and the rest of its week. Use ``pregame_features`` to forecast.
     """
-    sides = summaries.batting_sides
+    lineups = batters.lineup_strength(summaries.batter_days, clubs.outcomes(summaries.batting_sides))
+    return assemble_features(summaries.batting_sides, summaries.pitching_sides, lineups)
+
+
+def assemble_features(sides: DataFrame, pitching_sides: DataFrame, lineups: DataFrame) -> DataFrame:
+    """``team_game_features`` from the batting ``sides``, given the lineup strength of every club and game day."""
     n_sides = F.count("*").over(Window.partitionBy("gid"))
     games = clubs.outcomes(sides.withColumn("n_sides", n_sides).where(F.col("n_sides") == clubs.SIDES_OF_A_GAME))
-    lineups = batters.lineup_strength(summaries.batter_days, clubs.outcomes(sides))
     form = clubs.batting_form(sides).join(lineups, clubs.CLUB_DAY)
 
     estimates = {
@@ -42,7 +46,7 @@ def team_game_features(summaries: Summaries) -> DataFrame:
         for name, decimals in MEASURE_DECIMALS.items()
     ]
     return (
-        clubs.with_opponent_pitching(games, summaries.pitching_sides)
+        clubs.with_opponent_pitching(games, pitching_sides)
         .join(form, clubs.CLUB_DAY)
         .withColumns(estimates)
         .select(

@@ -1,7 +1,6 @@
 """A stored feature table that follows new and late box scores."""
 
 import logging
-import re
 import uuid
 from dataclasses import dataclass
 
@@ -9,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fungo.errors import SetupError
+from fungo.operators.lookup import join_lookup
 from fungo.plans.box_scores import jobs
-from fungo.plans.box_scores.features import FEATURE_KEY, team_game_features
+from fungo.plans.box_scores.batters import lineup_strength
+from fungo.plans.box_scores.clubs import CLUB_DAY, outcomes
+from fungo.plans.box_scores.features import FEATURE_KEY, assemble_features
 from fungo.plans.box_scores.summaries import Summaries, combine, summarise
 from fungo.session import run_concurrently
 from fungo.sources import filesystem, schemas
@@ -21,15 +22,18 @@ from fungo.sources.workspace import materialize, scratch_scope
 log = logging.getLogger(__name__)
 
 FEATURE_TABLE = T.StructType([T.StructField("gid", schemas.TEXT), *schemas.without(schemas.WIN_STATS, "row_id")])
+_LINEUP_TABLE = """team STRING, game_date DATE, n_lines BIGINT, bat_avg_top5 DOUBLE, obp_top5 DOUBLE, slg_top5 DOUBLE,
+    k_pct_top5 DOUBLE, bb_pct_top5 DOUBLE"""
 
 
 @dataclass(frozen=True)
 class FeatureStore:
     """The team-game features of all loads received so far, kept in ``folder`` by one writer at a time.
 
-    A load's raw lines are read once, to store their roll-ups. Any line moves the league average and with it
-    possibly any row, so the features are derived anew from the roll-ups; only rows that differ are written.
-    The table's version is the number of loads that it reflects.
+    A load's raw lines are read only to store their roll-ups. The best batters, by far the costliest part, are
+    worked out again only for the clubs in the load, from its earliest day on. Any line moves the league average
+    and with it possibly any row, so the club measures are derived anew, but only rows that differ are written.
+    A stored table's version is the number of loads that it reflects.
     """
 
     spark: SparkSession
@@ -49,30 +53,46 @@ class FeatureStore:
 
     def receive(self, load_id: str, batting_lines: DataFrame, pitching_lines: DataFrame) -> None:
         """Store a load's roll-ups. They count from the moment that its receipt, written last, exists."""
-        if not re.fullmatch(r"\w[\w.-]*", load_id):
-            raise SetupError(f"A load id is made of letters, digits, dots and dashes, not {load_id!r}.")
-        receipt = f"{self.folder}/receipts/{load_id}.json"
-        if filesystem.exists(self.spark, receipt):
+        receipts = self._receipts()
+        if any(receipt["load_id"] == load_id for receipt in receipts):
             log.info("Load %s was received before.", load_id)
             return
-        attempt = f"loads/{load_id}-{uuid.uuid4().hex}"
+        attempt = f"loads/{uuid.uuid4().hex}"
         parts = summarise(batting_lines, pitching_lines)._asdict()
         run_concurrently(self.spark, lambda name: parts[name].write.parquet(f"{self.folder}/{attempt}/{name}"), parts)
-        filesystem.write_json(self.spark, receipt, {"folder": attempt})
+        receipt_path = f"{self.folder}/receipts/{len(receipts) + 1:09d}.json"
+        filesystem.write_json(self.spark, receipt_path, {"load_id": load_id, "folder": attempt})
 
     def publish(self) -> None:
         """Bring the feature table up to date with the received loads."""
-        receipts = f"{self.folder}/receipts"
-        names = [name for name in filesystem.list_names(self.spark, receipts) if name.endswith(".json")]
-        published = self.table.version
-        if not names or published >= len(names):
+        receipts, n_published = self._receipts(), max(self.table.version, 0)
+        if n_published == len(receipts):
             return
-        loads = [f"{self.folder}/{filesystem.read_json(self.spark, f'{receipts}/{name}')['folder']}" for name in names]
-        stacked = (self.spark.read.parquet(*(f"{load}/{part}" for load in loads)) for part in Summaries._fields)
-        summaries = combine(Summaries(*stacked))
         with scratch_scope(self.spark):
-            features = team_game_features(summaries._replace(batting_sides=materialize(summaries.batting_sides)))
-            self.table.upsert(features if published < 0 else _changes(self.read(), features), len(names))
+            summaries = combine(self._stacked(receipts))
+            sides = materialize(summaries.batting_sides)
+            features = assemble_features(sides, summaries.pitching_sides, self._refreshed_lineups(sides, receipts))
+            self.table.upsert(_changes(self.read(), features) if n_published else features, len(receipts))
+
+    def _refreshed_lineups(self, batting_sides: DataFrame, receipts: list[dict]) -> DataFrame:
+        lineups = KeyedTable(self.spark, f"{self.folder}/lineups", CLUB_DAY, T.StructType.fromDDL(_LINEUP_TABLE))
+        n_reflected = max(lineups.version, 0)
+        if n_reflected < len(receipts):
+            stacked, games = self._stacked(receipts), outcomes(batting_sides)
+            if n_reflected:
+                stacked, games = _affected(stacked, games, news=self._stacked(receipts[n_reflected:]))
+            lineups.upsert(lineup_strength(combine(stacked).batter_days, games), len(receipts))
+        return lineups.read()
+
+    def _receipts(self) -> list[dict]:
+        folder = f"{self.folder}/receipts"
+        names = filesystem.list_names(self.spark, folder)
+        return [filesystem.read_json(self.spark, f"{folder}/{name}") for name in names if name.endswith(".json")]
+
+    def _stacked(self, receipts: list[dict]) -> Summaries:
+        loads = [f"{self.folder}/{receipt['folder']}" for receipt in receipts]
+        parts = (self.spark.read.parquet(*(f"{load}/{part}" for load in loads)) for part in Summaries._fields)
+        return Summaries(*parts)
 
 
 def refresh_features(
@@ -84,6 +104,20 @@ def refresh_features(
     return store.read()
 
 
+def _affected(stacked: Summaries, games: DataFrame, news: Summaries) -> tuple[Summaries, DataFrame]:
+    """The roll-ups and games of the clubs in ``news``, from each club's earliest new day on.
+
+    Earlier batter days are moved onto that day, where they add up to each batter's record so far.
+    """
+    new_days = news.batter_days.select(*CLUB_DAY).union(news.batting_sides.select(*CLUB_DAY))
+    starts = materialize(new_days.groupBy("team").agg(F.min("game_date").alias("since")))
+    batter_days = join_lookup(stacked.batter_days, starts, ["team"]).where("since IS NOT NULL")
+    return (
+        stacked._replace(batter_days=batter_days.withColumn("game_date", F.greatest("game_date", "since"))),
+        join_lookup(games, starts, ["team"]).where("game_date >= since"),
+    )
+
+
 def _changes(stored: DataFrame, current: DataFrame) -> DataFrame:
     """New and changed rows of ``current``, and deletions for the keys that it no longer has."""
     values = F.struct(*(name for name in current.columns if name not in FEATURE_KEY))
