@@ -133,22 +133,23 @@ def _best_stump(histograms: np.ndarray, learning_rate: float) -> Stump | None:
 def _with_real_thresholds(
     examples: Examples, stumps: dict[int, list[Stump]], bins: dict[int, Bins]
 ) -> dict[int, list[Stump]]:
-    """Put each threshold halfway between the last training value of its bin and the next one."""
-
-    def last_value(trial: int, stump: Stump) -> float:
-        return bins[trial].edges[stump.feature][stump.threshold]
-
-    below = {trial: [(stump.feature, last_value(trial, stump)) for stump in own] for trial, own in stumps.items()}
+    """Put each threshold halfway between the training values on either side of the end of its bin."""
+    ends = {
+        trial: [(stump.feature, bins[trial].edges[stump.feature][stump.threshold]) for stump in own]
+        for trial, own in stumps.items()
+    }
 
-    def next_values(trial: int, batch: pa.RecordBatch) -> np.ndarray:
+    def brackets(trial: int, batch: pa.RecordBatch) -> Arrays:
         columns = matrix(batch).T
-        return np.array([columns[at].min(where=columns[at] > edge, initial=np.inf) for at, edge in below[trial]])
+        below = [columns[feature].max(where=columns[feature] <= end, initial=-np.inf) for feature, end in ends[trial]]
+        above = [columns[feature].min(where=columns[feature] > end, initial=np.inf) for feature, end in ends[trial]]
+        return np.array(below), np.array(above)
+
+    def narrower(one: Arrays, other: Arrays) -> Arrays:
+        return np.maximum(one[0], other[0]), np.minimum(one[1], other[1])
 
-    above = reduce_trials(examples.rows.select("trial", "features"), next_values, np.minimum)
+    found = reduce_trials(examples.rows.select("trial", "features"), brackets, narrower)
     return {
-        trial: [
-            stump._replace(threshold=float(min((edge + following) / 2, np.nextafter(following, edge))))
-            for stump, (_, edge), following in zip(own, below[trial], above[trial])
-        ]
+        trial: [stump._replace(threshold=float(below + above) / 2) for stump, below, above in zip(own, *found[trial])]
         for trial, own in stumps.items()
     }

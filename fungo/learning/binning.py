@@ -9,20 +9,23 @@ from fungo.operators.batches import fit_on_sample
 from fungo.operators.examples import Examples
 
 _SAMPLE_ROWS = 20_000
+_ROUNDING_NOISE = 1e-9
 
 
 class Bins(NamedTuple):
-    """Per feature, the training values at which its bins end. Larger values fall into one further bin."""
+    """Per feature, the values at which its bins end. Larger values fall into one further bin."""
 
     edges: list[np.ndarray]
 
     @classmethod
     def of(cls, sample: np.ndarray, n_bins: int) -> "Bins":
+        """Bins end just past a sampled value, so that no split separates values that differ only by rounding."""
         edges = []
         for values in np.sort(sample.T):
-            distinct = np.unique(values)
-            few = len(distinct) < n_bins
-            edges.append(distinct if few else np.unique(values[np.arange(1, n_bins) * len(values) // n_bins - 1]))
+            ends = np.unique(values)
+            if len(ends) >= n_bins:
+                ends = np.unique(values[np.arange(1, n_bins) * len(values) // n_bins - 1])
+            edges.append(ends + _ROUNDING_NOISE * np.abs(values).mean())
         return cls(edges)
 
     def numbers(self, features: np.ndarray) -> np.ndarray:

@@ -3,7 +3,8 @@
 from itertools import accumulate, count
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from fungo.functions.arrays import unpack
 from fungo.learning import store
@@ -109,7 +110,10 @@ def home_run_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most similar home runs of every training home run."""
     home_runs = _scaled_training(spark, data_dir).of_class({FULL: 1})
     pairs = nearest_neighbours(home_runs, resampling.N_NEIGHBOURS, resampling.NEIGHBOUR_RECALL, SEED)
-    return pairs.selectExpr("id AS uid", "rank AS neighbour_rank", "neighbour_id AS neighbour_uid", "distance")
+    # The search treats distances that agree to six decimals as ties; the report orders them exactly.
+    closest_first = Window.partitionBy("id", "trial").orderBy("distance", "neighbour_id")
+    ranked = pairs.withColumn("rank", F.row_number().over(closest_first))
+    return ranked.selectExpr("id AS uid", "rank AS neighbour_rank", "neighbour_id AS neighbour_uid", "distance")
 
 
 def ball_smote(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,6 +147,11 @@ def test_adaboost_stops_at_a_perfect_stump_and_before_a_useless_one(spark):
     assert set(probabilities(model, training.rows)[4:]) == {0.5}
 
 
+def test_no_split_separates_values_that_differ_only_by_rounding(spark):
+    differences = np.array([[0.3 - 0.2], [0.3 - 0.2], [0.2 - 0.1], [0.2 - 0.1]])
+    assert AdaBoost().fit(examples(spark, (differences, [0, 0, 1, 1]))).stumps == {0: []}
+
+
 def exhaustive_tree(values, gradients, hessians, depth, settings):
     """The output for each row of a regularised tree that tries every split."""
 
