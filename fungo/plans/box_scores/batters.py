@@ -1,61 +1,75 @@
 """Each batter's record with a club, and the strength of a club's five best as of any day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fungo.functions.numeric import ratio
+from fungo.functions.numeric import ratio, totals
 from fungo.operators.asof import top_k_as_of, totals_as_of
 from fungo.plans.box_scores.clubs import CLUB_DAY
 from fungo.plans.box_scores.summaries import BATTER_COUNTERS, BATTER_RATE_PARTS, BATTER_RATES
 
 LINEUP_SIZE = 5
-# Lineup features are 0 until a club has this many batter lines, however few batters they belong to.
-MIN_LINES = 5
+LINEUP_RATES = [f"{name}_top5" for name in (*BATTER_RATES, "k_pct", "bb_pct")]
 
 
 def records_to_date(batter_days: DataFrame) -> DataFrame:
     """Running totals and means of per-game rates, on every day that a batter batted for a club."""
-    history = totals_as_of(
-        batter_days.where("id IS NOT NULL"), ["id", "team"], "game_date", [*BATTER_COUNTERS, *BATTER_RATE_PARTS]
-    )
-    means = (f"try_divide({rate}_sum, {rate}_count) AS {rate}" for rate in BATTER_RATES)
-    records = history.selectExpr("team", "id", "game_date", *BATTER_COUNTERS, *means)
-    return records.withColumn("ops", F.expr("obp + slg"))
+    return _records(batter_days.where("id IS NOT NULL"))
 
 
 def best_batters(batter_days: DataFrame, games: DataFrame, size: int = LINEUP_SIZE) -> DataFrame:
     """The best batters by on-base plus slugging for each club and day of ``games``, with their records.
 
-    Idle and departed batters stay candidates. Nine decimals are compared, so that the order in which rates
-    were summed cannot break a tie.
+    Idle and departed batters stay candidates.
     """
-    order = [F.rint(F.col("ops") * 1e9).desc_nulls_last(), F.col("id")]
-    return top_k_as_of(records_to_date(batter_days), games, "team", "id", "game_date", order, size)
+    return _leaders(records_to_date(batter_days), games, size)
 
 
 def lineup_strength(batter_days: DataFrame, games: DataFrame) -> DataFrame:
-    """For each club and day of ``games``: its batter lines so far, and the joint rates of its best batters."""
-    days = games.select(*CLUB_DAY, F.lit(1).alias("n_games"))
-    events = batter_days.select(*CLUB_DAY, "n_lines").unionByName(days, allowMissingColumns=True)
-    lines_so_far = (
-        events.groupBy(*CLUB_DAY)
-        .agg(F.sum("n_lines").alias("n_lines"), F.count("n_games").alias("n_games"))
-        .withColumn("n_lines", F.expr("coalesce(sum(n_lines) OVER (PARTITION BY team ORDER BY game_date), 0)"))
-        .where("n_games > 0")
-    )
-    leaders = (
-        best_batters(batter_days, games)
-        .groupBy(*CLUB_DAY)
-        .agg(
-            *(F.avg(name).alias(name) for name in BATTER_RATES),
-            *(F.sum(name).alias(name) for name in ("b_k", "b_w", "b_pa")),
-        )
-    )
-    rates = {name: F.col(name) for name in BATTER_RATES}
-    rates |= {"k_pct": ratio("b_k", "b_pa"), "bb_pct": ratio("b_w", "b_pa")}
-    has_record = F.col("n_lines") >= MIN_LINES
-    return lines_so_far.join(leaders, CLUB_DAY, "left").select(
-        *CLUB_DAY,
-        "n_lines",
-        *(F.when(has_record, rate).otherwise(0.0).alias(f"{name}_top5") for name, rate in rates.items()),
+    """The joint rates of the five best batters, for each club and day of ``games`` by which anyone has batted.
+
+    ``has_lineup`` says whether the club has at least five batter lines, however few batters they belong to.
+    Lines without a batter id take part as one record that ranks last. It is among the leaders exactly when
+    there are too few real batters to settle the question, and it adds nothing to the rates.
+    """
+
+    def of_real_batters(aggregate: str, name: str) -> str:
+        return f"{aggregate}(if(id IS NULL, NULL, {name}))"
+
+    plate_appearances = of_real_batters("sum", "b_pa")
+    lineups = _leaders(_records(batter_days), games, LINEUP_SIZE).groupBy(*CLUB_DAY)
+    return lineups.agg(
+        (F.sum("n_lines") >= LINEUP_SIZE).alias("has_lineup"),
+        *(F.expr(of_real_batters("avg", name)).alias(f"{name}_top5") for name in BATTER_RATES),
+        ratio(of_real_batters("sum", "b_k"), plate_appearances).alias("k_pct_top5"),
+        ratio(of_real_batters("sum", "b_w"), plate_appearances).alias("bb_pct_top5"),
     )
+
+
+def with_lineups(days: DataFrame, lineups: DataFrame) -> DataFrame:
+    """Join ``lineup_strength`` onto club days. The rates are 0 until the club has a lineup."""
+    rates = {name: F.expr(f"if(has_lineup, {name}, 0D)") for name in LINEUP_RATES}
+    return days.join(lineups, CLUB_DAY, "left").withColumns(rates)
+
+
+def lines_to_date(batter_days: DataFrame, games: DataFrame) -> DataFrame:
+    """For each club and day of ``games``, how many batter lines with a plate appearance it has so far."""
+    game_days = games.select(*CLUB_DAY, F.lit(1).alias("n_games"))
+    events = batter_days.select(*CLUB_DAY, "n_lines").unionByName(game_days, allowMissingColumns=True)
+    daily = events.groupBy(*CLUB_DAY).agg(*totals(["n_lines", "n_games"]))
+    so_far = F.sum("n_lines").over(Window.partitionBy("team").orderBy("game_date"))
+    return daily.withColumn("n_lines", so_far).where("n_games > 0").drop("n_games")
+
+
+def _records(batter_days: DataFrame) -> DataFrame:
+    history = totals_as_of(batter_days, ["id", "team"], "game_date", [*BATTER_COUNTERS, *BATTER_RATE_PARTS])
+    means = (f"try_divide({rate}_sum, {rate}_count) AS {rate}" for rate in BATTER_RATES)
+    records = history.selectExpr("team", "id", "game_date", *BATTER_COUNTERS, *means)
+    return records.withColumn("ops", F.expr("obp + slg"))
+
+
+def _leaders(records: DataFrame, games: DataFrame, size: int) -> DataFrame:
+    # Nine decimals are compared, so that the order in which rates were summed cannot break a tie.
+    strength = F.when(F.col("id").isNotNull(), F.rint(F.col("ops") * 1e9))
+    order = [strength.desc_nulls_last(), F.col("id").asc_nulls_last()]
+    return top_k_as_of(records, games, "team", "id", "game_date", order, size)

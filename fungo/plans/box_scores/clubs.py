@@ -1,5 +1,7 @@
 """Club form: batting and the opponent's pitching, to date and by calendar week."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +36,10 @@ def game_completeness(batting_sides: DataFrame) -> DataFrame:
     )
 
 
-def outcomes(batting_sides: DataFrame) -> DataFrame:
+def outcomes(batting_sides: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Who played whom on which day and how it ended, for every dated side."""
     return batting_sides.where("game_date IS NOT NULL").selectExpr(
-        "gid", "team", "opp", "game_date", "b_r AS runs_scored", "bigint(win <=> 1) AS win"
+        "gid", "team", "opp", "game_date", "b_r AS runs_scored", "bigint(win <=> 1) AS win", *keep
     )
 
 

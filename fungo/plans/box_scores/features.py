@@ -30,12 +30,12 @@ def team_game_features(summaries: Summaries) -> DataFrame:
 def assemble_features(sides: DataFrame, pitching_sides: DataFrame, lineups: DataFrame) -> DataFrame:
     """``team_game_features`` from the batting ``sides``, given the lineup strength of every club and game day."""
     n_sides = F.count("*").over(Window.partitionBy("gid"))
-    games = clubs.outcomes(sides.withColumn("n_sides", n_sides).where(F.col("n_sides") == clubs.SIDES_OF_A_GAME))
-    form = clubs.batting_form(sides).join(lineups, clubs.CLUB_DAY)
+    games = clubs.outcomes(sides.withColumn("n_sides", n_sides), keep=["n_sides"])
+    form = batters.with_lineups(clubs.batting_form(sides), lineups)
 
     estimates = {
         **{
-            f"{name}_top5": F.expr(f"if(n_lines >= {batters.MIN_LINES}, {factor}D * {name}, 0D)")
+            f"{name}_top5": F.expr(f"if(has_lineup, {factor}D * {name}, 0D)")
             for name, factor in LINEUP_FACTORS.items()
         },
         **{f"{name}_week": F.expr(f"{name} * week_games / total_games") for name in ("war", "opp_war")},
@@ -47,6 +47,7 @@ def assemble_features(sides: DataFrame, pitching_sides: DataFrame, lineups: Data
     ]
     return (
         clubs.with_opponent_pitching(games, pitching_sides)
+        .where(F.col("n_sides") == clubs.SIDES_OF_A_GAME)
         .join(form, clubs.CLUB_DAY)
         .withColumns(estimates)
         .select(

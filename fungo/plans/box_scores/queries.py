@@ -106,7 +106,8 @@ def best_batters_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_batter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joint rates of each club's five best batters as of every game day."""
-    return batters.lineup_strength(_batter_days(spark, data_dir), _games(spark, data_dir))
+    inputs = _batter_days(spark, data_dir), _games(spark, data_dir)
+    return batters.with_lineups(batters.lines_to_date(*inputs), batters.lineup_strength(*inputs)).drop("has_lineup")
 
 
 def _games(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from fungo.operators.lookup import join_lookup
 from fungo.plans.box_scores import jobs
-from fungo.plans.box_scores.batters import lineup_strength
+from fungo.plans.box_scores.batters import LINEUP_RATES, lineup_strength
 from fungo.plans.box_scores.clubs import CLUB_DAY, outcomes
 from fungo.plans.box_scores.features import FEATURE_KEY, assemble_features
 from fungo.plans.box_scores.summaries import Summaries, combine, summarise
@@ -22,8 +22,7 @@ from fungo.sources.workspace import materialize, scratch_scope
 log = logging.getLogger(__name__)
 
 FEATURE_TABLE = T.StructType([T.StructField("gid", schemas.TEXT), *schemas.without(schemas.WIN_STATS, "row_id")])
-_LINEUP_TABLE = """team STRING, game_date DATE, n_lines BIGINT, bat_avg_top5 DOUBLE, obp_top5 DOUBLE, slg_top5 DOUBLE,
-    k_pct_top5 DOUBLE, bb_pct_top5 DOUBLE"""
+_LINEUP_TABLE = "team STRING, game_date DATE, has_lineup BOOLEAN" + "".join(f", {name} DOUBLE" for name in LINEUP_RATES)
 
 
 @dataclass(frozen=True)

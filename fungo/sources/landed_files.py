@@ -12,6 +12,7 @@ from fungo.functions.arrays import constant
 from fungo.functions.cells import parse_cell
 from fungo.operators.lookup import join_lookup
 from fungo.operators.ordering import rank_rows, spread
+from fungo.sources import filesystem
 from fungo.sources.schemas import TEXT
 from fungo.sources.tables import file_position
 
@@ -22,6 +23,7 @@ _QUOTED = '"([^"]*+(?:""[^"]*+)*+)"?'
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``line_no`` from 1 and ``line_text`` for every line of the folder's CSV files."""
+    filesystem.require(spark, folder)
     # File names arrive percent-encoded, but with a plus sign standing for itself.
     name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
     texts = spark.read.text(folder, pathGlobFilter=f"*{CSV_SUFFIX}")

@@ -38,6 +38,7 @@ def read_input(spark: SparkSession, path: str, schema: T.StructType, optional: C
     Columns are found by name or alias in any order, and others are left out. A cell that is unreadable as
     its type becomes null. An absent column is an error, unless it is ``optional``; then it stays absent.
     """
+    filesystem.require(spark, path)
     found = spark.read.parquet(path) if _is_parquet(spark, path) else _read_csv(spark, path)
     kinds = {field.name: field.dataType for field in found.schema}
     columns, absent = [], []

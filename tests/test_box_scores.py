@@ -86,6 +86,14 @@ def test_features_of_awkward_games_built_from_merged_csv_files(spark, tmp_path):
     assert rows["monday"].slg_top5 == rows["monday"].era_top5 == 0 < rows["next"].slg_top5
 
 
+def test_lines_without_a_batter_id_count_towards_a_lineup_but_never_play_in_it(spark, tmp_path):
+    nameless = [batter(f"g{day}", "AAA", f"2021010{day}", None, b_h=4) for day in range(2, 7)]
+    unrated = [batter("g7", "AAA", "20210107", f"p{number}", b_h=None, b_k=1) for number in range(5)]
+    tables = write_box_scores(tmp_path, [batter("g1", "AAA", "20210101", b_pa=0), *nameless, *unrated])
+    rates = queries.best_batter_rates(spark, tables).orderBy("game_date").select("n_lines", "slg_top5", "k_pct_top5")
+    assert rates.collect() == [*((n_lines, 0, 0) for n_lines in range(5)), (5, None, 0), (10, None, 0.25)]
+
+
 def test_pregame_features_ignore_the_same_and_later_days(spark, tmp_path):
     def on_sunday(folder, batting):
         rows = queries.pregame_features(spark, write_box_scores(tmp_path / folder, batting))

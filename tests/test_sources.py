@@ -39,6 +39,8 @@ def test_columns_are_found_by_name_or_alias(spark, tmp_path):
     assert stats.collect() == [("AAA", 12, 0.31, 1), ("BBB", None, None, 0)]
     with pytest.raises(DataError, match="lacks the columns row_id, game_date"):
         read_input(spark, str(path), schemas.WIN_STATS)
+    with pytest.raises(DataError, match="nothing at"):
+        read_input(spark, str(tmp_path / "absent.csv"), schemas.WIN_STATS)
 
 
 def test_keyed_table_upserts_deletes_and_ignores_replays_and_unfinished_writes(spark, tmp_path):
