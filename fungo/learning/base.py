@@ -2,6 +2,7 @@
 
 from typing import Protocol
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from fungo.operators.examples import Examples
@@ -16,6 +17,9 @@ class Classifier(Protocol):
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of class 1, from each row's ``features`` and the model of its ``trial``."""
 
+    def importances(self) -> np.ndarray | None:
+        """How much the full trial's model relies on each feature; None if this kind of model cannot say."""
+
     def save(self, folder: str) -> dict:
         """Describe the full trial's model in JSON values; anything larger goes into ``folder``."""
 

@@ -34,6 +34,9 @@ class NaiveBayesModel:
         scored = rows.withColumn("probability", sigmoid(array_sum(terms) / 2 + per_trial(offsets, "double")))
         return scored.withColumn("probability", F.expr(f"if(probability < {SMALLEST_PROBABILITY}D, 0D, probability)"))
 
+    def importances(self) -> None:
+        return None
+
     def save(self, folder: str) -> dict:
         return {"moments": self.moments[FULL].tolist(), "prior_odds": self.prior_odds[FULL]}
 

@@ -129,7 +129,7 @@ class BoostedTrees:
                     break
                 if n_passes % _PASSES_PER_REFRESH == 0:
                     blocks.update(_add_trees, {trial: _take_unstored(own) for trial, own in growing.items()})
-                requests = {trial: [grower.request() for grower in found] for trial, found in growing.items()}
+                requests = {trial: [grower.request() for grower in own] for trial, own in growing.items()}
                 for trial, histograms in blocks.total(_gradient_histograms, requests).items():
                     for grower, histogram in zip(growing[trial], histograms):
                         grower.grow(histogram)
@@ -189,6 +189,7 @@ class _Grower:
         )
 
     def take_unstored(self) -> Trees:
+        """The finished trees that the rows' stored log odds lack. The caller must now add them."""
         first, self.n_stored = self.n_stored, self.n_finished
         return self.trees.part(first, self.n_finished)
 
@@ -198,28 +199,23 @@ class _Grower:
         if self.parents is not None:
             nodes, below = np.concatenate([nodes, nodes ^ 1]), np.concatenate([below, self.parents - below])
         whole = below[:, 0, -1]
-        gains = self._merit(below) + self._merit(whole[:, None, None] - below)
-        gains[:, self.unused_features] = -np.inf
-        feature, last_bin = np.divmod(gains.reshape(len(nodes), -1).argmax(axis=1), _N_BINS)
-        best = np.arange(len(nodes)), feature, last_bin
-        gain = gains[best] - np.maximum(self._merit(whole), 0)
+        feature, last_bin, gain = self._best_splits(below, whole)
+        low = below[np.arange(len(nodes)), feature, last_bin]
         splits = gain > self.settings.min_gain
 
         features, thresholds, values = (array[self.n_finished] for array in self.trees)
         values[nodes] = self._value(whole)
-        nodes, low, high = nodes[splits], below[best][splits], (whole - below[best])[splits]
+        nodes, low, high = nodes[splits], low[splits], (whole - low)[splits]
         features[nodes], thresholds[nodes] = feature[splits], last_bin[splits]
         values[2 * nodes], values[2 * nodes + 1] = self._value(low), self._value(high)
         np.add.at(self.gains, feature[splits], gain[splits])
         if len(nodes) and 2 * nodes[0] < len(features):
             self.nodes, self.parents = 2 * nodes + (high.imag < low.imag), below[splits]
-            return
-        for node in np.flatnonzero(thresholds == _N_BINS):
-            values[2 * node] = values[node]
-        self.n_finished += 1
-        self._begin_tree()
+        else:
+            self._finish_tree()
 
     def finished(self, bins: Bins) -> Trees:
+        """The trees with feature values as thresholds, and with the starting log odds in the first."""
         feature, last_bin, value = self.trees
         ends = np.full((len(bins.edges), _N_BINS + 1), np.finfo(float).max)
         for row, edges in zip(ends, bins.edges):
@@ -232,6 +228,21 @@ class _Grower:
         self.unused_features = self.random.permutation(width)[max(1, round(self.settings.feature_share * width)) :]
         self.row_salt = np.uint32(self.random.integers(2**32) | 1)
 
+    def _finish_tree(self) -> None:
+        """Hand the value of every unsplit node down to the leaf in which its rows end up."""
+        values = self.trees.value[self.n_finished]
+        for node in np.flatnonzero(self.trees.threshold[self.n_finished] == _N_BINS):
+            values[2 * node] = values[node]
+        self.n_finished += 1
+        self._begin_tree()
+
+    def _best_splits(self, below: np.ndarray, whole: np.ndarray) -> Arrays:
+        """Each node's best feature, the last bin of its low side and the gain, from the sums up to each bin."""
+        merits = self._merit(below) + self._merit(whole[:, None, None] - below)
+        merits[:, self.unused_features] = -np.inf
+        merits = merits.reshape(len(whole), -1)
+        return *np.divmod(merits.argmax(axis=1), _N_BINS), merits.max(axis=1) - np.maximum(self._merit(whole), 0)
+
     def _pull(self, sums: np.ndarray) -> np.ndarray:
         """The gradient sum, less what the L1 penalty absorbs."""
         l1 = self.settings.l1

@@ -32,9 +32,10 @@ class MLlibModel:
         scored = reduce(DataFrame.union, trials).withColumn("probability", vector_to_array("_chances")[1])
         return scored.drop("_vector", "_chances")
 
-    def importances(self, trial: int = FULL) -> np.ndarray:
-        """Each feature's share of the gain from splits, for the tree-based models."""
-        return self.models[trial].featureImportances.toArray()
+    def importances(self, trial: int = FULL) -> np.ndarray | None:
+        """Each feature's share of the gain from splits; None for the network."""
+        shares = getattr(self.models[trial], "featureImportances", None)
+        return None if shares is None else shares.toArray()
 
     def save(self, folder: str) -> dict:
         self.models[FULL].save(folder)

@@ -85,10 +85,13 @@ def reduce_trials(
         yield pack_states(_merged((state for batch in batches for state in unpack_states(batch)), merge))
 
     states = rows.mapInArrow(summarise_partition, STATES)
-    while partitions > MERGE_FAN_IN:
-        partitions = math.ceil(partitions / MERGE_FAN_IN)
-        addressed = states.withColumn("merger", F.expr(f"int(spark_partition_id() div {MERGE_FAN_IN})"))
-        states = addressed.repartitionById(partitions, "merger").mapInArrow(merge_partition, STATES)
+    if partitions > MERGE_FAN_IN:
+        while partitions > MERGE_FAN_IN:
+            partitions = math.ceil(partitions / MERGE_FAN_IN)
+            addressed = states.withColumn("merger", F.expr(f"int(spark_partition_id() div {MERGE_FAN_IN})"))
+            states = addressed.repartitionById(partitions, "merger").mapInArrow(merge_partition, STATES)
+        # By now every partition may hold every trial; gathering by trial leaves one summary of each to collect.
+        states = states.repartition("trial").mapInArrow(merge_partition, STATES)
     return _merged(unpack_states(states.toArrow()), merge)
 
 

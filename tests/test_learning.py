@@ -51,6 +51,12 @@ def test_every_kind_finds_a_planted_signal_and_predicts_the_same_when_reloaded(s
     np.testing.assert_array_equal(probabilities(reloaded, unseen), before)
 
 
+def test_every_kind_ranks_the_planted_signal_first_or_says_that_it_cannot(fitted):
+    importances = {name: classifier.importances() for name, classifier in fitted.items()}
+    assert importances.pop("bayes") is None and importances.pop("network") is None
+    assert {shares.argmax() for shares in importances.values()} == {0}
+
+
 def test_the_newest_complete_version_is_loaded_and_a_broken_one_is_reported(spark, fitted, tmp_path):
     def load():
         return store.load(spark, str(tmp_path), lambda _, manifest, __: manifest["note"])
@@ -204,6 +210,19 @@ def test_sampled_boosting_depends_on_its_seed_and_not_on_the_layout(spark, monke
     assert not np.array_equal(reseeded.trees[0].value, first.trees[0].value)
 
 
+def test_boosting_survives_the_loss_of_its_cached_blocks(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_PASSES_PER_REFRESH", 2)
+    training, learner = examples(spark, planted_signal(200)), BoostedTrees(n_trees=5, depth=1, learning_rate=0.5)
+    undisturbed, total = learner.fit(training), blocks.Blocks.total
+
+    def total_after_a_loss(*arguments):
+        spark.catalog.clearCache()
+        return total(*arguments)
+
+    monkeypatch.setattr(blocks.Blocks, "total", total_after_a_loss)
+    np.testing.assert_array_equal(learner.fit(training).trees[0].value, undisturbed.trees[0].value)
+
+
 def test_contributions_add_up_to_the_log_odds_and_follow_the_signal(spark, fitted):
     values, labels = planted_signal(200, seed=1)
     model = fitted["boosted"]
