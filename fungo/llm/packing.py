@@ -76,3 +76,9 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, end_id: int, max_length: int =
         f"bucket_slot * {len(lengths)} + bucket AS sequence_id",
         f"bucket_slot * length div {max_length} AS batch",
     )
+
+
+def with_checksums(sequences: DataFrame) -> DataFrame:
+    """Add what a loader needs to verify a piece: the CRC-32 of its ids, and its offset in its sequence, always 0."""
+    first = ["doc_id", "start", "length", "crc32(token_bytes) AS ids_crc32", "doc_tokens", "sequence_id"]
+    return sequences.selectExpr(*first, "0L AS offset", "bucket", "bucket_slot", "batch", "token_bytes")
