@@ -10,9 +10,10 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +66,19 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return _stored(rows, new_folder(rows.sparkSession), partition_by)
 
 
+def keeps_only_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function of a session or frame to store its result and remove its other intermediate tables."""
+
+    @wraps(compute)
+    def run(first: SparkSession | DataFrame, *arguments, **options) -> DataFrame:
+        spark = first.sparkSession if isinstance(first, DataFrame) else first
+        folder = new_folder(spark)
+        with scratch_scope(spark):
+            return _stored(compute(first, *arguments, **options), folder)
+
+    return run
+
+
 def stored_bytes(scan: DataFrame) -> int:
     """The size of the files that a scan reads, known without running a job."""
     return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
