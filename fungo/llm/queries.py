@@ -1,12 +1,17 @@
 """Each operator applied to a whole table of a data folder, with its output reduced to columns that can be audited."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fungo.llm import bpe, packing, sharding
+from fungo.llm import bpe, near_duplicates, packing, quality, repeated_spans, sharding, toxicity, vector_search
 from fungo.llm.tables import load, standard_vocabulary
+from fungo.llm.tasks import utf8
 
 END_OF_DOCUMENT = 0
+GOOD_FROM, TOXIC_FROM = 0.7, 0.5
+# The documents whose labels each classifier never sees, so that it can be measured on them.
+QUALITY_HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
+TOXICITY_HELD_OUT = "crc32(string(doc_id)) % 5 <=> 0"
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +43,54 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, at a similarity of 0.8 on shingles of four words."""
+    return near_duplicates.near_duplicate_groups(load(spark, data_dir, "documents"), shingle_words=4)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.FactorisationMachine:
+    """Its only metadata is the magnitude of the declared length, so it cannot favour a language or a source."""
+    labels = load(spark, data_dir, "labels").where(f"NOT {QUALITY_HELD_OUT}")
+    return quality.train_quality(load(spark, data_dir, "documents"), labels, metadata=["int(log2(n_chars))"])
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good, learned without the labels of a held-out quarter."""
+    scored = quality.score_quality(load(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    return scored.select("doc_id", *_verdict(QUALITY_HELD_OUT, GOOD_FROM))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.NgramClassifier:
+    labels = load(spark, data_dir, "labels").where(f"NOT {TOXICITY_HELD_OUT}")
+    return toxicity.train_toxicity(load(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, learned without the labels of a held-out fifth."""
+    scored = toxicity.score_toxicity(load(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", *_verdict(TOXICITY_HELD_OUT, TOXIC_FROM))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty largest inner products among all embeddings for each one whose id is divisible by 20."""
+    vectors = load(spark, data_dir, "embeddings")
+    return vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in repeats of 200 bytes or more, and a digest of the bytes that remain."""
+    marked = repeated_spans.find_repeats(load(spark, data_dir, "documents").select("doc_id", "text"))
+    return marked.select(
+        "doc_id",
+        F.octet_length(utf8()).cast("long").alias("n_bytes"),
+        F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2(repeated_spans.kept_bytes(marked), 256).alias("kept_sha256"),
+    )
+
+
+def _verdict(held_out: str, threshold: float) -> list[Column]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return [F.expr(held_out).alias("held_out"), F.col("score"), predicted.alias("predicted")]

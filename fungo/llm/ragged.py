@@ -40,6 +40,9 @@ class Ragged(NamedTuple):
         """The row of each value."""
         return np.repeat(np.arange(self.size), self.lengths)
 
+    def row(self, index: int) -> np.ndarray:
+        return self.values[self.offsets[index] : self.offsets[index + 1]]
+
     def take(self, rows: np.ndarray) -> Self:
         return self.cut(self.offsets[rows], self.offsets[rows + 1] - self.offsets[rows])
 

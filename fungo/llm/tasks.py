@@ -1,6 +1,7 @@
 """Handing text to Python tasks in Arrow batches of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -15,6 +16,7 @@ from fungo.sources.workspace import ship_package
 Batches = Iterator[pa.RecordBatch]
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def utf8(text: Column | str = "text") -> Column:
@@ -56,6 +58,17 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tup
         yield key, map(itemgetter(1), group)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each job's shuffle files when it ends, for a block whose steps all store their results."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
