@@ -45,7 +45,7 @@ class Encoder:
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        ids = self._ids.followed_by(self.vocabulary.encode(Ragged.of_bytes(new)))
+        ids = Ragged.joined([self._ids, self.vocabulary.encode(Ragged.of_bytes(new))])
         self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         return ids.take(places)
 
@@ -76,7 +76,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", text
     that are no UTF-8, as at the end of a cut list, become U+FFFD.
     """
     unknown = vocabulary.spellings.size
-    spellings = rows.sparkSession.sparkContext.broadcast(vocabulary.spellings.followed_by(Ragged.of_bytes([b""])))
+    spellings = rows.sparkSession.sparkContext.broadcast(Ragged.joined([vocabulary.spellings, Ragged.of_bytes([b""])]))
 
     def decode_ids(lists: pa.Array) -> pa.Array:
         texts = []

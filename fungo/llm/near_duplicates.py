@@ -93,7 +93,7 @@ def _sign(texts: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
     def sign(batches: Batches) -> Batches:
         for batch in batches:
             sets = shingle_sets(Ragged.of_bytes(batch["text"]), shingle_words)
-            stems = Ragged(forest.signatures(sets).ravel(), np.arange(sets.size + 1) * forest.trees)
+            stems = Ragged.of_matrix(forest.signatures(sets))
             digests = pa.array([xxh3_128_digest(sets.row(row)) for row in range(sets.size)], pa.binary())
             columns = {"node": batch["node"], "size": sets.lengths, "digest": digests, "signature": stems.as_lists()}
             yield pa.record_batch(columns)

@@ -27,6 +27,15 @@ class Ragged(NamedTuple):
         lengths = cells.value_lengths().fill_null(0).to_numpy()
         return cls(cells.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths))
 
+    @classmethod
+    def of_matrix(cls, matrix: np.ndarray) -> Self:
+        return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+    @classmethod
+    def joined(cls, parts: Sequence[Self]) -> Self:
+        lengths = np.concatenate([part.lengths for part in parts])
+        return cls(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+
     @property
     def size(self) -> int:
         return len(self.offsets) - 1
@@ -50,10 +59,6 @@ class Ragged(NamedTuple):
         """New rows, each a stretch of the flat values."""
         return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
 
-    def followed_by(self, other: Self) -> Self:
-        offsets = np.concatenate([self.offsets, other.offsets[1:] + self.offsets[-1]])
-        return Ragged(np.concatenate([self.values, other.values]), offsets)
-
     def chunks(self, limit: int) -> Iterator[tuple[slice, Self]]:
         """Runs of whole rows with up to ``limit`` values and rows together; a longer row stands alone."""
         weights = self.offsets + np.arange(self.size + 1)

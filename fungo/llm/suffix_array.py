@@ -50,7 +50,7 @@ class SuffixArray:
         """One array from two without a common window."""
         order = np.insert(older.order, self._ranks_in(older)[0], self.order + len(older.texts.values))
         doc_ids, places = np.r_[older.doc_ids, self.doc_ids], np.r_[older.places, self.places]
-        return SuffixArray(older.texts.followed_by(self.texts), doc_ids, places, self.depth, order)
+        return SuffixArray(Ragged.joined([older.texts, self.texts]), doc_ids, places, self.depth, order)
 
     def compacted(self) -> Self:
         """Without the fragments that no listed suffix starts in."""

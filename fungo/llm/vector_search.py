@@ -165,7 +165,7 @@ def _probe(vectors: DataFrame, queries: DataFrame, plan: SearchPlan, cells: int,
 
     def hash_vectors(embeddings: pa.Array) -> pa.Array:
         buckets = tables.buckets(_matrix(pa.record_batch({"embedding": embeddings}), width))
-        return Ragged(buckets.ravel(), np.arange(len(buckets) + 1) * tables.tables).as_lists()
+        return Ragged.of_matrix(buckets).as_lists()
 
     def route(batches: Batches) -> Batches:
         for batch in (b.slice(at, _PROBED_AT_ONCE) for b in batches for at in range(0, b.num_rows, _PROBED_AT_ONCE)):

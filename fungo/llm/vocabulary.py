@@ -2,33 +2,54 @@
 
 import heapq
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 from typing import Self
 
 import numpy as np
 
 from fungo.errors import SetupError
-from fungo.llm.ragged import Ragged, offsets_of
+from fungo.llm.ragged import Ragged
+from fungo.llm.words import GOLDEN_RATIO
 
 NEVER = np.iinfo(np.int32).max
+# Merging in a matrix takes time quadratic in a word's bytes, so longer words are merged with a heap.
+_WIDEST_MATRIX = 64
 # Bytes that a vocabulary file writes as the character of the same number. The others take U+0100 onwards, in order.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 class PairTable:
-    """A map from pairs of small integers that is asked for many pairs at once."""
+    """A hash map from pairs of small integers that is asked for many pairs at once.
+
+    The table is so sparse that few keys share a slot. Those are left to a binary search.
+    """
+
+    _EMPTY, _SHARED = -1, -2
 
     def __init__(self, entries: Mapping[tuple[int, int], int], missing: int):
         pairs = np.array(list(entries), np.int64).reshape(-1, 2)
-        keys = np.append(pairs[:, 0] << 32 | pairs[:, 1], np.iinfo(np.int64).max)
+        keys = pairs[:, 0] << 32 | pairs[:, 1]
         order = np.argsort(keys)
-        self.keys, self.values, self.missing = keys[order], np.array([*entries.values(), missing])[order], missing
+        self.keys, self.values, self.missing = keys[order], np.array(list(entries.values()), np.int32)[order], missing
+        self.bits = len(keys).bit_length() + 3
 
     def __call__(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         wanted = first.astype(np.int64) << 32 | second
-        places = np.searchsorted(self.keys, wanted)
-        return np.where(self.keys[places] == wanted, self.values[places], self.missing)
+        places = self._places.take(self._slots(wanted))
+        shared = np.flatnonzero(places == self._SHARED)
+        places[shared] = np.searchsorted(self.keys[:-1], wanted[shared])
+        return np.where(self.keys.take(places) == wanted, self.values.take(places), self.missing)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * GOLDEN_RATIO >> np.uint64(64 - self.bits)).view(np.int64)
+
+    @cached_property
+    def _places(self) -> np.ndarray:
+        slots, firsts, counts = np.unique(self._slots(self.keys), return_index=True, return_counts=True)
+        places = np.full(2**self.bits, self._EMPTY, np.int32)
+        places[slots] = np.where(counts == 1, firsts, self._SHARED)
+        return places
 
 
 class Vocabulary:
@@ -38,7 +59,7 @@ class Vocabulary:
         spelled = {number: token for token, number in [*ids.items(), *specials.items()]}
         self.spellings = Ragged.of_bytes([spelled.get(number, b"") for number in range(max(spelled) + 1)])
         self.specials = dict(specials)
-        self.byte_ids = np.array([ids[bytes([byte])] for byte in range(256)])
+        self.byte_ids = np.array([ids[bytes([byte])] for byte in range(256)], np.int32)
         self.merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in merges], np.int32).reshape(-1, 3)
         left, right, made = self.merges.T
         order = np.arange(len(made))
@@ -59,7 +80,7 @@ class Vocabulary:
             for byte in spelled[token]:
                 node = branches.setdefault((node, byte), len(branches) + 1)
             ends[node] = token
-        self.trie = PairTable(branches, -1)
+        self.trie = PairTable(branches, 0)
         self.token_at = np.array([ends.get(node, -1) for node in range(len(branches) + 1)], np.int32)
 
     @classmethod
@@ -91,30 +112,30 @@ class Vocabulary:
         owners = proposal.owners
         seams = np.flatnonzero(owners[1:] == owners[:-1])
         holds = self.compatible(proposal.values[seams], proposal.values[seams + 1], np.full(len(seams), NEVER))
-        failed = np.unique(owners[seams[~holds]])
-        merged = [self.merge(words.values[words.offsets[word] : words.offsets[word + 1]]) for word in failed]
-        mended = Ragged(np.array([n for ids in merged for n in ids], np.int32), offsets_of([*map(len, merged)]))
-        rows = np.arange(words.size)
-        rows[failed] = words.size + np.arange(len(failed))
-        return proposal.followed_by(mended).take(rows)
+        failed = np.flatnonzero(np.bincount(owners[seams[~holds]], minlength=words.size))
+        rows, parts = np.arange(words.size), [proposal]
+        for mended, ids in self.merge(words.take(failed)):
+            rows[failed[mended]] = sum(part.size for part in parts) + np.arange(len(ids))
+            parts.append(Ragged.of_matrix(ids))
+        return Ragged.joined(parts).take(rows)
 
     def propose(self, words: Ragged) -> Ragged:
         """Cut each word from the left into the longest tokens that fit."""
         size = len(words.values)
-        word_end = np.repeat(words.offsets[1:], words.lengths)
+        chosen = np.zeros(size + 1, bool)
+        chosen[words.offsets] = True
         longest, jump = np.empty(size, np.int32), np.arange(size + 1)
         start, at, node = np.arange(size), np.arange(size), np.zeros(size, np.int64)
         while len(start):
-            node, at = self.trie(node, words.values[at]), at + 1
-            whole = (node >= 0) & (self.token_at[node] >= 0)
-            longest[start[whole]], jump[start[whole]] = self.token_at[node[whole]], at[whole]
-            going = (node >= 0) & (at < word_end[start])
+            node, at = self.trie(node, words.values.take(at)), at + 1
+            token = self.token_at.take(node)
+            whole = np.flatnonzero(token >= 0)
+            longest[start[whole]], jump[start[whole]] = token[whole], at[whole]
+            going = np.flatnonzero((node > 0) & ~chosen.take(at))
             start, at, node = start[going], at[going], node[going]
 
         # Doubling the jumps visits the tokens of a word in logarithmically many steps, however long it is.
-        chosen = np.zeros(size + 1, bool)
-        chosen[words.offsets] = True
-        while not chosen[landing := jump[chosen]].all():
+        while not chosen[landing := jump[np.flatnonzero(chosen)]].all():
             chosen[landing] = True
             jump = jump[jump]
         places = np.flatnonzero(chosen)
@@ -132,7 +153,7 @@ class Vocabulary:
             crossed = self.rank_of(left, right) < before
             holds[rows[crossed]] = False
             latest = np.maximum(self.ranks[left], self.ranks[right])
-            going = ~crossed & (latest >= 0)
+            going = np.flatnonzero(~crossed & (latest >= 0))
             rows, left, right, latest = rows[going], left[going], right[going], latest[going]
             # Among merges of equal rank the leftmost goes first, so the right token is the later one.
             undo_right = self.ranks[right] == latest
@@ -141,8 +162,32 @@ class Vocabulary:
             before = latest + undo_right
         return holds
 
-    def merge(self, word: np.ndarray) -> list[int]:
-        """Exact BPE: keep merging the leftmost pair of the lowest rank."""
+    def merge(self, words: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Exact BPE, which keeps merging the leftmost pair of the lowest rank: word numbers and a matrix of their ids.
+
+        All words with the same number of tokens are the rows of one matrix. A step merges one pair in each row, and
+        the narrower matrix is joined by the words that start at its width.
+        """
+        lengths = words.lengths
+        for word in np.flatnonzero(lengths > _WIDEST_MATRIX):
+            yield word[None], np.array([self._merge_with_heap(words.row(word))], np.int32)
+        rows, ids, ranks = np.zeros((3, 0), np.int32)
+        for width in range(lengths.max(initial=0, where=lengths <= _WIDEST_MATRIX), 0, -1):
+            joining = np.flatnonzero(lengths == width)
+            fresh = self.byte_ids.take(words.take(joining).values)
+            rows, ids = np.append(rows, joining), np.append(ids, fresh)
+            ranks = np.append(ranks, self.rank_of(fresh, np.roll(fresh, -1)))
+            ranks[width - 1 :: width] = NEVER
+            at = ranks.reshape(-1, width).argmin(axis=1) + np.arange(len(rows)) * width
+            done = ranks[at] == NEVER
+            yield rows[done], ids.reshape(-1, width)[done]
+            at, stays = at[~done], np.repeat(~done, width)
+            ids[at], stays[at + 1] = self.merges[ranks[at], 2], False
+            ranks[at - 1] = self.rank_of(ids[at - 1], ids[at])
+            ranks[at] = self.rank_of(ids[at], ids.take(at + 2, mode="clip"))
+            rows, ids, ranks = rows[~done], ids[stays], ranks[stays]
+
+    def _merge_with_heap(self, word: np.ndarray) -> list[int]:
         rules = self._rules
         ids = [*self.byte_ids[word].tolist(), None]
         following, preceding = list(range(1, len(ids) + 1)), list(range(-1, len(ids)))

@@ -7,12 +7,12 @@ from xxhash import xxh3_64_intdigest
 
 from fungo.llm.ragged import Ragged, offsets_of, ranges, run_starts
 
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def mix(hashes: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, so that chaining ``mix(a) + b`` tells sequences apart."""
-    mixed = hashes * _GOLDEN_RATIO
+    mixed = hashes * GOLDEN_RATIO
     mixed ^= mixed >> np.uint64(29)
     return mixed
 

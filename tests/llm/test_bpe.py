@@ -39,7 +39,11 @@ def test_chunks_and_a_full_memory_change_nothing(vocabulary, tokenizer, monkeypa
 def test_two_tokens_are_compatible_exactly_if_their_bytes_encode_to_them(vocabulary):
     left, right = np.random.default_rng(0).integers(0, 1500, (2, 5000))
     right[:1000] = left[:1000]
-    expected = [vocabulary.merge(vocabulary.spellings.take(pair).values) == list(pair) for pair in np.c_[left, right]]
+    pairs = np.c_[left, right]
+    spelled = vocabulary.spellings.take(pairs.ravel())
+    merged = vocabulary.merge(Ragged(spelled.values, spelled.offsets[::2]))
+    exact = {row: ids for rows, matrix in merged for row, ids in zip(rows, matrix.tolist())}
+    expected = [exact[row] == pair for row, pair in enumerate(pairs.tolist())]
     assert vocabulary.compatible(left, right, np.full(5000, NEVER)).tolist() == expected
     assert min(expected.count(True), expected.count(False)) > 200
 
@@ -47,9 +51,9 @@ def test_two_tokens_are_compatible_exactly_if_their_bytes_encode_to_them(vocabul
 def test_only_words_with_a_wrong_proposal_are_merged(vocabulary, monkeypatch):
     words = Ragged.of_bytes(sorted({f" {word}".encode() for word in prose(1, 500).replace(".", "").split()}))
     merge, merged = vocabulary.merge, []
-    monkeypatch.setattr(Vocabulary, "merge", lambda _, word: merged.append(word) or merge(word))
+    monkeypatch.setattr(Vocabulary, "merge", lambda _, failed: merged.append(failed.size) or merge(failed))
     proposed, final = (ids.as_lists().to_pylist() for ids in (vocabulary.propose(words), vocabulary.encode(words)))
-    assert 0 < len(merged) == sum(a != b for a, b in zip(proposed, final)) < words.size
+    assert 0 < sum(merged) == sum(a != b for a, b in zip(proposed, final)) < words.size
 
 
 def test_odd_and_long_texts_make_the_round_trip(spark, vocabulary, tokenizer):
