@@ -1,13 +1,11 @@
 """Words and word shingles as 64-bit hashes. A word is a run without ASCII white space, with A-Z in lower case."""
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
 from fungo.llm.ragged import Ragged, offsets_of, ranges, run_starts
 
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def mix(hashes: np.ndarray) -> np.ndarray:
@@ -18,15 +16,26 @@ def mix(hashes: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(texts: Ragged) -> Ragged:
-    """The words of each text, in order."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.as_binary().view(pa.string())))
-    words = split.flatten().view(pa.binary())
-    # White space at either end of a text leaves an empty word there.
-    empty = np.flatnonzero(pc.binary_length(words).to_numpy() == 0)
-    coded = words.dictionary_encode()
-    hashes = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    offsets = split.offsets.to_numpy()
-    return Ragged(hashes[np.delete(coded.indices.to_numpy(), empty)], offsets - np.searchsorted(empty, offsets))
+    """The words of each text, in order. A hash adds up the word's scrambled eight-byte lanes."""
+    data = np.frombuffer(texts.values.tobytes().lower() + b" " * 8, np.uint8)
+    blank = (data == ord(" ")) | (data - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
+    is_border = run_starts(blank)
+    is_border[texts.offsets] = True
+    borders = np.flatnonzero(is_border)
+    runs = np.flatnonzero(~blank[borders])
+    starts, lengths = borders[runs], np.diff(borders)[runs]
+    lanes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    def scrambled(at: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        own_bytes = lanes[at] & _LOW_BYTES.take(bytes_left, mode="clip")
+        return mix(mix(mix(own_bytes) + bytes_left.view(np.uint64)))
+
+    long_words = np.flatnonzero(lengths > 8)
+    further_lanes = (lengths[long_words] - 1) // 8
+    word, skipped = np.repeat(long_words, further_lanes), 8 * ranges(np.ones_like(long_words), further_lanes)
+    hashes = scrambled(starts, lengths)
+    np.add.at(hashes, word, scrambled(starts[word] + skipped, lengths[word] - skipped))
+    return Ragged(hashes, np.searchsorted(starts, texts.offsets))
 
 
 def shingle_sets(texts: Ragged, width: int) -> Ragged:
