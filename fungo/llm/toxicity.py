@@ -1,8 +1,9 @@
 """A linear classifier on character n-grams scaled by naive Bayes log-count ratios (Wang and Manning, 2012).
 
-A feature says whether an n-gram occurs anywhere in the lower-cased text, so a few insults are not diluted by a long
-document, and inflected or run-together forms share their stem's n-grams. Its value is the log ratio of the n-gram's
-rates among toxic and clean documents. The penalty on the weights thus bears least on what naive Bayes trusts most.
+A feature is the logarithm of an n-gram's count in the lower-cased text, times the log ratio of its rates among toxic
+and clean documents, so the penalty on the weights bears least on what naive Bayes trusts most. Inflected and
+run-together forms share their stem's n-grams. Features shrink only with the fourth root of the text's length: enough
+to offset chance hits in a long document, too little to let it drown a few insults.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fungo.llm.ragged import Ragged, offsets_of, run_offsets, run_starts
+from fungo.llm.ragged import Ragged, offsets_of, run_offsets
 from fungo.llm.tasks import Batches, column_function, map_batches, utf8
 from fungo.llm.training import collect_features, descend, labelled_sample, sigmoid
 from fungo.llm.words import counted, mix
@@ -28,6 +29,9 @@ SIGNIFICANCE = 10.83
 _CHUNK_BYTES = 2**17
 _COUNTED_AT_ONCE = 2**21
 _SIEVE_BITS = 20
+_USUAL_BYTES = 1500
+# Strengths are collected for training as bytes, in steps of this size.
+_STRENGTH_STEP = 1 / 32
 
 
 @dataclass(frozen=True)
@@ -39,8 +43,8 @@ class NgramClassifier:
     weights: np.ndarray
     bias: np.ndarray
 
-    def occurrences(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """Each pair of a text and a feature that occurs in it, once."""
+    def occurrences(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each pair of a text and an n-gram that occurs in it, with its strength there before the ratio is applied."""
         found = []
         for size, hashes in _gram_hashes(texts):
             at = np.flatnonzero(self._sieve.take(_sieve_slots(hashes.values)))
@@ -49,7 +53,9 @@ class NgramClassifier:
             real = (self.grams[features] == hashes.values[at]) & (at + size <= hashes.offsets[rows + 1])
             found.append(rows[real] << 32 | features[real])
         pairs = np.sort(np.concatenate(found))
-        return np.divmod(pairs[run_starts(pairs)], 2**32)
+        runs = run_offsets(pairs)
+        rows, features = np.divmod(pairs[runs[:-1]], 2**32)
+        return rows, features, np.log1p(np.diff(runs)) * (_USUAL_BYTES / texts.lengths[rows]) ** 0.25
 
     @cached_property
     def _sieve(self) -> np.ndarray:
@@ -70,7 +76,7 @@ def train_toxicity(
     """Fit by log loss on the documents that ``labels`` marks as toxic (1) or clean (0).
 
     At most ``sample_rows`` labelled documents are used. Spark counts their n-grams and keeps the ``max_features``
-    most significant ones; a bit per feature and document is then collected to fit the weights, with ``penalty``
+    most significant ones; a byte per feature and document is then collected to fit the weights, with ``penalty``
     times half their squares added to the summed loss. Null and contradicting labels are ignored and a repeated id
     counts once. Without any labelled document the model scores everything 0.05, so that a filter keeps it.
     """
@@ -82,16 +88,17 @@ def train_toxicity(
         def packed(texts: pa.Array) -> pa.Array:
             cells = []
             for _, chunk in Ragged.of_bytes(texts).chunks(_CHUNK_BYTES):
-                present = np.zeros((chunk.size, len(grams)), bool)
-                present[model.occurrences(chunk)] = True
-                cells += map(bytes, np.packbits(present, axis=1))
+                rows, features, strengths = model.occurrences(chunk)
+                steps = np.zeros((chunk.size, len(grams)), np.uint8)
+                steps[rows, features] = np.minimum(np.rint(strengths / _STRENGTH_STEP), 255)
+                cells += map(bytes, steps)
             return pa.array(cells, pa.binary())
 
         column = column_function(docs.sparkSession, packed, "binary")("text")
-        bits, toxic = collect_features(sample, column, -(-len(grams) // 8), np.uint8)
+        strengths, toxic = collect_features(sample, column, len(grams), np.uint8)
 
     def gradients(batch: np.ndarray) -> list[np.ndarray]:
-        x = np.unpackbits(bits[batch], axis=1, count=len(grams)) * ratios
+        x = strengths[batch] * (_STRENGTH_STEP * ratios)
         errors = (sigmoid(model.bias + x @ model.weights) - toxic[batch]) / len(batch)
         return [errors.sum(keepdims=True), errors @ x + penalty / len(toxic) * model.weights]
 
@@ -109,8 +116,9 @@ def score_toxicity(docs: DataFrame, model: NgramClassifier, score: str = "score"
     def scores(texts: pa.Array) -> pa.Array:
         margins = np.empty(len(texts))
         for rows, chunk in Ragged.of_bytes(texts).chunks(_CHUNK_BYTES):
-            owners, features = model.occurrences(chunk)
-            margins[rows] = model.bias + np.bincount(owners, (model.ratios * model.weights)[features], chunk.size)
+            owners, features, strengths = model.occurrences(chunk)
+            terms = strengths * (model.ratios * model.weights)[features]
+            margins[rows] = model.bias + np.bincount(owners, terms, chunk.size)
         return pa.array(sigmoid(margins))
 
     return docs.withColumn(score, column_function(docs.sparkSession, scores, "double")(utf8()))

@@ -14,3 +14,9 @@ def vocabulary():
 @pytest.fixture(scope="session")
 def tokenizer():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+@pytest.fixture(scope="session")
+def large_tables(medium_tables) -> str:
+    """The smallest tables whose held-out fifth has more than a handful of toxic documents."""
+    return os.path.join(os.path.dirname(medium_tables), "sf0.1")
