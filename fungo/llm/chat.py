@@ -1,12 +1,12 @@
 """From raw chat transcripts to canonical turns, by a hidden Markov model over lines.
 
-A line's hidden state is its speaker's role and whether it opens a turn or goes on with one. It emits the features of
-``transcript_lines`` independently. Viterbi finds the likeliest states of a whole transcript, so the order of turns
-can settle what a marker cannot: who "Ann" is, or that a "Note:" in the middle of an answer is no new speaker.
+A text line's hidden state is its speaker's role and whether it opens a turn or goes on with one. It emits the features
+of ``transcript_lines`` independently. Viterbi finds the likeliest states of a whole transcript, so the order of
+turns can settle what a marker cannot: who "Ann" is, or that a "Note:" in the middle of an answer is no new speaker.
 """
 
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fungo.llm.tasks import Batches, column_function, map_batches, utf8
-from fungo.llm.transcript_lines import FEATURE_VALUES, FEATURES, observe, split_lines
+from fungo.llm.transcript_lines import FEATURE_VALUES, FEATURES, ROLE_FEATURES, observe, split_lines
 
 ROLES = ("user", "assistant", "system")
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -48,13 +48,12 @@ class TranscriptModel:
         if not (lines := split_lines(transcript)):
             return []
         observed, marker_ends = observe(lines)
-        turns = []
-        for line, marker_end, state in zip(lines, marker_ends, self.likeliest_states(observed)):
-            if state % 2:
-                turns[-1][1].append(line)
-            else:
-                turns.append((self.roles[state // 2], [line[marker_end:]]))
-        return [(role, "\n".join(said).strip("\n")) for role, said in turns]
+        states = zip(marker_ends, self.likeliest_states(observed))
+        openers = {number: self.roles[state // 2] for number, state in states if state % 2 == 0}
+        return [
+            (openers[first], "\n".join(lines[first:end])[marker_ends[first] :].strip("\n"))
+            for first, end in pairwise([*openers, len(lines)])
+        ]
 
 
 def train_transcript_model(
@@ -77,7 +76,9 @@ def train_transcript_model(
             if opened and opened[0] and len(opened) == len(lines) and {*opened} <= {None, *roles}:
                 opening = (role and 2 * roles.index(role) for role in opened)
                 states = np.array(list(accumulate(opening, lambda before, new: before | 1 if new is None else new)))
-                causes = np.column_stack([[start, *states[:-1]], first_emission + observe(lines)[0]])
+                observed, marker_ends = observe(lines)
+                states = states[list(marker_ends)]
+                causes = np.column_stack([[start, *states[:-1]], first_emission + observed])
                 np.add.at(counts, (causes, states[:, None]), 1)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
@@ -125,6 +126,11 @@ def _transitions(counts: np.ndarray) -> np.ndarray:
 
 def _emissions(counts: np.ndarray) -> np.ndarray:
     """Rates smoothed towards those of all lines. A value never seen, such as a new name, speaks for no state."""
-    lines, seen = counts.sum(axis=0) / len(FEATURES), counts.sum(axis=1, keepdims=True)
-    rates = (counts + seen / max(lines.sum(), 1)) / (lines + 1)
-    return np.log(rates, np.zeros(counts.shape), where=seen > 0)
+    seen, opens = counts.sum(axis=1, keepdims=True), np.arange(counts.shape[1]) % 2 == 0
+
+    def rates(own: np.ndarray) -> np.ndarray:
+        return (own + seen * len(FEATURES) / max(seen.sum(), 1)) / (own.sum(axis=0) / len(FEATURES) + 1)
+
+    tells_role = np.repeat([name in ROLE_FEATURES for name in FEATURES], list(FEATURES.values()))
+    over_all_roles = counts @ (opens[:, None] == opens)
+    return np.log(np.where(tells_role[:, None], rates(counts), rates(over_all_roles)), 0 * counts, where=seen > 0)

@@ -31,6 +31,8 @@ FEATURES = {
     "follows_blank_line": 2,
     "in_code_block": 2,
 }
+# The features that can tell who speaks. The others only tell whether a line opens a turn.
+ROLE_FEATURES = ("marker_name", "turns_since_name", "length", "beginning", "ending")
 FEATURE_VALUES = sum(FEATURES.values())
 _FIRST_VALUES = np.cumsum([0, *FEATURES.values()])[:-1]
 
@@ -39,16 +41,20 @@ def split_lines(transcript: str) -> list[str]:
     return re.split(r"\r?\n", transcript) if transcript.strip() else []
 
 
-def observe(lines: list[str]) -> tuple[np.ndarray, list[int]]:
-    """Each line's feature values, numbered across all features, and where its marker would end."""
-    markers = [_MARKER.match(line) for line in lines]
+def observe(lines: list[str]) -> tuple[np.ndarray, dict[int, int]]:
+    """The feature values, numbered across all features, of each line that is not blank.
+
+    Also maps the numbers of those lines to where their marker would end.
+    """
+    numbers = [number for number, line in enumerate(lines) if line.strip()]
+    markers = [_MARKER.match(lines[number]) for number in numbers]
     uses = Counter(marker["name"].lower() for marker in markers if marker)
     first_shape = next((_shape(marker) for marker in markers if marker), None)
-    last_use, n_markers, after_blank, in_code, values = {}, 0, False, False, []
-    for line, marker in zip(lines, markers):
-        of_marker, body = (0, 0, 0, 0, 0), line
+    last_use, n_markers, in_code, values = {}, 0, False, []
+    for before, number, marker in zip([-1, *numbers], numbers, markers):
+        of_marker, body, after_blank = (0, 0, 0, 0, 0), lines[number], number > before + 1
         if marker:
-            name, shape, body = marker["name"].lower(), _shape(marker), line[marker.end() :]
+            name, shape, body = marker["name"].lower(), _shape(marker), body[marker.end() :]
             since = min(n_markers - last_use[name], 3) if name in last_use else 4
             hashed = _bucket(name, "marker_name"), _bucket(shape, "marker_shape")
             of_marker = (*hashed, 1 + (shape == first_shape), since, min(uses[name], 3))
@@ -56,8 +62,8 @@ def observe(lines: list[str]) -> tuple[np.ndarray, list[int]]:
                 last_use[name], n_markers = n_markers, n_markers + 1
         length = min(len(body).bit_length(), FEATURES["length"] - 1)
         values.append((*of_marker, length, _beginning(body), _ENDINGS.find(body[-1:] or " ") + 1, after_blank, in_code))
-        after_blank, in_code = not line.strip(), in_code ^ body.startswith("```")
-    return np.array(values) + _FIRST_VALUES, [marker.end() if marker else 0 for marker in markers]
+        in_code ^= body.startswith("```")
+    return np.array(values) + _FIRST_VALUES, {n: marker.end() if marker else 0 for n, marker in zip(numbers, markers)}
 
 
 def _shape(marker: re.Match) -> str:
