@@ -14,6 +14,7 @@ from fungo.operators.cells import Cells
 from fungo.operators.components import PrincipalComponents
 from fungo.operators.correlation import PairMoments, column_moments, redundant_features
 from fungo.operators.examples import Examples, with_features
+from fungo.operators.neighbour_graph import close_neighbours
 from fungo.operators.outliers import flag_outliers
 from fungo.operators.scaling import Scaler
 from fungo.sources.tables import small_frame
@@ -91,10 +92,10 @@ def test_every_point_within_a_radius_lives_in_a_cell_within_it(points, depth, ra
 
 @pytest.mark.parametrize("is_huge", [False, True])
 def test_neighbours_are_exact_despite_ties_copies_and_tiny_trials(spark, monkeypatch, is_huge):
-    monkeypatch.setattr(neighbours, "CELL_ROWS", 16)
+    monkeypatch.setattr("fungo.operators.cells.CELL_ROWS", 16)
     if is_huge:
-        monkeypatch.setattr(neighbours, "MAX_DEPTH", 2)
-        monkeypatch.setattr(neighbours, "SHARD_ROWS", 40)
+        monkeypatch.setattr("fungo.operators.cells.LEVEL_DEPTH", 2)
+        monkeypatch.setattr("fungo.operators.cells.ROUTED_ROWS", 40)
         monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     draw = np.random.default_rng(3)
     copies = draw.integers(8, size=(450, 3)) * [1.0, 1.0, 500.0]
@@ -111,12 +112,17 @@ def test_neighbours_are_exact_despite_ties_copies_and_tiny_trials(spark, monkeyp
         )
 
 
-def test_approximate_neighbours_reach_the_recall_asked_for(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "CELL_ROWS", 64)
+def test_close_neighbours_are_nearly_always_the_nearest_and_their_distances_exact(spark, monkeypatch):
+    monkeypatch.setattr("fungo.operators.cells.CELL_ROWS", 64)
+    monkeypatch.setattr("fungo.operators.cells.LEVEL_DEPTH", 4)
     points, labels = planted_signal(3_000, 20)
-    found = local(neighbours.nearest_neighbours(examples(spark, (points, labels)), 5, recall=0.95))
-    fifth_nearest = np.sort(all_distances(points))[:, 4]
-    assert len(found) == 15_000 and 0.93 < (found.distance <= fifth_nearest[found.id] + 1e-9).mean() < 0.99
+    few = [(points[:3], labels[:3]), (points[:1], labels[:1]), (np.ones((50, 20)), labels[:50])]
+    found = local(close_neighbours(examples(spark, (points, labels), *few), 5, seed=0), "trial", "id", "rank")
+    assert found.groupby("trial").size().to_dict() == {0: 15_000, 1: 6, 3: 250}
+    assert not found.duplicated(["trial", "id", "neighbour_id"]).any() and (found.id != found.neighbour_id).all()
+    found, distances = found[found.trial == 0], all_distances(points)
+    np.testing.assert_allclose(found.distance, distances[found.id, found.neighbour_id])
+    assert (found.distance <= np.sort(distances)[found.id, 4] + 1e-9).mean() > 0.97
 
 
 def test_synthetic_examples_balance_each_trial_along_lines_between_neighbours(spark):
