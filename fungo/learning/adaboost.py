@@ -1,7 +1,8 @@
 """Discrete AdaBoost over one-split trees (Freund and Schapire, 1997), which MLlib does not offer.
 
 Each stump takes one pass for all trials: tasks return weighted class histograms, and the best split is read
-from their sum. Row weights follow from the stumps so far, so they are never stored and no lineage builds up.
+from their sum. Where a clearly better split could hide inside a bin, further passes look into that bin. Row weights
+follow from the stumps so far, so they are never stored and no lineage builds up.
 """
 
 import math
@@ -9,19 +10,15 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fungo.functions.arrays import array_sum, per_trial
 from fungo.functions.numeric import sigmoid
-from fungo.learning.binning import Bins, fit_bins
+from fungo.learning.binning import MAX_BINS, fit_bins
 from fungo.learning.blocks import Arrays, Blocks
-from fungo.operators.batches import matrix, reduce_trials
 from fungo.operators.examples import FULL, Examples
 
-_N_BINS = 256
-
 
 class Stump(NamedTuple):
     """Predicts ``low_class`` where the feature at that position is at most ``threshold``, else ``high_class``."""
@@ -66,31 +63,88 @@ class StumpEnsemble:
 
 @dataclass(frozen=True)
 class AdaBoost:
-    """Stops early after a stump without error, or before one that does no better than chance."""
+    """Stops early after a stump without error, or before one that does no better than chance.
+
+    Each stump's weighted Gini impurity is within ``tolerance`` of the best possible. ``n_bins`` only sets how finely
+    the first pass looks.
+    """
 
     n_stumps: int = 50
     learning_rate: float = 0.1
-    seed: int = 0
+    n_bins: int = MAX_BINS
+    tolerance: float = 0.01
 
     def fit(self, examples: Examples) -> StumpEnsemble:
         examples.require_both_classes()
-        bins = fit_bins(examples, _N_BINS, self.seed)
+        bins = fit_bins(examples, self.n_bins)
 
         def encode(trial: int, features: np.ndarray, labels: np.ndarray, _: np.ndarray) -> Arrays:
-            return bins.value[trial].numbers(features).T, labels.astype(bool)
+            return np.ascontiguousarray(features.T), bins.value[trial].numbers(features).T, labels.astype(bool)
 
-        # While boosting, a stump's threshold is the number of a bin.
         stumps = {trial: [] for trial in examples.class_counts}
-        boosting = dict(stumps)
         with Blocks(examples, encode) as blocks:
-            while boosting:
-                for trial, (histograms,) in blocks.total(_class_histograms, boosting).items():
-                    stump = _best_stump(histograms, self.learning_rate)
-                    if stump is not None:
-                        stumps[trial].append(stump)
+            extents = blocks.total(_bin_extents, stumps, _combined)
+            # A trial asks for the weights of all bins (None), or for a finer look at some ranges.
+            asked, ranges = dict.fromkeys(stumps), {}
+            while asked:
+                requests = {trial: (stumps[trial], wanted) for trial, wanted in asked.items()}
+                for trial, sums in blocks.total(_class_weights, requests, _combined).items():
+                    if asked[trial] is None:
+                        found = _Ranges.of(np.arange(examples.width), sums[0], *extents[trial][1:])
+                    else:
+                        found = ranges[trial].extended(_Ranges.of(asked[trial].feature, *sums))
+                    stump, doubtful = self._best_stump(found, bins.value[trial].noise)
+                    if doubtful.any():
+                        asked[trial], ranges[trial] = found.where(doubtful), found.where(~doubtful)
+                        continue
+                    asked[trial] = None
+                    stumps[trial] += [stump] if stump else []
                     if stump is None or stump.weighted_error == 0 or len(stumps[trial]) == self.n_stumps:
-                        del boosting[trial]
-        return StumpEnsemble(_with_real_thresholds(examples, stumps, bins.value), examples.width)
+                        del asked[trial]
+        return StumpEnsemble(stumps, examples.width)
+
+    def _best_stump(self, ranges: "_Ranges", noise: np.ndarray) -> tuple[Stump | None, np.ndarray]:
+        """The best split between two ranges, unless none beats chance, and the ranges that could hold a better one."""
+        by_feature = np.split(ranges.weights, np.flatnonzero(np.diff(ranges.feature)) + 1)
+        low = np.concatenate([weights.cumsum(axis=0) for weights in by_feature])
+        high = low[np.searchsorted(ranges.feature, ranges.feature, "right") - 1] - low
+        gaps = np.where(np.diff(ranges.feature, append=-1) == 0, np.roll(ranges.least, -1) - ranges.most, 0)
+        impurity = np.where(gaps > noise[ranges.feature], _gini(low) + _gini(high), np.inf)
+        best = impurity.argmin()
+
+        # Impurity is concave, so no cut through a range beats putting its two classes on different sides.
+        bounds = [_gini(low - moved) + _gini(high + moved) for moved in ranges.weights * np.eye(2)[:, None]]
+        is_divisible = ranges.most - ranges.least > noise[ranges.feature]
+        doubtful = is_divisible & (np.minimum(*bounds) * (1 + self.tolerance) < impurity[best])
+        low, high = low[best], high[best]
+        error = float((low.min() + high.min()) / (low.sum() + high.sum()))
+        if np.isinf(impurity[best]) or error >= 0.5:
+            return None, doubtful
+        vote = self.learning_rate * math.log((1 - error) / error) if error > 0 else 1.0
+        threshold = float(ranges.most[best] + gaps[best] / 2)
+        return Stump(int(ranges.feature[best]), threshold, int(low.argmax()), int(high.argmax()), error, vote), doubtful
+
+
+class _Ranges(NamedTuple):
+    """Disjoint ranges of values, ordered by feature and value, with the weight of both classes in each."""
+
+    feature: np.ndarray
+    weights: np.ndarray
+    least: np.ndarray
+    most: np.ndarray
+
+    @classmethod
+    def of(cls, features: np.ndarray, weights: np.ndarray, least: np.ndarray, most: np.ndarray) -> "_Ranges":
+        """From one row of bins for each of ``features``; empty bins are left out."""
+        bins = cls(np.repeat(features, MAX_BINS), weights.reshape(-1, 2), least.ravel(), most.ravel())
+        return bins.where(bins.least <= bins.most)
+
+    def where(self, chosen: np.ndarray) -> "_Ranges":
+        return _Ranges(*(column[chosen] for column in self))
+
+    def extended(self, others: "_Ranges") -> "_Ranges":
+        both = _Ranges(*map(np.concatenate, zip(self, others)))
+        return both.where(np.lexsort((both.least, both.feature)))
 
 
 def _ballots(stumps: list[Stump]) -> list[tuple[int, float, float, float]]:
@@ -102,54 +156,45 @@ def _ballots(stumps: list[Stump]) -> list[tuple[int, float, float, float]]:
     ]
 
 
-def _class_histograms(stumps: list[Stump], bins: np.ndarray, labels: np.ndarray) -> Arrays:
-    """Row weights summed by class, feature and bin."""
+def _gini(weights: np.ndarray) -> np.ndarray:
+    return weights.prod(axis=1) / np.maximum(weights.sum(axis=1), np.finfo(float).tiny)
+
+
+def _class_weights(
+    request: tuple[list[Stump], _Ranges | None], values: np.ndarray, bins: np.ndarray, labels: np.ndarray
+) -> Arrays:
+    """Row weights summed by bin and class for every feature, or by equal step with its extent for the wanted ranges."""
+    stumps, wanted = request
     log_weights = np.zeros(len(labels))
     for stump in stumps:
-        predicted = np.where(bins[stump.feature] <= stump.threshold, bool(stump.low_class), bool(stump.high_class))
+        predicted = np.where(values[stump.feature] <= stump.threshold, bool(stump.low_class), bool(stump.high_class))
         log_weights += stump.vote * (predicted != labels)
-    weights, class_offsets = np.exp(log_weights), labels * _N_BINS
-    sums = np.array([np.bincount(class_offsets + row, weights, 2 * _N_BINS) for row in bins])
-    return (sums.reshape(len(bins), 2, _N_BINS).swapaxes(0, 1),)
-
-
-def _best_stump(histograms: np.ndarray, learning_rate: float) -> Stump | None:
-    """The split of least weighted Gini impurity, unless there is none that beats chance."""
-    low = np.cumsum(histograms, axis=2)
-    high = low[:, :, -1:] - low
-    with np.errstate(invalid="ignore"):
-        impurity = low.prod(axis=0) / low.sum(axis=0) + high.prod(axis=0) / high.sum(axis=0)
-    if np.isnan(impurity).all():
-        return None
-    feature, last_bin = divmod(int(np.nanargmin(impurity)), _N_BINS)
-    low, high = low[:, feature, last_bin], high[:, feature, last_bin]
-    error = float((low.min() + high.min()) / (low.sum() + high.sum()))
-    if error >= 0.5:
-        return None
-    vote = learning_rate * math.log((1 - error) / error) if error > 0 else 1.0
-    return Stump(feature, last_bin, int(low.argmax()), int(high.argmax()), error, vote)
-
-
-def _with_real_thresholds(
-    examples: Examples, stumps: dict[int, list[Stump]], bins: dict[int, Bins]
-) -> dict[int, list[Stump]]:
-    """Put each threshold halfway between the training values on either side of the end of its bin."""
-    ends = {
-        trial: [(stump.feature, bins[trial].edges[stump.feature][stump.threshold]) for stump in own]
-        for trial, own in stumps.items()
-    }
-
-    def brackets(trial: int, batch: pa.RecordBatch) -> Arrays:
-        columns = matrix(batch).T
-        below = [columns[feature].max(where=columns[feature] <= end, initial=-np.inf) for feature, end in ends[trial]]
-        above = [columns[feature].min(where=columns[feature] > end, initial=np.inf) for feature, end in ends[trial]]
-        return np.array(below), np.array(above)
-
-    def narrower(one: Arrays, other: Arrays) -> Arrays:
-        return np.maximum(one[0], other[0]), np.minimum(one[1], other[1])
-
-    found = reduce_trials(examples.rows.select("trial", "features"), brackets, narrower)
-    return {
-        trial: [stump._replace(threshold=float(below + above) / 2) for stump, below, above in zip(own, *found[trial])]
-        for trial, own in stumps.items()
-    }
+    weights = np.exp(log_weights)
+    if wanted is None:
+        return (np.array([_histogram(numbers, labels, weights) for numbers in bins]),)
+    finer = []
+    for feature, least, most in zip(wanted.feature, wanted.least, wanted.most):
+        rows = np.flatnonzero((values[feature] >= least) & (values[feature] <= most))
+        steps = ((values[feature, rows] - least) / (most - least) * (MAX_BINS - 1)).astype(np.uint8)
+        finer.append((_histogram(steps, labels[rows], weights[rows]), *_extents(steps, values[feature, rows])))
+    return tuple(map(np.array, zip(*finer)))
+
+
+def _histogram(numbers: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.bincount(2 * numbers.astype(np.intp) + labels, weights, 2 * MAX_BINS)
+
+
+def _extents(numbers: np.ndarray, values: np.ndarray) -> Arrays:
+    least, most = np.full(MAX_BINS, np.inf), np.full(MAX_BINS, -np.inf)
+    np.minimum.at(least, numbers, values)
+    np.maximum.at(most, numbers, values)
+    return least, most
+
+
+def _bin_extents(_: object, values: np.ndarray, bins: np.ndarray, labels: np.ndarray) -> Arrays:
+    return np.array(len(labels)), *map(np.array, zip(*map(_extents, bins, values)))
+
+
+def _combined(one: Arrays, other: Arrays) -> Arrays:
+    """Sums first, then the least and the largest values if there are any."""
+    return tuple(combine(a, b) for combine, a, b in zip((np.add, np.minimum, np.maximum), one, other))

@@ -3,37 +3,81 @@
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 
-from fungo.operators.batches import fit_on_sample
+from fungo.errors import SetupError
+from fungo.operators.batches import matrix, reduce_trials
 from fungo.operators.examples import Examples
 
-_SAMPLE_ROWS = 20_000
+# A bin's number is stored in one byte, and one number is kept for "no split".
+MAX_BINS = 255
+_SKETCH_BUCKETS = 4_096
 _ROUNDING_NOISE = 1e-9
 
 
+class Sketch(NamedTuple):
+    """The distribution of all values of a feature: the largest value and the count of each of a few buckets.
+
+    A bucket holds the doubles that agree in their leading bits, and as many bits are kept as the number of buckets
+    allows (Epicoco et al., 2020). The outcome is thus the same however the rows are divided and merged.
+    """
+
+    tops: np.ndarray
+    counts: np.ndarray
+    dropped_bits: int
+
+    @classmethod
+    def of(cls, values: np.ndarray) -> "Sketch":
+        return cls(np.sort(values + 0.0), np.ones(len(values), np.int64), 0)._compacted()
+
+    def merged(self, other: "Sketch") -> "Sketch":
+        tops, counts = np.append(self.tops, other.tops), np.append(self.counts, other.counts)
+        order = np.argsort(tops)
+        return Sketch(tops[order], counts[order], max(self.dropped_bits, other.dropped_bits))._compacted()
+
+    def _compacted(self) -> "Sketch":
+        bits = self.tops.view(np.uint64)
+        differing, dropped = bits[1:] ^ bits[:-1], self.dropped_bits
+        if len(differing) >= _SKETCH_BUCKETS:
+            dropped = max(dropped, int(np.partition(differing, -_SKETCH_BUCKETS)[-_SKETCH_BUCKETS]).bit_length())
+        lasts = np.append(np.flatnonzero(differing >> np.uint64(dropped)), len(differing))
+        return Sketch(self.tops[lasts], np.diff(np.cumsum(self.counts)[lasts], prepend=0), dropped)
+
+
 class Bins(NamedTuple):
-    """Per feature, the values at which its bins end. Larger values fall into one further bin."""
+    """Per feature, the values at which its bins end, and the ``noise`` below which two values count as equal.
+
+    Larger values fall into one further bin.
+    """
 
     edges: list[np.ndarray]
+    noise: np.ndarray
 
     @classmethod
-    def of(cls, sample: np.ndarray, n_bins: int) -> "Bins":
-        """Bins end just past a sampled value, so that no split separates values that differ only by rounding."""
+    def of(cls, sketches: list[Sketch], n_bins: int) -> "Bins":
+        """Bins end just past a real value, so that no split separates values that differ only by rounding."""
+        noise = np.array([_ROUNDING_NOISE * np.average(np.abs(tops), weights=counts) for tops, counts, _ in sketches])
         edges = []
-        for values in np.sort(sample.T):
-            ends = np.unique(values)
+        for (ends, counts, _), margin in zip(sketches, noise):
             if len(ends) >= n_bins:
-                ends = np.unique(values[np.arange(1, n_bins) * len(values) // n_bins - 1])
-            edges.append(ends + _ROUNDING_NOISE * np.abs(values).mean())
-        return cls(edges)
+                ends = np.unique(ends[np.searchsorted(np.cumsum(counts), np.arange(1, n_bins) * counts.sum() // n_bins)])
+            edges.append(ends + margin)
+        return cls(edges, noise)
 
     def numbers(self, features: np.ndarray) -> np.ndarray:
         """The bin of every value, as one byte. Each feature's bins lie together in memory."""
         return np.array([np.searchsorted(ends, values) for ends, values in zip(self.edges, features.T)], np.uint8).T
 
 
-def fit_bins(examples: Examples, n_bins: int, seed: int) -> Broadcast:
-    """Each trial's ``Bins``, placed by a sample. There are at most 256 per feature, so they are safe to broadcast."""
-    bins = fit_on_sample(examples, _SAMPLE_ROWS, seed, lambda _, sample, __: Bins.of(sample, n_bins))
+def fit_bins(examples: Examples, n_bins: int) -> Broadcast:
+    """Each trial's ``Bins``, placed by all its rows. There are few per feature, so they are safe to broadcast."""
+    if not 2 <= n_bins <= MAX_BINS:
+        raise SetupError(f"The number of bins must be from 2 to {MAX_BINS}, not {n_bins}.")
+
+    def sketch(_: int, batch: pa.RecordBatch) -> list[Sketch]:
+        return [Sketch.of(values) for values in matrix(batch).T]
+
+    found = reduce_trials(examples.rows.select("trial", "features"), sketch, lambda a, b: [*map(Sketch.merged, a, b)])
+    bins = {trial: Bins.of(sketches, n_bins) for trial, sketches in found.items()}
     return examples.rows.sparkSession.sparkContext.broadcast(bins)

@@ -22,6 +22,10 @@ BLOCK_VALUES = 2**20
 _PARTITION_VALUES = 2**24
 
 
+def _add(left: Arrays, right: Arrays) -> Arrays:
+    return tuple(a + b for a, b in zip(left, right, strict=True))
+
+
 class Blocks:
     """A cached DataFrame of ``encode(trial, features, labels, ids)`` for bounded slices of every trial.
 
@@ -56,15 +60,17 @@ class Blocks:
     def __exit__(self, *_) -> None:
         self._held.close()
 
-    def total(self, measure: Callable[..., Arrays], parameters: Mapping) -> dict[int, Arrays]:
+    def total(
+        self, measure: Callable[..., Arrays], parameters: Mapping, add: Callable[[Arrays, Arrays], Arrays] = _add
+    ) -> dict[int, Arrays]:
         """For each trial that has parameters, the sum of ``measure(parameters[trial], *block)`` over its blocks."""
 
         def summarise(trial: int, batch: pa.RecordBatch) -> Arrays | None:
             if trial not in parameters:
                 return None
-            return reduce(_add, (measure(parameters[trial], *block) for _, block in unpack_states(batch)))
+            return reduce(add, (measure(parameters[trial], *block) for _, block in unpack_states(batch)))
 
-        return reduce_trials(self._blocks, summarise, _add, self._partitions)
+        return reduce_trials(self._blocks, summarise, add, self._partitions)
 
     def update(self, change: Callable[..., Arrays], parameters: Mapping) -> None:
         """Replace every block by ``change(parameters[trial], *block)``, stored so that no lineage builds up."""
@@ -78,7 +84,3 @@ class Blocks:
     def _hold(self, blocks: DataFrame) -> None:
         self._blocks = blocks.persist()
         self._held.callback(blocks.unpersist)
-
-
-def _add(left: Arrays, right: Arrays) -> Arrays:
-    return tuple(a + b for a, b in zip(left, right, strict=True))

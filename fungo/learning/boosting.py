@@ -9,7 +9,7 @@ A gradient and its hessian travel together as the real and imaginary part of one
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
@@ -20,13 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fungo.functions.numeric import sigmoid
-from fungo.learning.binning import Bins, fit_bins
+from fungo.learning.binning import MAX_BINS, Bins, fit_bins
 from fungo.learning.blocks import Arrays, Blocks
 from fungo.operators.batches import computed_by_trial
 from fungo.operators.examples import FULL, Examples, Weighting
 from fungo.operators.trees import leaf_sums, leaves, reaches
 
-_N_BINS = 64
 # Between refreshes of the rows' stored log odds, tasks replay the few trees finished since.
 _PASSES_PER_REFRESH = 24
 # Derivatives are rounded to multiples of 2^-20, whose sums are exact and so do not depend on partitioning.
@@ -91,7 +90,7 @@ class BoostedTrees:
     """Each tree sees a fresh share of the rows and features.
 
     ``l1`` and ``l2`` penalise leaf values. A split must gain more than ``min_gain``, and leave each side a
-    hessian sum of ``min_leaf_weight``.
+    hessian sum of ``min_leaf_weight``. Splits are sought between ``n_bins`` quantile bins of each feature.
     """
 
     n_trees: int
@@ -104,6 +103,7 @@ class BoostedTrees:
     min_gain: float = 0.0
     min_leaf_weight: float = 1.0
     weighting: Weighting = "equal"
+    n_bins: int = 64
     seed: int = 0
 
     def fit(self, examples: Examples) -> BoostedModel:
@@ -112,35 +112,63 @@ class BoostedTrees:
     @staticmethod
     def fit_together(learners: Sequence["BoostedTrees"], examples: Examples) -> list[BoostedModel]:
         """Fit several settings in shared passes. Each gets the model that it would get alone."""
-        growers = {
+        models = {}
+        for n_bins in {learner.n_bins for learner in learners}:
+            alike = [learner for learner in learners if learner.n_bins == n_bins]
+            with BoostingRun(alike, examples) as run:
+                run.grow({slot: learner.n_trees for slot, learner in enumerate(alike)})
+                models |= {learner: run.model(slot) for slot, learner in enumerate(alike)}
+        return [models[learner] for learner in learners]
+
+
+class BoostingRun:
+    """Settings with equal ``n_bins`` in the middle of their training, each known by its slot in ``learners``.
+
+    Use it as a context manager. A caller can look at the models between steps and leave the poor ones behind.
+    """
+
+    def __init__(self, learners: Sequence[BoostedTrees], examples: Examples):
+        (n_bins,) = {learner.n_bins for learner in learners}
+        self._growers = {
             trial: [_Grower(learner, slot, examples, trial) for slot, learner in enumerate(learners)]
             for trial in examples.class_weights("equal")
         }
-        bins = fit_bins(examples, _N_BINS, seed=0)
+        self._bins = bins = fit_bins(examples, n_bins)
 
         def encode(trial: int, features: np.ndarray, labels: np.ndarray, ids: np.ndarray) -> Arrays:
             log_odds = np.zeros((len(learners), len(ids)), np.float32)
             return bins.value[trial].numbers(features), labels.astype(np.uint8), _scrambled(ids), log_odds
 
-        with Blocks(examples, encode, len(learners)) as blocks:
-            for n_passes in count(1):
-                growing = {trial: [grower for grower in own if not grower.is_done] for trial, own in growers.items()}
-                if not any(growing.values()):
-                    break
-                if n_passes % _PASSES_PER_REFRESH == 0:
-                    blocks.update(_add_trees, {trial: _take_unstored(own) for trial, own in growing.items()})
-                requests = {trial: [grower.request() for grower in own] for trial, own in growing.items()}
-                for trial, histograms in blocks.total(_gradient_histograms, requests).items():
-                    for grower, histogram in zip(growing[trial], histograms):
-                        grower.grow(histogram)
-
-        return [
-            BoostedModel(
-                {trial: own[slot].finished(bins.value[trial]) for trial, own in growers.items()},
-                {trial: own[slot].gains for trial, own in growers.items()},
-            )
-            for slot in range(len(learners))
-        ]
+        self._blocks, self._passes = Blocks(examples, encode, len(learners)), count(1)
+
+    def __enter__(self) -> "BoostingRun":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._blocks.__exit__(*failure)
+
+    def grow(self, n_trees: Mapping[int, int]) -> None:
+        """Train the settings in these slots, and no others, until each has that many trees in every trial."""
+        while True:
+            growing = {
+                trial: [grower for grower in own if grower.n_finished < n_trees.get(grower.slot, 0)]
+                for trial, own in self._growers.items()
+            }
+            if not any(growing.values()):
+                return
+            if next(self._passes) % _PASSES_PER_REFRESH == 0:
+                self._blocks.update(_add_trees, {trial: _take_unstored(own) for trial, own in growing.items()})
+            requests = {trial: [grower.request() for grower in own] for trial, own in growing.items()}
+            for trial, histograms in self._blocks.total(_gradient_histograms, requests).items():
+                for grower, histogram in zip(growing[trial], histograms):
+                    grower.grow(histogram)
+
+    def model(self, slot: int) -> BoostedModel:
+        """The trees that a setting has finished so far."""
+        return BoostedModel(
+            {trial: own[slot].finished(self._bins.value[trial]) for trial, own in self._growers.items()},
+            {trial: own[slot].gains.copy() for trial, own in self._growers.items()},
+        )
 
 
 class _Request(NamedTuple):
@@ -154,6 +182,7 @@ class _Request(NamedTuple):
     class_weights: np.ndarray
     row_share: float
     row_salt: np.uint32
+    n_bins: int
 
 
 class _Grower:
@@ -165,17 +194,13 @@ class _Grower:
         negative, positive = self.class_weights * examples.class_counts[trial]
         self.start = math.log(positive / negative)
         shape = settings.n_trees, 2**settings.depth
-        unsplit = np.zeros(shape, np.intp), np.full(shape, _N_BINS, np.uint8)
+        unsplit = np.zeros(shape, np.intp), np.full(shape, MAX_BINS, np.uint8)
         self.trees = Trees(*unsplit, value=np.zeros((settings.n_trees, 2 ** (settings.depth + 1))))
         self.gains = np.zeros(examples.width)
         self.random = np.random.default_rng([settings.seed, trial])
         self.n_finished = self.n_stored = 0
         self._begin_tree()
 
-    @property
-    def is_done(self) -> bool:
-        return self.n_finished == self.settings.n_trees
-
     def request(self) -> _Request:
         return _Request(
             self.slot,
@@ -186,6 +211,7 @@ class _Grower:
             self.class_weights,
             self.settings.row_share,
             self.row_salt,
+            self.settings.n_bins,
         )
 
     def take_unstored(self) -> Trees:
@@ -216,8 +242,8 @@ class _Grower:
 
     def finished(self, bins: Bins) -> Trees:
         """The trees with feature values as thresholds, and with the starting log odds in the first."""
-        feature, last_bin, value = self.trees
-        ends = np.full((len(bins.edges), _N_BINS + 1), np.finfo(float).max)
+        feature, last_bin, value = self.trees.part(0, self.n_finished)
+        ends = np.full((len(bins.edges), MAX_BINS + 1), np.finfo(float).max)
         for row, edges in zip(ends, bins.edges):
             row[: len(edges)] = edges
         return Trees(feature, ends[feature, last_bin], np.vstack([value[:1] + self.start, value[1:]]))
@@ -231,7 +257,7 @@ class _Grower:
     def _finish_tree(self) -> None:
         """Hand the value of every unsplit node down to the leaf in which its rows end up."""
         values = self.trees.value[self.n_finished]
-        for node in np.flatnonzero(self.trees.threshold[self.n_finished] == _N_BINS):
+        for node in np.flatnonzero(self.trees.threshold[self.n_finished] == MAX_BINS):
             values[2 * node] = values[node]
         self.n_finished += 1
         self._begin_tree()
@@ -241,7 +267,8 @@ class _Grower:
         merits = self._merit(below) + self._merit(whole[:, None, None] - below)
         merits[:, self.unused_features] = -np.inf
         merits = merits.reshape(len(whole), -1)
-        return *np.divmod(merits.argmax(axis=1), _N_BINS), merits.max(axis=1) - np.maximum(self._merit(whole), 0)
+        gains = merits.max(axis=1) - np.maximum(self._merit(whole), 0)
+        return *np.divmod(merits.argmax(axis=1), self.settings.n_bins), gains
 
     def _pull(self, sums: np.ndarray) -> np.ndarray:
         """The gradient sum, less what the L1 penalty absorbs."""
@@ -287,11 +314,11 @@ def _gradient_histogram(
     derivatives = np.column_stack([weights * (probability - labels), weights * probability * (1 - probability)])
     derivatives = (np.rint(derivatives * _GRADIENT_SCALE) / _GRADIENT_SCALE).view(complex).ravel()
 
-    sums = np.zeros((bins.shape[1], len(members) * _N_BINS), complex)
-    first_cells = np.repeat(np.arange(len(members)) * _N_BINS, list(map(len, members)))
+    sums = np.zeros((bins.shape[1], len(members) * request.n_bins), complex)
+    first_cells = np.repeat(np.arange(len(members)) * request.n_bins, list(map(len, members)))
     for feature_sums, column in zip(sums, bins.T):
         np.add.at(feature_sums, first_cells + column, derivatives)
-    return sums.reshape(-1, len(members), _N_BINS).swapaxes(0, 1)
+    return sums.reshape(-1, len(members), request.n_bins).swapaxes(0, 1)
 
 
 def _add_trees(

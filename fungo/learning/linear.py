@@ -5,7 +5,6 @@ in under ten passes for all trials together, where quasi-Newton solvers need hun
 collinear as these.
 """
 
-import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,13 +14,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fungo.functions.arrays import dot, per_trial
+from fungo.errors import DataError
+from fungo.functions.arrays import constant, dot, per_trial
 from fungo.functions.numeric import sigmoid
 from fungo.learning.blocks import Arrays, Blocks
 from fungo.operators.examples import FULL, Examples, Weighting
 
-log = logging.getLogger(__name__)
-
 _MAX_PASSES = 60
 _RELATIVE_GAIN = 1e-8
 _MAX_LASSO_STEPS = 5_000
@@ -41,6 +39,12 @@ class LinearModel:
     def score(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("probability", sigmoid(self.decision_value()))
 
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Add the full trial's log odds, taken apart into a ``baseline`` and ``contributions`` by feature."""
+        *coefficients, intercept = self.weights[FULL].tolist()
+        terms = F.zip_with("features", constant(coefficients, "array<double>"), lambda value, weight: value * weight)
+        return rows.withColumns({"baseline": F.lit(intercept), "contributions": terms})
+
     def importances(self) -> np.ndarray:
         return np.abs(self.weights[FULL][:-1])
 
@@ -123,7 +127,7 @@ class _LinearLearner(ABC):
                     for solver, *derivatives in zip(moving[trial], *sums):
                         solver.step(*derivatives)
             else:
-                log.warning("A linear model had not converged after %d passes.", _MAX_PASSES)
+                raise DataError(f"A linear model had not converged after {_MAX_PASSES} passes.")
         return [
             LinearModel({trial: own[slot].accepted for trial, own in solvers.items()}) for slot in range(len(learners))
         ]

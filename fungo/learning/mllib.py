@@ -1,6 +1,5 @@
-"""Trees, forests and a neural network, fitted by MLlib with the trials side by side."""
+"""Trees and forests, fitted by MLlib with the trials side by side."""
 
-import math
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -12,9 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fungo.functions.draws import uniform
 from fungo.operators.examples import FULL, Examples, Weighting
-from fungo.operators.metrics import PROBABILITY_FLOOR
 from fungo.session import run_concurrently
 
 # Each running fit caches its own copy of the rows, so their number is limited across all callers.
@@ -32,10 +29,9 @@ class MLlibModel:
         scored = reduce(DataFrame.union, trials).withColumn("probability", vector_to_array("_chances")[1])
         return scored.drop("_vector", "_chances")
 
-    def importances(self, trial: int = FULL) -> np.ndarray | None:
-        """Each feature's share of the gain from splits; None for the network."""
-        shares = getattr(self.models[trial], "featureImportances", None)
-        return None if shares is None else shares.toArray()
+    def importances(self, trial: int = FULL) -> np.ndarray:
+        """Each feature's share of the gain from splits."""
+        return self.models[trial].featureImportances.toArray()
 
     def save(self, folder: str) -> dict:
         self.models[FULL].save(folder)
@@ -72,46 +68,6 @@ class Forest:
         return _fit_trees(self, examples, classification.RandomForestClassifier, **settings)
 
 
-@dataclass(frozen=True)
-class NeuralNetwork:
-    """A perceptron with sigmoid hidden layers, trained a few iterations at a time.
-
-    A share of the training rows is held back. Training ends when their log loss has not improved for
-    ``patience`` checks in a row, and the best weights are kept.
-    """
-
-    hidden_layers: tuple[int, ...] = (64, 32)
-    max_iterations: int = 200
-    check_every: int = 10
-    patience: int = 2
-    held_back_share: float = 0.1
-    seed: int = 0
-
-    def fit(self, examples: Examples) -> MLlibModel:
-        return _fit_trials(examples, "equal", lambda rows: self._fit_until_stale(rows, examples.width))
-
-    def _fit_until_stale(self, rows: DataFrame, width: int) -> Model:
-        estimator = classification.MultilayerPerceptronClassifier(
-            layers=[width, *self.hidden_layers, 2], maxIter=self.check_every, seed=self.seed
-        )
-        is_held_back = uniform(self.seed, "early stopping", "id") < self.held_back_share
-        given = F.get(vector_to_array("_chances"), F.col("label").cast("int"))
-        log_loss = F.avg(-F.log(F.greatest(given, F.lit(PROBABILITY_FLOOR))))
-        best, lowest, stale = None, math.inf, 0
-        rows.persist()
-        try:
-            for _ in range(max(1, self.max_iterations // self.check_every)):
-                model = _wired(estimator).fit(rows.where(~is_held_back))
-                loss = model.transform(rows.where(is_held_back)).agg(log_loss).first()[0] or 0.0
-                best, lowest, stale = (model, loss, 0) if loss < lowest else (best, lowest, stale + 1)
-                if stale == self.patience:
-                    break
-                estimator.setInitialWeights(model.weights)
-        finally:
-            rows.unpersist()
-        return best
-
-
 def _wired(estimator: Estimator) -> Estimator:
     """Read ``_vector``, and add nothing but the class probabilities ``_chances``."""
     estimator.setFeaturesCol("_vector").setProbabilityCol("_chances")

@@ -17,6 +17,7 @@ from fungo.learning.bayes import NaiveBayesModel
 from fungo.learning.boosting import BoostedModel
 from fungo.learning.linear import LinearModel
 from fungo.learning.mllib import MLlibModel
+from fungo.learning.network import NetworkModel
 from fungo.sources import filesystem
 from fungo.sources.workspace import shared_folder
 
@@ -24,8 +25,9 @@ Loaded = TypeVar("Loaded")
 
 _MANIFEST = "model.json"
 # Raise this when saved models change their layout, so that default folders of the old layout are passed over.
-_LAYOUT = 1
-_CLASSIFIERS = {kind.__name__: kind for kind in (LinearModel, NaiveBayesModel, StumpEnsemble, BoostedModel, MLlibModel)}
+_LAYOUT = 2
+_KINDS = LinearModel, NaiveBayesModel, StumpEnsemble, BoostedModel, NetworkModel, MLlibModel
+_CLASSIFIERS = {kind.__name__: kind for kind in _KINDS}
 
 
 def default_folder(spark: SparkSession, name: str, inputs: list[str]) -> str:
@@ -34,23 +36,39 @@ def default_folder(spark: SparkSession, name: str, inputs: list[str]) -> str:
 
 
 def save(spark: SparkSession, folder: str, classifier: Classifier, write_rest: Callable[[str], dict]) -> None:
-    """Add a version. ``write_rest`` may write into the version's folder, and returns more for the manifest."""
+    """Add a version of a model. ``write_rest`` is as for ``add_version``."""
+
+    def write(version: str) -> dict:
+        document = {"kind": type(classifier).__name__, **classifier.save(f"{version}/classifier")}
+        return {**write_rest(version), "classifier": document}
+
+    add_version(spark, folder, write)
+
+
+def load(spark: SparkSession, folder: str, assemble: Callable[[str, dict, Classifier], Loaded]) -> Loaded:
+    """``assemble(version folder, manifest, classifier)`` for the newest complete version of a model."""
+
+    def with_classifier(version: str, manifest: dict) -> Loaded:
+        document = manifest["classifier"]
+        return assemble(version, manifest, _CLASSIFIERS[document["kind"]].load(spark, f"{version}/classifier", document))
+
+    return read_version(spark, folder, with_classifier)
+
+
+def add_version(spark: SparkSession, folder: str, write: Callable[[str], dict]) -> None:
+    """Save anything fitted. ``write`` may write into the new version's folder, and returns the manifest."""
     versions = _versions(spark, folder)
     version = f"{folder}/v{int(versions[-1][1:]) + 1 if versions else 1:06d}"
-    document = {"kind": type(classifier).__name__, **classifier.save(f"{version}/classifier")}
-    filesystem.write_json(spark, f"{version}/{_MANIFEST}", {**write_rest(version), "classifier": document})
+    filesystem.write_json(spark, f"{version}/{_MANIFEST}", write(version))
 
 
-def load(spark: SparkSession, folder: str, assemble: Callable[[str, dict, Classifier], Loaded]) -> Loaded:
-    """``assemble(version folder, manifest, classifier)`` for the newest complete version."""
+def read_version(spark: SparkSession, folder: str, assemble: Callable[[str, dict], Loaded]) -> Loaded:
+    """``assemble(version folder, manifest)`` for the newest complete version."""
     version = latest_version(spark, folder)
     if version is None:
         raise ModelError(f"No saved model in {folder}.")
     try:
-        manifest = filesystem.read_json(spark, f"{version}/{_MANIFEST}")
-        document = manifest["classifier"]
-        classifier = _CLASSIFIERS[document["kind"]].load(spark, f"{version}/classifier", document)
-        return assemble(version, manifest, classifier)
+        return assemble(version, filesystem.read_json(spark, f"{version}/{_MANIFEST}"))
     except Exception as cause:
         raise ModelError(f"The model in {version} is unreadable or of another kind: {cause!r}") from cause
 

@@ -136,6 +136,6 @@ def fit_and_predict(learners: Mapping[str, Learner], trials: Trials) -> tuple[di
 
 
 def cross_validate(learners: Mapping[str, Learner], trials: Trials) -> DataFrame:
-    """Per ``model_name``, the metrics averaged and the counts summed over the folds."""
-    _, predictions = fit_and_predict(learners, trials)
+    """Per ``model_name``, the metrics averaged and the counts summed over the folds. Any failure is raised."""
+    predictions = predict(fit_all(learners, trials.training), trials.held_out)
     return metrics.fold_averages(metrics.all_metrics(predictions, ["model_name", "trial"]), ["model_name"])

@@ -58,10 +58,10 @@ class Examples:
 
     @property
     def shards(self) -> int:
-        """Partitions per trial for iterative work: enough for all cores if the rows repay it, and none too big."""
+        """Partitions per trial for iterative work. They follow the data alone, so a seed means the same anywhere."""
         largest = max(self.sizes.values(), default=0)
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism / max(len(self.class_counts), 1)
-        return math.ceil(max(1, min(cores, largest / _MIN_SHARD_ROWS), largest * self.width * 8 / _MAX_SHARD_BYTES))
+        worthwhile = math.sqrt(largest / _MIN_SHARD_ROWS / max(len(self.class_counts), 1))
+        return math.ceil(max(1, worthwhile, largest * self.width * 8 / _MAX_SHARD_BYTES))
 
     def stored(self) -> "Examples":
         """The same examples, computed once and laid out so that a trial can be read alone."""

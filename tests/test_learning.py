@@ -1,17 +1,20 @@
 from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pytest
 
 from fungo.errors import DataError, ModelError
-from fungo.learning import blocks, boosting, store
+from fungo.learning import blocks, boosting, linear, store
 from fungo.learning.adaboost import AdaBoost
 from fungo.learning.bayes import NaiveBayes
+from fungo.learning.binning import Bins, Sketch
 from fungo.learning.boosting import BoostedTrees
 from fungo.learning.linear import Logistic, Ridge
-from fungo.learning.mllib import Forest, NeuralNetwork, Tree
+from fungo.learning.mllib import Forest, Tree
+from fungo.learning.network import NeuralNetwork
 from fungo.learning.tuning import search, with_random_variants
-from fungo.learning.validation import Trials, fit_all, fit_and_predict
+from fungo.learning.validation import Trials, cross_validate, fit_all, fit_and_predict
 from tests.support import balanced_weights, examples, local, logistic_by_descent, pairwise_auc, planted_signal
 
 EVERY_KIND = {
@@ -22,7 +25,7 @@ EVERY_KIND = {
     "boosted": BoostedTrees(n_trees=4, depth=2, learning_rate=0.5),
     "tree": Tree(depth=3),
     "forest": Forest(n_trees=8, depth=3),
-    "network": NeuralNetwork(hidden_layers=(6,), max_iterations=30),
+    "network": NeuralNetwork(hidden_layers=(6,), max_passes=30, learning_rate=0.05),
 }
 
 
@@ -153,6 +156,37 @@ def test_adaboost_stops_at_a_perfect_stump_and_before_a_useless_one(spark):
     assert set(probabilities(model, training.rows)[4:]) == {0.5}
 
 
+def test_adaboost_finds_a_perfect_split_that_lies_inside_a_bin(spark, many_blocks):
+    values = np.random.default_rng(0).uniform(0, 30, (3000, 2)).round(2)
+    (stump,) = AdaBoost(n_bins=4).fit(examples(spark, (values, values[:, 1] > 13.37))).stumps[0]
+    assert (stump.feature, stump.weighted_error, stump.vote) == (1, 0, 1) and 13.36 < stump.threshold < 13.4
+
+
+def test_bins_follow_all_rows_however_they_are_divided():
+    values = np.random.default_rng(0).normal(size=200_000) ** 3
+    (whole,) = Bins.of([Sketch.of(values)], 64).edges
+    (pieced,) = Bins.of([reduce(Sketch.merged, map(Sketch.of, np.array_split(np.sort(values), 37)))], 64).edges
+    np.testing.assert_array_equal(whole, pieced)
+    np.testing.assert_allclose([(values <= edge).mean() for edge in whole], np.arange(1, 64) / 64, atol=0.003)
+
+
+def test_the_network_keeps_to_its_passes_and_learns_a_crossed_rule(spark, monkeypatch):
+    passes, total = [], blocks.Blocks.total
+    monkeypatch.setattr(blocks.Blocks, "total", lambda *arguments: passes.append(1) or total(*arguments))
+    values = planted_signal(600, 2)[0]
+    labels = values.prod(axis=1) > 0
+    training = examples(spark, (values, labels))
+    model = NeuralNetwork(max_passes=20, held_back_share=0.0).fit(training)
+    assert len(passes) == 20 and pairwise_auc(labels, probabilities(model, training.rows)) > 0.95
+
+
+def test_a_solver_that_does_not_converge_and_a_failing_learner_of_a_ranking_raise(spark, monkeypatch):
+    training = examples(spark, planted_signal(100))
+    monkeypatch.setattr(linear, "_MAX_PASSES", 2)
+    with pytest.raises(DataError, match="not converged"):
+        cross_validate({"bayes": NaiveBayes(), "logistic": Logistic()}, Trials(training, training.rows))
+
+
 def test_no_split_separates_values_that_differ_only_by_rounding(spark):
     differences = np.array([[0.3 - 0.2], [0.3 - 0.2], [0.2 - 0.1], [0.2 - 0.1]])
     assert AdaBoost().fit(examples(spark, (differences, [0, 0, 1, 1]))).stumps == {0: []}
@@ -259,6 +293,14 @@ def test_search_picks_the_best_mean_score_and_the_earlier_on_a_tie(spark):
     assert [row.is_best for row in result.report(spark).collect()] == [False, True, False]
 
 
+def test_hopeless_boosted_candidates_stop_early_but_never_the_untuned_one(spark):
+    trials = Trials.of_folds(examples(spark, planted_signal(400, shift=2)), seed=1, n_folds=2)
+    hopeless = [BoostedTrees(n_trees=10, depth=1, learning_rate=1e-4 * n) for n in range(1, 6)]
+    result = search([*hopeless, BoostedTrees(n_trees=10, depth=1, learning_rate=1.0)], trials, "f1")
+    assert [outcome.stopped_after for outcome in result.outcomes] == [None, 2, 2, 2, 2, None] and result.winner == 5
+    np.testing.assert_array_equal(result.classifier.trees[1].value, result.best.fit(trials.training).trees[1].value)
+
+
 def test_random_variants_differ_and_follow_the_untuned_setting():
     candidates = with_random_variants(Tree(depth=9), {"depth": (1, 2, 3), "min_leaf_rows": (1, 5)}, 6, seed=0)
     assert candidates[0] == Tree(depth=9) and len(set(candidates)) == 7
