@@ -8,6 +8,8 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fungo.functions.cells import quoted
+
 
 def constant(values: list, ddl: str) -> Column:
     """A nested literal, sent to the JVM in one piece. Catalyst parses it once, while optimizing."""
@@ -23,12 +25,12 @@ def per_trial(values: Mapping[int, ArrayLike], ddl: str = "array<double>") -> Co
 
 def pack(names: Iterable[str]) -> Column:
     """Numeric or boolean columns as one array of doubles."""
-    return F.expr(f"array({', '.join(f'double({name})' for name in names)})")
+    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in names)})")
 
 
 def unpack(names: Iterable[str], array: str = "features") -> list[Column]:
     """The elements of an array as named columns."""
-    return [F.expr(f"{array}[{position}] AS {name}") for position, name in enumerate(names)]
+    return [F.expr(f"{array}[{position}] AS {quoted(name)}") for position, name in enumerate(names)]
 
 
 def array_sum(values: Column) -> Column:

@@ -5,7 +5,8 @@ from pyspark.sql import types as T
 # Data-frame tools write a whole-number column that has gaps as 3.0.
 _WHOLE_NUMBER = r"^ *([+-]?[0-9]+)(\.0*)? *$"
 _DECIMAL_CHARACTERS = r"^[-+0-9.eE ]++$"
-_BOOLEAN_TEXTS = ("True", "False", "true", "false", "1", "0")
+STRICT_FLAGS = ("True", "False")
+LENIENT_FLAGS = (*STRICT_FLAGS, "true", "false", "1", "0")
 
 
 def quoted(name: str) -> str:
@@ -13,7 +14,7 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def parse_cell(cell: str, kind: T.DataType) -> str:
+def parse_cell(cell: str, kind: T.DataType, flags: tuple[str, ...] = LENIENT_FLAGS) -> str:
     """SQL for the text ``cell`` as ``kind``: null if unreadable, which includes NaN and infinity."""
     if isinstance(kind, T.LongType):
         return f"coalesce(try_cast({cell} AS BIGINT), try_cast(regexp_extract({cell}, r'{_WHOLE_NUMBER}') AS BIGINT))"
@@ -22,5 +23,5 @@ def parse_cell(cell: str, kind: T.DataType) -> str:
         number = f"try_cast({cell} AS DOUBLE)"
         return f"if({cell} RLIKE r'{_DECIMAL_CHARACTERS}' AND abs({number}) < double('inf'), {number}, NULL)"
     if isinstance(kind, T.BooleanType):
-        return f"if({cell} IN {_BOOLEAN_TEXTS}, try_cast({cell} AS BOOLEAN), NULL)"
+        return f"if({cell} IN {flags}, try_cast({cell} AS BOOLEAN), NULL)"
     return f"try_cast({cell} AS {kind.simpleString()})"

@@ -67,7 +67,9 @@ def column_profile(rows: DataFrame) -> DataFrame:
 def approximate_distinct(rows: DataFrame, group: Column, names: Sequence[str]) -> DataFrame:
     """Per group and column, the number of values and a HyperLogLog estimate of how many differ."""
     sketch = f"hll_sketch_agg(if({{0}} IS NULL, NULL, xxhash64({{0}})), {_DISTINCT_SKETCH_BITS})"
-    return _per_column(rows, group, names, f"hll_sketch_estimate({sketch}) AS approx_distinct")
+    # A sketch that was never merged estimates from the order of its updates. After a union only its registers count.
+    estimate = F.hll_sketch_estimate(F.hll_union("approx_distinct", "approx_distinct"))
+    return _per_column(rows, group, names, f"{sketch} AS approx_distinct").withColumn("approx_distinct", estimate)
 
 
 def approximate_quartiles(rows: DataFrame, group: Column, names: Sequence[str]) -> DataFrame:

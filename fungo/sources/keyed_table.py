@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 
 from fungo.sources import filesystem
 from fungo.sources.tables import small_frame
+from fungo.sources.workspace import stored_bytes
 
-_VERSION_FOLDER = re.compile(r"(?P<version>\d{12})-(?P<kind>changes|snapshot)-[0-9a-f]{32}")
+_VERSION_FOLDER = re.compile(r"(?P<version>\d{12})-(?P<kind>changes|merged|snapshot)-[0-9a-f]{32}")
 
 
 @dataclass(frozen=True)
@@ -20,15 +21,16 @@ class KeyedTable:
 
     Each upsert writes only its changed rows, to a folder of its own, and readers take each key's newest row.
     A folder counts once Spark has committed it, so a stopped write changes nothing, and a version that is
-    already there is not applied again. Every ``snapshot_every`` upserts the whole table is written instead,
-    which bounds the cost of reading; folders before the newest snapshot are never read again.
+    already there is not applied again. Every ``compact_every`` upserts the changes are merged into one
+    folder. The whole table is written again only once they are half its size, so the cost of writing follows the
+    size of the changes. Folders that a later one has absorbed are never read again.
     """
 
     spark: SparkSession
     folder: str
     keys: list[str]
     schema: T.StructType
-    snapshot_every: int = 32
+    compact_every: int = 32
 
     @property
     def version(self) -> int:
@@ -40,8 +42,9 @@ class KeyedTable:
         live = self._live_folders()
         if not live:
             return small_frame(self.spark, [], self.schema.toDDL())
-        history = self._history(live)
-        return (history if len(live) == 1 else self._newest(history)).drop("_version", "_deleted")
+        *changes, snapshot = live
+        rows = self._history([snapshot])
+        return (self._patched(rows, self._history(changes)) if changes else rows).drop("_version", "_deleted")
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as ``version``. A true value in an extra ``_deleted`` column drops that key."""
@@ -52,18 +55,24 @@ class KeyedTable:
         rows = rows.selectExpr(*self.schema.fieldNames(), f"{version}L AS _version", deleted)
         if not live:
             kind, rows = "snapshot", rows.where("NOT _deleted")
-        elif len(live) >= self.snapshot_every:
-            kind, rows = "snapshot", self._newest(rows.unionByName(self._history(live)))
+        elif len(live) >= max(self.compact_every, 2):
+            changes, snapshot = self._history(live[:-1]), self._history(live[-1:])
+            if 2 * stored_bytes(changes) >= stored_bytes(snapshot):
+                kind, rows = "snapshot", self._patched(snapshot, rows.unionByName(changes))
+            else:
+                kind, rows = "merged", self._newest(rows.unionByName(changes))
         else:
             kind = "changes"
         rows.write.parquet(f"{self.folder}/{version:012d}-{kind}-{uuid.uuid4().hex}")
 
     def _live_folders(self) -> list[re.Match]:
-        """Committed folders, from the newest back to the last snapshot."""
+        """The committed folders that no later one has absorbed, from the newest back to the last snapshot."""
         live = []
         for name in reversed(filesystem.list_names(self.spark, self.folder)):
             match = _VERSION_FOLDER.fullmatch(name)
-            if match and filesystem.is_committed(self.spark, f"{self.folder}/{name}"):
+            if not match or live and live[-1]["kind"] == "merged" and match["kind"] != "snapshot":
+                continue
+            if filesystem.is_committed(self.spark, f"{self.folder}/{name}"):
                 live.append(match)
                 if match["kind"] == "snapshot":
                     break
@@ -73,6 +82,12 @@ class KeyedTable:
         reader = self.spark.read.schema(f"{self.schema.toDDL()}, _version BIGINT, _deleted BOOLEAN")
         return reader.parquet(*(f"{self.folder}/{match.string}" for match in folders))
 
-    def _newest(self, history: DataFrame) -> DataFrame:
+    def _newest(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        return history.withColumn("_age", age).where("_age = 1 AND NOT _deleted").drop("_age")
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _patched(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        """Only the changes are sorted. While they are few, Spark broadcasts them and the snapshot is not shuffled."""
+        changed = changes.selectExpr(*(f"{key} AS _changed_{key}" for key in self.keys))
+        untouched = snapshot.join(changed, [F.expr(f"{key} <=> _changed_{key}") for key in self.keys], "anti")
+        return untouched.unionByName(self._newest(changes).where("NOT _deleted"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fungo.functions.arrays import constant
-from fungo.functions.cells import parse_cell
+from fungo.functions.cells import STRICT_FLAGS, parse_cell
 from fungo.operators.lookup import join_lookup
 from fungo.operators.ordering import rank_rows, spread
 from fungo.sources import filesystem
@@ -40,15 +40,15 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     lines = lines.where(F.col("file_name").endswith(CSV_SUFFIX))
     names = constant(schema.fieldNames(), "array<string>")
     positions = F.transform(names, lambda name: F.array_position("cells", name).cast("int") - 1)
-    layouts = _with_cells(lines.where("line_no = 1")).select("file_name", positions.alias("positions"))
+    layouts = with_cells(lines.where("line_no = 1")).select("file_name", positions.alias("positions"))
 
     texts = (f"get(cells, positions[{place}]) AS {name}" for place, name in enumerate(schema.fieldNames()))
-    values = (f"{parse_cell(field.name, field.dataType)} AS {field.name}" for field in schema)
+    values = (f"{parse_cell(field.name, field.dataType, STRICT_FLAGS)} AS {field.name}" for field in schema)
     all_present = " AND ".join(
         f"({field.name} <> '') IS TRUE" if field.dataType == TEXT else f"{field.name} IS NOT NULL" for field in schema
     )
     return (
-        _with_cells(join_lookup(spread(lines), layouts, ["file_name"]))
+        with_cells(join_lookup(spread(lines), layouts, ["file_name"]))
         .selectExpr("file_name", "line_no", "line_no > 1 AND line_text <> '' AS is_data", *texts)
         .selectExpr("file_name", "line_no", "is_data", *values)
         .withColumn("is_complete", F.expr(f"is_data AND {all_present}"))
@@ -62,7 +62,7 @@ def completeness_by_file(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _with_cells(lines: DataFrame) -> DataFrame:
+def with_cells(lines: DataFrame) -> DataFrame:
     """Add the line's unquoted cells. Most lines have no quotes and are simply split."""
 
     def unquoted(cell: Column) -> Column:
@@ -70,6 +70,6 @@ def _with_cells(lines: DataFrame) -> DataFrame:
         return F.when(cell.startswith('"'), bare).otherwise(cell)
 
     line = F.col("line_text")
-    cells = F.regexp_extract_all(line, F.lit(f"((?:{_QUOTED})?[^,]*),?"))
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",((?:{_QUOTED})?[^,]*)"))
     unquoted_cells = F.when(line.contains('"'), F.transform(cells, unquoted)).otherwise(F.split(line, ","))
     return lines.withColumn("cells", unquoted_cells)

@@ -1,8 +1,12 @@
 """Parquet and headed CSV, read against a declared schema and written so that they read back unchanged."""
 
+import logging
+import re
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +20,8 @@ from fungo.session import run_concurrently
 from fungo.sources import filesystem
 from fungo.sources.schemas import HEADER_ALIASES, TABLES, TEXT
 
+log = logging.getLogger(__name__)
+
 # White space is data, and a quoted empty cell is empty text where a bare one is null.
 _CSV_READ = {"header": True, "escape": '"', "nullValue": "\0", "enforceSchema": False}
 _CSV_WRITE = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -38,27 +44,60 @@ def read_input(spark: SparkSession, path: str, schema: T.StructType, optional: C
     Columns are found by name or alias in any order, and others are left out. A cell that is unreadable as
     its type becomes null. An absent column is an error, unless it is ``optional``; then it stays absent.
     """
+    found = read_file(spark, path)
+    return found.selectExpr(*declared_columns(found, path, schema, optional).values())
+
+
+def read_file(spark: SparkSession, path: str) -> DataFrame:
+    """All columns of a Parquet or headed CSV file or folder; those of CSV as text."""
     filesystem.require(spark, path)
-    found = spark.read.parquet(path) if _is_parquet(spark, path) else _read_csv(spark, path)
+    return spark.read.parquet(path) if _is_parquet(spark, path) else _read_csv(spark, path)
+
+
+def declared_columns(found: DataFrame, path: str, schema: T.StructType, optional: Collection[str]) -> dict[str, str]:
+    """For each column of a file that stands for a declared one, the SQL that types and names it."""
     kinds = {field.name: field.dataType for field in found.schema}
-    columns, absent = [], []
+    columns, absent = {}, []
     for field in schema:
         source = field.name if field.name in kinds else HEADER_ALIASES.get(field.name)
         if source not in kinds:
             absent.append(field.name)
         elif kinds[source] == TEXT:
-            columns.append(f"{parse_cell(quoted(source), field.dataType)} AS {field.name}")
+            columns[source] = f"{parse_cell(quoted(source), field.dataType)} AS {field.name}"
         else:
-            columns.append(f"try_cast({quoted(source)} AS {field.dataType.simpleString()}) AS {field.name}")
+            columns[source] = f"try_cast({quoted(source)} AS {field.dataType.simpleString()}) AS {field.name}"
     if required := [name for name in absent if name not in optional]:
         raise DataError(f"{path} lacks the columns {', '.join(required)}.")
-    return found.selectExpr(*columns)
+    return columns
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    # Allowing line breaks in cells makes files unsplittable, which only a job's own many part files can afford.
-    is_job_output = _OUTPUT_MARK in filesystem.list_names(spark, path)
-    return spark.read.options(**_CSV_READ, multiLine=is_job_output).csv(path)
+    """Spark maps cells by position and splits files at any line break, so unknown files are surveyed first.
+
+    Files are read in groups of equal header. Only those with a line that ends inside quotes are read unsplit.
+    """
+    if _OUTPUT_MARK in filesystem.list_names(spark, path):
+        return spark.read.options(**_CSV_READ, multiLine=True).csv(path)
+    lines = spark.read.text(path).select("value", file_position().alias("position"))
+    open_lines = F.expr("""count_if((length(value) - length(replace(value, '"'))) % 2 = 1)""")
+    survey = lines.groupBy("position.path").agg(F.min_by("value", "position"), open_lines)
+    groups = defaultdict(list)
+    for file, header, n_open in sorted(survey.collect()):
+        groups[header, n_open > 0].append(file)
+        if n_open:
+            log.warning("%d lines of %s have an unmatched quote; taking them for cells that span lines.", n_open, file)
+    if len(groups) <= 1:
+        return spark.read.options(**_CSV_READ, multiLine=any(spans for _, spans in groups)).csv(path)
+    parts = (
+        spark.read.options(**_CSV_READ, multiLine=spans).csv([_literal_path(file) for file in files])
+        for (_, spans), files in groups.items()
+    )
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _literal_path(uri: str) -> str:
+    """A listed file as a path to read, in which no character is taken for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
 
 def _is_parquet(spark: SparkSession, path: str) -> bool:

@@ -1,7 +1,9 @@
+from csv import QUOTE_STRINGS
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pandas as pd
 import pytest
 from pyspark.sql import types as T
 
@@ -9,7 +11,8 @@ from fungo.errors import DataError, SetupError
 from fungo.session import run_concurrently
 from fungo.sources import schemas, workspace
 from fungo.sources.keyed_table import KeyedTable
-from fungo.sources.tables import read_input, small_frame, write_csv
+from fungo.sources.landed_files import parse_lines
+from fungo.sources.tables import load, read_input, small_frame, write_csv
 from tests.support import assert_same_rows
 
 
@@ -43,8 +46,43 @@ def test_columns_are_found_by_name_or_alias(spark, tmp_path):
         read_input(spark, str(tmp_path / "absent.csv"), schemas.WIN_STATS)
 
 
+def test_cells_that_span_lines_are_reported_and_read_whole(spark, medium_tables, tmp_path, caplog):
+    games = load(spark, medium_tables, "game_info").where("notes IS NOT NULL").select("gid", "notes", "attendance")
+    assert games.where("contains(notes, '\\n')").count() > 0
+    pd.DataFrame(games.toArrow().to_pylist()).to_csv(tmp_path / "games.csv", index=False, quoting=QUOTE_STRINGS)
+    assert_same_rows(read_input(spark, str(tmp_path / "games.csv"), games.schema), games)
+    assert "unmatched quote" in caplog.text
+
+
+def test_the_files_of_a_folder_may_differ_in_their_headers(spark, tmp_path):
+    (tmp_path / "first [1] 100%.csv").write_text("a,b\n1,x\n")
+    (tmp_path / "second.csv").write_text('b,extra,a\n"two\nlines",0,2\n')
+    (tmp_path / "third.csv").write_text("a\n3\n")
+    rows = read_input(spark, str(tmp_path), T.StructType.fromDDL("a BIGINT, b STRING"))
+    assert sorted(rows.collect()) == [(1, "x"), (2, "two\nlines"), (3, None)]
+
+
+def test_landed_files_take_only_true_and_false_for_flags(spark):
+    texts = ["on_1b", "True", "False", "true", "1", "0"]
+    lines = [("a.csv", number, text) for number, text in enumerate(texts, 1)]
+    lines = small_frame(spark, lines, "file_name STRING, line_no BIGINT, line_text STRING")
+    complete = parse_lines(lines, T.StructType.fromDDL("on_1b BOOLEAN")).where("is_complete")
+    assert sorted(row.line_no for row in complete.collect()) == [2, 3]
+
+
+def test_small_changes_are_compacted_without_rewriting_the_table(spark, tmp_path):
+    rows = spark.range(100_000).selectExpr("id AS key", "xxhash64(id) AS n")
+    table = KeyedTable(spark, str(tmp_path), ["key"], rows.schema, compact_every=3)
+    table.upsert(rows, 0)
+    for version in range(1, 7):
+        table.upsert(spark.sql(f"SELECT {version}L AS key, 0L AS n, {version == 1} AS _deleted"), version)
+    kinds = [path.name.split("-")[1] for path in sorted(tmp_path.iterdir())]
+    assert kinds == ["snapshot", "changes", "changes", "merged", "changes", "merged", "changes"]
+    assert table.read().selectExpr("count(*)", "count_if(n = 0)").first() == (99_999, 5)
+
+
 def test_keyed_table_upserts_deletes_and_ignores_replays_and_unfinished_writes(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], T.StructType.fromDDL("key STRING, n INT"), snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], T.StructType.fromDDL("key STRING, n INT"), compact_every=2)
 
     def upsert(version, *rows):
         table.upsert(small_frame(spark, rows, "key STRING, n INT, _deleted BOOLEAN"), version)
@@ -72,6 +110,17 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_a_function_can_keep_only_its_result(spark):
+    @workspace.keeps_only_result
+    def doubled(rows):
+        steps.append(workspace.materialize(rows))
+        return steps[0].selectExpr("2 * id AS id")
+
+    steps = []
+    assert sorted(doubled(spark.range(3)).collect()) == [(0,), (2,), (4,)]
+    assert not Path(urlparse(steps[0].inputFiles()[0]).path).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
         return SimpleNamespace(

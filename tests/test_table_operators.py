@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fungo.operators import lookup, ordering, splits
 from fungo.operators.asof import top_k_as_of
 from fungo.operators.encoding import Indicators
+from fungo.operators.profiling import approximate_distinct
 from fungo.operators.quantiles import column_medians, feature_quantiles
 from fungo.sources.tables import small_frame
 from tests.support import assert_same_rows, examples, local
@@ -118,3 +119,10 @@ def test_indicators_have_one_width_and_ignore_unseen_categories(spark):
     assert sorted(indicators.names().collect()) == list(enumerate(names))
     vectors = indicators.with_vector(small_frame(spark, [("é", "FF"), ("new", "CU"), (None, "new")], layout)).collect()
     assert [row.indicators.toArray().tolist() for row in vectors] == [[0, 0, 1, 0, 1], [0, 0, 0, 1, 0], [0] * 5]
+
+
+def test_repeating_or_dividing_rows_leaves_the_distinct_estimate_unchanged(spark):
+    once = spark.range(0, 3000, numPartitions=1)
+    layouts = [once, once.union(once), spark.range(0, 3000, numPartitions=7)]
+    estimates = {approximate_distinct(rows, F.lit("all"), ["id"]).first().approx_distinct for rows in layouts}
+    assert len(estimates) == 1 and estimates.pop() == pytest.approx(3000, rel=0.03)
