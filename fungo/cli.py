@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from fungo.errors import FungoError
-from fungo.plans.batted_balls import build, files, monthly
+from fungo.plans.batted_balls import build, file_profile, files, monthly
 from fungo.plans.box_scores import jobs as box_scores
 from fungo.plans.box_scores import refresh
 from fungo.plans.home_runs import jobs as home_runs
@@ -31,13 +31,19 @@ COMMANDS: dict[str, Callable[..., DataFrame | StreamedTable]] = {
     "build-features": box_scores.build_features,
     "refresh-features": refresh.refresh_features,
     "train-win": training.train_win_model,
+    "train-standard-win": training.train_standard_model,
+    "report-win-training": training.report_win_training,
     "evaluate-win": scoring.evaluate_win_model,
     "score-win": scoring.score_win_file,
+    "explain-win": scoring.explain_win_file,
     "score-win-requests": scoring.score_win_requests,
     "win-workflow": workflows.run_win_workflow,
     "load-months": monthly.load_months,
     "build-balls": build.build_batted_balls,
     "merge-ball-files": files.merge_ball_files,
+    "profile-csv": file_profile.profile_csv_files,
+    "build-training-set": home_runs.build_training_set,
+    "search-home-run": home_runs.search_home_run_settings,
     "train-home-run": home_runs.train_home_run_model,
     "evaluate-home-run": home_runs.evaluate_home_run_model,
     "score-home-run": home_runs.score_home_run_file,
@@ -59,6 +65,9 @@ OPTIONS = {
     "first_rows": {"type": int, "help": "score only this many rows from the start of the file"},
     "n_folds": {"type": int, "help": "number of cross-validation folds"},
     "n_candidates": {"type": int, "help": "number of random settings to try"},
+    "one_hot": {"action": "store_true", "help": "write named indicators in place of the home-run rates"},
+    "label": {"help": "column to correlate the others with, and to split histograms by"},
+    "histograms": {"nargs": "+", "metavar": "COLUMN", "help": "numeric columns to draw up histograms of"},
     "files_per_batch": {"type": int, "help": "most files to take in one batch"},
 }
 

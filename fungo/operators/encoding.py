@@ -11,9 +11,11 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fungo.operators.lookup import BROADCAST_BYTES, join_lookup, row_bytes
-from fungo.operators.ordering import rank_rows, running_totals
+from fungo.functions.arrays import constant
+from fungo.operators.lookup import BROADCAST_BYTES, HOT_KEY_SHARE, join_lookup, row_bytes
+from fungo.operators.ordering import running_totals
 from fungo.sources import filesystem
+from fungo.sources.tables import write_parquet
 from fungo.sources.workspace import materialize
 
 _CODE_TABLE = "column_name STRING, category STRING, code DOUBLE"
@@ -56,6 +58,7 @@ def category_statistics(
             "n_positive",
             "n_other",
             "int(known_so_far - 1) AS rank",
+            "try_divide(n_train, n_train_total) AS share",
             "prior",
             "if(n_train = 0, prior, trust * n_positive / n_train + (1 - trust) * prior) AS target_rate",
         )
@@ -64,21 +67,25 @@ def category_statistics(
 
 @dataclass(frozen=True)
 class CategoryCodes:
-    """A stored code table and, per column, its ``size``, its ``bytes`` and the code of an ``unseen`` category."""
+    """A stored code table and, per column, its ``size``, its ``bytes`` and the code of an ``unseen`` category.
+
+    A column's ``frequent`` training categories are kept as well, since a stream cannot be searched for its hot keys.
+    """
 
     table: DataFrame
     columns: dict[str, dict]
 
     @classmethod
     def fit(cls, statistics: DataFrame, columns: Sequence[str], code: Column, unseen: Column) -> "CategoryCodes":
-        """Store ``code`` and ``unseen``, which are expressions over one row per ``column_name`` and ``category``."""
+        """Store ``code`` and ``unseen``, which are expressions over ``column_name``, ``category`` and ``share``."""
         coded = statistics.withColumns({"code": code.cast("double"), "unseen": unseen.cast("double")})
-        table = materialize(coded.select("column_name", "category", "code", "unseen"))
-        facts = {name: {"size": 0, "bytes": 0, "unseen": None} for name in columns}
-        summary = table.groupBy("column_name").agg(F.count("*"), F.sum(row_bytes(table)), F.max("unseen"))
-        for name, size, n_bytes, fallback in summary.collect():
-            facts[name] = {"size": size, "bytes": n_bytes, "unseen": fallback}
-        return cls(table.drop("unseen"), facts)
+        table = materialize(coded.select("column_name", "category", "code", "unseen", "share"))
+        facts = {name: {"size": 0, "bytes": 0, "unseen": None, "frequent": []} for name in columns}
+        frequent = F.collect_list(F.when(F.col("share") >= HOT_KEY_SHARE, F.col("category")))
+        summary = table.groupBy("column_name").agg(F.count("*"), F.sum(row_bytes(table)), F.max("unseen"), frequent)
+        for name, size, n_bytes, fallback, categories in summary.collect():
+            facts[name] = {"size": size, "bytes": n_bytes, "unseen": fallback, "frequent": sorted(categories)}
+        return cls(table.drop("unseen", "share"), facts)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace each category by its code. All small columns join the same table, so it is broadcast once."""
@@ -90,7 +97,9 @@ class CategoryCodes:
             codes = entries.selectExpr("concat(column_name, '=', category) AS _entry", f"code AS _{name}")
             n_bytes = sum(self.columns[other]["bytes"] for other in sharing)
             keyed = rows.withColumn("_entry", F.expr(f"concat('{name}=', {name})"))
-            rows = join_lookup(keyed, codes, ["_entry"], n_bytes)
+            frequent = [f"{name}={category}" for category in self.columns[name].get("frequent", [])]
+            is_hot = F.array_contains(constant(frequent, "array<string>"), F.col("_entry"))
+            rows = join_lookup(keyed, codes, ["_entry"], n_bytes, is_hot if rows.isStreaming else None)
         coded = {name: F.coalesce(f"_{name}", F.lit(facts["unseen"])) for name, facts in self.columns.items()}
         return rows.withColumns(coded).selectExpr(*layout)
 
@@ -113,9 +122,11 @@ class Indicators:
 
     @classmethod
     def fit(cls, training_rows: DataFrame, columns: Sequence[str]) -> "Indicators":
-        categories = training_rows.unpivot([], list(columns), "column_name", "category").dropna().distinct()
-        ranked = rank_rows(categories, ["column_name"], ["category"], "place")
-        return cls(CategoryCodes.fit(ranked, columns, F.col("place") - 1, F.lit(None)))
+        categories = training_rows.unpivot([], list(columns), "column_name", "category").dropna()
+        counts = categories.groupBy("column_name", "category").agg(F.count("*").alias("n"), F.lit(1).alias("known"))
+        ranked = running_totals(counts, ["column_name"], ["category"], ["n", "known"])
+        shares = ranked.withColumn("share", F.col("n") / F.col("n_total"))
+        return cls(CategoryCodes.fit(shares, columns, F.col("known_so_far") - 1, F.lit(None)))
 
     @property
     def sizes(self) -> dict[str, int]:
@@ -152,3 +163,8 @@ class Indicators:
         encoder = OneHotEncoder(inputCols=list(indexes), outputCols=blocks, handleInvalid="keep", dropLast=True)
         assembler = VectorAssembler(inputCols=blocks, outputCol="indicators")
         return assembler.transform(encoder.fit(indexed).transform(indexed)).drop(*indexes, *blocks)
+
+    def write(self, rows: DataFrame, folder: str) -> DataFrame:
+        """Write ``with_vector`` of the rows as the model input ``inputs``, with the indicators' ``names`` beside it."""
+        write_parquet(self.names(), f"{folder}/names")
+        return write_parquet(self.with_vector(rows), f"{folder}/inputs")

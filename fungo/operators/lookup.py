@@ -20,23 +20,26 @@ def row_bytes(table: DataFrame) -> Column:
     return F.expr(" + ".join(parts))
 
 
-def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_bytes: int | None = None) -> DataFrame:
+def join_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], table_bytes: int | None = None, is_hot: Column | None = None
+) -> DataFrame:
     """Left-join ``table``, which has one row per key and is cheap to read again.
 
     The table is measured, unless its size is given, and broadcast if it is small. Otherwise only the entries
     of frequent keys are broadcast, at most ``1 / HOT_KEY_SHARE`` of them, and the other rows are shuffled.
-    A hot key, null included, thus never gathers in one task.
+    A hot key, null included, thus never gathers in one task. A stream cannot be searched for its frequent keys,
+    so its caller must name them by ``is_hot``, a condition that few keys meet.
     """
     keys = list(keys)
     if table_bytes is None:
         table_bytes = table.agg(F.sum(row_bytes(table))).first()[0] or 0
     if table_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), keys, "left")
-    if rows.isStreaming:
-        return rows.join(table, keys, "left")
 
-    digest = f"xxhash64({', '.join(keys)})"
-    frequent = rows.selectExpr(f"{digest} AS digest").freqItems(["digest"], HOT_KEY_SHARE).first()[0]
-    is_hot = F.expr(f"{digest} IN ({', '.join(f'{value}L' for value in frequent)})" if frequent else "false")
+    if is_hot is None:
+        digest = f"xxhash64({', '.join(keys)})"
+        frequent = rows.selectExpr(f"{digest} AS digest").freqItems(["digest"], HOT_KEY_SHARE).first()[0]
+        is_hot = F.expr(f"{digest} IN ({', '.join(f'{value}L' for value in frequent)})" if frequent else "false")
+    is_hot = F.coalesce(is_hot, F.lit(True))
     hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, "left")
     return rows.where(~is_hot).join(table, keys, "left").unionByName(hot)

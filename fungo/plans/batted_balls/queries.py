@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from fungo.operators import profiling
 from fungo.operators.ordering import spread
-from fungo.plans.batted_balls import build, files, monthly
+from fungo.plans.batted_balls import build, file_profile, files, monthly
 from fungo.sources.schemas import PITCH_MEASURES
 from fungo.sources.tables import load, stacked, table_path
 from fungo.sources.workspace import new_folder
 
 PROFILED_TABLES = ["pitch_feed", "balls_train", "balls_test"]
+LAUNCH_MEASURES = ["launch_speed", "launch_angle"]
 
 
 def batted_ball_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +40,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked("table_name", profiles)
 
 
+def csv_folder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inferred type, gaps, distinct values, extremes and correlation with home runs of every landed file's columns."""
+    lines = load(spark, data_dir, "ball_file_lines")
+    return file_profile.profile_lines(lines, new_folder(spark), "is_hr", LAUNCH_MEASURES)
+
+
 def pitch_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of tracking measures, over the pitches that have both."""
     return profiling.correlation_matrix(load(spark, data_dir, "pitch_feed"), PITCH_MEASURES)
@@ -58,7 +65,7 @@ def pitch_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def launch_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distributions of launch speed and angle, for home runs and for other balls."""
     balls = load(spark, data_dir, "balls_train")
-    histograms = profiling.class_histograms(balls, ["launch_speed", "launch_angle"], "is_hr")
+    histograms = profiling.class_histograms(balls, LAUNCH_MEASURES, "is_hr")
     return histograms.withColumnRenamed("n_rows", "n_balls")
 
 

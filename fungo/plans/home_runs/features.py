@@ -1,6 +1,6 @@
 """From batted balls to the all-numeric examples of the home-run models."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from fungo.sources.workspace import materialize
 # Categories with many values stand for their home-run rate; the small ones for their rank.
 RATE_CODED = ["home_team", "pitch_type"]
 RANK_CODED = [name for name in BALL_CATEGORIES if name not in RATE_CODED]
+PLAIN_FEATURES = [name for name in BALL_FEATURES if name not in RATE_CODED]
 UNSEEN_RANK = -1
 
 CONTACT_FEATURES = ["hc_x", "hc_y", "launch_speed", "launch_angle"]
@@ -35,10 +36,14 @@ def ball_category_statistics(train: DataFrame, test: DataFrame, columns: list[st
 
 def fit_codes(train: DataFrame, test: DataFrame, columns: list[str] = BALL_CATEGORIES) -> CategoryCodes:
     """The shared encoding. An unseen club or pitch type takes the overall home-run rate."""
+    return codes_from(ball_category_statistics(train, test, columns), columns)
+
+
+def codes_from(statistics: DataFrame, columns: list[str]) -> CategoryCodes:
     by_rate = F.col("column_name").isin(RATE_CODED)
     code = F.when(by_rate, F.col("target_rate")).otherwise(F.col("rank"))
     unseen = F.when(by_rate, F.col("prior")).otherwise(UNSEEN_RANK)
-    return CategoryCodes.fit(ball_category_statistics(train, test, columns), columns, code, unseen)
+    return CategoryCodes.fit(statistics, columns, code, unseen)
 
 
 def fit_indicators(train: DataFrame) -> Indicators:
@@ -51,6 +56,12 @@ def encoded(balls: DataFrame, codes: CategoryCodes, names: list[str] = BALL_FEAT
     return with_features(codes.transform(balls), names)
 
 
+def encoded_one_hot(balls: DataFrame, codes: CategoryCodes, indicators: Indicators) -> DataFrame:
+    """The same with indicators, after the other features, in place of the home-run rates."""
+    rows = encoded(indicators.with_vector(balls), codes, PLAIN_FEATURES)
+    return rows.withColumn("features", F.concat("features", vector_to_array("indicators"))).drop("indicators")
+
+
 @dataclass(frozen=True)
 class BallData:
     """Stored, unscaled ``training`` examples and the ``test`` balls in the same layout, with ``uid`` as id."""
@@ -58,6 +69,7 @@ class BallData:
     codes: CategoryCodes
     training: Examples
     test: DataFrame
+    indicators: Indicators | None = None
 
     @classmethod
     def encode(cls, train: DataFrame, test: DataFrame, names: list[str] = BALL_FEATURES) -> "BallData":
@@ -66,15 +78,9 @@ class BallData:
 
     @classmethod
     def encode_one_hot(cls, train: DataFrame, test: DataFrame) -> "BallData":
-        """With indicators, after the other features, in place of the home-run rates."""
         codes, indicators = fit_codes(train, test, RANK_CODED), fit_indicators(train)
-        names = [name for name in BALL_FEATURES if name not in RATE_CODED]
-
-        def widened(balls: DataFrame) -> DataFrame:
-            rows = encoded(indicators.with_vector(balls), codes, names)
-            return rows.withColumn("features", F.concat("features", vector_to_array("indicators")))
-
-        return cls._store(codes, widened(spread(train)), widened(test), len(names) + indicators.n_slots)
+        splits = (encoded_one_hot(balls, codes, indicators) for balls in (spread(train), test))
+        return replace(cls._store(codes, *splits, len(PLAIN_FEATURES) + indicators.n_slots), indicators=indicators)
 
     @classmethod
     def _store(cls, codes: CategoryCodes, train: DataFrame, test: DataFrame, width: int) -> "BallData":

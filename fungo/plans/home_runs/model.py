@@ -23,12 +23,11 @@ SEED = 1921
 OUTLIER_PERCENT = 1
 N_RANDOM_CANDIDATES = 25
 
-# Hit spot, speed and angle all but decide a home run, so a short ensemble does as well as a long one.
-UNTUNED = BoostedTrees(n_trees=20, depth=4, learning_rate=0.3, seed=SEED)
+UNTUNED = BoostedTrees(n_trees=100, depth=4, learning_rate=0.2, seed=SEED)
 BOOSTING_CHOICES = {
-    "n_trees": (8, 12, 16),
+    "n_trees": (60, 90, 120),
     "depth": (3, 4, 5),
-    "learning_rate": (0.2, 0.3, 0.4, 0.5),
+    "learning_rate": (0.1, 0.15, 0.2, 0.3),
     "row_share": (0.7, 0.85, 1.0),
     "feature_share": (0.7, 0.85, 1.0),
     "l1": (0.0, 0.1, 1.0),
@@ -121,8 +120,23 @@ def fit_model(data: BallData, learner: BoostedTrees = UNTUNED) -> HomeRunModel:
 def tune_model(
     data: BallData, n_candidates: int = N_RANDOM_CANDIDATES, n_folds: int = N_FOLDS
 ) -> tuple[HomeRunModel, SearchResult]:
-    """Let random settings compete with the untuned one on held-out F1, and refit the winner on all folds."""
+    """Let random settings race the untuned one on held-out F1, and refit the winner on all folds."""
     with scratch_scope(data.test.sparkSession):
         trials, scaler = trimmed_and_scaled(Trials.of_folds(data.training, SEED, n_folds, final_rows=data.test))
         result = search(with_random_variants(UNTUNED, BOOSTING_CHOICES, n_candidates, SEED), trials, "f1")
         return HomeRunModel(data.codes, scaler, result.classifier), result
+
+
+def search_progress(spark: SparkSession, result: SearchResult) -> DataFrame:
+    """How far each candidate of ``tune_model`` got, and how it then did on each fold."""
+    lines = []
+    for place, (candidate, (folds, stopped_after)) in enumerate(zip(result.candidates, result.outcomes)):
+        progress = repr(candidate), candidate.n_trees, stopped_after or candidate.n_trees
+        verdict = stopped_after is not None, place == result.winner
+        lines += [(place, fold, *progress, *scores, *verdict) for fold, *scores in folds]
+    return small_frame(
+        spark,
+        lines,
+        "candidate_no INT, fold INT, settings STRING, planned_trees INT, n_trees INT, "
+        "tp BIGINT, fp BIGINT, fn BIGINT, tn BIGINT, f1 DOUBLE, is_stopped BOOLEAN, is_best BOOLEAN",
+    )

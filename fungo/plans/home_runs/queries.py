@@ -1,10 +1,13 @@
-"""Home-run feature and model queries over the standard tables of a data folder."""
+"""Home-run feature and model queries over the standard tables of a data folder.
+
+A query that takes an ``output_folder`` also delivers its data or fitted codes there, by default in a new folder
+under the shared one.
+"""
 
 from itertools import accumulate, count
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from fungo.functions.arrays import unpack
 from fungo.learning import store
@@ -13,13 +16,12 @@ from fungo.learning.linear import Ridge
 from fungo.operators import correlation, profiling, resampling
 from fungo.operators.components import PrincipalComponents
 from fungo.operators.examples import FULL, Examples
-from fungo.operators.neighbours import nearest_neighbours
+from fungo.operators.neighbour_graph import close_neighbours
 from fungo.operators.ordering import spread
-from fungo.operators.outliers import flag_outliers
 from fungo.operators.scaling import Scaler
-from fungo.plans.home_runs import experiments, features, jobs
+from fungo.plans.home_runs import datasets, experiments, features, jobs
 from fungo.plans.home_runs.features import PRE_CONTACT_FEATURES, BallData
-from fungo.plans.home_runs.model import OUTLIER_PERCENT, SEED, HomeRunModel, fit_model
+from fungo.plans.home_runs.model import SEED, HomeRunModel, fit_model
 from fungo.sources.schemas import BALL_FEATURES
 from fungo.sources.tables import load, small_frame, table_path
 from fungo.sources.workspace import new_folder
@@ -31,26 +33,31 @@ def ball_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.selectExpr("column_name", "category", "rank AS code", "n_train", "n_other AS n_test")
 
 
-def ball_target_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def ball_target_codes(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """The smoothed home-run rate that stands in for every home club and pitch type."""
     statistics = features.ball_category_statistics(*_balls(spark, data_dir), features.RATE_CODED)
+    datasets.Preparation(features.codes_from(statistics, features.RATE_CODED)).save(output_folder or new_folder(spark))
     return statistics.selectExpr(
         "column_name", "category", "n_train", "n_positive AS n_home_runs", "target_rate AS encoded"
     )
 
 
-def ball_encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def ball_encoded_features(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """Training and test balls as the all-numeric input of the home-run models."""
     balls = _balls(spark, data_dir)
-    rows = features.encoded(features.both_splits(*balls), features.fit_codes(*balls))
+    preparation = datasets.Preparation(features.fit_codes(*balls))
+    preparation.save(output_folder or new_folder(spark))
+    rows = preparation.transform(features.both_splits(*balls))
     return rows.select("split_name", "uid", "is_hr", *unpack(BALL_FEATURES))
 
 
-def ball_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+def ball_one_hot(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """The indicators that each ball's club and pitch type set, laid out by the training balls."""
     train, test = _balls(spark, data_dir)
     balls = features.both_splits(train, test).select("split_name", "uid", *features.RATE_CODED)
-    return features.fit_indicators(train).with_slots(balls)
+    indicators = features.fit_indicators(train)
+    indicators.write(balls, output_folder or new_folder(spark))
+    return indicators.with_slots(balls)
 
 
 def ball_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,26 +107,22 @@ def ball_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_balls(projected.rows).select("uid", "is_hr", *unpack(["pc1", "pc2"]))
 
 
-def ball_outlier_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+def ball_outlier_removal(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """How unusual each training ball is, and whether it is among the 1% that training leaves out."""
-    flagged = flag_outliers(_data(spark, data_dir).training, OUTLIER_PERCENT, SEED)
-    return _as_balls(flagged).select("uid", "is_hr", "anomaly_score", "is_outlier")
+    return datasets.write_without_outliers(_data(spark, data_dir).training, output_folder or new_folder(spark))
 
 
 def home_run_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most similar home runs of every training home run."""
     home_runs = _scaled_training(spark, data_dir).of_class({FULL: 1})
-    pairs = nearest_neighbours(home_runs, resampling.N_NEIGHBOURS, resampling.NEIGHBOUR_RECALL, SEED)
-    # The search treats distances that agree to six decimals as ties; the report orders them exactly.
-    closest_first = Window.partitionBy("id", "trial").orderBy("distance", "neighbour_id")
-    ranked = pairs.withColumn("rank", F.row_number().over(closest_first))
+    ranked = close_neighbours(home_runs, resampling.N_NEIGHBOURS, SEED)
     return ranked.selectExpr("id AS uid", "rank AS neighbour_rank", "neighbour_id AS neighbour_uid", "distance")
 
 
-def ball_smote(spark: SparkSession, data_dir: str) -> DataFrame:
+def ball_smote(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """The synthetic home runs that balance the scaled training balls."""
-    synthetic = _as_balls(resampling.synthetic_examples(_scaled_training(spark, data_dir), SEED))
-    return synthetic.select("sample_no", "base_uid", "neighbour_uid", "gap", "is_hr", *unpack(BALL_FEATURES))
+    balanced = datasets.write_balanced(_scaled_training(spark, data_dir), output_folder or new_folder(spark))
+    return balanced.where("origin = 'synthetic'").drop("origin")
 
 
 def ball_tomek_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,17 +131,15 @@ def ball_tomek_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.selectExpr("positive_id AS home_run_uid", "negative_id AS other_uid", "distance")
 
 
-def ball_smote_tomek(spark: SparkSession, data_dir: str) -> DataFrame:
+def ball_smote_tomek(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """Real and synthetic training balls, with those on the blurred class border marked for removal."""
-    return _as_balls(resampling.flag_blurred_border(_data(spark, data_dir).training, SEED)).selectExpr(
-        "if(sample_no IS NULL, 'real', 'synthetic') AS origin",
-        "coalesce(sample_no, uid) AS sample_no",
-        "is_hr",
-        "base_uid",
-        "neighbour_uid",
-        "gap",
-        "is_removed",
-    )
+    flagged = datasets.write_balanced_and_cleaned(_data(spark, data_dir).training, output_folder or new_folder(spark))
+    return flagged.select("origin", "sample_no", "is_hr", "base_uid", "neighbour_uid", "gap", "is_removed")
+
+
+def home_run_training_set_build(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
+    """The encoded, outlier-free, scaled and balanced training set, and the test set that matches it."""
+    return jobs.build_training_set(spark, *_paths(data_dir), output_folder or new_folder(spark))
 
 
 def home_run_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +156,11 @@ def home_run_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.train_home_run_model(spark, *_paths(data_dir), _model_folder(spark, data_dir))
 
 
+def home_run_early_stopping_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each candidate setting got in the search, and how it did on each fold."""
+    return jobs.search_home_run_settings(spark, *_paths(data_dir), new_folder(spark))
+
+
 def home_run_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's quality per class on the test balls."""
     test_path = table_path(data_dir, "balls_test")
@@ -259,5 +265,4 @@ def _correlations(spark: SparkSession, data_dir: str, names: list[str]) -> np.nd
 
 
 def _as_balls(examples: DataFrame) -> DataFrame:
-    names = {"id": "uid", "label": "is_hr", "base_id": "base_uid", "neighbour_id": "neighbour_uid"}
-    return examples.withColumnsRenamed(names)
+    return examples.withColumnsRenamed({"id": "uid", "label": "is_hr"})

@@ -1,17 +1,23 @@
-"""From a delivered feature file to the 47 inputs of the win models."""
+"""From a delivered feature file to the inputs of the win models: 47 standard ones and any that a user added."""
 
+import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fungo.errors import DataError
+from fungo.functions.cells import parse_cell, quoted
 from fungo.functions.dates import day_first_date
 from fungo.operators.examples import with_features
 from fungo.operators.ordering import number_rows
+from fungo.operators.profiling import numeric_columns, top_correlations
 from fungo.operators.quantiles import column_medians
-from fungo.sources.schemas import TEAM_MEASURES, WIN_STATS
-from fungo.sources.tables import file_position, read_input
+from fungo.sources.schemas import REAL, TEAM_MEASURES, WIN_STATS
+from fungo.sources.tables import conform, declared_columns, file_position, read_file
+
+log = logging.getLogger(__name__)
 
 CLUB_COLUMNS = ["off_team", "def_team"]
 
@@ -34,15 +40,34 @@ DERIVED_FEATURES = {
 }
 WIN_FEATURES = [*TEAM_MEASURES, *DERIVED_FEATURES]
 
+# Index columns that data tools add, and names that the preparation gives to columns of its own.
+_INDEX_COLUMN = re.compile(r"Unnamed.*|_c\d+")
+_RESERVED = {*WIN_STATS.fieldNames(), *DERIVED_FEATURES, "gid", "game_year", "trial", "features", "seq_no", "split_name"}
+
+
+def read_stats(spark: SparkSession, path: str, required: Sequence[str] = (), numeric: Sequence[str] = ()) -> DataFrame:
+    """A feature file's declared columns, and all others that hold numbers or are known to be ``numeric``.
 
-def read_stats(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
-    """A feature file with whichever declared columns it has. Without ``row_id``, rows count in file order."""
-    stats = read_input(spark, path, WIN_STATS, optional=set(WIN_STATS.fieldNames()) - set(required))
+    Without ``row_id``, rows count in file order.
+    """
+    found = read_file(spark, path)
+    declared = declared_columns(found, path, WIN_STATS, optional=set(WIN_STATS.fieldNames()) - set(required))
+    others = [name for name in found.columns if name not in declared]
+    own = _holding_numbers(found.select(*map(quoted, filter(_may_be_feature, others))), numeric)
+    if left_out := [name for name in others if name not in own]:
+        log.info("These columns of %s are no features: %s.", path, ", ".join(left_out))
+    numbers = (f"{parse_cell(f'string({quoted(name)})', REAL)} AS {quoted(name)}" for name in own)
+    stats = found.selectExpr(*declared.values(), *numbers)
     if not set(TEAM_MEASURES) & set(stats.columns):
         raise DataError(f"{path} is no feature file: it has none of the measures.")
     if "row_id" in stats.columns:
         return stats
-    return number_rows(stats.withColumn("position", file_position()), ["position"], "row_id")[0].drop("position")
+    return number_rows(stats.withColumn("_position", file_position()), ["_position"], "row_id")[0].drop("_position")
+
+
+def feature_names(stats: DataFrame) -> list[str]:
+    """The standard features, followed by the file's own numeric columns. Text and dates are never features."""
+    return [*WIN_FEATURES, *filter(_may_be_feature, numeric_columns(stats))]
 
 
 def parsed(stats: DataFrame) -> DataFrame:
@@ -57,10 +82,9 @@ def parsed(stats: DataFrame) -> DataFrame:
 def filled(stats: DataFrame, names: Sequence[str] = TEAM_MEASURES) -> DataFrame:
     """Replace nulls and placeholders by the exact median of the column's other values, in the columns present."""
     present = [name for name in names if name in stats.columns]
-    known = {name: F.expr(f"if({name} = {MISSING_NUMBER}, NULL, double({name}))") for name in present}
-    with_gaps = stats.withColumns(known)
-    medians = column_medians(with_gaps, present)
-    return with_gaps.fillna(medians) if medians else with_gaps
+    with_gaps = stats.withColumns({name: F.expr(f"nullif(double({quoted(name)}), {MISSING_NUMBER}D)") for name in present})
+    medians = column_medians(with_gaps, present).items()
+    return with_gaps.withColumns({name: F.expr(f"coalesce({quoted(name)}, {median}D)") for name, median in medians})
 
 
 def cleaned(stats: DataFrame) -> DataFrame:
@@ -81,8 +105,28 @@ def with_derived_features(stats: DataFrame) -> DataFrame:
     return stats.withColumns(derived)
 
 
-def model_inputs(stats: DataFrame) -> DataFrame:
-    """Fill a file from its own medians and pack its 47 unscaled features; one that it cannot give is null."""
-    extended = with_derived_features(filled(stats))
-    absent = {name: F.lit(None) for name in WIN_FEATURES if name not in extended.columns}
-    return with_features(extended.withColumns(absent), WIN_FEATURES)
+def model_inputs(stats: DataFrame, features: Sequence[str] = WIN_FEATURES) -> DataFrame:
+    """Fill a file from its own medians and pack its unscaled ``features``; one that it cannot give is null."""
+    extended = with_derived_features(filled(stats, [name for name in features if name not in DERIVED_FEATURES]))
+    absent = {name: F.lit(None) for name in features if name not in extended.columns}
+    return with_features(extended.withColumns(absent), features)
+
+
+def correlations_with_winning(stats: DataFrame) -> DataFrame:
+    """The correlation matrix of winning and the twenty standard columns that correlate most with it."""
+    games = with_derived_features(cleaned(conform(stats, WIN_STATS)))
+    return top_correlations(games, numeric_columns(games, leave_out=["row_id", "win"]), "win")
+
+
+def _may_be_feature(name: str) -> bool:
+    return name.lower() not in _RESERVED and not _INDEX_COLUMN.fullmatch(name)
+
+
+def _holding_numbers(columns: DataFrame, known: Sequence[str]) -> list[str]:
+    """The numeric and ``known`` columns, and those of text in which every cell that is not missing is a number."""
+    numeric = {*known, *numeric_columns(columns)}
+    if texts := [name for name, kind in columns.dtypes if kind == "string" and name not in known]:
+        is_number = "bool_and({} IS NOT NULL) FILTER (WHERE {} NOT IN {})"
+        tests = (is_number.format(parse_cell(cell, REAL), cell, tuple(MISSING_TEXTS)) for cell in map(quoted, texts))
+        numeric.update(name for name, passed in zip(texts, columns.selectExpr(*tests).first()) if passed)
+    return [name for name in columns.columns if name in numeric]

@@ -6,19 +6,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fungo.errors import ModelError
+from fungo.functions.arrays import constant
 from fungo.learning import store
 from fungo.learning.adaboost import AdaBoost
 from fungo.learning.base import DECISION_THRESHOLD, Classifier, Learner
 from fungo.learning.bayes import NaiveBayes
 from fungo.learning.boosting import BoostedTrees
 from fungo.learning.linear import Logistic
-from fungo.learning.mllib import Forest, NeuralNetwork, Tree
+from fungo.learning.mllib import Forest, Tree
+from fungo.learning.network import NeuralNetwork
 from fungo.learning.validation import fit_all
 from fungo.operators.examples import EXAMPLE_COLUMNS, Examples
 from fungo.operators.ordering import spread
 from fungo.operators.scaling import Scaler
 from fungo.plans.wins import cleaning
-from fungo.plans.wins.cleaning import WIN_FEATURES
 from fungo.plans.wins.seasons import SPLIT_YEARS, YearRanges, split_by_year
 from fungo.sources.workspace import materialize
 
@@ -33,7 +35,7 @@ LEARNERS: dict[str, Learner] = {
     "forest": Forest(n_trees=50, depth=4, min_leaf_rows=2, seed=SEED),
     "forest_large": Forest(n_trees=100, depth=8, seed=SEED),
     "gradient_boosting": BoostedTrees(n_trees=50, depth=3, learning_rate=0.05, row_share=0.8, l2=0.0, seed=SEED),
-    "adaboost": AdaBoost(n_stumps=50, learning_rate=0.1, seed=SEED),
+    "adaboost": AdaBoost(n_stumps=50, learning_rate=0.1),
     "boosted": BoostedTrees(n_trees=50, depth=3, learning_rate=0.05, seed=SEED),
     "boosted_tuned": BoostedTrees(
         n_trees=100, depth=4, learning_rate=0.01, row_share=0.8, feature_share=0.8, min_gain=1.0, l1=0.1, seed=SEED
@@ -46,6 +48,7 @@ LEARNERS: dict[str, Learner] = {
 @dataclass(frozen=True)
 class WinModel:
     name: str
+    features: Sequence[str]
     scaler: Scaler
     classifier: Classifier
 
@@ -55,14 +58,33 @@ class WinModel:
         outcome = F.when(F.col("probability") > DECISION_THRESHOLD, "Win").otherwise("Loss")
         return scored.withColumn("predicted_outcome", outcome).withColumnRenamed("probability", "win_probability")
 
+    def explain(self, inputs: DataFrame) -> DataFrame:
+        """A row for each game and feature, strongest first. A game's contributions and the base add up to its log odds."""
+        if not hasattr(self.classifier, "explain"):
+            raise ModelError(f"Only linear and boosted models can explain a prediction, which {self.name} is not.")
+        explained = self.classifier.explain(self.predict(inputs))
+        pushes = "(push, n) -> (-abs(push) AS weakness, names[n] AS feature, features[n] AS scaled_value, push)"
+        ranked = explained.withColumn("names", constant(list(self.features), "array<string>")).selectExpr(
+            "*", f"posexplode_outer(sort_array(transform(contributions, {pushes}))) AS (place, entry)"
+        )
+        return ranked.selectExpr(
+            "row_id",
+            "entry.feature",
+            "entry.scaled_value",
+            "entry.push AS contribution",
+            "place + 1 AS driver_rank",
+            "baseline AS base_log_odds",
+            "win_probability",
+        )
+
     def save(self, spark: SparkSession, folder: str) -> None:
-        manifest = {"win_model": self.name, "features": WIN_FEATURES, "scaler": self.scaler.to_document()}
+        manifest = {"win_model": self.name, "features": list(self.features), "scaler": self.scaler.to_document()}
         store.save(spark, folder, self.classifier, lambda _: manifest)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "WinModel":
         def assemble(_: str, manifest: dict, classifier: Classifier) -> WinModel:
-            return cls(manifest["win_model"], Scaler.from_document(manifest["scaler"]), classifier)
+            return cls(manifest["win_model"], manifest["features"], Scaler.from_document(manifest["scaler"]), classifier)
 
         return store.load(spark, folder, assemble)
 
@@ -73,21 +95,23 @@ class WinData:
 
     games: DataFrame
     training: Examples
+    features: Sequence[str]
 
     @classmethod
     def prepare(cls, stats: DataFrame, key: Sequence[str] = ("row_id",), years: YearRanges = SPLIT_YEARS) -> "WinData":
         """Clean, extend and split a feature file whose rows are told apart by ``key``."""
         split = split_by_year(cleaning.parsed(stats), key, years).checked()
         example_id = F.col(key[0]) if len(key) == 1 else F.xxhash64(*key)
-        inputs = cleaning.model_inputs(split.games).withColumns({"id": example_id, "label": F.col("win")})
+        features = cleaning.feature_names(stats.drop(*key))
+        inputs = cleaning.model_inputs(split.games, features).withColumns({"id": example_id, "label": F.col("win")})
         games = materialize(spread(inputs.select(*key, "win", *(f"in_{name}" for name in years), *EXAMPLE_COLUMNS)))
-        return cls(games, Examples.count(games.where("in_train"), len(WIN_FEATURES)))
+        return cls(games, Examples.count(games.where("in_train"), len(features)), features)
 
     def fit(self, learners: Mapping[str, Learner]) -> dict[str, WinModel]:
         """Fit the filling and scaling, and then each learner, on the training split."""
         scaler = Scaler.standard(self.training)
         classifiers = fit_all(learners, self.training.mapped(scaler.features()))
-        return {name: WinModel(name, scaler, classifier) for name, classifier in classifiers.items()}
+        return {name: WinModel(name, self.features, scaler, classifier) for name, classifier in classifiers.items()}
 
     def fit_named(self, *names: str) -> list[WinModel]:
         return list(self.fit({name: LEARNERS[name] for name in names}).values())

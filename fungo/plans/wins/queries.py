@@ -1,4 +1,8 @@
-"""Win-model queries over the standard tables of a data folder."""
+"""Win-model queries over the standard tables of a data folder.
+
+A query that takes an ``output_folder`` also delivers its model input or fitted statistics there, by default in a new
+folder under the shared one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +10,7 @@ from fungo.functions.arrays import unpack
 from fungo.learning import store
 from fungo.learning.importance import importance_ranking
 from fungo.learning.validation import N_FOLDS, Trials
-from fungo.operators import profiling, scaling, splits
+from fungo.operators import scaling, splits
 from fungo.operators.encoding import Indicators
 from fungo.operators.examples import FULL
 from fungo.plans.box_scores.queries import box_score_paths
@@ -53,22 +57,26 @@ def win_split_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split(spark, data_dir).report()
 
 
-def win_standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def win_standardized_features(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """The 47 model inputs of every game, scaled with statistics of the training split."""
     data = _data(spark, data_dir)
-    return scaling.Scaler.standard(data.training).transform(data.games).select("row_id", "win", *unpack(WIN_FEATURES))
+    scaler = scaling.Scaler.standard(data.training)
+    manifest = {"features": WIN_FEATURES, "scaler": scaler.to_document()}
+    store.add_version(spark, output_folder or new_folder(spark), lambda _: manifest)
+    return scaler.transform(data.games).select("row_id", "win", *unpack(WIN_FEATURES))
 
 
 def win_top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of winning and the twenty columns that correlate most with it."""
-    games = cleaning.with_derived_features(win_stats_clean(spark, data_dir))
-    return profiling.top_correlations(games, profiling.numeric_columns(games, leave_out=["row_id", "win"]), "win")
+    return cleaning.correlations_with_winning(_stats(spark, data_dir))
 
 
-def win_team_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+def win_team_one_hot(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """The indicators that each game's two clubs set, laid out by the training split."""
     games = _split(spark, data_dir).checked().games.select("row_id", *CLUB_COLUMNS, "in_train")
-    slots = Indicators.fit(games.where("in_train"), CLUB_COLUMNS).with_slots(games)
+    indicators = Indicators.fit(games.where("in_train"), CLUB_COLUMNS)
+    indicators.write(games, output_folder or new_folder(spark))
+    slots = indicators.with_slots(games)
     return slots.selectExpr("row_id", "off_team_slot AS off_slot", "def_team_slot AS def_slot", "n_slots")
 
 
@@ -139,6 +147,14 @@ def win_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_win_model(spark, table_path(data_dir, "win_stats"), _model_folder(spark, data_dir, "best"))
 
 
+def win_training_roc_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ROC curve of each of the twelve classifiers on the test seasons, from stored predictions if there are any."""
+    run_folder = _model_folder(spark, data_dir, "best")
+    if not training.has_test_predictions(spark, run_folder):
+        training.store_test_predictions(_data(spark, data_dir), run_folder)
+    return training.report_win_training(spark, table_path(data_dir, "win_stats"), run_folder, new_folder(spark))
+
+
 def win_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of the saved standard model on the test seasons, taken as a file of their own."""
     model = WinModel.load(spark, _standard_model_folder(spark, data_dir))
@@ -155,6 +171,12 @@ def win_scoring_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score_slate(spark, data_dir, first_rows=scoring.PREVIEW_ROWS)
 
 
+def win_prediction_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every game of the slate, how far each feature pushed the saved standard model towards a win or a loss."""
+    model_folder = _standard_model_folder(spark, data_dir)
+    return scoring.explain_win_file(spark, model_folder, table_path(data_dir, "win_slate"), new_folder(spark))
+
+
 def win_request_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request as a complete model input, with training medians for what it leaves out."""
     medians = scaling.training_medians(_data(spark, data_dir).training)

@@ -1,6 +1,7 @@
 """Using a saved win model on feature files and on what-if requests."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ _NAMES_IN_WARNING = 20
 
 def score_games(model: WinModel, stats: DataFrame) -> DataFrame:
     """An outcome and a probability for every row. Gaps are filled from these rows first, then from training."""
-    return model.predict(model_inputs(stats)).select("row_id", "predicted_outcome", "win_probability")
+    return model.predict(model_inputs(stats, model.features)).select("row_id", "predicted_outcome", "win_probability")
 
 
 def score_win_file(
@@ -30,7 +31,7 @@ def score_win_file(
 ) -> DataFrame:
     """Write a prediction for every row of a feature file, or only for its first rows as a quick check."""
     model = WinModel.load(spark, model_folder)
-    stats = read_stats(spark, input_path)
+    stats = read_stats(spark, input_path, numeric=model.features)
     if first_rows is not None:
         stats = materialize(stats.orderBy("row_id").limit(first_rows))
     predictions = score_games(model, stats)
@@ -38,6 +39,15 @@ def score_win_file(
     return predictions
 
 
+def explain_win_file(spark: SparkSession, model_folder: str, input_path: str, output_path: str) -> DataFrame:
+    """Write, for every row of a feature file, how far each feature pushed the saved model towards a win or a loss."""
+    model = WinModel.load(spark, model_folder)
+    inputs = model_inputs(read_stats(spark, input_path, numeric=model.features), model.features)
+    pushes = model.explain(materialize(inputs.select("row_id", "trial", "features")))
+    write_csv(pushes, output_path)
+    return pushes
+
+
 def evaluate_games(model: WinModel, stats: DataFrame, results_folder: str) -> DataFrame:
     """Write the quality reports of labelled rows and return their one-line summary; score unlabelled rows."""
     if "win" not in stats.columns:
@@ -45,7 +55,7 @@ def evaluate_games(model: WinModel, stats: DataFrame, results_folder: str) -> Da
         predictions = score_games(model, stats)
         write_csv_tables({"predictions": predictions}, results_folder)
         return predictions
-    predictions = model.predict(model_inputs(stats)).selectExpr(
+    predictions = model.predict(model_inputs(stats, model.features)).selectExpr(
         "row_id", "win AS actual", "int(predicted_outcome = 'Win') AS predicted", "win_probability AS probability"
     )
     reports = metrics.quality_reports(predictions)
@@ -55,10 +65,11 @@ def evaluate_games(model: WinModel, stats: DataFrame, results_folder: str) -> Da
 
 def evaluate_win_model(spark: SparkSession, model_folder: str, input_path: str, results_folder: str) -> DataFrame:
     """Measure a saved win model on a labelled feature file, or score the file if it has no labels."""
-    return evaluate_games(WinModel.load(spark, model_folder), read_stats(spark, input_path), results_folder)
+    model = WinModel.load(spark, model_folder)
+    return evaluate_games(model, read_stats(spark, input_path, numeric=model.features), results_folder)
 
 
-def request_inputs(requests: DataFrame) -> DataFrame:
+def request_inputs(requests: DataFrame, known: Sequence[str] = WIN_FEATURES) -> DataFrame:
     """Turn each request's named readings into ``features``, null where it gives none. A name's last entry counts.
 
     Also counts the readings taken, ``n_supplied``, and the entries of null or unknown name, ``n_ignored``.
@@ -66,22 +77,23 @@ def request_inputs(requests: DataFrame) -> DataFrame:
     entries = requests.selectExpr(
         "request_id", "reverse(features.feature) AS names", "reverse(features.reading) AS readings"
     )
-    places = F.transform(_known_names(), lambda name: F.array_position("names", name).cast("int"))
+    places = F.transform(_names(known), lambda name: F.array_position("names", name).cast("int"))
     features = F.transform(places, lambda place: F.get("readings", place - 1))
     return entries.withColumns({"trial": F.lit(FULL), "features": features}).withColumns(
         {
             "n_supplied": F.array_size(F.array_compact("features")),
-            "n_ignored": F.coalesce(F.array_size(F.filter("names", _is_unknown)), F.lit(0)),
+            "n_ignored": F.coalesce(F.array_size(F.filter("names", lambda name: _is_unknown(name, known))), F.lit(0)),
         }
     )
 
 
 def score_requests(model: WinModel, requests: DataFrame) -> DataFrame:
     """Both probabilities and the outcome of every request, taking training medians for what it leaves out."""
-    unknown = requests.select(F.explode("features.feature").alias("name")).where(_is_unknown(F.col("name")))
+    names = requests.select(F.explode("features.feature").alias("name"))
+    unknown = names.where(_is_unknown(F.col("name"), model.features))
     if commonest := unknown.groupBy("name").count().orderBy(F.desc("count"), "name").take(_NAMES_IN_WARNING):
         log.warning("Ignoring unknown feature names; the commonest are %s.", dict(commonest))
-    return model.predict(request_inputs(requests)).selectExpr(
+    return model.predict(request_inputs(requests, model.features)).selectExpr(
         "request_id", "win_probability", "1 - win_probability AS loss_probability", "predicted_outcome"
     )
 
@@ -94,9 +106,9 @@ def score_win_requests(spark: SparkSession, model_folder: str, requests_path: st
     return predictions
 
 
-def _known_names() -> Column:
-    return constant(WIN_FEATURES, "array<string>")
+def _names(known: Sequence[str]) -> Column:
+    return constant(list(known), "array<string>")
 
 
-def _is_unknown(name: Column) -> Column:
-    return ~F.array_contains(_known_names(), name).eqNullSafe(True)
+def _is_unknown(name: Column, known: Sequence[str]) -> Column:
+    return ~F.array_contains(_names(known), name).eqNullSafe(True)
