@@ -137,5 +137,10 @@ def fit_and_predict(learners: Mapping[str, Learner], trials: Trials) -> tuple[di
 
 def cross_validate(learners: Mapping[str, Learner], trials: Trials) -> DataFrame:
     """Per ``model_name``, the metrics averaged and the counts summed over the folds. Any failure is raised."""
-    predictions = predict(fit_all(learners, trials.training), trials.held_out)
+
+    def run(names: tuple[str, ...]) -> DataFrame:
+        return materialize(predict(_fit_group(learners, names, trials.training), trials.held_out))
+
+    by_group = run_concurrently(trials.held_out.sparkSession, run, _fitting_groups(learners))
+    predictions = reduce(DataFrame.unionByName, by_group.values())
     return metrics.fold_averages(metrics.all_metrics(predictions, ["model_name", "trial"]), ["model_name"])
