@@ -1,8 +1,9 @@
 """Merkle trees over paragraphs and sections, in SQL functions alone: roots test equality, branches locate edits.
 
-A paragraph is what stands between line feeds. A section ends with a blank paragraph or with one whose hash says so,
-on average every fourth. Those ends depend on content and not on position, so inserting a paragraph changes one
-section and does not shift the others. Each level hashes under its own tag, so no leaf can pass for a branch.
+A paragraph is what stands between line feeds, and its sentences are the leaves, so that even a text of one long
+line has parts to compare. A section ends with a blank paragraph or with one whose hash says so, on average every
+fourth. Those ends depend on content and not on position, so inserting a paragraph changes one section and does not
+shift the others. Each level hashes under its own tag, so no leaf can pass for a branch.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,23 +14,20 @@ from fungo.llm.expressions import count_at_most, let
 # Hashes below the root keep 128 bits, and a quarter of all hexadecimal hashes sort before "4".
 _BRANCH_DIGITS = 32
 _SECTION_END_BELOW = "4"
+_SENTENCE_BREAK = " (?<=[.!?] )"
 
 
 def merkle_tree(text: Column | str) -> Column:
     """The tree of a whole text: its ``root`` and ``sections``, each a ``hash`` and ``paragraphs``.
 
-    A paragraph has its ``number`` in the text from 0, its ``chars`` and its ``hash``. Roots are equal exactly if the
-    texts are. Null counts as the empty text, which has one empty paragraph.
+    A paragraph has its ``number`` in the text from 0, its ``chars``, its ``hash`` and those of its ``sentences``.
+    Roots are equal exactly if the texts are. Null counts as the empty text, which has one empty paragraph.
     """
 
-    def leaf(paragraph: Column, number: Column) -> Column:
-        digest = _hash("paragraph", paragraph).substr(1, _BRANCH_DIGITS)
-        return F.struct(number.alias("number"), F.length(paragraph).alias("chars"), digest.alias("hash"))
-
     def crown(sections: Column) -> Column:
         return F.struct(_hash("root", F.array_join(sections["hash"], "")).alias("root"), sections.alias("sections"))
 
-    return let(let(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), leaf), _sections), crown)
+    return let(let(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), _paragraph), _sections), crown)
 
 
 def fingerprint(docs: DataFrame, text: str = "text", tree: str = "tree") -> DataFrame:
@@ -38,7 +36,7 @@ def fingerprint(docs: DataFrame, text: str = "text", tree: str = "tree") -> Data
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The Dice coefficient of two trees' distinct hashes: 1 only for equal texts, 0 without a common paragraph."""
+    """The Dice coefficient of two trees' distinct hashes: 1 only for equal texts, 0 without a common sentence."""
 
     def dice(ours: Column, theirs: Column) -> Column:
         return 2 * F.size(F.array_intersect(ours, theirs)) / (F.size(ours) + F.size(theirs))
@@ -66,28 +64,42 @@ def _hash(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
 
 
-def _sections(leaves: Column) -> Column:
-    def closes(leaf: Column) -> Column:
-        return (leaf["chars"] == 0) | (leaf["hash"] < _SECTION_END_BELOW) | (leaf["number"] == F.size(leaves) - 1)
+def _branch_hash(level: str, children: Column) -> Column:
+    return _hash(level, F.array_join(children, "")).substr(1, _BRANCH_DIGITS)
+
+
+def _paragraph(text: Column, number: Column) -> Column:
+    def branch(sentences: Column) -> Column:
+        digest = _branch_hash("paragraph", sentences).alias("hash")
+        return F.struct(number.alias("number"), F.length(text).alias("chars"), digest, sentences.alias("sentences"))
+
+    sentences = F.split(text, _SENTENCE_BREAK)
+    return let(F.transform(sentences, lambda sentence: _hash("sentence", sentence).substr(1, _BRANCH_DIGITS)), branch)
+
+
+def _sections(paragraphs: Column) -> Column:
+    def closes(paragraph: Column) -> Column:
+        is_last = paragraph["number"] == F.size(paragraphs) - 1
+        return (paragraph["chars"] == 0) | (paragraph["hash"] < _SECTION_END_BELOW) | is_last
 
-    def branch(paragraphs: Column) -> Column:
-        digest = _hash("section", F.array_join(paragraphs["hash"], "")).substr(1, _BRANCH_DIGITS)
-        return F.struct(digest.alias("hash"), paragraphs.alias("paragraphs"))
+    def branch(members: Column) -> Column:
+        return F.struct(_branch_hash("section", members["hash"]).alias("hash"), members.alias("paragraphs"))
 
     def between(ends: Column) -> Column:
         def section(end: Column, index: Column) -> Column:
             before = F.coalesce(F.get(ends, index - 1), F.lit(-1))
-            return let(F.slice(leaves, before + 2, end - before), branch)
+            return let(F.slice(paragraphs, before + 2, end - before), branch)
 
         return F.transform(ends, section)
 
-    return let(F.filter(leaves, closes)["number"], between)
+    return let(F.filter(paragraphs, closes)["number"], between)
 
 
 def _hashes(tree: Column) -> Column:
     sections = tree["sections"]
-    leaves = F.flatten(sections["paragraphs"])
-    return F.array_distinct(F.concat(F.array(tree["root"]), sections["hash"], leaves["hash"]))
+    paragraphs = F.flatten(sections["paragraphs"])
+    levels = F.array(tree["root"]), sections["hash"], paragraphs["hash"], F.flatten(paragraphs["sentences"])
+    return F.array_distinct(F.concat(*levels))
 
 
 def _absent(nodes: Column, others: Column) -> Column:

@@ -1,3 +1,4 @@
+import re
 from hashlib import sha256
 
 import pytest
@@ -13,7 +14,8 @@ def hashes_by_hand(text):
     leaves, sections, open_section = [], [], ""
     lines = (text or "").split("\n")
     for number, line in enumerate(lines, 1):
-        leaves.append(sha256(f"paragraph:{line}".encode()).hexdigest()[:32])
+        own = [sha256(f"sentence:{part}".encode()).hexdigest()[:32] for part in re.split("(?<=[.!?]) ", line)]
+        leaves += [*own, sha256(f"paragraph:{''.join(own)}".encode()).hexdigest()[:32]]
         open_section += leaves[-1]
         if not line or leaves[-1][0] in "0123" or number == len(lines):
             sections.append(sha256(f"section:{open_section}".encode()).hexdigest()[:32])
@@ -30,7 +32,7 @@ def compare(spark, pairs):
 
 
 def test_roots_match_a_tree_built_by_hand_and_tell_texts_apart(spark):
-    texts = [*ODD_TEXTS, "one\n", "\none", "a\nb", "b\na", prose(0, 60_000, 2)]
+    texts = [*ODD_TEXTS, "one\n", "\none", "a\nb", "b\na", "a.", "a. ", "a.  ", "a.\n", prose(0, 60_000, 2)]
     trees = fingerprint(documents(spark, texts).withColumn("tree", F.lit("clash")))
     roots = [root for _, root in sorted(trees.select("doc_id", "tree.root").collect())]
     assert roots == [hashes_by_hand(text)[0] for text in texts]
@@ -49,7 +51,7 @@ def test_an_edit_is_located_and_leaves_the_other_sections_alone(spark):
 
 def test_likeness_is_the_share_of_common_nodes(spark):
     text = prose(2, 400)
-    pairs = [(text, text), (None, ""), (text, prose(3, 400)), (text, text[:1500]), ("a\nb", "b\na"), ("a\na", "a")]
+    pairs = [(text, text), (None, ""), (text, prose(3, 400)), (text, text[:1500]), ("a\nb", "b\na"), ("a. b", "a.")]
     nodes = [[hashes_by_hand(side)[1] for side in pair] for pair in pairs]
     found = [near for near, _, _ in compare(spark, pairs)]
     assert found == pytest.approx([2 * len(a & b) / (len(a) + len(b)) for a, b in nodes])
