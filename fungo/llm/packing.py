@@ -82,3 +82,8 @@ def with_checksums(sequences: DataFrame) -> DataFrame:
     """Add what a loader needs to verify a piece: the CRC-32 of its ids, and its offset in its sequence, always 0."""
     first = ["doc_id", "start", "length", "crc32(token_bytes) AS ids_crc32", "doc_tokens", "sequence_id"]
     return sequences.selectExpr(*first, "0L AS offset", "bucket", "bucket_slot", "batch", "token_bytes")
+
+
+def write_buckets(sequences: DataFrame, folder: str) -> None:
+    """Write sequences to a new folder, with a subfolder for each bucket from which a loader draws its batches."""
+    sequences.sortWithinPartitions("bucket", "bucket_slot").write.partitionBy("bucket").parquet(folder)

@@ -65,6 +65,11 @@ def shard(docs: DataFrame, shards: int, tolerance: float = 0.005, seed: int = 0)
     return placed.repartitionById(shards * per_shard, part).withColumns(added).drop(order, part)
 
 
+def write_shards(sharded: DataFrame, folder: str) -> None:
+    """Write the result of ``shard`` to a new folder: a subfolder for each shard, whose files are in slot order."""
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+
+
 def find_splitters(sizes: DataFrame, parts: int, tolerance: float) -> list[Splitter]:
     """Ascending keys that cut rows of ``key`` and ``size`` into ``parts``, within ``tolerance`` of all bytes.
 

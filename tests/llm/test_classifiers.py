@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fungo.llm import queries
 from fungo.llm.quality import FactorisationMachine, score_quality, train_quality
+from fungo.llm.saved_models import load_model, save_model
 from fungo.llm.toxicity import score_toxicity, train_toxicity
 from fungo.llm.training import labelled_sample
 from fungo.sources.tables import small_frame
@@ -82,13 +83,15 @@ def test_ratios_follow_the_document_counts_and_insults_are_found_anywhere(spark)
 
 
 @pytest.mark.parametrize(("train", "score", "without_labels"), CLASSIFIERS)
-def test_odd_rows_and_labels_get_defined_scores(spark, train, score, without_labels):
+def test_odd_rows_and_labels_get_defined_scores(spark, tmp_path, train, score, without_labels):
     texts = [*ODD_TEXTS, prose(0, 200_000)]
     docs = documents(spark, texts).withColumns({"label": F.lit("clash"), "metadata": F.lit("clash")})
     labels = labels_of(spark, [(0, 1), (1, 0), (4, 1), (4, 1), (6, None), (None, 1), (len(texts) - 1, 0)])
     model = train(docs.union(docs), labels, "label")
     found = scores(spark, score, model, texts)
     assert ((found >= 0) & (found <= 1)).all() and found[0] == found[1] and found[4] == found[5]
+    save_model(spark, model, str(tmp_path))
+    assert (scores(spark, score, load_model(spark, type(model), str(tmp_path)), texts) == found).all()
     assert not len(scores(spark, score, model, []))
     untrained = train(docs.limit(0), labels.limit(0), "label")
     assert scores(spark, score, untrained, texts) == pytest.approx(without_labels, abs=0.005)

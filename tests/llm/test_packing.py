@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fungo.llm.packing import pack, with_checksums
+from fungo.llm.packing import pack, with_checksums, write_buckets
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import local
 
@@ -29,9 +29,11 @@ def test_pieces_are_the_binary_digits_of_each_document_and_spell_it(spark, vocab
         assert (bucket.groupby("batch").length.sum().iloc[:-1] == max_length).all()
 
 
-def test_null_and_repeated_ids_are_packed_and_an_empty_table_gives_nothing(spark, vocabulary):
+def test_null_and_repeated_ids_are_packed_and_an_empty_table_gives_nothing(spark, vocabulary, tmp_path):
     docs = documents(spark, ["a", "a", None], ids=[1, 1, None])
-    pieces = pack(docs, vocabulary, 50256).collect()
+    write_buckets(pack(docs, vocabulary, 50256), str(tmp_path / "out"))
+    assert sorted(path.name for path in tmp_path.glob("out/bucket*")) == ["bucket=0", "bucket=1"]
+    pieces = spark.read.parquet(str(tmp_path / "out")).collect()
     assert sorted((str(piece.doc_id), piece.length) for piece in pieces) == [("1", 2), ("1", 2), ("None", 1)]
     assert len({piece.sequence_id for piece in pieces}) == 3
     assert pack(docs.limit(0), vocabulary, 0).collect() == []

@@ -1,7 +1,8 @@
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from fungo.llm.sharding import shard
+from fungo.llm.sharding import shard, write_shards
 from tests.llm.support import ODD_TEXTS, documents, prose, runs_python
 from tests.support import local
 
@@ -43,6 +44,12 @@ def test_the_layout_does_not_depend_on_partitioning(spark, monkeypatch):
     assert first.equals(placed(docs.repartition(5), 2))
 
 
+def test_written_shards_read_back_in_slot_order(spark, tmp_path):
+    write_shards(shard(documents(spark, [prose(seed, 5) for seed in range(100)]), 2), str(tmp_path / "out"))
+    shards = [pd.concat(map(pd.read_parquet, sorted(tmp_path.glob(f"out/shard={n}/*.parquet")))) for n in (0, 1)]
+    assert sum(map(len, shards)) == 100 and all(rows.slot.tolist() == list(range(len(rows))) for rows in shards)
+
+
 def test_odd_rows_all_get_a_place(spark):
     texts = [*ODD_TEXTS, "twice", "twice", "no id", prose(0, 100_000)]
     docs = documents(spark, texts, [*range(len(ODD_TEXTS)), -(2**63), -(2**63), None, 2**63 - 1])
