@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 from the folder's ``documents`` and ``labels``. All stages but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from fungo.llm import near_duplicates, packing, quality, repeated_spans, toxicit
 from fungo.llm.queries import END_OF_DOCUMENT, GOOD_FROM, TOXIC_FROM, quality_model, toxicity_model
 from fungo.llm.tables import load, standard_vocabulary
 from fungo.llm.tasks import unused_name
-from fungo.sources.workspace import keeps_only_result
+from fungo.session import build_session
+from fungo.sources.workspace import keeps_only_result, scratch_scope
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = keeps_only_result(stage)(spark, docs, sf_dir)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_folder", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output_folder", help="new folder for the sequences, with a subfolder for each length")
+    arguments, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        packing.write_buckets(run(spark, arguments.data_folder), arguments.output_folder)
+
+
+if __name__ == "__main__":
+    main()
