@@ -1,7 +1,8 @@
 """Groups of near-duplicate documents, found with a MinHash LSH forest and confirmed on full shingle sets.
 
 1. Documents with equal sets are linked at once, and only one of them enters the forest.
-2. Each set is compared with its closest few neighbours in the forest, which joins most groups with linear work.
+2. Each set is compared with its closest few neighbours in the forest and with the most central set of its crowded
+   regions. That joins most groups with linear work, also copies that resemble nothing but their common original.
 3. Of the other candidates, only those between different groups are compared. A crowded region that still holds
    several groups is searched exactly, so the bound on a set's neighbours loses no link.
 """
@@ -59,7 +60,7 @@ def near_duplicate_groups(
         neighbours = materialize(neighbours)
         sparse = neighbours.where(f"kind = {SPARSE_PAIR}").select("node", "other")
         members = neighbours.where(f"kind = {CROWDED_MEMBER}").selectExpr("node", "other AS region")
-        closest = materialize(_closest(neighbours, least_crowded))
+        closest = materialize(_closest(neighbours, least_crowded).union(_centres(members, least_crowded)))
         needed = closest.union(sparse).selectExpr("explode(array(node, other)) AS node").distinct()
         sets = materialize(_sets_of(needed, texts, shingle_words))
         links = confirm(closest.where("node != other"), sets, threshold)
@@ -129,6 +130,14 @@ def _closest(neighbours: DataFrame, least_crowded: int) -> DataFrame:
     return picked.selectExpr("node", "coalesce(other, node) AS other")
 
 
+def _centres(members: DataFrame, least: int) -> DataFrame:
+    """Each node in at least ``least`` crowded regions, paired with the one of their members that is in the most."""
+    regions = members.groupBy("node").agg(F.collect_list("region").alias("regions")).where(F.size("regions") >= least)
+    ranked = materialize(regions.selectExpr("node", "size(regions) AS centrality", "explode(regions) AS region"))
+    centres = ranked.groupBy("region").agg(F.max(F.struct("centrality", "node")).alias("centre"))
+    return ranked.join(centres, "region").groupBy("node").agg(F.max("centre")["node"].alias("other"))
+
+
 def _in_mixed_regions(members: DataFrame, groups: DataFrame, least: int) -> DataFrame:
     """The nodes that share at least ``least`` crowded regions with another group, and their roots."""
     members = with_root(members, groups, "node")

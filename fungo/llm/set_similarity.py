@@ -11,22 +11,26 @@ from pyspark.sql import functions as F
 
 from fungo.llm.ragged import Ragged, ranges
 from fungo.llm.tasks import Batches, map_batches, sorted_groups
+from fungo.operators.lookup import join_lookup
 from fungo.sources.workspace import materialize
 
 SHINGLES_PER_BLOCK = 2_000_000
+VISITORS_PER_SET = 4096
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of ``node`` and ``other`` whose full sets reach the threshold.
 
     The sets are dealt into blocks that fit a task. A set travels to a block once, however many partners wait there.
+    A set with very many visitors waits in several blocks, and each visitor goes to one of them.
     """
     blocks = math.ceil((sets.agg(F.sum("size")).first()[0] or 1) / SHINGLES_PER_BLOCK)
-    hosts = sets.join(pairs.selectExpr("other AS node"), "node", "semi")
-    hosts = hosts.selectExpr(f"pmod(hash(node), {blocks}) AS block", "false AS visits", "node", "shingles")
-    visits = pairs.groupBy("node", F.expr(f"pmod(hash(other), {blocks}) AS block"))
-    visits = visits.agg(F.collect_set("other").alias("partners")).join(sets.select("node", "shingles"), "node")
-    together = hosts.unionByName(visits.withColumn("visits", F.lit(True)), allowMissingColumns=True)
+    popular = pairs.groupBy("other").agg(F.ceil(F.count("*") / VISITORS_PER_SET).alias("lanes")).where("lanes > 1")
+    block = F.expr(f"pmod(hash(other, pmod(hash(node), lanes)), {blocks})")
+    pairs = join_lookup(pairs, materialize(popular), ["other"]).withColumn("block", block)
+    hosts = pairs.selectExpr("other AS node", "block", "false AS visits", "bigint(NULL) AS other")
+    seats = hosts.union(pairs.selectExpr("node", "block", "true", "other")).groupBy("node", "block", "visits")
+    together = seats.agg(F.collect_set("other").alias("partners")).join(sets.select("node", "shingles"), "node")
 
     def compare(batches: Batches) -> Batches:
         for _, sides in groupby(sorted_groups(batches, "block", "visits"), lambda group: group[0][0]):
@@ -53,10 +57,14 @@ def pairs_across_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     columns = ["shingle", "node", "root", "size", "remaining"]
     prefixes = materialize(ranked.where(f"{whole}L * remaining >= {part} * size").select(*columns))
 
-    # The largest group of each shingle stands on one side of the join only, so its members never meet each other.
-    groups = prefixes.groupBy("shingle", "root").count()
-    largest = groups.groupBy("shingle").agg(F.expr("max(struct(count, root)).root AS root"))
-    others = prefixes.join(largest, ["shingle", "root"], "anti").select(*columns)
+    # An entry goes if it cannot even reach the smallest set of its shingle. The largest group of each shingle stands
+    # on one side of the join only, so its members never meet each other.
+    groups = prefixes.groupBy("shingle", "root").agg(F.expr("count(*) AS members"), F.min("size").alias("smallest"))
+    largest = F.max(F.struct("members", "root"))["root"]
+    facts = groups.groupBy("shingle").agg(largest.alias("largest"), F.min("smallest").alias("smallest"))
+    hopeful = prefixes.join(facts, "shingle").where(f"{whole + part}L * remaining >= {part} * (size + smallest)")
+    prefixes = materialize(hopeful)
+    others = prefixes.where("root != largest").select(*columns)
     others = others.toDF("shingle", "other", "other_root", "other_size", "other_remaining")
     may_reach = f"{whole + part}L * least(remaining, other_remaining) >= {part} * (size + other_size)"
     pairs = prefixes.join(others, "shingle").where(f"root != other_root AND {may_reach}")

@@ -103,6 +103,7 @@ def test_a_crowded_region_gives_each_set_few_neighbours(spark):
 
 def test_the_exact_search_and_blocked_comparison_find_all_links_between_groups(spark, monkeypatch):
     monkeypatch.setattr(set_similarity, "SHINGLES_PER_BLOCK", 500)
+    monkeypatch.setattr(set_similarity, "VISITORS_PER_SET", 5)
     draw = random.Random(1)
     sets = [set(draw.sample(range(16), draw.randint(8, 14))) for _ in range(150)]
     rows = [(n, 0, min(n, 100), len(members), sorted(members)) for n, members in enumerate(sets)]
