@@ -1,9 +1,10 @@
 """Exact substring deduplication (Lee et al., 2022) with a logarithmic family of suffix arrays.
 
-1. Texts are cut into fragments by content, so that equal windows get equal keys (``fragments``). Only keys are
+1. Equal texts, known by their SHA-256, are repeats from end to end, and only one of them takes further part.
+2. Texts are cut into fragments by content, so that equal windows get equal keys (``fragments``). Only keys are
    shuffled at first: a fragment whose key occurs once in the corpus cannot match, and its text is never indexed.
-2. A key with very many fragments is split by longer anchors until no shard would be overfull.
-3. The fragments pass through the index in batches (``suffix_levels``), which compares the bytes themselves. Hashes
+3. A key with very many fragments is split by longer anchors until no shard would be overfull.
+4. The fragments pass through the index in batches (``suffix_levels``), which compares the bytes themselves. Keys
    only decide what meets where, so a collision costs time and never changes the result.
 
 A *place* is a byte offset with a hash of the text in its upper 32 bits, which tells apart rows that share an id.
@@ -91,8 +92,12 @@ def _span_borders(texts: DataFrame, length: int, batches: int) -> DataFrame:
     """For each text with repeats: its id, its origin, and the starts and ends of its spans in one sorted list."""
     anchor = max(SHORTEST_ANCHOR, 2 ** (length.bit_length() - 2))
     with short_lived_shuffles(texts.sparkSession):
-        stretches = _split_crowded_keys(_candidates(texts, length, anchor), length, anchor)
-        fragments, found = stretches.where("key IS NOT NULL"), [stretches.where("key IS NULL").select(SPAN_COLUMNS)]
+        copies = _whole_copies(texts, length)
+        judged = join_lookup(texts, copies.where("is_spare").drop("size"), ["doc_id", "place"])
+        distinct = judged.where("is_spare IS NULL").drop("is_spare")
+        stretches = _split_crowded_keys(_candidates(distinct, length, anchor), length, anchor)
+        found = [copies.select(SPAN_COLUMNS), stretches.where("key IS NULL").select(SPAN_COLUMNS)]
+        fragments = stretches.where("key IS NOT NULL")
         suffixes = fragments.agg(F.sum(F.col("size") - length + 1)).first()[0] or 0
         with SuffixLevels(math.ceil(suffixes / SUFFIXES_PER_SHARD), length) as levels:
             for batch in range(batches if suffixes else 0):
@@ -109,6 +114,15 @@ def _span_borders(texts: DataFrame, length: int, batches: int) -> DataFrame:
     return borders.agg(F.sort_array(F.concat(F.collect_list("opens"), F.collect_list("closes"))).alias("borders"))
 
 
+def _whole_copies(texts: DataFrame, length: int) -> DataFrame:
+    """A span over each long enough text that occurs twice, with ``is_spare`` on all but the smallest id."""
+    digests = texts.selectExpr("doc_id", "place", "bigint(length(text)) AS size", "unhex(sha2(text, 256)) AS digest")
+    with temporary_table(digests.where(F.col("size") >= length)) as digests:
+        groups = digests.groupBy("digest").agg(F.expr("count(*) AS copies"), F.min("doc_id").alias("first"))
+        copies = digests.join(groups.where("copies > 1"), "digest")
+        return materialize(copies.selectExpr(*SPAN_COLUMNS, "doc_id != first AS is_spare").distinct())
+
+
 def _candidates(texts: DataFrame, length: int, anchor: int) -> DataFrame:
     """The fragments whose key occurs more than once, with their text, and the periodic stretches."""
 
