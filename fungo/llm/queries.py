@@ -59,7 +59,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality.FactorisationMa
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good, learned without the labels of a held-out quarter."""
     scored = quality.score_quality(load(spark, data_dir, "documents"), quality_model(spark, data_dir))
-    return scored.select("doc_id", *_verdict(QUALITY_HELD_OUT, GOOD_FROM))
+    return scored.select("doc_id", *_decision(QUALITY_HELD_OUT, GOOD_FROM))
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.NgramClassifier:
@@ -70,7 +70,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.NgramClassifi
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being toxic, learned without the labels of a held-out fifth."""
     scored = toxicity.score_toxicity(load(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
-    return scored.select("doc_id", *_verdict(TOXICITY_HELD_OUT, TOXIC_FROM))
+    return scored.select("doc_id", *_decision(TOXICITY_HELD_OUT, TOXIC_FROM))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +91,6 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _verdict(held_out: str, threshold: float) -> list[Column]:
+def _decision(held_out: str, threshold: float) -> list[Column]:
     predicted = (F.col("score") >= threshold).cast("int")
     return [F.expr(held_out).alias("held_out"), F.col("score"), predicted.alias("predicted")]

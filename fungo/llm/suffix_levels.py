@@ -67,7 +67,7 @@ class SuffixLevels:
             return pa.table({"shard": pa.array(shard), "suffixes": pa.array([merged], pa.binary()), "spans": found})
 
         prepare_tasks(spark)
-        tables = (rows.selectExpr("shard", f"{level} AS level", "suffixes") for level, (rows, _) in self._levels.items())
+        tables = (rows.selectExpr("shard", f"{n} AS level", "suffixes") for n, (rows, _) in self._levels.items())
         stored = reduce(DataFrame.union, tables, small_frame(spark, [], "shard int, level int, suffixes binary"))
         dealt = fragments.selectExpr(f"pmod(hash(key), {self.shards}) AS shard", "doc_id", "place", "text")
         advanced = dealt.groupBy("shard").cogroup(stored.groupBy("shard")).applyInArrow(advance, _SHARD_RESULT)

@@ -6,6 +6,7 @@ is not guessed: a sample of the queries is answered by brute force, and the fewe
 recall on it are used.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from itertools import groupby, pairwise
@@ -26,6 +27,8 @@ from fungo.operators.lookup import join_lookup
 from fungo.sources.tables import small_frame
 from fungo.sources.workspace import keeps_only_result, materialize
 
+log = logging.getLogger(__name__)
+
 VALUES_PER_CELL = 2**22
 ROWS_PER_BUCKET = 256
 MAX_PROBES = 256
@@ -78,10 +81,12 @@ def nearest_neighbours(
     family = HashTables.fit(drawn, math.sqrt(longest), tables, hashes, seed)
     cells = math.ceil(rows * width / VALUES_PER_CELL)
     plan = tune(family, vectors, _sample(queries, sample_rows, seed), k, recall)
+    log.info("%d probes in buckets of %d hashes gave a recall of %.3f.", plan.probes, plan.tables.hashes, plan.recall)
     while True:
         best = materialize(_best(_probe(vectors, queries, plan, cells, k), k))
         # A query far from all vectors may find too few. It tries again in wider buckets.
-        queries = materialize(queries.join(best.where(f"rank = {k}").selectExpr("query_id AS vec_id"), "vec_id", "anti"))
+        served = best.where(f"rank = {k}").selectExpr("query_id AS vec_id")
+        queries = materialize(queries.join(served, "vec_id", "anti"))
         if not plan.tables.hashes or queries.isEmpty():
             return _best(found, k).union(best)
         found = found.unionByName(best.join(queries.selectExpr("vec_id AS query_id"), "query_id", "anti").drop("rank"))

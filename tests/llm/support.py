@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fungo.sources.tables import small_frame
 
-_SYLLABLES = ["an", "be", "ço", "de", "el", "fa", "gö", "hi", "in", "ju", "ka", "lo", "mé", "nu", "or", "pi", "re", "st"]
+_SYLLABLES = "an be ço de el fa gö hi in ju ka lo mé nu or pi re st".split()
 
 ODD_TEXTS = [
     None,

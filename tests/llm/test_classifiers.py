@@ -73,7 +73,8 @@ def test_interactions_learn_a_rule_that_no_sum_of_single_features_can(spark):
 def test_ratios_follow_the_document_counts_and_insults_are_found_anywhere(spark):
     draw = random.Random(0)
     texts = [f"{prose(n, 60)} {draw.choice(INSULTS) if n % 5 == 0 else ''} {prose(-n, 60)}" for n in range(500)]
-    model = train_toxicity(documents(spark, texts), labels_of(spark, [(n, int(n % 5 == 0)) for n in range(500)]), "label")
+    labels = labels_of(spark, [(n, int(n % 5 == 0)) for n in range(500)])
+    model = train_toxicity(documents(spark, texts), labels, "label")
     commonest = max(sum(stem in text.lower() for text in texts) for stem in ("zorgw", "klaxh"))
     assert model.ratios.max() == pytest.approx(np.log((commonest / 100 + 1 / 500) / (1 / 500)))
 

@@ -4,7 +4,6 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from fungo.llm import repeated_spans
 from fungo.llm.fragments import cut_fragments
@@ -95,7 +94,8 @@ def test_equal_windows_get_equal_keys_and_none_is_lost(texts, anchor):
 def test_removal_keeps_rows_columns_and_whole_characters(spark):
     shared, own = prose(1, 60), prose(2, 60)
     rows = [(1, f"a é{shared}é b"), (1, f"c ĩ{shared}è d"), (None, own), (0, None), (2, own[::-1]), (2, own[::-1])]
-    docs = small_frame(spark, [(n, *row, "clash") for n, row in enumerate(rows)], "n int, doc_id long, text string, spans string")
+    rows = [(n, *row, "clash") for n, row in enumerate(rows)]
+    docs = small_frame(spark, rows, "n int, doc_id long, text string, spans string")
     cleaned = remove_repeats(docs)
     assert cleaned.columns == docs.columns
     assert [row.text for row in sorted(cleaned.collect())] == ["a  b", "c  d", own, None, "", ""]
