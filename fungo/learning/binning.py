@@ -61,7 +61,8 @@ class Bins(NamedTuple):
         edges = []
         for (ends, counts, _), margin in zip(sketches, noise):
             if len(ends) >= n_bins:
-                ends = np.unique(ends[np.searchsorted(np.cumsum(counts), np.arange(1, n_bins) * counts.sum() // n_bins)])
+                ranks = np.arange(1, n_bins) * counts.sum() // n_bins
+                ends = np.unique(ends[np.searchsorted(np.cumsum(counts), ranks)])
             edges.append(ends + margin)
         return cls(edges, noise)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fungo.operators.examples import FULL, Examples, Weighting
 from fungo.session import run_concurrently
+from fungo.sources.workspace import materialize
 
 # Each running fit caches its own copy of the rows, so their number is limited across all callers.
 _running_fits = threading.BoundedSemaphore(8)
@@ -24,10 +25,16 @@ class MLlibModel:
     models: dict[int, Model]
 
     def score(self, rows: DataFrame) -> DataFrame:
-        vectors = rows.withColumn("_vector", array_to_vector("features"))
-        trials = [model.transform(vectors.where(f"trial = {trial}")) for trial, model in self.models.items()]
-        scored = reduce(DataFrame.union, trials).withColumn("probability", vector_to_array("_chances")[1])
-        return scored.drop("_vector", "_chances")
+        def score_trial(trial: int) -> DataFrame:
+            vectors = rows.where(f"trial = {trial}").withColumn("_vector", array_to_vector("features"))
+            scored = self.models[trial].transform(vectors).withColumn("probability", vector_to_array("_chances")[1])
+            return scored.drop("_vector", "_chances")
+
+        if len(self.models) == 1:
+            return score_trial(*self.models)
+        # In a single plan, every task would unpack the trees of all trials.
+        parts = run_concurrently(rows.sparkSession, lambda trial: materialize(score_trial(trial)), self.models)
+        return reduce(DataFrame.union, parts.values())
 
     def importances(self, trial: int = FULL) -> np.ndarray:
         """Each feature's share of the gain from splits."""

@@ -34,7 +34,10 @@ class Trials:
     def of_folds(
         cls, examples: Examples, seed: int, n_folds: int = N_FOLDS, final_rows: DataFrame | None = None
     ) -> "Trials":
-        """One trial per stratified fold; with ``final_rows``, also the full trial, which is judged on those."""
+        """One trial per stratified fold; with ``final_rows``, also the full trial, which is judged on those.
+
+        Each row is stored once, with its fold. The trials that train on it are made as it is read.
+        """
         examples.require_both_classes()
         folded = stratified_folds(examples.rows, ["id"], "label", n_folds, seed)
         held_out = folded.withColumn("trial", F.col("fold")).drop("fold")
@@ -60,7 +63,7 @@ class Trials:
         return Trials(self.training.mapped(features, width), self.held_out.withColumn("features", features))
 
     def stored(self) -> "Trials":
-        return Trials(self.training.stored(), materialize(self.held_out, "trial" if self.folds else None))
+        return Trials(self.training.stored(), materialize(self.held_out))
 
 
 def surviving(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:

@@ -64,8 +64,8 @@ class Examples:
         return math.ceil(max(1, worthwhile, largest * self.width * 8 / _MAX_SHARD_BYTES))
 
     def stored(self) -> "Examples":
-        """The same examples, computed once and laid out so that a trial can be read alone."""
-        return replace(self, rows=materialize(self.rows, "trial" if len(self.class_counts) > 1 else None))
+        """The same examples, computed once."""
+        return replace(self, rows=materialize(self.rows))
 
     def only(self, trials: Collection[int]) -> "Examples":
         counts = {trial: sizes for trial, sizes in self.class_counts.items() if trial in trials}

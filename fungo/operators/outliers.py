@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fungo.functions.arrays import per_trial
 from fungo.operators.batches import computed_by_trial, fit_on_sample
 from fungo.operators.examples import Examples
+from fungo.operators.lookup import join_lookup
 from fungo.operators.ordering import rank_rows
 from fungo.operators.splits import share_rounded_up
 from fungo.operators.trees import leaf_sums
@@ -19,6 +20,7 @@ ROWS_PER_TREE = 256
 DEPTH = 8
 
 _SCORE_BINS = 2_000
+_MARK_BYTES = 32
 
 
 class Forest(NamedTuple):
@@ -62,6 +64,24 @@ class Forest(NamedTuple):
 
 def flag_outliers(examples: Examples, percent: int, seed: int) -> DataFrame:
     """Add ``anomaly_score``, and ``is_outlier`` for that share of each trial, rounded up; ties go by lower id."""
+    return _flagged(examples, percent, seed, examples.rows.columns)
+
+
+def without_outliers(examples: Examples, percent: int, seed: int) -> Examples:
+    """Only scores and ids are stored, so trials that share their rows go on sharing them."""
+    outliers = materialize(_flagged(examples, percent, seed, ["trial", "id", "label"]).where("is_outlier"))
+    dropped = {(trial, label): n for trial, label, n in outliers.groupBy("trial", "label").count().collect()}
+    counts = {
+        trial: tuple(size - dropped.get((trial, label), 0) for label, size in enumerate(sizes))
+        for trial, sizes in examples.class_counts.items()
+    }
+    marks = outliers.select("trial", "id", "is_outlier")
+    marked = join_lookup(examples.rows, marks, ["trial", "id"], _MARK_BYTES * sum(dropped.values()))
+    kept = marked.where("is_outlier IS NULL").drop("is_outlier")
+    return Examples(kept, examples.width, {trial: sizes for trial, sizes in counts.items() if any(sizes)})
+
+
+def _flagged(examples: Examples, percent: int, seed: int, columns: list[str]) -> DataFrame:
     forests = fit_on_sample(
         examples,
         N_TREES * ROWS_PER_TREE,
@@ -71,7 +91,7 @@ def flag_outliers(examples: Examples, percent: int, seed: int) -> DataFrame:
     # A forest takes 800 kB, whatever the data.
     shared = examples.rows.sparkSession.sparkContext.broadcast(forests)
     anomaly_score = computed_by_trial(examples.rows, lambda trial, points: shared.value[trial].score(points))
-    scored = materialize(examples.rows.withColumn("anomaly_score", anomaly_score))
+    scored = materialize(examples.rows.select(*columns, anomaly_score.alias("anomaly_score")))
     shared.destroy()
     quotas = {trial: share_rounded_up(size, percent) for trial, size in examples.sizes.items()}
     last = _last_outliers(scored.select("trial", "id", "anomaly_score"), quotas)
@@ -82,10 +102,6 @@ def flag_outliers(examples: Examples, percent: int, seed: int) -> DataFrame:
     return scored.withColumn("is_outlier", is_outlier.eqNullSafe(True))
 
 
-def without_outliers(examples: Examples, percent: int, seed: int) -> Examples:
-    return Examples.count(flag_outliers(examples, percent, seed).where("NOT is_outlier"), examples.width)
-
-
 def _last_outliers(scores: DataFrame, quotas: dict[int, int]) -> list:
     """Each trial's least unusual outlier. A histogram finds its bin, so that only the rows from there up are sorted."""
     binned = scores.withColumn("bin", F.floor(F.col("anomaly_score") * _SCORE_BINS))

@@ -104,11 +104,11 @@ def _correlations(numeric: DataFrame, rows: DataFrame) -> DataFrame:
     pearson = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
     half = pairs.dropna().groupBy("file_name", "a", "b")
     half = half.agg(F.expr(f"if(min(x) < max(x) AND min(y) < max(y), round({pearson}, {RANKING_DECIMALS}), NULL) AS r"))
-    both_ways = "explode(array_distinct(array(array(a, b), array(b, a)))) AS pair"
-    matrix = half.selectExpr("file_name", "r", both_ways)
-    matrix = matrix.selectExpr("file_name", "pair[0] AS column_no", "pair[1] AS other_no", "nanvl(r, NULL) AS correlation")
+    both_ways = "inline(array_distinct(array((a AS column_no, b AS other_no), (b AS column_no, a AS other_no))))"
+    matrix = half.selectExpr("file_name", "nanvl(r, NULL) AS correlation", both_ways)
     names = numeric.select(*_COLUMN, "column_name")
-    return names.join(names.toDF("file_name", "other_no", "other_name").join(matrix, ["file_name", "other_no"]), _COLUMN)
+    other_names = names.toDF("file_name", "other_no", "other_name")
+    return names.join(other_names.join(matrix, ["file_name", "other_no"]), _COLUMN)
 
 
 def _histograms(chosen: DataFrame, rows: DataFrame) -> DataFrame:

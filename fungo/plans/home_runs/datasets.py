@@ -70,15 +70,15 @@ class Preparation:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Preparation":
         def assemble(version: str, manifest: dict) -> Preparation:
-            has_indicators, scaler = manifest["has_indicators"], manifest["scaler"]
-            indicators = Indicators(CategoryCodes.load(spark, f"{version}/indicators")) if has_indicators else None
-            return cls(CategoryCodes.load(spark, f"{version}/codes"), indicators, scaler and Scaler.from_document(scaler))
+            slots = CategoryCodes.load(spark, f"{version}/indicators") if manifest["has_indicators"] else None
+            scaler = manifest["scaler"] and Scaler.from_document(manifest["scaler"])
+            return cls(CategoryCodes.load(spark, f"{version}/codes"), slots and Indicators(slots), scaler)
 
         return store.read_version(spark, folder, assemble)
 
 
 def write_training_set(train: DataFrame, test: DataFrame, folder: str, one_hot: bool = False) -> DataFrame:
-    """Write ``train``, encoded, cleared of outliers, scaled and balanced, ``test`` to match, and the ``preparation``."""
+    """Write ``train``, encoded, trimmed, scaled and balanced, ``test`` to match, and the ``preparation``."""
     data = BallData.encode_one_hot(train, test) if one_hot else BallData.encode(train, test)
     trials, scaler = trimmed_and_scaled(Trials(data.training, data.test))
     preparation = Preparation(data.codes, data.indicators, scaler)

@@ -17,6 +17,7 @@ from fungo.operators.outliers import without_outliers
 from fungo.operators.scaling import Scaler
 from fungo.plans.home_runs.features import CONTACT_FEATURES, BallData, encoded
 from fungo.sources.schemas import BALL_FEATURES
+from fungo.sources.tables import small_frame
 from fungo.sources.workspace import scratch_scope
 
 SEED = 1921
@@ -132,8 +133,8 @@ def search_progress(spark: SparkSession, result: SearchResult) -> DataFrame:
     lines = []
     for place, (candidate, (folds, stopped_after)) in enumerate(zip(result.candidates, result.outcomes)):
         progress = repr(candidate), candidate.n_trees, stopped_after or candidate.n_trees
-        verdict = stopped_after is not None, place == result.winner
-        lines += [(place, fold, *progress, *scores, *verdict) for fold, *scores in folds]
+        flags = stopped_after is not None, place == result.winner
+        lines += [(place, fold, *progress, *scores, *flags) for fold, *scores in folds]
     return small_frame(
         spark,
         lines,

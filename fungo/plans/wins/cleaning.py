@@ -42,7 +42,7 @@ WIN_FEATURES = [*TEAM_MEASURES, *DERIVED_FEATURES]
 
 # Index columns that data tools add, and names that the preparation gives to columns of its own.
 _INDEX_COLUMN = re.compile(r"Unnamed.*|_c\d+")
-_RESERVED = {*WIN_STATS.fieldNames(), *DERIVED_FEATURES, "gid", "game_year", "trial", "features", "seq_no", "split_name"}
+_RESERVED = {*WIN_STATS.names, *DERIVED_FEATURES, "gid", "game_year", "trial", "features", "seq_no", "split_name"}
 
 
 def read_stats(spark: SparkSession, path: str, required: Sequence[str] = (), numeric: Sequence[str] = ()) -> DataFrame:
@@ -82,7 +82,8 @@ def parsed(stats: DataFrame) -> DataFrame:
 def filled(stats: DataFrame, names: Sequence[str] = TEAM_MEASURES) -> DataFrame:
     """Replace nulls and placeholders by the exact median of the column's other values, in the columns present."""
     present = [name for name in names if name in stats.columns]
-    with_gaps = stats.withColumns({name: F.expr(f"nullif(double({quoted(name)}), {MISSING_NUMBER}D)") for name in present})
+    known = f"if({{0}} = {MISSING_NUMBER}, NULL, double({{0}}))"
+    with_gaps = stats.withColumns({name: F.expr(known.format(quoted(name))) for name in present})
     medians = column_medians(with_gaps, present).items()
     return with_gaps.withColumns({name: F.expr(f"coalesce({quoted(name)}, {median}D)") for name, median in medians})
 

@@ -59,7 +59,7 @@ class WinModel:
         return scored.withColumn("predicted_outcome", outcome).withColumnRenamed("probability", "win_probability")
 
     def explain(self, inputs: DataFrame) -> DataFrame:
-        """A row for each game and feature, strongest first. A game's contributions and the base add up to its log odds."""
+        """A row for each game and feature, strongest first. Its contributions and the base sum to the log odds."""
         if not hasattr(self.classifier, "explain"):
             raise ModelError(f"Only linear and boosted models can explain a prediction, which {self.name} is not.")
         explained = self.classifier.explain(self.predict(inputs))
@@ -84,7 +84,8 @@ class WinModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "WinModel":
         def assemble(_: str, manifest: dict, classifier: Classifier) -> WinModel:
-            return cls(manifest["win_model"], manifest["features"], Scaler.from_document(manifest["scaler"]), classifier)
+            scaler = Scaler.from_document(manifest["scaler"])
+            return cls(manifest["win_model"], manifest["features"], scaler, classifier)
 
         return store.load(spark, folder, assemble)
 

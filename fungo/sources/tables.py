@@ -72,7 +72,7 @@ def declared_columns(found: DataFrame, path: str, schema: T.StructType, optional
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Spark maps cells by position and splits files at any line break, so unknown files are surveyed first.
+    """Spark maps cells by position and splits files at any line break, so unknown files are looked over first.
 
     Files are read in groups of equal header. Only those with a line that ends inside quotes are read unsplit.
     """
@@ -80,9 +80,9 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.options(**_CSV_READ, multiLine=True).csv(path)
     lines = spark.read.text(path).select("value", file_position().alias("position"))
     open_lines = F.expr("""count_if((length(value) - length(replace(value, '"'))) % 2 = 1)""")
-    survey = lines.groupBy("position.path").agg(F.min_by("value", "position"), open_lines)
+    layouts = lines.groupBy("position.path").agg(F.min_by("value", "position"), open_lines)
     groups = defaultdict(list)
-    for file, header, n_open in sorted(survey.collect()):
+    for file, header, n_open in sorted(layouts.collect()):
         groups[header, n_open > 0].append(file)
         if n_open:
             log.warning("%d lines of %s have an unmatched quote; taking them for cells that span lines.", n_open, file)

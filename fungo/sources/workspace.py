@@ -61,9 +61,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return a frame that reads the stored result."""
-    return _stored(rows, new_folder(rows.sparkSession), partition_by)
+    return _stored(rows, new_folder(rows.sparkSession))
 
 
 def keeps_only_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -120,7 +120,6 @@ def _own_folder(spark: SparkSession) -> Iterator[str]:
         system.delete(location, True)
 
 
-def _stored(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
-    rows.write.parquet(folder, partitionBy=partition_by)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    return stored.select(*rows.columns) if partition_by else stored
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
