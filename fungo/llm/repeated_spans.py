@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fungo.functions.cells import quoted
 from fungo.llm.fragments import SHORTEST_ANCHOR, Fragments, cut_fragments
+from fungo.llm.groups import with_group_facts
 from fungo.llm.ragged import Ragged
 from fungo.llm.suffix_levels import SPAN_COLUMNS, SuffixLevels, distinct_fragments
 from fungo.llm.tasks import Batches, column_function, map_batches, short_lived_shuffles, unused_name, utf8
@@ -119,7 +120,7 @@ def _whole_copies(texts: DataFrame, length: int) -> DataFrame:
     digests = texts.selectExpr("doc_id", "place", "bigint(length(text)) AS size", "unhex(sha2(text, 256)) AS digest")
     with temporary_table(digests.where(F.col("size") >= length)) as digests:
         groups = digests.groupBy("digest").agg(F.expr("count(*) AS copies"), F.min("doc_id").alias("first"))
-        copies = digests.join(groups.where("copies > 1"), "digest")
+        copies = with_group_facts(digests, groups.where("copies > 1"))
         return materialize(copies.selectExpr(*SPAN_COLUMNS, "doc_id != first AS is_spare").distinct())
 
 
@@ -132,7 +133,7 @@ def _candidates(texts: DataFrame, length: int, anchor: int) -> DataFrame:
 
     with temporary_table(map_batches(texts, outline, _STRETCHES)) as outlines:
         keyed = outlines.where("key IS NOT NULL")
-        repeated = keyed.join(keyed.groupBy("key").count().where("count > 1"), "key", "semi")
+        repeated = with_group_facts(keyed, keyed.groupBy("key").count().where("count > 1")).drop("count")
         wanted = _by_text(repeated.unionByName(outlines.where("key IS NULL"))).groupBy("doc_id", "origin")
         wanted = materialize(wanted.agg(F.collect_set(F.struct("start", "size", "key")).alias("cuts")))
     cut = texts.withColumnRenamed("place", "origin").join(wanted, ["doc_id", "origin"])
