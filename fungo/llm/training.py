@@ -3,11 +3,11 @@
 from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fungo.functions.draws import shuffle_key
-from fungo.llm.ragged import Ragged
 from fungo.sources.tables import small_frame
 
 _BATCH_ROWS = 128
@@ -30,9 +30,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
 def collect_features(sample: DataFrame, features: Column, width: int, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """The binary ``features`` of a labelled sample as a matrix, and the labels: one row per id, in id order."""
     rows = sample.select("doc_id", "label", features.alias("features"))
-    table = rows.groupBy("doc_id", "label").agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
-    raw = Ragged.of_bytes(table["features"].combine_chunks()).values
-    return raw.view(kind).reshape(table.num_rows, width), table["label"].to_numpy()
+    table = rows.groupBy("doc_id", "label").agg(F.min("features").alias("features")).toArrow()
+    order = np.argsort(table["doc_id"].to_numpy())
+    matrix, labels = np.empty((len(order), width), kind), table["label"].to_numpy()[order]
+    for place, row in enumerate(order):
+        matrix[place] = np.frombuffer(table["features"][row].as_py(), kind)
+    # Arrow would otherwise keep the memory of the collected rows for the rest of the application.
+    del table
+    pa.default_memory_pool().release_unused()
+    return matrix, labels
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
