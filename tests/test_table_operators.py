@@ -126,3 +126,15 @@ def test_repeating_or_dividing_rows_leaves_the_distinct_estimate_unchanged(spark
     layouts = [once, once.union(once), spark.range(0, 3000, numPartitions=7)]
     estimates = {approximate_distinct(rows, F.lit("all"), ["id"]).first().approx_distinct for rows in layouts}
     assert len(estimates) == 1 and estimates.pop() == pytest.approx(3000, rel=0.03)
+
+
+def test_a_stream_looks_up_frequent_categories_by_broadcast_and_the_rest_by_shuffle(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr("fungo.operators.encoding.HOT_KEY_SHARE", 0.3)
+    indicators = Indicators.fit(small_frame(spark, zip("abbbc"), "club STRING"), ["club"])
+    assert indicators.codes.columns["club"]["frequent"] == ["b"]
+    small_frame(spark, enumerate(["b", "c", "new", None]), "n INT, club STRING").write.parquet(str(tmp_path / "in"))
+    stream = indicators.with_slots(spark.readStream.schema("n INT, club STRING").parquet(str(tmp_path / "in")))
+    writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "state"))
+    writer.start(str(tmp_path / "out")).awaitTermination()
+    assert [row.club_slot for row in sorted(spark.read.parquet(str(tmp_path / "out")).collect())] == [1, 2, None, None]
