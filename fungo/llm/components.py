@@ -31,7 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         if tasks == 1:
             return stars
         lowest = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lower"))
-        jumped = stars.join(lowest, "root", "left").groupBy("node", F.coalesce("lower", "root").alias("root"))
+        jumped = join_lookup(stars, materialize(lowest), ["root"])
+        jumped = jumped.groupBy("node", F.coalesce("lower", "root").alias("root"))
         jumped = materialize(jumped.agg(F.count("lower").alias("moves")))
         stars, dealt_by = jumped.drop("moves"), F.xxhash64("node")
         if not jumped.agg(F.sum("moves") + F.count("*") - F.count_distinct("node")).first()[0]:

@@ -9,7 +9,6 @@
 
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from xxhash import xxh3_128_digest
 
 from fungo.functions.cells import quoted
 from fungo.llm.components import connected_components, with_root
+from fungo.llm.groups import with_group_facts
 from fungo.llm.lsh_forest import CROWDED_MEMBER, CROWDED_PAIR, SPARSE_PAIR, Forest
 from fungo.llm.ragged import Ragged
 from fungo.llm.set_similarity import confirm, pairs_across_groups
@@ -52,9 +52,9 @@ def near_duplicate_groups(
     with short_lived_shuffles(docs.sparkSession):
         signed = materialize(_sign(texts, shingle_words, forest))
         filled = signed.where("size > 0 AND node IS NOT NULL")
-        firsts = filled.groupBy("digest").agg(F.min("node").alias("node"), F.first("signature").alias("signature"))
-        firsts = materialize(firsts)
-        copies = filled.join(firsts.selectExpr("digest", "node AS other"), "digest").where("node != other")
+        summary = map(F.expr, ["min(node) AS node", "first(signature) AS signature", "count(*) AS copies"])
+        firsts = materialize(filled.groupBy("digest").agg(*summary))
+        copies = with_group_facts(filled, firsts.where("copies > 1").selectExpr("digest", "node AS other"))
 
         neighbours = forest.neighbours(firsts).where(f"kind != {SPARSE_PAIR} OR trees >= {least_sparse}")
         neighbours = materialize(neighbours)
@@ -80,13 +80,13 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
     Of several rows with that id one stays. Rows with a null id all stay.
     """
-    verdict = unused_name(docs, "kept")
+    stays = unused_name(docs, "kept")
     groups = near_duplicate_groups(docs, **options).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
-    affected = materialize(groups.where("NOT kept OR count > 1").select("doc_id", F.col("kept").alias(verdict)))
+    affected = materialize(groups.where("NOT kept OR count > 1").select("doc_id", F.col("kept").alias(stays)))
     judged = join_lookup(docs, affected, ["doc_id"])
-    kept = judged.where(F.col(verdict).isNull())
-    if not affected.where(verdict).isEmpty():
-        kept = kept.union(judged.where(verdict).dropDuplicates(["doc_id"]))
+    kept = judged.where(F.col(stays).isNull())
+    if not affected.where(stays).isEmpty():
+        kept = kept.union(judged.where(stays).dropDuplicates(["doc_id"]))
     return kept.select(*map(quoted, docs.columns))
 
 
@@ -131,16 +131,23 @@ def _closest(neighbours: DataFrame, least_crowded: int) -> DataFrame:
 
 
 def _centres(members: DataFrame, least: int) -> DataFrame:
-    """Each node in at least ``least`` crowded regions, paired with the one of their members that is in the most."""
-    regions = members.groupBy("node").agg(F.collect_list("region").alias("regions")).where(F.size("regions") >= least)
-    ranked = materialize(regions.selectExpr("node", "size(regions) AS centrality", "explode(regions) AS region"))
-    centres = ranked.groupBy("region").agg(F.max(F.struct("centrality", "node")).alias("centre"))
-    return ranked.join(centres, "region").groupBy("node").agg(F.max("centre")["node"].alias("other"))
+    """Each node in at least ``least`` crowded regions, paired with the most central member of any of them.
+
+    A node is the more central the larger its regions are in sum. Of tied members the first and the last are taken.
+    """
+    sized = with_group_facts(members, members.groupBy("region").count())
+    nodes = sized.groupBy("node").agg(F.collect_list("region").alias("regions"), F.sum("count").alias("centrality"))
+    ranked = nodes.where(F.size("regions") >= least).selectExpr("node", "centrality", "explode(regions) AS region")
+    ranked = materialize(ranked)
+    ends = F.expr("min((-centrality, node)) AS first"), F.expr("max((centrality, node)) AS last")
+    centres = with_group_facts(ranked, ranked.groupBy("region").agg(*ends)).groupBy("node")
+    picks = centres.agg(F.expr("array_distinct(array(min(first).node, max(last).node)) AS picks"))
+    return picks.selectExpr("node", "explode(picks) AS other")
 
 
 def _in_mixed_regions(members: DataFrame, groups: DataFrame, least: int) -> DataFrame:
     """The nodes that share at least ``least`` crowded regions with another group, and their roots."""
     members = with_root(members, groups, "node")
     mixed = members.groupBy("region").agg(F.expr("min(root) < max(root) AS mixed")).where("mixed")
-    counts = members.join(mixed, "region", "semi").groupBy("node", "root").count()
+    counts = with_group_facts(members, mixed).groupBy("node", "root").count()
     return counts.where(F.col("count") >= least).drop("count")

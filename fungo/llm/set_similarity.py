@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fungo.llm.groups import with_group_facts
 from fungo.llm.ragged import Ragged, ranges
 from fungo.llm.tasks import Batches, map_batches, sorted_groups
 from fungo.operators.lookup import join_lookup
@@ -53,7 +54,8 @@ def pairs_across_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     entries = sets.selectExpr("node", "version", "root", "size", "explode(shingles) AS shingle")
     spread = entries.groupBy("shingle").agg(F.expr("count(*) AS uses"), F.expr("min(root) < max(root) AS shared"))
     common_first = Window.partitionBy("node", "version").orderBy(F.desc("uses"), F.desc("shingle"))
-    ranked = entries.join(spread.where("shared"), "shingle").withColumn("remaining", F.row_number().over(common_first))
+    shared = with_group_facts(entries, spread.where("shared"))
+    ranked = shared.withColumn("remaining", F.row_number().over(common_first))
     columns = ["shingle", "node", "root", "size", "remaining"]
     prefixes = materialize(ranked.where(f"{whole}L * remaining >= {part} * size").select(*columns))
 
@@ -62,8 +64,7 @@ def pairs_across_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     groups = prefixes.groupBy("shingle", "root").agg(F.expr("count(*) AS members"), F.min("size").alias("smallest"))
     largest = F.max(F.struct("members", "root"))["root"]
     facts = groups.groupBy("shingle").agg(largest.alias("largest"), F.min("smallest").alias("smallest"))
-    hopeful = prefixes.join(facts, "shingle").where(f"{whole + part}L * remaining >= {part} * (size + smallest)")
-    prefixes = materialize(hopeful)
+    prefixes = with_group_facts(prefixes, facts).where(f"{whole + part}L * remaining >= {part} * (size + smallest)")
     others = prefixes.where("root != largest").select(*columns)
     others = others.toDF("shingle", "other", "other_root", "other_size", "other_remaining")
     may_reach = f"{whole + part}L * least(remaining, other_remaining) >= {part} * (size + other_size)"

@@ -62,8 +62,9 @@ def hard_corpus():
     return texts
 
 
-@pytest.mark.parametrize("leaf_size", [12, 1])
-def test_groups_equal_those_of_comparing_all_pairs(spark, leaf_size):
+@pytest.mark.parametrize(("leaf_size", "broadcast_bytes"), [(12, 2**25), (1, 2**12)])
+def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, leaf_size, broadcast_bytes):
+    monkeypatch.setattr("fungo.operators.lookup.BROADCAST_BYTES", broadcast_bytes)
     texts = hard_corpus()
     found = near_duplicate_groups(documents(spark, texts), shingle_words=4, forest=Forest(leaf_size=leaf_size))
     assert sorted(map(tuple, found.collect())) == groups_by_brute_force(texts, 4)
