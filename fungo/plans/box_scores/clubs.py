@@ -12,6 +12,7 @@ from fungo.operators.asof import totals_as_of
 from fungo.sources.schemas import BATTING_COUNTERS, PITCHING_COUNTERS
 
 CLUB_DAY = ["team", "game_date"]
+OPPONENT_DAY = ["opp", "game_date"]
 SIDES_OF_A_GAME = 2
 
 
@@ -48,14 +49,22 @@ def batting_form(batting_sides: DataFrame, before_day: bool = False) -> DataFram
 
     With ``before_day`` the totals and rates count earlier days only.
     """
-    history = totals_as_of(
-        batting_sides.withColumn("games", F.lit(1)),
-        ["team"],
-        "game_date",
-        ["games", *BATTING_COUNTERS],
-        before_day=before_day,
-    )
-    league_avg = batting_sides.agg(ratio("sum(b_h)", "sum(b_ab)")).scalar()
+    return batting_measures(batting_history(batting_sides, before_day), league_average(batting_sides).scalar())
+
+
+def league_average(batting_sides: DataFrame) -> DataFrame:
+    """The league's batting average, as a single cell."""
+    return batting_sides.agg(ratio("sum(b_h)", "sum(b_ab)"))
+
+
+def batting_history(batting_sides: DataFrame, before_day: bool = False) -> DataFrame:
+    """Per club and game day, the counters to date and of the week. They depend on that club's sides alone."""
+    games = batting_sides.withColumn("games", F.lit(1))
+    return totals_as_of(games, ["team"], "game_date", ["games", *BATTING_COUNTERS], before_day=before_day)
+
+
+def batting_measures(history: DataFrame, league_avg: Column) -> DataFrame:
+    """``batting_form`` as a projection of ``batting_history``."""
     measures = {
         "total_games": F.col("games"),
         "total_runs": F.col("b_r"),
@@ -76,18 +85,21 @@ def week_batting(batting_sides: DataFrame) -> DataFrame:
 
 def with_opponent_pitching(games: DataFrame, pitching_sides: DataFrame, before_day: bool = False) -> DataFrame:
     """Add the pitching rates of ``opp`` as of ``game_date`` and over that week; 0 if it has not pitched."""
-    history = totals_as_of(
-        pitching_sides.withColumn("opp", F.col("team")),
-        ["opp"],
-        "game_date",
-        PITCHING_COUNTERS,
-        also_on=games,
-        before_day=before_day,
-    )
+    return with_pitching_measures(games, pitching_history(games, pitching_sides, before_day))
+
+
+def pitching_history(games: DataFrame, pitching_sides: DataFrame, before_day: bool = False) -> DataFrame:
+    """Per ``opp`` and day on which it pitched or was faced, its counters to date and of the week."""
+    pitched = pitching_sides.withColumn("opp", F.col("team"))
+    return totals_as_of(pitched, ["opp"], "game_date", PITCHING_COUNTERS, also_on=games, before_day=before_day)
+
+
+def with_pitching_measures(games: DataFrame, history: DataFrame) -> DataFrame:
+    """``with_opponent_pitching``, given the ``pitching_history``."""
     rates = pitching_rates()
     measures = {**rates, "opp_war": pitching_value(rates["era"]), **_weekly(pitching_rates("week_"))}
-    form = history.withColumns(measures).select("opp", "game_date", *measures)
-    return games.join(form, ["opp", "game_date"], "left").fillna(0.0, list(measures))
+    form = history.withColumns(measures).select(*OPPONENT_DAY, *measures)
+    return games.join(form, OPPONENT_DAY, "left").fillna(0.0, list(measures))
 
 
 def _weekly(rates: dict[str, Column]) -> dict[str, Column]:

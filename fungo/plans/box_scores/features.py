@@ -1,10 +1,11 @@
 """The feature tables that the win models train on."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fungo.functions.dates import day_first_text
 from fungo.functions.numeric import round_half_even
+from fungo.functions.rates import batting_value
 from fungo.plans.box_scores import batters, clubs
 from fungo.plans.box_scores.summaries import Summaries
 from fungo.sources.schemas import MEASURE_DECIMALS
@@ -15,6 +16,8 @@ PREGAME_MEASURES = ["prior_games", "bat_avg", "obp", "slg", "era", "opp_k9", "op
 # Lineup and week measures that are estimated as fixed multiples of the club's figure to date.
 LINEUP_FACTORS = {"war": 0.1, "wrc_plus": 1.1, "opp_k9": 0.9, "opp_bb9": 0.9, "era": 1.6, "opp_war": 0.05}
 WEEK_WRC_FACTOR = 0.9
+# The measures that depend on the league average.
+LEAGUE_MEASURES = ["war", "war_top5", "war_week", "wrc_plus", "wrc_plus_top5", "wrc_plus_week"]
 
 
 def team_game_features(summaries: Summaries) -> DataFrame:
@@ -23,45 +26,43 @@ def team_game_features(summaries: Summaries) -> DataFrame:
     Other games give no rows but still count in the totals. The measures describe a game in hindsight: they
     include the game itself, and the rest of its week. Use ``pregame_features`` to forecast.
     """
-    lineups = batters.lineup_strength(summaries.batter_days, clubs.outcomes(summaries.batting_sides))
-    return assemble_features(summaries.batting_sides, summaries.pitching_sides, lineups)
+    sides = summaries.batting_sides
+    lineups = batters.lineup_strength(summaries.batter_days, clubs.outcomes(sides))
+    pitching = clubs.pitching_history(clubs.outcomes(sides), summaries.pitching_sides)
+    return assemble_features(sides, clubs.batting_form(sides), lineups, pitching)
 
 
-def assemble_features(sides: DataFrame, pitching_sides: DataFrame, lineups: DataFrame) -> DataFrame:
-    """``team_game_features`` from the batting ``sides``, given the lineup strength of every club and game day."""
+def assemble_features(sides: DataFrame, form: DataFrame, lineups: DataFrame, pitching: DataFrame) -> DataFrame:
+    """The feature rows of whole games, from their batting ``sides`` and what is known of the clubs on their days."""
     n_sides = F.count("*").over(Window.partitionBy("gid"))
     games = clubs.outcomes(sides.withColumn("n_sides", n_sides), keep=["n_sides"])
-    form = batters.with_lineups(clubs.batting_form(sides), lineups)
-
-    estimates = {
-        **{
-            f"{name}_top5": F.expr(f"if(has_lineup, {factor}D * {name}, 0D)")
-            for name, factor in LINEUP_FACTORS.items()
-        },
-        **{f"{name}_week": F.expr(f"{name} * week_games / total_games") for name in ("war", "opp_war")},
-        "wrc_plus_week": WEEK_WRC_FACTOR * F.col("wrc_plus"),
-    }
-    rounded = [
-        round_half_even(name, decimals).cast("double" if decimals else "bigint").alias(name)
-        for name, decimals in MEASURE_DECIMALS.items()
-    ]
     return (
-        clubs.with_opponent_pitching(games, pitching_sides)
+        clubs.with_pitching_measures(games, pitching)
         .where(F.col("n_sides") == clubs.SIDES_OF_A_GAME)
-        .join(form, clubs.CLUB_DAY)
-        .withColumns(estimates)
+        .join(batters.with_lineups(form, lineups), clubs.CLUB_DAY)
+        .withColumns(_estimates())
         .select(
             "gid",
             day_first_text("game_date").alias("game_date"),
             F.col("team").alias("off_team"),
             F.col("opp").alias("def_team"),
-            *rounded,
+            *map(_rounded, MEASURE_DECIMALS),
             "runs_scored",
             "win",
         )
     )
 
 
+def revalued_days(batting_history: DataFrame, old_average: float, new_average: float) -> DataFrame:
+    """The club days on which a move of the league average shows in a rounded measure. Nothing is shuffled."""
+    estimates = {name: value for name, value in _estimates().items() if name in LEAGUE_MEASURES}
+    days = batting_history.withColumns({"total_games": F.col("games"), "has_lineup": F.lit(True)})
+    for name, average in {"old": old_average, "new": new_average}.items():
+        valued = days.withColumns(batting_value(F.lit(average))).withColumns(estimates)
+        days = valued.withColumn(name, F.struct(*map(_rounded, LEAGUE_MEASURES)))
+    return days.where("NOT old <=> new").select(*clubs.CLUB_DAY)
+
+
 def pregame_features(summaries: Summaries) -> DataFrame:
     """Club form and opponent pitching as they stood on the morning of every dated side."""
     games = clubs.outcomes(summaries.batting_sides)
@@ -71,3 +72,15 @@ def pregame_features(summaries: Summaries) -> DataFrame:
         .join(form.withColumnRenamed("total_games", "prior_games"), clubs.CLUB_DAY)
         .select("gid", *clubs.CLUB_DAY, *PREGAME_MEASURES, "win")
     )
+
+
+def _estimates() -> dict[str, Column]:
+    of_lineup = {f"{name}_top5": f"if(has_lineup, {factor}D * {name}, 0D)" for name, factor in LINEUP_FACTORS.items()}
+    of_week = {f"{name}_week": f"{name} * week_games / total_games" for name in ("war", "opp_war")}
+    formulas = {**of_lineup, **of_week, "wrc_plus_week": f"{WEEK_WRC_FACTOR}D * wrc_plus"}
+    return {name: F.expr(formula) for name, formula in formulas.items()}
+
+
+def _rounded(measure: str) -> Column:
+    decimals = MEASURE_DECIMALS[measure]
+    return round_half_even(measure, decimals).cast("double" if decimals else "bigint").alias(measure)

@@ -2,18 +2,21 @@
 
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fungo.functions.dates import week_start
 from fungo.operators.lookup import join_lookup
-from fungo.plans.box_scores import jobs
-from fungo.plans.box_scores.batters import LINEUP_RATES, lineup_strength
-from fungo.plans.box_scores.clubs import CLUB_DAY, outcomes
-from fungo.plans.box_scores.features import FEATURE_KEY, assemble_features
-from fungo.plans.box_scores.summaries import Summaries, combine, summarise
+from fungo.plans.box_scores import clubs, jobs
+from fungo.plans.box_scores.batters import lineup_strength
+from fungo.plans.box_scores.clubs import CLUB_DAY, OPPONENT_DAY
+from fungo.plans.box_scores.features import FEATURE_KEY, assemble_features, revalued_days
+from fungo.plans.box_scores.summaries import BATTER_DAY, SIDE_KEY, Summaries, combine, summarise
 from fungo.session import run_concurrently
 from fungo.sources import filesystem, schemas
 from fungo.sources.keyed_table import KeyedTable
@@ -22,17 +25,74 @@ from fungo.sources.workspace import materialize, scratch_scope
 log = logging.getLogger(__name__)
 
 FEATURE_TABLE = T.StructType([T.StructField("gid", schemas.TEXT), *schemas.without(schemas.WIN_STATS, "row_id")])
-_LINEUP_TABLE = "team STRING, game_date DATE, has_lineup BOOLEAN" + "".join(f", {name} DOUBLE" for name in LINEUP_RATES)
+_ROLL_UP_KEYS = {"batting_sides": SIDE_KEY, "pitching_sides": SIDE_KEY, "batter_days": BATTER_DAY}
+
+
+@dataclass(frozen=True)
+class Reach:
+    """The part of the club histories that some ``news`` can change, given the ``totals`` that already include it.
+
+    ``batting`` and ``pitching`` list each touched ``club`` with the Monday ``since`` which it is affected. Without
+    them the reach is all of history.
+    """
+
+    totals: Summaries
+    batting: DataFrame | None = None
+    pitching: DataFrame | None = None
+
+    @classmethod
+    def of(cls, news: Summaries, totals: Summaries) -> "Reach":
+        def starts(*days: DataFrame) -> DataFrame:
+            firsts = reduce(DataFrame.union, days).toDF("club", "day").groupBy("club").agg(F.min("day").alias("day"))
+            return materialize(firsts.select("club", week_start("day").alias("since")))
+
+        # A late line may lack the date or the opponent of its side, so both are taken from the totals.
+        batted = _matching(totals.batting_sides, news.batting_sides, SIDE_KEY)
+        pitched = _matching(totals.pitching_sides, news.pitching_sides, SIDE_KEY)
+        return cls(
+            totals,
+            starts(batted.select(*CLUB_DAY), news.batter_days.select(*CLUB_DAY)),
+            starts(pitched.select(*CLUB_DAY), batted.select(*OPPONENT_DAY)),
+        )
+
+    def batting_history(self) -> DataFrame:
+        history = clubs.batting_history(_of_clubs(self.totals.batting_sides, self.batting))
+        return _since(history, self.batting)
+
+    def pitching_history(self) -> DataFrame:
+        faced = _since(clubs.outcomes(self.totals.batting_sides), self.pitching, "opp")
+        history = clubs.pitching_history(faced, _of_clubs(self.totals.pitching_sides, self.pitching))
+        return _since(history, self.pitching, "opp")
+
+    def lineups(self) -> DataFrame:
+        """Earlier batter days are moved onto the first affected one, where they add up to each record so far."""
+        days = self.totals.batter_days
+        if self.batting is not None:
+            moved = _of_clubs(days, self.batting).withColumn("game_date", F.greatest("game_date", "since"))
+            days = combine(self.totals._replace(batter_days=moved)).batter_days
+        return lineup_strength(days, _since(clubs.outcomes(self.totals.batting_sides), self.batting))
+
+    def sides(self) -> DataFrame:
+        """The sides whose own form or whose opponent's is within reach."""
+        sides = self.totals.batting_sides
+        return _since(sides, self.batting).unionByName(_since(sides, self.pitching, "opp"))
+
+
+_HISTORIES = {
+    "batting": (CLUB_DAY, Reach.batting_history),
+    "lineups": (CLUB_DAY, Reach.lineups),
+    "pitching": (OPPONENT_DAY, Reach.pitching_history),
+}
 
 
 @dataclass(frozen=True)
 class FeatureStore:
     """The team-game features of all loads received so far, kept in ``folder`` by one writer at a time.
 
-    A load's raw lines are read only to store their roll-ups. The best batters, by far the costliest part, are
-    worked out again only for the clubs in the load, from its earliest day on. Any line moves the league average
-    and with it possibly any row, so the club measures are derived anew, but only rows that differ are written.
-    A stored table's version is the number of loads that it reflects.
+    A load's raw lines are read only to store their roll-ups, which are then added to the stored totals. Windows run
+    only for the clubs that the load touches, and features are assembled only for the games within its ``Reach``
+    and those in which the new league average shows after rounding. The rest of history is at most scanned.
+    A stored table's version is the number of loads that it reflects, so each catches up alone after a stop.
     """
 
     spark: SparkSession
@@ -68,20 +128,45 @@ class FeatureStore:
         if n_published == len(receipts):
             return
         with scratch_scope(self.spark):
-            summaries = combine(self._stacked(receipts))
-            sides = materialize(summaries.batting_sides)
-            features = assemble_features(sides, summaries.pitching_sides, self._refreshed_lineups(sides, receipts))
-            self.table.upsert(_changes(self.read(), features) if n_published else features, len(receipts))
-
-    def _refreshed_lineups(self, batting_sides: DataFrame, receipts: list[dict]) -> DataFrame:
-        lineups = KeyedTable(self.spark, f"{self.folder}/lineups", CLUB_DAY, T.StructType.fromDDL(_LINEUP_TABLE))
-        n_reflected = max(lineups.version, 0)
-        if n_reflected < len(receipts):
-            stacked, games = self._stacked(receipts), outcomes(batting_sides)
-            if n_reflected:
-                stacked, games = _affected(stacked, games, news=self._stacked(receipts[n_reflected:]))
-            lineups.upsert(lineup_strength(combine(stacked).batter_days, games), len(receipts))
-        return lineups.read()
+            parts = run_concurrently(self.spark, lambda part: self._summed(part, receipts), _ROLL_UP_KEYS)
+            totals = Summaries(**parts)
+
+            @cache
+            def reach(n_reflected: int) -> Reach:
+                return Reach.of(self._stacked(receipts[n_reflected:]), totals) if n_reflected else Reach(totals)
+
+            unpublished = reach(n_published)
+            histories = run_concurrently(self.spark, lambda name: self._history(name, reach, len(receipts)), _HISTORIES)
+            sides = totals.batting_sides
+            average = clubs.league_average(sides).first()[0]
+            form = clubs.batting_measures(histories["batting"], F.lit(average))
+            known = form, histories["lineups"], histories["pitching"]
+            if n_published:
+                new_sides = self._stacked(receipts[n_published:]).batting_sides
+                games = _stale_games(unpublished, new_sides, histories["batting"], average)
+                current = assemble_features(sides.join(games, "gid", "semi"), *known)
+                rows = _changes(self.read().join(games, "gid", "semi"), current)
+            else:
+                rows = assemble_features(sides, *known)
+            self.table.upsert(rows, len(receipts))
+
+    def _summed(self, part: str, receipts: list[dict]) -> DataFrame:
+        """One roll-up of all loads. Only the keys of the loads that its table lacks are summed again."""
+        schema = self._roll_up(part, receipts[-1:]).schema
+        table = KeyedTable(self.spark, f"{self.folder}/totals/{part}", _ROLL_UP_KEYS[part], schema)
+        if missing := receipts[max(table.version, 0) :]:
+            news = self._stacked(missing)
+            rows = getattr(news, part)
+            both = news._replace(**{part: rows.unionByName(_matching(table.read(), rows, table.keys))})
+            table.upsert(getattr(combine(both), part), len(receipts))
+        return table.read()
+
+    def _history(self, name: str, reach: Callable[[int], Reach], n_loads: int) -> DataFrame:
+        keys, derive = _HISTORIES[name]
+        table = KeyedTable(self.spark, f"{self.folder}/{name}", keys, derive(reach(0)).schema)
+        if (n_reflected := max(table.version, 0)) < n_loads:
+            table.upsert(derive(reach(n_reflected)), n_loads)
+        return table.read()
 
     def _receipts(self) -> list[dict]:
         folder = f"{self.folder}/receipts"
@@ -89,9 +174,10 @@ class FeatureStore:
         return [filesystem.read_json(self.spark, f"{folder}/{name}") for name in names if name.endswith(".json")]
 
     def _stacked(self, receipts: list[dict]) -> Summaries:
-        loads = [f"{self.folder}/{receipt['folder']}" for receipt in receipts]
-        parts = (self.spark.read.parquet(*(f"{load}/{part}" for load in loads)) for part in Summaries._fields)
-        return Summaries(*parts)
+        return Summaries(*(self._roll_up(part, receipts) for part in Summaries._fields))
+
+    def _roll_up(self, part: str, receipts: list[dict]) -> DataFrame:
+        return self.spark.read.parquet(*(f"{self.folder}/{receipt['folder']}/{part}" for receipt in receipts))
 
 
 def refresh_features(
@@ -103,18 +189,30 @@ def refresh_features(
     return store.read()
 
 
-def _affected(stacked: Summaries, games: DataFrame, news: Summaries) -> tuple[Summaries, DataFrame]:
-    """The roll-ups and games of the clubs in ``news``, from each club's earliest new day on.
+def _matching(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    wanted = others.selectExpr(*(f"{key} AS _wanted_{key}" for key in keys))
+    return rows.join(wanted, [F.expr(f"{key} <=> _wanted_{key}") for key in keys], "semi")
 
-    Earlier batter days are moved onto that day, where they add up to each batter's record so far.
-    """
-    new_days = news.batter_days.select(*CLUB_DAY).union(news.batting_sides.select(*CLUB_DAY))
-    starts = materialize(new_days.groupBy("team").agg(F.min("game_date").alias("since")))
-    batter_days = join_lookup(stacked.batter_days, starts, ["team"]).where("since IS NOT NULL")
-    return (
-        stacked._replace(batter_days=batter_days.withColumn("game_date", F.greatest("game_date", "since"))),
-        join_lookup(games, starts, ["team"]).where("game_date >= since"),
-    )
+
+def _of_clubs(rows: DataFrame, starts: DataFrame | None, club: str = "team") -> DataFrame:
+    """The rows of the touched clubs, with ``since``."""
+    if starts is None:
+        return rows
+    return join_lookup(rows, starts.withColumnRenamed("club", club), [club]).where("since IS NOT NULL")
+
+
+def _since(rows: DataFrame, starts: DataFrame | None, club: str = "team") -> DataFrame:
+    """The rows of the touched clubs from their first affected day on."""
+    return rows if starts is None else _of_clubs(rows, starts, club).where("game_date >= since").drop("since")
+
+
+def _stale_games(reach: Reach, new_sides: DataFrame, batting_history: DataFrame, league_avg: float) -> DataFrame:
+    """The ``gid`` of every game whose feature rows may differ from the stored ones."""
+    sides = reach.totals.batting_sides
+    without_news = sides.select("b_h", "b_ab").union(new_sides.selectExpr("-b_h", "-b_ab"))
+    revalued = revalued_days(batting_history, clubs.league_average(without_news).first()[0], league_avg)
+    stale = new_sides, reach.sides(), sides.join(materialize(revalued), CLUB_DAY, "semi")
+    return materialize(reduce(DataFrame.union, (rows.select("gid") for rows in stale)).distinct())
 
 
 def _changes(stored: DataFrame, current: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from fungo.functions.rates import line_rates
 from fungo.sources.schemas import BATTING_COUNTERS, PITCHING_COUNTERS
 
 SIDE_KEY = ["gid", "team"]
+BATTER_DAY = ["team", "id", "game_date"]
 BATTER_COUNTERS = ["n_lines", "b_pa", "b_ab", "b_k", "b_w", "b_h", "b_hr"]
 BATTER_RATES = ["bat_avg", "obp", "slg"]
 BATTER_RATE_PARTS = [f"{rate}_{part}" for rate in BATTER_RATES for part in ("sum", "count")]
@@ -79,4 +80,4 @@ def _sum_pitching_sides(rows: DataFrame) -> DataFrame:
 
 
 def _sum_batter_days(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("team", "id", "game_date").agg(*totals([*BATTER_COUNTERS, *BATTER_RATE_PARTS]))
+    return rows.groupBy(*BATTER_DAY).agg(*totals([*BATTER_COUNTERS, *BATTER_RATE_PARTS]))

@@ -3,7 +3,8 @@ from datetime import date
 import pytest
 
 from fungo.plans.box_scores import jobs, queries, sql
-from fungo.plans.box_scores.refresh import FeatureStore
+from fungo.plans.box_scores.refresh import FeatureStore, Reach
+from fungo.plans.box_scores.summaries import summarise
 from fungo.sources import schemas
 from fungo.sources.tables import load, write_csv
 from tests.support import (
@@ -125,3 +126,42 @@ def test_refreshing_with_late_lines_equals_a_rebuild(spark, tmp_path):
     assert store.table.version == 2
     assert {row.gid for row in store.read().collect()} == {"opener", "moved", "completed"}
     assert_same_rows(store.read(), run_sql(sql.TEAM_GAME_FEATURES, write_box_scores(tmp_path / "all", first + late)))
+
+
+def test_a_one_club_load_reaches_only_that_club_and_still_equals_a_rebuild(spark, small_tables, tmp_path):
+    batting, pitching = (load(spark, small_tables, name) for name in ("batting_lines", "pitching_lines"))
+    club = batting.groupBy("team").count().orderBy("count", ascending=False).take(2)[1].team
+    is_late = f"team <=> '{club}' AND xxhash64(gid, id) % 3 = 0"
+    early, late = ((batting.where(rule), pitching.where(rule)) for rule in (f"NOT ({is_late})", is_late))
+
+    reach = Reach.of(summarise(*late), summarise(batting, pitching))
+    assert {row.team for row in reach.batting_history().collect()} == {club}
+
+    store = FeatureStore(spark, str(tmp_path))
+    store.apply("early", *early)
+    store.apply("late", *late)
+    assert_same_rows(store.read(), run_sql(sql.TEAM_GAME_FEATURES, small_tables))
+
+
+def test_a_refresh_that_stops_between_its_tables_catches_up_with_the_next_load(spark, tmp_path, monkeypatch):
+    loads = {
+        "first": [*OPENER, *game("later", "20210111")],
+        "undated": [batter("opener", "AAA", None)],
+        "last": game("latest", "20210120"),
+    }
+
+    def apply(name, pitching=()):
+        lines = frame(spark, loads[name], schemas.BATTING_LINES), frame(spark, list(pitching), schemas.PITCHING_LINES)
+        store.apply(name, *lines)
+
+    def stop(*_):
+        raise InterruptedError
+
+    store = FeatureStore(spark, str(tmp_path / "store"))
+    apply("first", AWKWARD_PITCHING)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("fungo.plans.box_scores.refresh.revalued_days", stop)
+        apply("undated")
+    apply("last")
+    rebuilt = run_sql(sql.TEAM_GAME_FEATURES, write_box_scores(tmp_path / "all", sum(map(list, loads.values()), [])))
+    assert_same_rows(store.read(), rebuilt)
