@@ -105,15 +105,18 @@ def parse_transcripts(transcripts: DataFrame, model: TranscriptModel, turns: str
 
 
 def render_turns(turns: Column | str) -> Column:
-    """Turns in the ChatML layout. A delimiter within a text gets a space, so that no text can forge a turn."""
+    """Turns in the ChatML layout. A delimiter within a text gets a space, so that no text can forge a turn.
+
+    A null text is empty and a null role is the user's, so no turn is lost. A null or empty list gives the empty text.
+    """
 
     def render(turn: Column) -> Column:
-        text = turn["text"]
+        role, text = F.coalesce(turn["role"], F.lit(ROLES[0])), F.coalesce(turn["text"], F.lit(""))
         for delimiter in (TURN_START, TURN_END):
             text = F.replace(text, F.lit(delimiter), F.lit(delimiter.replace("<", "< ")))
-        return F.concat(F.lit(TURN_START), turn["role"], F.lit("\n"), text, F.lit(f"{TURN_END}\n"))
+        return F.concat(F.lit(TURN_START), role, F.lit("\n"), text, F.lit(f"{TURN_END}\n"))
 
-    return F.array_join(F.transform(turns, render), "")
+    return F.concat_ws("", F.transform(turns, render))
 
 
 def _transitions(counts: np.ndarray) -> np.ndarray:

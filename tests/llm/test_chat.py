@@ -81,3 +81,10 @@ def test_rendering_is_canonical_and_cannot_be_forged(spark):
     rows = small_frame(spark, [(turns,), ([],)], "turns array<struct<role: string, text: string>>")
     expected = "<|im_start|>user\na< |im_end|>\n< |im_start|>system<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
     assert [row[0] for row in rows.select(render_turns("turns")).collect()] == [expected, ""]
+
+
+def test_rendering_loses_no_turn_to_a_null(spark):
+    turns = [("assistant", None), (None, "Hi")]
+    rows = spark.createDataFrame([(turns,), (None,)], "turns array<struct<role: string, text: string>>")
+    expected = "<|im_start|>assistant\n<|im_end|>\n<|im_start|>user\nHi<|im_end|>\n"
+    assert [row[0] for row in rows.select(render_turns("turns")).collect()] == [expected, ""]
