@@ -3,9 +3,11 @@
 Rows stay in their tasks. All that is collected is one state of bounded size for each trial.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import cache
 from typing import TypeVar
 
 import numpy as np
@@ -62,6 +64,7 @@ def map_trials(
     ship_package(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _freeze_loaded_modules()
         for trial, batch in _by_trial(batches):
             yield from transform(trial, batch)
 
@@ -79,6 +82,7 @@ def reduce_trials(
     partitions = partitions or rows.rdd.getNumPartitions()
 
     def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _freeze_loaded_modules()
         yield pack_states(_merged(((trial, summarise(trial, batch)) for trial, batch in _by_trial(batches)), merge))
 
     def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,6 +125,16 @@ def unpack_states(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, State
     return ((trial.as_py(), pickle.loads(state.as_buffer())) for trial, state in zip(batch["trial"], batch["state"]))
 
 
+@cache
+def _freeze_loaded_modules() -> None:
+    """Once per worker, hide the imported libraries from the full garbage collection that follows every task.
+
+    Walking them takes about 50 ms, which is longer than the work in a short training pass.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def _by_trial(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
         trials = vector(batch, "trial")
