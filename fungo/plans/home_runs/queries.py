@@ -24,7 +24,7 @@ from fungo.plans.home_runs.features import PRE_CONTACT_FEATURES, BallData
 from fungo.plans.home_runs.model import SEED, HomeRunModel, fit_model
 from fungo.sources.schemas import BALL_FEATURES
 from fungo.sources.tables import load, small_frame, table_path
-from fungo.sources.workspace import new_folder
+from fungo.sources.workspace import keeps_only_result, new_folder, scratch_tables
 
 
 def ball_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +60,7 @@ def ball_one_hot(spark: SparkSession, data_dir: str, output_folder: str | None =
     return indicators.with_slots(balls)
 
 
+@keeps_only_result
 def ball_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoded features, ranked by their correlation with home runs."""
     with_label = _correlations(spark, data_dir, BALL_FEATURES)[:-1, -1]
@@ -73,6 +74,7 @@ def ball_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.correlation_matrix(_coded_training_balls(spark, data_dir), [*BALL_FEATURES, "is_hr"])
 
 
+@keeps_only_result
 def ball_collinear_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the features known before contact only repeat a better one."""
     matrix = _correlations(spark, data_dir, PRE_CONTACT_FEATURES)
@@ -93,6 +95,7 @@ def ball_robust_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_balls(scaled).select("split_name", "uid", "is_hr", *unpack(BALL_FEATURES))
 
 
+@keeps_only_result
 def ball_pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The principal components that keep 99% of the variance of the encoded features."""
     shares = PrincipalComponents.fit(_data(spark, data_dir).training).leading_shares(experiments.KEPT_VARIANCE).tolist()
@@ -100,6 +103,7 @@ def ball_pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, lines, "component_no INT, variance_share DOUBLE, cumulative_share DOUBLE")
 
 
+@keeps_only_result
 def ball_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training ball on the first two principal components."""
     training = _data(spark, data_dir).training
@@ -107,11 +111,13 @@ def ball_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_balls(projected.rows).select("uid", "is_hr", *unpack(["pc1", "pc2"]))
 
 
+@keeps_only_result
 def ball_outlier_removal(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """How unusual each training ball is, and whether it is among the 1% that training leaves out."""
     return datasets.write_without_outliers(_data(spark, data_dir).training, output_folder or new_folder(spark))
 
 
+@keeps_only_result
 def home_run_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most similar home runs of every training home run."""
     home_runs = _scaled_training(spark, data_dir).of_class({FULL: 1})
@@ -121,16 +127,19 @@ def home_run_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ball_smote(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """The synthetic home runs that balance the scaled training balls."""
-    balanced = datasets.write_balanced(_scaled_training(spark, data_dir), output_folder or new_folder(spark))
+    with scratch_tables(spark):
+        balanced = datasets.write_balanced(_scaled_training(spark, data_dir), output_folder or new_folder(spark))
     return balanced.where("origin = 'synthetic'").drop("origin")
 
 
+@keeps_only_result
 def ball_tomek_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every home run and other ball that are each other's nearest neighbour."""
     links = resampling.tomek_links(_data(spark, data_dir).training)
     return links.selectExpr("positive_id AS home_run_uid", "negative_id AS other_uid", "distance")
 
 
+@keeps_only_result
 def ball_smote_tomek(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """Real and synthetic training balls, with those on the blurred class border marked for removal."""
     flagged = datasets.write_balanced_and_cleaned(_data(spark, data_dir).training, output_folder or new_folder(spark))
@@ -139,9 +148,11 @@ def ball_smote_tomek(spark: SparkSession, data_dir: str, output_folder: str | No
 
 def home_run_training_set_build(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """The encoded, outlier-free, scaled and balanced training set, and the test set that matches it."""
-    return jobs.build_training_set(spark, *_paths(data_dir), output_folder or new_folder(spark))
+    with scratch_tables(spark):
+        return jobs.build_training_set(spark, *_paths(data_dir), output_folder or new_folder(spark))
 
 
+@keeps_only_result
 def home_run_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test balls as scored by the class-balanced ridge classifier."""
     data = _data(spark, data_dir)
@@ -151,11 +162,13 @@ def home_run_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr("uid", "is_hr", "decision_value", "int(decision_value > 0) AS prediction_label")
 
 
+@keeps_only_result
 def home_run_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune and save the home-run model, and predict the test balls."""
     return jobs.train_home_run_model(spark, *_paths(data_dir), _model_folder(spark, data_dir))
 
 
+@keeps_only_result
 def home_run_early_stopping_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each candidate setting got in the search, and how it did on each fold."""
     return jobs.search_home_run_settings(spark, *_paths(data_dir), new_folder(spark))
@@ -191,6 +204,7 @@ def home_run_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return HomeRunModel.load(spark, saved_model_folder(spark, data_dir)).mistakes(load(spark, data_dir, "balls_test"))
 
 
+@keeps_only_result
 def home_run_model_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw pitches to a saved model and its prediction for every batted ball."""
     return jobs.run_home_run_workflow(spark, table_path(data_dir, "pitch_feed"), new_folder(spark))
@@ -230,7 +244,8 @@ def saved_model_folder(spark: SparkSession, data_dir: str) -> str:
     """The folder of these tables' home-run model; the untuned one is trained first if none has been saved."""
     folder = _model_folder(spark, data_dir)
     if store.latest_version(spark, folder) is None:
-        fit_model(_data(spark, data_dir)).save(spark, folder)
+        with scratch_tables(spark):
+            fit_model(_data(spark, data_dir)).save(spark, folder)
     return folder
 
 

@@ -18,7 +18,7 @@ from fungo.plans.wins import cleaning, scoring, seasons, training, workflows
 from fungo.plans.wins.cleaning import CLUB_COLUMNS, DERIVED_FEATURES, WIN_FEATURES
 from fungo.plans.wins.model import LEARNERS, SEED, STANDARD_MODEL, WinData, WinModel
 from fungo.sources.tables import load, small_frame, stacked, table_path
-from fungo.sources.workspace import new_folder
+from fungo.sources.workspace import keeps_only_result, new_folder, scratch_tables
 
 
 def win_stats_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +80,7 @@ def win_team_one_hot(spark: SparkSession, data_dir: str, output_folder: str | No
     return slots.selectExpr("row_id", "off_team_slot AS off_slot", "def_team_slot AS def_slot", "n_slots")
 
 
+@keeps_only_result
 def win_logistic_l2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the standard win model, a ridge-penalised logistic regression, and score every game."""
     data = _data(spark, data_dir)
@@ -88,6 +89,7 @@ def win_logistic_l2(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(data.games).select("row_id", "win", "win_probability")
 
 
+@keeps_only_result
 def win_logistic_l1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the lasso-penalised logistic model, which show the features it keeps."""
     (model,) = _data(spark, data_dir).fit_named("logistic_l1")
@@ -95,6 +97,7 @@ def win_logistic_l1(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, terms, "term STRING, coefficient DOUBLE").selectExpr("*", "coefficient = 0 AS is_zero")
 
 
+@keeps_only_result
 def win_adaboost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted one-split trees in the order that they were fitted."""
     (model,) = _data(spark, data_dir).fit_named("adaboost")
@@ -127,6 +130,7 @@ def win_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_scores(spark, data_dir, "gradient_boosting", "boosted", "boosted_tuned")
 
 
+@keeps_only_result
 def win_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training game's win probability from a standard model that saw none of its fold."""
     trials = Trials.of_folds(_data(spark, data_dir).training, SEED)
@@ -135,6 +139,7 @@ def win_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr("id AS row_id", "label AS win", "trial AS fold", "probability AS win_probability")
 
 
+@keeps_only_result
 def win_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty features that matter most to the standard model and to the large forest."""
     models = _data(spark, data_dir).fit_named(STANDARD_MODEL, "forest_large")
@@ -142,11 +147,13 @@ def win_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked("model_name", rankings)
 
 
+@keeps_only_result
 def win_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate and compare all twelve classifiers, and save the best."""
     return training.train_win_model(spark, table_path(data_dir, "win_stats"), _model_folder(spark, data_dir, "best"))
 
 
+@keeps_only_result
 def win_training_roc_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC curve of each of the twelve classifiers on the test seasons, from stored predictions if there are any."""
     run_folder = _model_folder(spark, data_dir, "best")
@@ -179,7 +186,8 @@ def win_prediction_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def win_request_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request as a complete model input, with training medians for what it leaves out."""
-    medians = scaling.training_medians(_data(spark, data_dir).training)
+    with scratch_tables(spark):
+        medians = scaling.training_medians(_data(spark, data_dir).training)
     inputs = scoring.request_inputs(load(spark, data_dir, "win_requests"))
     completed = inputs.withColumn("features", scaling.filled(medians))
     return completed.select("request_id", "n_supplied", "n_ignored", *unpack(WIN_FEATURES))
@@ -191,11 +199,13 @@ def win_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_requests(model, load(spark, data_dir, "win_requests"))
 
 
+@keeps_only_result
 def win_model_from_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw box scores to a saved model and its predictions for the test seasons."""
     return workflows.run_win_workflow(spark, *box_score_paths(data_dir), new_folder(spark))
 
 
+@keeps_only_result
 def win_forecast_from_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the games after 2020 from only what was known before each."""
     return workflows.backtest_forecast(spark, *box_score_paths(data_dir))
@@ -213,6 +223,7 @@ def _data(spark: SparkSession, data_dir: str) -> WinData:
     return WinData.prepare(_stats(spark, data_dir))
 
 
+@keeps_only_result
 def _test_scores(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     data = _data(spark, data_dir)
     scores = {model.name: model.predict(data.games.where("in_test")) for model in data.fit_named(*names)}
@@ -227,7 +238,8 @@ def _standard_model_folder(spark: SparkSession, data_dir: str) -> str:
     """The folder of these tables' standard model, which is trained first if it has not been saved yet."""
     folder = _model_folder(spark, data_dir, STANDARD_MODEL)
     if store.latest_version(spark, folder) is None:
-        _data(spark, data_dir).fit_named(STANDARD_MODEL)[0].save(spark, folder)
+        with scratch_tables(spark):
+            _data(spark, data_dir).fit_named(STANDARD_MODEL)[0].save(spark, folder)
     return folder
 
 

@@ -23,6 +23,7 @@ from fungo.sources import filesystem
 
 _setup_lock = threading.RLock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_tables: ContextVar[str | None] = ContextVar("scratch_tables", default=None)
 _applications_with_package: set[str] = set()
 
 
@@ -49,21 +50,24 @@ def new_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the intermediate tables made inside the block when it ends.
+    """Remove the intermediate tables and new folders made inside the block when it ends.
 
     Write or collect results inside the block; frames that read those tables are unusable after it.
     """
-    with _own_folder(spark) as folder:
-        token = _scope.set(folder)
-        try:
-            yield
-        finally:
-            _scope.reset(token)
+    with _own_folder(spark) as folder, _set(_scope, folder), _set(_tables, folder):
+        yield
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """A ``scratch_scope`` for intermediate tables alone. What the block delivers to a ``new_folder`` stays."""
+    with _own_folder(spark) as folder, _set(_tables, folder):
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return a frame that reads the stored result."""
-    return _stored(rows, new_folder(rows.sparkSession))
+    return _stored(rows, _table_folder(rows.sparkSession))
 
 
 def keeps_only_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -72,8 +76,8 @@ def keeps_only_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFr
     @wraps(compute)
     def run(first: SparkSession | DataFrame, *arguments, **options) -> DataFrame:
         spark = first.sparkSession if isinstance(first, DataFrame) else first
-        folder = new_folder(spark)
-        with scratch_scope(spark):
+        folder = _table_folder(spark)
+        with scratch_tables(spark):
             return _stored(compute(first, *arguments, **options), folder)
 
     return run
@@ -109,10 +113,23 @@ def ship_package(spark: SparkSession) -> None:
         _applications_with_package.add(application)
 
 
+def _table_folder(spark: SparkSession) -> str:
+    return f"{parent}/{uuid.uuid4().hex}" if (parent := _tables.get()) else new_folder(spark)
+
+
+@contextmanager
+def _set(variable: ContextVar, folder: str) -> Iterator[None]:
+    token = variable.set(folder)
+    try:
+        yield
+    finally:
+        variable.reset(token)
+
+
 @contextmanager
 def _own_folder(spark: SparkSession) -> Iterator[str]:
     """A folder of a new, random name that is removed after the block."""
-    folder = new_folder(spark)
+    folder = _table_folder(spark)
     try:
         yield folder
     finally:

@@ -121,6 +121,16 @@ def test_a_function_can_keep_only_its_result(spark):
     assert not Path(urlparse(steps[0].inputFiles()[0]).path).exists()
 
 
+def test_deliveries_outlast_scratch_tables_but_not_a_scope_around_them(spark):
+    with workspace.scratch_scope(spark):
+        with workspace.scratch_tables(spark):
+            step, delivered = workspace.materialize(spark.range(3)), workspace.new_folder(spark)
+            step.write.parquet(delivered)
+        step, delivered = (Path(urlparse(path).path) for path in (step.inputFiles()[0], delivered))
+        assert delivered.exists() and not step.exists()
+    assert not delivered.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
         return SimpleNamespace(
