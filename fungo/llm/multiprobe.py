@@ -43,8 +43,9 @@ class HashTables:
         return self.shifts.shape[1]
 
     def coarser(self, hashes: int) -> Self:
-        """The tables with only their first hashes. Without any, a table is a single bucket."""
-        parts = {name: getattr(self, name)[:, :hashes] for name in ("directions", "shifts", "salts")}
+        """The tables with only their first hashes. Without any they are all the same bucket, so one is enough."""
+        tables = self.tables if hashes else 1
+        parts = {name: getattr(self, name)[:tables, :hashes] for name in ("directions", "shifts", "salts")}
         return replace(self, **parts)
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:

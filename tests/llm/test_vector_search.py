@@ -65,6 +65,12 @@ def test_probes_come_in_the_order_of_their_distance_to_the_borders():
     assert tables.probes(query[None], 40)[0, 0].tolist() == expected.tolist()
 
 
+def test_tables_without_hashes_shrink_to_one_bucket_that_every_query_probes():
+    points = np.random.default_rng(3).normal(size=(50, 6))
+    tables = HashTables.fit(points, 5.0, 8, 5, 0).coarser(0)
+    assert tables.buckets(points).tolist() == [[0]] * 50 and tables.probes(points, 4).tolist() == [[[0]]] * 50
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     broken = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     good = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0]), (1, [-1.0, 0.0]), (1, [-1.0, 0.0]), (None, [9.0, 9.0])]
