@@ -6,8 +6,9 @@ run-together forms share their stem's n-grams. Features shrink only with the fou
 to offset chance hits in a long document, too little to let it drown a few insults.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 
 from fungo.llm.ragged import Ragged, offsets_of, run_offsets
 from fungo.llm.tasks import Batches, column_function, map_batches, utf8
-from fungo.llm.training import collect_features, descend, labelled_sample, sigmoid
-from fungo.llm.words import counted, mix
-from fungo.sources.workspace import temporary_table
+from fungo.llm.training import clear_labels, labelled_sample, minimize, sigmoid
+from fungo.llm.words import GOLDEN_RATIO, counted, mix, shingle_sets
+from fungo.operators.batches import STATES, pack_states, reduce_trials, unpack_states, vector
+from fungo.sources.tables import small_frame
+from fungo.sources.workspace import materialize, scratch_tables
 
 GRAM_SIZES = (3, 4, 5)
 # The likelihood-ratio statistic that an n-gram unrelated to the label exceeds once in a thousand times.
@@ -28,10 +31,13 @@ SIGNIFICANCE = 10.83
 
 _CHUNK_BYTES = 2**17
 _COUNTED_AT_ONCE = 2**21
+# In bytes of text: what one cached block of training features covers, and one partition of such blocks.
+_BLOCK_BYTES = 2**19
+_PARTITION_BYTES = 2**24
+_COPY_KEYS = 32
+_SHINGLE_WORDS = 3
 _SIEVE_BITS = 20
 _USUAL_BYTES = 1500
-# Strengths are collected for training as bytes, in steps of this size.
-_STRENGTH_STEP = 1 / 32
 
 
 @dataclass(frozen=True)
@@ -68,42 +74,24 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
-    max_features: int = 2048,
     penalty: float = 1.0,
     sample_rows: int = 24_000,
     seed: int = 0,
 ) -> NgramClassifier:
     """Fit by log loss on the documents that ``labels`` marks as toxic (1) or clean (0).
 
-    At most ``sample_rows`` labelled documents are used. Spark counts their n-grams and keeps the ``max_features``
-    most significant ones; a byte per feature and document is then collected to fit the weights, with ``penalty``
-    times half their squares added to the summed loss. Null and contradicting labels are ignored and a repeated id
-    counts once. Without any labelled document the model scores everything 0.05, so that a filter keeps it.
-    """
-    sample = labelled_sample(docs.select("doc_id", utf8().alias("text")), labels, label, sample_rows, seed)
-    with temporary_table(sample.groupBy("doc_id", "label").agg(F.min("text").alias("text"))) as sample:
-        grams, ratios = _log_count_ratios(sample, max_features)
-        model = NgramClassifier(grams, ratios, np.zeros(len(grams)), np.full(1, -3.0))
-
-        def packed(texts: pa.Array) -> pa.Array:
-            cells = []
-            for _, chunk in Ragged.of_bytes(texts).chunks(_CHUNK_BYTES):
-                rows, features, strengths = model.occurrences(chunk)
-                steps = np.zeros((chunk.size, len(grams)), np.uint8)
-                steps[rows, features] = np.minimum(np.rint(strengths / _STRENGTH_STEP), 255)
-                cells += map(bytes, steps)
-            return pa.array(cells, pa.binary())
-
-        column = column_function(docs.sparkSession, packed, "binary")("text")
-        strengths, toxic = collect_features(sample, column, len(grams), np.uint8)
+    At most ``sample_rows`` distinct texts are used. Spark counts their n-grams, keeps every significant one as a
+    sparse feature and sums the gradients, with ``penalty`` times half the squared weights added to the summed loss.
 
-    def gradients(batch: np.ndarray) -> list[np.ndarray]:
-        x = strengths[batch] * (_STRENGTH_STEP * ratios)
-        errors = (sigmoid(model.bias + x @ model.weights) - toxic[batch]) / len(batch)
-        return [errors.sum(keepdims=True), errors @ x + penalty / len(toxic) * model.weights]
-
-    descend([model.bias, model.weights], gradients, len(toxic), steps=1000, rate=0.02, seed=seed)
-    return model
+    Copies are no new evidence. Equal texts count once, with the label that most of them have, or not at all on a
+    tie. Near copies with the same label all take part, and together weigh about one text. Null and contradicting
+    labels are ignored and a repeated id counts once. Without any labelled document the model scores everything
+    0.05, so that a filter keeps it.
+    """
+    with scratch_tables(docs.sparkSession):
+        sample = _with_shares(materialize(_distinct_sample(docs, labels, label, sample_rows, seed)))
+        grams, ratios = _log_count_ratios(sample)
+        return _fitted(NgramClassifier(grams, ratios, np.zeros(len(grams)), np.full(1, -3.0)), sample, penalty)
 
 
 def score_toxicity(docs: DataFrame, model: NgramClassifier, score: str = "score") -> DataFrame:
@@ -124,16 +112,96 @@ def score_toxicity(docs: DataFrame, model: NgramClassifier, score: str = "score"
     return docs.withColumn(score, column_function(docs.sparkSession, scores, "double")(utf8()))
 
 
-def _log_count_ratios(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most significant n-grams, sorted, and the log ratios of their smoothed rates in the two classes."""
-    sizes = sample.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+def _distinct_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, seed: int) -> DataFrame:
+    """``doc_id``, ``label`` and ``text``. Equal texts are merged before the draw, so that they crowd out no other."""
+    texts = docs.select("doc_id", "text")
+    digest = F.sha2(utf8(), 256)
+    digests = texts.select("doc_id", digest.alias("digest")).groupBy("doc_id").agg(F.min("digest").alias("digest"))
+    labelled = digests.join(clear_labels(labels, label), "doc_id")
+    votes = labelled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.avg("label").alias("vote"))
+    decided = votes.where("vote != 0.5").selectExpr("doc_id", "vote > 0.5 AS label")
+    sample = labelled_sample(texts, decided, "label", max_rows, seed)
+    return sample.groupBy("doc_id", "label").agg(F.min_by("text", digest).alias("text"))
+
+
+def _with_shares(sample: DataFrame) -> DataFrame:
+    """The sample with its texts as bytes, each with a ``share`` of 1 over the size of its group of near copies.
+
+    That size is the median, over a text's keys, of how many texts with its label have the same key.
+    """
+    spark, sample = sample.sparkSession, sample.withColumn("text", utf8())
+    keyed = sample.select("doc_id", "label", column_function(spark, _copy_keys, "binary")("text").alias("keys"))
+    keyed = keyed.toArrow()
+    keys = np.frombuffer(b"".join(keyed["keys"].to_pylist()), np.int64).reshape(-1, _COPY_KEYS)
+    groups = (np.unique_all(column ^ vector(keyed, "label")) for column in keys.T)
+    sizes = np.median([group.counts[group.inverse_indices] for group in groups], axis=0)
+    shares = small_frame(spark, zip(keyed["doc_id"].to_pylist(), (1 / sizes).tolist()), "doc_id long, share double")
+    return sample.join(F.broadcast(shares), "doc_id")
+
+
+def _copy_keys(texts: pa.Array) -> pa.Array:
+    """Keys of two MinHashes each. Texts with a Jaccard similarity of over 0.7 tend to agree in most of them."""
+    sets = shingle_sets(Ragged.of_bytes(texts), _SHINGLE_WORDS)
+    hashes, filled = sets.values.view(np.uint64), np.flatnonzero(sets.lengths)
+    least = np.zeros((sets.size, 2 * _COPY_KEYS), np.uint64)
+    for column in least.T:
+        hashes = mix(hashes + GOLDEN_RATIO)
+        column[filled] = np.minimum.reduceat(hashes, sets.offsets[filled])
+    return Ragged.of_matrix(mix(least[:, ::2]) + least[:, 1::2]).as_binary()
+
+
+def _fitted(model: NgramClassifier, sample: DataFrame, penalty: float) -> NgramClassifier:
+    """The model with its best bias and weights. The features stay cached in Spark, and only sums are collected."""
+    n_bytes = sample.agg(F.sum(F.octet_length("text") + 1)).first()[0]
+    if not n_bytes:
+        return model
+    busy_cores = min(sample.sparkSession.sparkContext.defaultParallelism, n_bytes / _BLOCK_BYTES)
+    partitions = math.ceil(max(busy_cores, n_bytes / _PARTITION_BYTES))
+
+    def encode(batches: Batches) -> Batches:
+        for batch in batches:
+            for rows, chunk in Ragged.of_bytes(batch["text"]).chunks(_BLOCK_BYTES):
+                owners, features, strengths = model.occurrences(chunk)
+                sparse = np.bincount(owners, minlength=chunk.size), np.int32(features), np.float32(strengths)
+                yield pack_states({0: (*sparse, vector(batch, "label")[rows], vector(batch, "share")[rows])})
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        bias, weights = point[0], point[1:]
+        slopes = model.ratios * weights
+        sums = reduce_trials(blocks, lambda _, batch: _loss_sums(batch, bias, slopes), np.add, partitions)[0]
+        loss = sums[0] + penalty / 2 * (weights @ weights)
+        return loss, np.append(sums[1], model.ratios * sums[2:] + penalty * weights)
+
+    placed = sample.repartitionById(partitions, F.expr(f"int(pmod(xxhash64(doc_id), {partitions}))"))
+    blocks = map_batches(placed.sortWithinPartitions("doc_id"), encode, STATES.simpleString()).persist()
+    try:
+        best = minimize(objective, np.append(model.bias, model.weights))
+    finally:
+        blocks.unpersist()
+    return replace(model, bias=best[:1], weights=best[1:])
+
+
+def _loss_sums(blocks: pa.RecordBatch, bias: float, slopes: np.ndarray) -> np.ndarray:
+    """The log loss of some blocks, followed by its derivatives by the bias and by each n-gram's slope."""
+    sums = np.zeros(2 + len(slopes))
+    for _, (lengths, features, strengths, toxic, shares) in unpack_states(blocks):
+        owners = np.repeat(np.arange(len(lengths)), lengths)
+        margins = bias + np.bincount(owners, strengths * slopes[features], len(lengths))
+        errors = shares * (sigmoid(margins) - toxic)
+        sums[:2] += shares @ (np.logaddexp(0, margins) - toxic * margins), errors.sum()
+        sums[2:] += np.bincount(features, strengths * errors[owners], len(slopes))
+    return sums
+
+
+def _log_count_ratios(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All significant n-grams, sorted, and the log ratios of their smoothed rates in the two classes."""
+    sizes = sample.selectExpr("sum(share * label)", "sum(share * (1 - label))").first()
     if not all(sizes):
         return np.zeros(0, np.uint64), np.zeros(0)
-    counts = map_batches(sample.select("label", "text"), _count_grams, "gram long, toxic long, clean long")
+    counts = map_batches(sample.drop("doc_id"), _count_grams, "gram long, toxic double, clean double")
     counts = counts.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    tested = counts.withColumn("evidence", _likelihood_ratio(F.col("toxic"), F.col("clean"), *sizes))
-    best = tested.where(F.col("evidence") >= SIGNIFICANCE).orderBy(F.desc("evidence"), "gram").limit(max_features)
-    grams, toxic, clean, _ = (column.to_numpy() for column in best.toArrow().columns)
+    significant = counts.where(_likelihood_ratio(F.col("toxic"), F.col("clean"), *sizes) >= SIGNIFICANCE)
+    grams, toxic, clean = (column.to_numpy() for column in significant.toArrow().columns)
     # One imagined occurrence is shared between the classes by their sizes, which shrinks a rare n-gram's ratio to 0.
     prior = 1 / sum(sizes)
     ratios = np.log((toxic / sizes[0] + prior) / (clean / sizes[1] + prior))
@@ -142,17 +210,17 @@ def _log_count_ratios(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
 
 
 def _count_grams(batches: Batches) -> Batches:
-    """In how many toxic and clean documents of a batch each n-gram occurs."""
+    """In how many toxic and clean documents of a batch each n-gram occurs, each counting with its share."""
     for batch in batches:
-        labels = batch["label"].to_numpy().astype(np.uint64)
+        labels, shares = vector(batch, "label"), vector(batch, "share")
         for rows, chunk in Ragged.of_bytes(batch["text"]).chunks(_COUNTED_AT_ONCE):
             for size, hashes in _gram_hashes(chunk):
                 distinct, _ = counted(hashes.cut(hashes.offsets[:-1], np.maximum(hashes.lengths - size + 1, 0)))
-                marked = np.sort(distinct.values | np.repeat(labels[rows], distinct.lengths)).view(np.int64)
-                offsets = run_offsets(marked >> 1)
-                toxic = np.diff(offsets_of(marked & 1)[offsets])
-                grams = marked[offsets[:-1]] & ~1
-                yield pa.record_batch({"gram": grams, "toxic": toxic, "clean": np.diff(offsets) - toxic})
+                grams = pc.dictionary_encode(distinct.values.view(np.int64))
+                cells = 2 * grams.indices.to_numpy() + np.repeat(labels[rows], distinct.lengths)
+                counts = np.bincount(cells, np.repeat(shares[rows], distinct.lengths), 2 * len(grams.dictionary))
+                clean, toxic = counts.astype(float).reshape(-1, 2).T
+                yield pa.record_batch({"gram": grams.dictionary, "toxic": toxic, "clean": clean})
 
 
 def _gram_hashes(texts: Ragged) -> Iterator[tuple[int, Ragged]]:

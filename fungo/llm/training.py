@@ -1,5 +1,6 @@
 """What the text classifiers share: a bounded sample of labelled documents, and gradient descent on it."""
 
+from collections import deque
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -11,6 +12,15 @@ from fungo.functions.draws import shuffle_key
 from fungo.sources.tables import small_frame
 
 _BATCH_ROWS = 128
+_REMEMBERED_STEPS = 30
+_TOLERANCE = 1e-6
+
+
+def clear_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id`` and ``label``, once for each id that is labelled either 0 or 1."""
+    valid = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("label"))
+    valid = valid.where("doc_id IS NOT NULL AND label IN (0, 1)")
+    return valid.groupBy("doc_id").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, seed: int) -> DataFrame:
@@ -19,10 +29,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     Labels other than 0 and 1, and ids that are null or have both labels, are left out. The drawn labels are
     broadcast, so no text is shuffled.
     """
-    valid = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("label"))
-    valid = valid.where("doc_id IS NOT NULL AND label IN (0, 1)")
-    agreed = valid.groupBy("doc_id").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
-    drawn = agreed.orderBy(shuffle_key(seed, "labelled", "doc_id"), "doc_id").limit(max_rows)
+    drawn = clear_labels(labels, label).orderBy(shuffle_key(seed, "labelled", "doc_id"), "doc_id").limit(max_rows)
     rows = drawn.selectExpr("doc_id", "int(label)").collect()
     return docs.join(F.broadcast(small_frame(docs.sparkSession, rows, "doc_id long, label int")), "doc_id")
 
@@ -63,3 +70,36 @@ def descend(
             square += 0.001 * (gradient**2 - square)
             scale = np.sqrt(square / (1 - 0.999**step)) + 1e-6
             values -= rate * (1 - (step - 1) / steps) / (1 - 0.9**step) * mean / scale
+
+
+def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
+    """L-BFGS from ``point``, until a step promises no gain. ``objective`` gives a convex loss and its gradient."""
+    loss, gradient = objective(point)
+    history = deque(maxlen=_REMEMBERED_STEPS)
+    # The first step is as long as it would take to bring the loss to 0 at the present slope.
+    scale = loss / (gradient @ gradient or 1.0)
+    step = -scale * gradient
+    while (promised := -gradient @ step) > _TOLERANCE * max(loss, 1.0):
+        new_loss, new_gradient = objective(point + step)
+        if loss - new_loss < 1e-4 * promised:
+            step = step / 2
+            continue
+        change = new_gradient - gradient
+        if step @ change > 0:
+            history.append((step, change))
+            scale = step @ change / (change @ change)
+        point, loss, gradient = point + step, new_loss, new_gradient
+        step = _curved_step(gradient, history, scale)
+    return point
+
+
+def _curved_step(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]], scale: float) -> np.ndarray:
+    """Newton's step, with the curvature that earlier moves and their changes of the gradient imply."""
+    step, parts = -gradient, []
+    for move, change in reversed(history):
+        parts.append(move @ step / (move @ change))
+        step -= parts[-1] * change
+    step *= scale
+    for move, change in history:
+        step += (parts.pop() - change @ step / (move @ change)) * move
+    return step

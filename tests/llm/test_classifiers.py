@@ -1,6 +1,7 @@
 import random
 import zlib
 from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fungo.llm import queries
 from fungo.llm.quality import FactorisationMachine, score_quality, train_quality
+from fungo.llm.ragged import Ragged
 from fungo.llm.saved_models import load_model, save_model
 from fungo.llm.toxicity import score_toxicity, train_toxicity
 from fungo.llm.training import labelled_sample
@@ -83,6 +85,52 @@ def test_ratios_follow_the_document_counts_and_insults_are_found_anywhere(spark)
     assert (scores(spark, score_toxicity, model, toxic + clean) > 0.5).tolist() == [True] * 2 + [False] * 5
 
 
+def test_every_significant_gram_is_kept_and_fitted(spark):
+    # Random letters, made up to stand in for insults. Each is in four toxic texts and in no clean one.
+    draw = random.Random(0)
+    insults = ["".join(draw.choices(ascii_lowercase, k=12)) for _ in range(120)]
+    texts = [f"{prose(n, 12)} {insults[n // 5 % 120] if n % 5 == 0 else ''}" for n in range(2400)]
+    toxic = [int(n % 5 == 0) for n in range(2400)]
+    model = train_toxicity(documents(spark, texts), labels_of(spark, enumerate(toxic)), "label")
+    assert len(model.grams) >= len({word[at : at + n] for word in insults for n in (3, 4, 5) for at in range(13 - n)})
+    assert (scores(spark, score_toxicity, model, [f"{prose(9999, 12)} {word}" for word in insults]) > 0.5).all()
+
+    rows, features, strengths = model.occurrences(Ragged.of_bytes([text.encode() for text in texts]))
+    errors = scores(spark, score_toxicity, model, texts) - toxic
+    gradient = model.ratios * np.bincount(features, strengths * errors[rows]) + model.weights
+    assert np.abs(gradient).max() < 0.02 and abs(errors.sum()) < 0.02
+
+
+def test_equal_texts_count_once_and_crowd_no_other_out_of_the_sample(spark):
+    def fit(texts, toxic):
+        return train_toxicity(documents(spark, texts), labels_of(spark, enumerate(toxic)), "label", sample_rows=50)
+
+    texts = [f"{prose(n, 20)} {INSULTS[0] if n % 5 == 0 else ''}" for n in range(50)]
+    toxic = [int(n % 5 == 0) for n in range(50)]
+    # The last copy of the clean text is mislabelled, and is outvoted.
+    alone, copied = fit(texts, toxic), fit(texts + [texts[1]] * 200, toxic + [0] * 199 + [1])
+    assert len(alone.grams) and copied.grams.tolist() == alone.grams.tolist()
+    assert copied.weights == pytest.approx(alone.weights)
+
+
+@pytest.mark.parametrize("toxic", [0, 1])
+def test_a_large_group_of_labelled_copies_hides_the_insults_of_no_language(spark, large_tables, toxic):
+    rows = pd.read_parquet(f"{large_tables}/documents.parquet").merge(pd.read_parquet(f"{large_tables}/labels.parquet"))
+    held_out = rows.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 0)
+    known = rows.loc[~held_out, ["doc_id", "text", "toxic"]]
+    original = rows[(rows.toxic == toxic) & (rows.n_chars >= 1485)].sort_values(["n_chars", "doc_id"]).text.iloc[0]
+    # Made-up copies that hold a third of the labelled rows. Every other one has a number appended.
+    texts = [original if n % 2 else f"{original} {n}" for n in range(len(known) // 2)]
+    copies = pd.DataFrame({"doc_id": -1 - np.arange(len(texts)), "text": texts, "toxic": toxic})
+    training = spark.createDataFrame(pd.concat([known, copies]))
+    model = train_toxicity(training, training)
+    found = local(score_toxicity(spark.createDataFrame(rows[held_out]), model))
+    flagged = found.score >= 0.5
+    recall = flagged[found.toxic == 1].groupby(found.lang).mean()
+    assert len(recall) == 4 and recall.min() >= 0.85, recall.to_dict()
+    assert flagged[found.toxic == 0].mean() <= 0.01
+
+
 @pytest.mark.parametrize(("train", "score", "without_labels"), CLASSIFIERS)
 def test_odd_rows_and_labels_get_defined_scores(spark, tmp_path, train, score, without_labels):
     texts = [*ODD_TEXTS, prose(0, 200_000)]
