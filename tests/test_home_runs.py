@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from fungo.errors import DataError
@@ -218,3 +219,10 @@ def test_pre_contact_models_never_read_the_contact(balls):
     report = local(experiments.pre_contact_models(*blind, QUICK_LEARNERS, n_folds=2), "accuracy_rank")
     assert report.accuracy.is_monotonic_decreasing and report.roc_auc.max() < 0.8
     assert_counts_cover(report, balls[0])
+
+
+def test_pushes_are_ranked_by_strength_then_name_and_an_unmoved_ball_keeps_one():
+    pushes = {"sz_top": 0.5, "hc_x": -0.5, "launch_speed": -2.0}
+    ranked = model.strongest_pushes(pa.array([[own.get(name, 0.0) for name in BALL_FEATURES] for own in (pushes, {})]))
+    names = [[BALL_FEATURES[position] for position in ball] for ball in ranked.to_pylist()]
+    assert names == [["launch_speed", "hc_x", "sz_top"], [min(BALL_FEATURES)]]

@@ -10,11 +10,13 @@ from fungo.learning.adaboost import AdaBoost
 from fungo.learning.bayes import NaiveBayes
 from fungo.learning.binning import Bins, Sketch
 from fungo.learning.boosting import BoostedTrees
+from fungo.learning.histograms import Histograms
 from fungo.learning.linear import Logistic, Ridge
 from fungo.learning.mllib import Forest, Tree
 from fungo.learning.network import NeuralNetwork
 from fungo.learning.tuning import search, with_random_variants
 from fungo.learning.validation import Trials, cross_validate, fit_all, fit_and_predict
+from fungo.operators.trees import leaves, nodes_reached
 from tests.support import balanced_weights, examples, local, logistic_by_descent, pairwise_auc, planted_signal
 
 EVERY_KIND = {
@@ -304,3 +306,23 @@ def test_hopeless_boosted_candidates_stop_early_but_never_the_untuned_one(spark)
 def test_random_variants_differ_and_follow_the_untuned_setting():
     candidates = with_random_variants(Tree(depth=9), {"depth": (1, 2, 3), "min_leaf_rows": (1, 5)}, 6, seed=0)
     assert candidates[0] == Tree(depth=9) and len(set(candidates)) == 7
+
+
+@pytest.mark.parametrize("rows", [np.arange(0), np.arange(0, 9_000, 7), np.arange(0, 9_000, 2), np.arange(9_000)])
+def test_features_that_share_a_table_get_the_sums_that_each_would_get_alone(rows):
+    draw = np.random.default_rng(0)
+    bins = draw.integers([64, 2, 64, 1, 3, 255, 12], size=(9_000, 7)).astype(np.uint8)
+    values = draw.integers(-9, 9, len(rows)) + 1j * draw.integers(9, size=len(rows))
+    expected = [[values[column[rows] == number].sum() for number in range(255)] for column in bins.T]
+    histograms = Histograms(bins)
+    np.testing.assert_array_equal(histograms.of(rows, values, 255), expected)
+    assert len(histograms.tables) == 3
+
+
+@pytest.mark.parametrize("depth", [1, 4, 7, 8])
+def test_comparing_whole_columns_reaches_the_same_leaves_as_following_each_row(depth):
+    draw = np.random.default_rng(depth)
+    bins = draw.integers(255, size=(500, 6), dtype=np.uint8)
+    feature, threshold = draw.integers(6, size=2**depth), draw.choice(np.uint8([40, 128, 200, 255]), 2**depth)
+    (expected,) = leaves(bins, [feature], [threshold])
+    np.testing.assert_array_equal(nodes_reached(bins, feature, threshold, depth), expected)
