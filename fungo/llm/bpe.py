@@ -18,7 +18,8 @@ from fungo.llm.ragged import Ragged
 from fungo.llm.tasks import column_function, utf8
 from fungo.llm.vocabulary import Vocabulary
 
-CHUNK_BYTES = 5 * 2**20
+# The arrays that encode a chunk take about thirty times its size.
+CHUNK_BYTES = 2**20
 REMEMBERED_BYTES = 4 * 2**20
 
 
