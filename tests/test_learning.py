@@ -326,3 +326,15 @@ def test_comparing_whole_columns_reaches_the_same_leaves_as_following_each_row(d
     feature, threshold = draw.integers(6, size=2**depth), draw.choice(np.uint8([40, 128, 200, 255]), 2**depth)
     (expected,) = leaves(bins, [feature], [threshold])
     np.testing.assert_array_equal(nodes_reached(bins, feature, threshold, depth), expected)
+
+
+def test_passes_leave_out_a_stopped_candidate_which_can_still_resume(spark):
+    training = examples(spark, planted_signal(200))
+    learners = [BoostedTrees(n_trees=3, depth=1, learning_rate=0.5)] * 2
+    with boosting.BoostingRun(learners, training) as run:
+        run.grow({0: 1, 1: 1})
+        run.grow({0: 2, 1: 2})
+        run.grow({0: 3})
+        assert run._blocks.total(lambda _, *block: (list(block[-1]),), {0: None}) == {0: ([0],)}
+        run.grow({1: 3})
+        np.testing.assert_array_equal(run.model(1).trees[0].value, run.model(0).trees[0].value)
