@@ -8,7 +8,7 @@ from fungo.errors import DataError, ModelError
 from fungo.learning import blocks, boosting, linear, store
 from fungo.learning.adaboost import AdaBoost
 from fungo.learning.bayes import NaiveBayes
-from fungo.learning.binning import Bins, Sketch
+from fungo.learning.binning import Bins, Sketch, binned, fit_bins
 from fungo.learning.boosting import BoostedTrees
 from fungo.learning.histograms import Histograms
 from fungo.learning.linear import Logistic, Ridge
@@ -338,3 +338,19 @@ def test_passes_leave_out_a_stopped_candidate_which_can_still_resume(spark):
         assert run._blocks.total(lambda _, *block: (list(block[-1]),), {0: None}) == {0: ([0],)}
         run.grow({1: 3})
         np.testing.assert_array_equal(run.model(1).trees[0].value, run.model(0).trees[0].value)
+
+
+def test_linear_models_of_plain_folds_keep_no_copy_of_each_fold(spark, monkeypatch):
+    folds = Trials.of_folds(examples(spark, planted_signal(200)), seed=1, n_folds=3).training
+    cached = Ridge().fit(replace(folds, shares_rows=False))
+    monkeypatch.delattr(linear, "Blocks")
+    np.testing.assert_allclose([*Ridge().fit(folds).weights.values()], [*cached.weights.values()], atol=1e-12)
+
+
+def test_binned_examples_hold_each_value_in_one_byte(spark):
+    values, labels = planted_signal(600)
+    training = examples(spark, (values, labels))
+    bins = fit_bins(training, 255)
+    numbers = np.stack(local(binned(training, bins).rows, "id").features).view(np.uint8)
+    np.testing.assert_array_equal(numbers, bins.value[0].numbers(values))
+    assert numbers.max() == 254
