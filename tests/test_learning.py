@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 from functools import reduce
 
@@ -5,7 +6,7 @@ import numpy as np
 import pytest
 
 from fungo.errors import DataError, ModelError
-from fungo.learning import blocks, boosting, linear, store
+from fungo.learning import blocks, boosting, linear, network, store
 from fungo.learning.adaboost import AdaBoost
 from fungo.learning.bayes import NaiveBayes
 from fungo.learning.binning import Bins, Sketch, binned, fit_bins
@@ -354,3 +355,15 @@ def test_binned_examples_hold_each_value_in_one_byte(spark):
     numbers = np.stack(local(binned(training, bins).rows, "id").features).view(np.uint8)
     np.testing.assert_array_equal(numbers, bins.value[0].numbers(values))
     assert numbers.max() == 254
+
+
+def test_the_network_works_out_no_gradient_for_its_inputs():
+    values, labels = planted_signal(500, 400)
+    layers = [np.full((401, 2), 0.01), np.full((3, 1), 0.01)]
+    tracemalloc.start()
+    try:
+        _, _, *gradients = network._losses_and_gradients(layers, values, labels, np.zeros(500, bool))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [gradient.shape for gradient in gradients] == [(401, 2), (3, 1)] and peak < values.nbytes / 2
