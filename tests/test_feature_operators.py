@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from fungo.operators import batches, lookup, neighbours, resampling
-from fungo.operators.cells import Cells
+from fungo.operators.cells import Cells, CellTree
 from fungo.operators.components import PrincipalComponents
 from fungo.operators.correlation import PairMoments, column_moments, redundant_features
 from fungo.operators.examples import Examples, with_features
@@ -152,3 +152,14 @@ def test_border_cleaning_removes_exactly_the_mutual_neighbours_of_different_clas
     in_link = (nearest[nearest] == np.arange(len(rows))) & (labels[nearest] != labels)
     assert rows.id.is_unique and in_link.any() and rows.is_removed.tolist() == in_link.tolist()
     assert labels[~in_link].mean() == 0.5 and rows.sample_no.isna().sum() == 500
+
+
+def test_a_seeker_travels_once_to_each_district_and_still_finds_its_nearest(spark, monkeypatch):
+    monkeypatch.setattr("fungo.operators.cells.CELL_ROWS", 4)
+    points, labels = planted_signal(512, 4)
+    training = examples(spark, (points, labels))
+    seeker = training.rows.where("id = 0").selectExpr("*", "double('inf') AS radius")
+    sent = CellTree.fit(training, seed=0).visiting(seeker).selectExpr("cell", "bit_count(visits)")
+    assert sorted(sent.collect()) == [(0, 64), (64, 64)]
+    found = local(neighbours.nearest_neighbours(training, 1), "id")
+    assert found.neighbour_id.tolist() == all_distances(points).argmin(axis=1).tolist()
