@@ -88,6 +88,7 @@ def _fit_trees(learner: Tree | Forest, examples: Examples, estimator: type, **se
         "maxDepth": learner.depth,
         "minInstancesPerNode": learner.min_leaf_rows,
         "seed": learner.seed,
+        "cacheNodeIds": True,
     }
     return _fit_trials(examples, learner.weighting, lambda rows: _wired(estimator(**shared, **settings)).fit(rows))
 

@@ -367,3 +367,7 @@ def test_the_network_works_out_no_gradient_for_its_inputs():
     finally:
         tracemalloc.stop()
     assert [gradient.shape for gradient in gradients] == [(401, 2), (3, 1)] and peak < values.nbytes / 2
+
+
+def test_trees_and_forests_remember_each_rows_node_between_levels(fitted):
+    assert all(fitted[name].models[0].getCacheNodeIds() for name in ("tree", "forest"))
