@@ -17,15 +17,17 @@ from fungo.plans.box_scores.batters import lineup_strength
 from fungo.plans.box_scores.clubs import CLUB_DAY, OPPONENT_DAY
 from fungo.plans.box_scores.features import FEATURE_KEY, assemble_features, revalued_days
 from fungo.plans.box_scores.summaries import BATTER_DAY, SIDE_KEY, Summaries, combine, summarise
-from fungo.session import run_concurrently
+from fungo.session import run_concurrently, small_shuffle_tasks
 from fungo.sources import filesystem, schemas
 from fungo.sources.keyed_table import KeyedTable
-from fungo.sources.workspace import materialize, scratch_scope
+from fungo.sources.workspace import materialize, scratch_scope, stored_bytes
 
 log = logging.getLogger(__name__)
 
 FEATURE_TABLE = T.StructType([T.StructField("gid", schemas.TEXT), *schemas.without(schemas.WIN_STATS, "row_id")])
 _ROLL_UP_KEYS = {"batting_sides": SIDE_KEY, "pitching_sides": SIDE_KEY, "batter_days": BATTER_DAY}
+# Ranking batters shuffles several copies of each batter day, in all about this many times its stored size.
+_RANKING_GROWTH = 16
 
 
 @dataclass(frozen=True)
@@ -127,7 +129,8 @@ class FeatureStore:
         receipts, n_published = self._receipts(), max(self.table.version, 0)
         if n_published == len(receipts):
             return
-        with scratch_scope(self.spark):
+        shuffled_bytes = _RANKING_GROWTH * stored_bytes(self._roll_up("batter_days", receipts))
+        with scratch_scope(self.spark), small_shuffle_tasks(self.spark, shuffled_bytes):
             parts = run_concurrently(self.spark, lambda part: self._summed(part, receipts), _ROLL_UP_KEYS)
             totals = Summaries(**parts)
 

@@ -6,6 +6,7 @@ from fungo.plans.box_scores import jobs, queries, sql
 from fungo.plans.box_scores.refresh import FeatureStore, Reach
 from fungo.plans.box_scores.summaries import summarise
 from fungo.sources import schemas
+from fungo.sources.keyed_table import KeyedTable
 from fungo.sources.tables import load, write_csv
 from tests.support import (
     assert_matches_sql,
@@ -165,3 +166,18 @@ def test_a_refresh_that_stops_between_its_tables_catches_up_with_the_next_load(s
     apply("last")
     rebuilt = run_sql(sql.TEAM_GAME_FEATURES, write_box_scores(tmp_path / "all", sum(map(list, loads.values()), [])))
     assert_same_rows(store.read(), rebuilt)
+
+
+def test_a_refresh_sizes_its_shuffles_by_the_history_and_restores_the_session(spark, tmp_path, monkeypatch):
+    setting, seen = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", []
+
+    def stop(*_):
+        seen.append(int(spark.conf.get(setting, None) or 0))
+        raise InterruptedError
+
+    monkeypatch.setattr("fungo.session._SMALL_TASK_BYTES", 1_000)
+    monkeypatch.setattr(KeyedTable, "upsert", stop)
+    lines = frame(spark, OPENER, schemas.BATTING_LINES), frame(spark, [], schemas.PITCHING_LINES)
+    with pytest.raises(InterruptedError):
+        FeatureStore(spark, str(tmp_path)).apply("first", *lines)
+    assert min(seen) > int(spark.conf.get("spark.sql.shuffle.partitions")) and spark.conf.get(setting, None) is None
