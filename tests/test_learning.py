@@ -1,9 +1,12 @@
 import tracemalloc
 from dataclasses import replace
 from functools import reduce
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from fungo.errors import DataError, ModelError
 from fungo.learning import blocks, boosting, linear, network, store
@@ -371,3 +374,42 @@ def test_the_network_works_out_no_gradient_for_its_inputs():
 
 def test_trees_and_forests_remember_each_rows_node_between_levels(fitted):
     assert all(fitted[name].models[0].getCacheNodeIds() for name in ("tree", "forest"))
+
+
+def test_training_passes_plan_no_query_and_updates_keep_every_block_in_its_partition(spark, many_blocks, monkeypatch):
+    def partition_of_rows(_, ids):
+        return (np.bincount(ids, minlength=500) * TaskContext.get().partitionId(),)
+
+    training = examples(spark, planted_signal(500))
+    with blocks.Blocks(training, lambda _, __, ___, ids: (ids,)) as held:
+        monkeypatch.setattr(type(training.rows), "mapInArrow", None)
+        (before,) = held.total(partition_of_rows, {0: None})[0]
+        held.update(lambda _, ids: (ids[::-1],), {0: None})
+        (after,) = held.total(partition_of_rows, {0: None})[0]
+    assert before.tolist() == after.tolist() and set(before) == {0, 1, 2, 3}
+    assert not list(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*"))
+
+
+def test_the_sums_of_many_partitions_are_merged_in_a_tree(spark, many_blocks, monkeypatch):
+    monkeypatch.setattr("fungo.operators.batches.MERGE_FAN_IN", 2)
+    monkeypatch.setattr(blocks, "_PARTITION_BYTES", 5_000)
+    trials = [planted_signal(300, seed=seed) for seed in range(3)]
+    with blocks.Blocks(examples(spark, *trials), lambda _, features, *__: (features,)) as held:
+        for factors in ({0: 1, 1: 2, 2: 3}, {1: 5}):
+            sums = held.total(lambda factor, features: (factor * features.sum(axis=0),), factors)
+            assert sums.keys() == factors.keys()
+            for trial, factor in factors.items():
+                np.testing.assert_allclose(sums[trial][0], factor * trials[trial][0].sum(axis=0))
+
+
+def test_boosting_goes_on_from_its_checkpoints_when_the_cache_is_emptied(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_PASSES_PER_REFRESH", 2)
+    training, learner = examples(spark, planted_signal(200)), BoostedTrees(n_trees=5, depth=1, learning_rate=0.5)
+    undisturbed, total = learner.fit(training), blocks.Blocks.total
+
+    def total_after_a_loss(held, *arguments):
+        held._blocks.unpersist(blocking=True)
+        return total(held, *arguments)
+
+    monkeypatch.setattr(blocks.Blocks, "total", total_after_a_loss)
+    np.testing.assert_array_equal(learner.fit(training).trees[0].value, undisturbed.trees[0].value)
