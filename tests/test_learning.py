@@ -413,3 +413,20 @@ def test_boosting_goes_on_from_its_checkpoints_when_the_cache_is_emptied(spark,
 
     monkeypatch.setattr(blocks.Blocks, "total", total_after_a_loss)
     np.testing.assert_array_equal(learner.fit(training).trees[0].value, undisturbed.trees[0].value)
+
+
+def test_many_settings_store_their_log_odds_before_replaying_trees_costs_more(spark, monkeypatch):
+    training = examples(spark, planted_signal(200))
+    learners = [BoostedTrees(n_trees=8, depth=1, learning_rate=rate / 10) for rate in range(1, 9)]
+    replayed, total = [], blocks.Blocks.total
+
+    def recorded(held, measure, requests):
+        replayed.append(len(requests[0][0].unstored.value))
+        return total(held, measure, requests)
+
+    expected = BoostedTrees.fit_together(learners, training)
+    monkeypatch.setattr(boosting, "_REFRESH_OVERHEAD", 0, raising=False)
+    monkeypatch.setattr(blocks.Blocks, "total", recorded)
+    for model, unrefreshed in zip(BoostedTrees.fit_together(learners, training), expected):
+        np.testing.assert_array_equal(model.trees[0].value, unrefreshed.trees[0].value)
+    assert replayed == [0, 1, 2, 0, 1, 2, 0, 1]
