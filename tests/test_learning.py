@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from fungo.errors import DataError, ModelError
 from fungo.learning import blocks, boosting, linear, network, store
@@ -21,6 +22,7 @@ from fungo.learning.network import NeuralNetwork
 from fungo.learning.tuning import search, with_random_variants
 from fungo.learning.validation import Trials, cross_validate, fit_all, fit_and_predict
 from fungo.operators.trees import leaves, nodes_reached
+from fungo.session import run_concurrently
 from tests.support import balanced_weights, examples, local, logistic_by_descent, pairwise_auc, planted_signal
 
 EVERY_KIND = {
@@ -430,3 +432,17 @@ def test_many_settings_store_their_log_odds_before_replaying_trees_costs_more(sp
     for model, unrefreshed in zip(BoostedTrees.fit_together(learners, training), expected):
         np.testing.assert_array_equal(model.trees[0].value, unrefreshed.trees[0].value)
     assert replayed == [0, 1, 2, 0, 1, 2, 0, 1]
+
+
+def counting_preparations(training):
+    """The examples with a preparation that changes nothing, and how many rows have gone through it."""
+    prepared = training.rows.sparkSession.sparkContext.accumulator(0)
+    return training.mapped(F.udf(lambda values: prepared.add(1) or values, "array<double>")("features")), prepared
+
+
+def test_learners_on_the_same_examples_place_their_bins_from_one_scan(spark):
+    values, labels = planted_signal(200)
+    training, prepared = counting_preparations(examples(spark, (values, labels)))
+    for n_bins, bins in run_concurrently(spark, lambda n_bins: fit_bins(training, n_bins), [8, 64, 255]).items():
+        np.testing.assert_array_equal(bins.value[0].edges, Bins.of([*map(Sketch.of, values.T)], n_bins).edges)
+    assert prepared.value == 200
