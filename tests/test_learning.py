@@ -446,3 +446,11 @@ def test_learners_on_the_same_examples_place_their_bins_from_one_scan(spark):
     for n_bins, bins in run_concurrently(spark, lambda n_bins: fit_bins(training, n_bins), [8, 64, 255]).items():
         np.testing.assert_array_equal(bins.value[0].edges, Bins.of([*map(Sketch.of, values.T)], n_bins).edges)
     assert prepared.value == 200
+
+
+def test_a_ranking_with_trees_prepares_its_folds_once_for_all_learners(spark):
+    folds = Trials.of_folds(examples(spark, planted_signal(200)), seed=1, n_folds=2)
+    training, prepared = counting_preparations(folds.training)
+    learners = {name: EVERY_KIND[name] for name in ("tree", "forest", "ridge", "bayes")}
+    report = local(cross_validate(learners, Trials(training, folds.held_out)))
+    assert report.n_rows.tolist() == [200] * 4 and prepared.value == 200
