@@ -1,6 +1,8 @@
 """Helpers shared by the tests, among them brute-force versions of what the library computes."""
 
 import inspect
+import re
+from itertools import accumulate
 from pathlib import Path
 from types import ModuleType
 
@@ -126,3 +128,12 @@ def _in_order(table: pa.Table) -> pd.DataFrame:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     order = rows.round(7).sort_values([field.name for field in exact_first]).index
     return rows.loc[order].reset_index(drop=True)
+
+
+def repeated_per_element(rows: DataFrame) -> str:
+    """The text of all lambdas in the optimized plan, which is what runs for every element of an array."""
+    plan, bodies = rows._jdf.queryExecution().optimizedPlan().toString(), []
+    for match in re.finditer("lambdafunction", plan):
+        rest = plan[match.end() :]
+        bodies.append(rest[: list(accumulate((char == "(") - (char == ")") for char in rest)).index(0)])
+    return " ".join(bodies)

@@ -18,7 +18,7 @@ from fungo.operators.neighbour_graph import close_neighbours
 from fungo.operators.outliers import flag_outliers
 from fungo.operators.scaling import Scaler
 from fungo.sources.tables import small_frame
-from tests.support import all_distances, examples, local, planted_signal
+from tests.support import all_distances, examples, local, planted_signal, repeated_per_element
 
 repeatable = settings(deadline=None, derandomize=True, database=None)
 
@@ -163,3 +163,9 @@ def test_a_seeker_travels_once_to_each_district_and_still_finds_its_nearest(spar
     assert sorted(sent.collect()) == [(0, 64), (64, 64)]
     found = local(neighbours.nearest_neighbours(training, 1), "id")
     assert found.neighbour_id.tolist() == all_distances(points).argmin(axis=1).tolist()
+
+
+def test_a_synthetic_example_draws_its_gap_once_and_not_for_every_feature(spark):
+    training = examples(spark, (planted_signal(40)[0], np.arange(40) < 8))
+    per_feature = repeated_per_element(resampling.oversampled(training, seed=0).rows)
+    assert per_feature and "xxhash64" not in per_feature
