@@ -21,9 +21,18 @@ from fungo.learning.mllib import Forest, Tree
 from fungo.learning.network import NeuralNetwork
 from fungo.learning.tuning import search, with_random_variants
 from fungo.learning.validation import Trials, cross_validate, fit_all, fit_and_predict
+from fungo.operators.scaling import Scaler
 from fungo.operators.trees import leaves, nodes_reached
 from fungo.session import run_concurrently
-from tests.support import balanced_weights, examples, local, logistic_by_descent, pairwise_auc, planted_signal
+from tests.support import (
+    balanced_weights,
+    examples,
+    local,
+    logistic_by_descent,
+    pairwise_auc,
+    planted_signal,
+    repeated_per_element,
+)
 
 EVERY_KIND = {
     "logistic": Logistic(),
@@ -454,3 +463,10 @@ def test_a_ranking_with_trees_prepares_its_folds_once_for_all_learners(spark):
     learners = {name: EVERY_KIND[name] for name in ("tree", "forest", "ridge", "bayes")}
     report = local(cross_validate(learners, Trials(training, folds.held_out)))
     assert report.n_rows.tolist() == [200] * 4 and prepared.value == 200
+
+
+def test_stumps_vote_on_features_that_are_scaled_once(spark, fitted):
+    rows = examples(spark, planted_signal(10)).rows.repartition(2)
+    scaled = Scaler(*[{0: np.ones(5)}] * 3).transform(rows)
+    per_stump = repeated_per_element(fitted["adaboost"].score(scaled).select("probability"))
+    assert per_stump and "zip_with" not in per_stump
