@@ -9,7 +9,9 @@ from fungo.errors import DataError
 from fungo.learning.bayes import NaiveBayes
 from fungo.learning.boosting import BoostedTrees
 from fungo.learning.linear import Ridge
+from fungo.learning.validation import Trials
 from fungo.operators.encoding import CategoryCodes
+from fungo.operators.scaling import Scaler
 from fungo.plans.home_runs import experiments, jobs, model, queries, sql
 from fungo.plans.home_runs.features import CONTACT_FEATURES, both_splits, fit_codes
 from fungo.sources.schemas import BALL_FEATURES
@@ -19,9 +21,11 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     balanced_weights,
+    examples,
     local,
     read_csv_folder,
     read_table,
+    repeated_per_element,
     run_sql,
     stated_queries,
 )
@@ -226,3 +230,11 @@ def test_pushes_are_ranked_by_strength_then_name_and_an_unmoved_ball_keeps_one()
     ranked = model.strongest_pushes(pa.array([[own.get(name, 0.0) for name in BALL_FEATURES] for own in (pushes, {})]))
     names = [[BALL_FEATURES[position] for position in ball] for ball in ranked.to_pylist()]
     assert names == [["launch_speed", "hc_x", "sz_top"], [min(BALL_FEATURES)]]
+
+
+def test_keeping_the_most_important_features_scales_a_ball_once(spark):
+    training = examples(spark, (np.array([[3.0, 5.0, 7.0]]), [1])).stored()
+    scaler = Scaler({0: np.ones(3)}, {0: np.ones(3)}, {0: np.full(3, 2.0)})
+    scaled = Trials(training, training.rows).mapped(scaler.features())
+    kept = experiments._most_important(scaled, "abc", {0: np.array([0.3, 0.1, 0.6])}, 2).training.rows
+    assert kept.first().features == [3.0, 1.0] and "zip_with" not in repeated_per_element(kept)
