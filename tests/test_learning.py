@@ -22,7 +22,7 @@ from fungo.learning.network import NeuralNetwork
 from fungo.learning.tuning import search, with_random_variants
 from fungo.learning.validation import Trials, cross_validate, fit_all, fit_and_predict
 from fungo.operators.scaling import Scaler
-from fungo.operators.trees import leaves, nodes_reached
+from fungo.operators.trees import leaf_sums, leaves, nodes_reached
 from fungo.session import run_concurrently
 from tests.support import (
     balanced_weights,
@@ -470,3 +470,19 @@ def test_stumps_vote_on_features_that_are_scaled_once(spark, fitted):
     scaled = Scaler(*[{0: np.ones(5)}] * 3).transform(rows)
     per_stump = repeated_per_element(fitted["adaboost"].score(scaled).select("probability"))
     assert per_stump and "zip_with" not in per_stump
+
+
+@pytest.mark.parametrize("depth", [1, 5])
+def test_summing_leaves_follows_each_tree_in_working_memory_that_does_not_grow_with_the_batch(depth):
+    draw = np.random.default_rng(depth)
+    points, values = draw.normal(size=(100_001, 4)), draw.normal(size=(53, 2 ** (depth + 1)))
+    points[::7, 2] = np.nan
+    splits = draw.integers(4, size=(53, 2**depth)), draw.normal(size=(53, 2**depth))
+    tracemalloc.start()
+    try:
+        sums = leaf_sums(points, *splits, values)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_array_equal(sums, sum(value[leaf] for value, leaf in zip(values, leaves(points, *splits))))
+    assert peak < sums.nbytes + 2**20
