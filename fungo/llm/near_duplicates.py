@@ -7,10 +7,11 @@
    several groups is searched exactly, so the bound on a set's neighbours loses no link.
 """
 
+import math
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -25,6 +26,8 @@ from fungo.llm.words import shingle_sets
 from fungo.operators.lookup import join_lookup
 from fungo.sources.workspace import keeps_only_result, materialize
 
+NODES_PER_ROSTER = 2**16
+
 
 @keeps_only_result
 def near_duplicate_groups(
@@ -60,14 +63,15 @@ def near_duplicate_groups(
         neighbours = materialize(neighbours)
         sparse = neighbours.where(f"kind = {SPARSE_PAIR}").select("node", "other")
         members = neighbours.where(f"kind = {CROWDED_MEMBER}").selectExpr("node", "other AS region")
-        closest = materialize(_closest(neighbours, least_crowded).union(_centres(members, least_crowded)))
+        lanes = math.ceil((members.groupBy("region").count().agg(F.max("count")).first()[0] or 1) / NODES_PER_ROSTER)
+        closest = materialize(_closest(neighbours, least_crowded).union(_centres(members, lanes, least_crowded)))
         needed = closest.union(sparse).selectExpr("explode(array(node, other)) AS node").distinct()
         sets = materialize(_sets_of(needed, texts, shingle_words))
         links = confirm(closest.where("node != other"), sets, threshold)
         groups = connected_components(links.union(copies.select("node", "other")))
 
         apart = with_root(with_root(sparse, groups, "node"), groups, "other", "other_root").where("root != other_root")
-        unsettled = sets.join(materialize(_in_mixed_regions(members, groups, least_crowded)), "node")
+        unsettled = sets.join(materialize(_in_mixed_regions(members, lanes, groups, least_crowded)), "node")
         rest = materialize(apart.select("node", "other").union(pairs_across_groups(unsettled, threshold)))
         groups = connected_components(confirm(rest, sets, threshold).union(groups))
     return with_root(signed, groups, "node").selectExpr(
@@ -130,24 +134,37 @@ def _closest(neighbours: DataFrame, least_crowded: int) -> DataFrame:
     return picked.selectExpr("node", "coalesce(other, node) AS other")
 
 
-def _centres(members: DataFrame, least: int) -> DataFrame:
+def _rosters(members: DataFrame, lanes: int, member: Column | str, *facts: Column) -> DataFrame:
+    """Each region's ``members`` in up to ``lanes`` lists, with facts about each list.
+
+    What is known of a region is then summed from these few rows and joined to them, not to every member.
+    """
+    lists = members.withColumn("lane", F.expr(f"pmod(xxhash64(node), {lanes})")).groupBy("region", "lane")
+    return materialize(lists.agg(F.collect_list(member).alias("members"), *facts))
+
+
+def _centres(members: DataFrame, lanes: int, least: int) -> DataFrame:
     """Each node in at least ``least`` crowded regions, paired with the most central member of any of them.
 
     A node is the more central the larger its regions are in sum. Of tied members the first and the last are taken.
     """
-    sized = with_group_facts(members, members.groupBy("region").count())
+    rosters = _rosters(members, lanes, "node")
+    sized = with_group_facts(rosters, rosters.groupBy("region").agg(F.expr("sum(size(members)) AS count")))
+    sized = sized.selectExpr("region", "count", "explode(members) AS node")
     nodes = sized.groupBy("node").agg(F.collect_list("region").alias("regions"), F.sum("count").alias("centrality"))
     ranked = nodes.where(F.size("regions") >= least).selectExpr("node", "centrality", "explode(regions) AS region")
-    ranked = materialize(ranked)
     ends = F.expr("min((-centrality, node)) AS first"), F.expr("max((centrality, node)) AS last")
-    centres = with_group_facts(ranked, ranked.groupBy("region").agg(*ends)).groupBy("node")
-    picks = centres.agg(F.expr("array_distinct(array(min(first).node, max(last).node)) AS picks"))
+    rosters = _rosters(ranked, lanes, "node", *ends)
+    centres = rosters.groupBy("region").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    offers = with_group_facts(rosters.select("region", "members"), centres).withColumn("node", F.explode("members"))
+    picks = offers.groupBy("node").agg(F.expr("array_distinct(array(min(first).node, max(last).node)) AS picks"))
     return picks.selectExpr("node", "explode(picks) AS other")
 
 
-def _in_mixed_regions(members: DataFrame, groups: DataFrame, least: int) -> DataFrame:
+def _in_mixed_regions(members: DataFrame, lanes: int, groups: DataFrame, least: int) -> DataFrame:
     """The nodes that share at least ``least`` crowded regions with another group, and their roots."""
-    members = with_root(members, groups, "node")
-    mixed = members.groupBy("region").agg(F.expr("min(root) < max(root) AS mixed")).where("mixed")
-    counts = with_group_facts(members, mixed).groupBy("node", "root").count()
+    roots = F.min("root").alias("lowest"), F.max("root").alias("highest")
+    rosters = _rosters(with_root(members, groups, "node"), lanes, F.struct("node", "root"), *roots)
+    mixed = rosters.groupBy("region").agg(F.expr("min(lowest) < max(highest) AS mixed")).where("mixed")
+    counts = with_group_facts(rosters, mixed).select(F.inline("members")).groupBy("node", "root").count()
     return counts.where(F.col("count") >= least).drop("count")

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fungo.llm import components, set_similarity
+from fungo.llm import components, near_duplicates, set_similarity
+from fungo.llm.groups import with_group_facts
 from fungo.llm.lsh_forest import CROWDED_MEMBER, Forest
 from fungo.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from fungo.llm.ragged import Ragged
@@ -120,3 +121,22 @@ def test_components_that_span_many_tasks(spark, monkeypatch):
     roots = roots_of({node for link in links for node in link}, links)
     found = components.connected_components(small_frame(spark, links, "a long, b long"))
     assert sorted(map(tuple, found.collect())) == sorted((node, root) for node, root in roots.items() if node != root)
+
+
+def test_a_crowd_of_near_copies_is_joined_to_its_regions_in_a_few_bounded_lists(spark, monkeypatch):
+    joins = []
+
+    def recorded(rows, facts):
+        joined = with_group_facts(rows, facts)
+        if facts.columns[0] == "region":
+            joins.append(joined.toPandas())
+        return joined
+
+    monkeypatch.setattr(near_duplicates, "with_group_facts", recorded)
+    monkeypatch.setattr(near_duplicates, "NODES_PER_ROSTER", 100, raising=False)
+    texts = [edited(prose(1, 150), 1 + seed % 5, seed) for seed in range(300)]
+    found = near_duplicate_groups(documents(spark, texts), shingle_words=4)
+    assert sorted(map(tuple, found.collect())) == groups_by_brute_force(texts, 4)
+    assert len(joins) == 3
+    for joined in joins:
+        assert 2 <= joined.region.value_counts().max() <= 3 and joined.members.map(len).max() < 130
