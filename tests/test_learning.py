@@ -1,3 +1,4 @@
+import pickle
 import tracemalloc
 from dataclasses import replace
 from functools import reduce
@@ -486,3 +487,17 @@ def test_summing_leaves_follows_each_tree_in_working_memory_that_does_not_grow_w
         tracemalloc.stop()
     np.testing.assert_array_equal(sums, sum(value[leaf] for value, leaf in zip(values, leaves(points, *splits))))
     assert peak < sums.nbytes + 2**20
+
+
+def test_adaboost_passes_carry_the_exact_values_of_only_the_features_looked_into(spark, monkeypatch):
+    values = np.random.default_rng(0).uniform(0, 30, (3000, 20))
+    block_bytes, total = [], blocks.Blocks.total
+
+    def recorded(held, *arguments):
+        block_bytes.extend(total(held, lambda _, *block: (len(pickle.dumps(block)),), {0: None})[0])
+        return total(held, *arguments)
+
+    monkeypatch.setattr(blocks.Blocks, "total", recorded)
+    (stump,) = AdaBoost().fit(examples(spark, (values, values[:, 7] > 13.37))).stumps[0]
+    assert (stump.feature, stump.weighted_error) == (7, 0)
+    assert block_bytes[1] < max(block_bytes[1:]) < values.nbytes / 4
